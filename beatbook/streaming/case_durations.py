@@ -1,0 +1,66 @@
+"""How long newly filed cases take to be closed."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from beatbook.operators.joins import lookup_join
+from beatbook.plans.changes.merging import CHANGE_ORDER, is_delete, is_insert
+from beatbook.plans.definitions import is_closed
+from beatbook.sources.versioned import AppendOnlyTable, VersionedTable
+from beatbook.streaming.running import run_stream, stream_feed
+from beatbook.workspace import child, materialize, table_folder
+
+_MILESTONE_SCHEMA = (
+    "dr_no string, changed_at timestamp_ntz, change_id bigint, area_name string, "
+    "files boolean, closes boolean"
+)
+_CASE_SCHEMA = (
+    "dr_no string, precinct string, filed_at timestamp_ntz, closed_at timestamp_ntz, "
+    "seconds_to_close bigint"
+)
+
+
+def case_durations(milestones: DataFrame) -> DataFrame:
+    """Per filed number, its earliest filing and the earliest closing that is not before it."""
+    filings = materialize(
+        milestones.filter("files")
+        .groupBy("dr_no")
+        .agg(
+            F.min_by("area_name", F.struct(*CHANGE_ORDER)).alias("precinct"),
+            F.min("changed_at").alias("filed_at"),
+        )
+    )
+    closings = (
+        lookup_join(milestones.filter("closes"), filings, ["dr_no"], stored=True)
+        .filter(F.col("changed_at") >= F.col("filed_at"))
+        .groupBy("dr_no")
+        .agg(F.min("changed_at").alias("closed_at"))
+    )
+    seconds = (F.col("closed_at") - F.col("filed_at")).cast("long")
+    return filings.join(closings, "dr_no", "left").withColumn("seconds_to_close", seconds)
+
+
+def stream_time_to_close(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Follow each newly filed case through the feed and keep the time it took to be closed.
+
+    A closing can arrive before its filing, and a late filing can make an earlier closing count. So
+    all filings and closings are kept in a table, and each batch works out anew the cases that it
+    touches. Reopening or deleting a case changes nothing.
+    """
+    folder = table_folder(spark, "time_to_close", output_dir)
+    milestones = AppendOnlyTable(spark, child(folder, "milestones"), _MILESTONE_SCHEMA)
+    cases = VersionedTable(spark, child(folder, "cases"), _CASE_SCHEMA, ["dr_no"])
+
+    def update(arrived: DataFrame, batch: int) -> None:
+        touched = milestones.append(batch, arrived).select("dr_no").distinct()
+        known = materialize(lookup_join(milestones.read(), touched, ["dr_no"], "left_semi"))
+        cases.upsert(batch, case_durations(known))
+
+    changes = stream_feed(spark, data_dir).withColumns(
+        {"files": is_insert(), "closes": ~is_delete() & is_closed()}
+    )
+    relevant = changes.filter("files OR closes").select(*milestones.schema.names)
+    run_stream(spark, relevant.writeStream.foreachBatch(update), folder, interval)
+    return cases.read()
