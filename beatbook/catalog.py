@@ -1,4 +1,4 @@
-"""The jobs that can be run by name on a data folder."""
+"""The jobs that the command line runs by name."""
 
 from collections.abc import Callable
 
@@ -15,6 +15,7 @@ from beatbook.plans.models import classifiers, forecasting
 from beatbook.plans.places import addresses, hotspots, postal_areas
 from beatbook.plans.preparation import cleaning, enrichment, register
 from beatbook.plans.quality import join_audits, profiling, validation
+from beatbook.plans.recipes import converting, exporting, joining, selecting, summarising
 from beatbook.plans.sketches import estimates
 from beatbook.plans.stations import coverage, siting
 from beatbook.plans.trends import offenses, series
@@ -22,81 +23,136 @@ from beatbook.plans.victims import age_groups
 from beatbook.plans.weapons import by_division, shares
 from beatbook.streaming import case_durations, landing, live_reports, new_filings
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    job.__name__: job
-    for job in (
-        loading.ingest_crime_csv,
-        loading.ingest_mo_codebook,
-        age_groups.assault_victims_by_age_group,
-        age_groups.assault_victims_in_english,
-        age_groups.assault_victims_custom_rule,
-        age_groups.assault_victims_text_report,
-        age_groups.assault_age_crosstab,
-        ranking.top_precincts_by_closure,
-        ranking.top_precincts_text_report,
-        ranking.closure_ranking_from_sql,
-        ranking.closure_year_over_year,
-        breakdowns.closure_cube,
-        breakdowns.case_mix_adjusted_closure,
-        breakdowns.closure_by_weapon_and_age,
-        breakdowns.open_case_backlog,
-        refresh.refresh_closure_rates,
-        per_person.income_per_person,
-        per_person.income_per_person_text_report,
-        distribution.income_deciles,
-        by_division.weapon_incidents_by_division,
-        by_division.weapon_job_funnel,
-        shares.weapon_share_by_year,
-        standing_reports.run_all_reports,
-        cleaning.typed_reports,
-        cleaning.dedup_reports,
-        cleaning.fill_missing_coordinates,
-        enrichment.report_mo_codes,
-        enrichment.nearest_division_station,
-        register.export_reports_in_order,
-        validation.validate_reports,
-        profiling.column_profile,
-        profiling.conflicting_report_numbers,
-        profiling.offense_mix_drift,
-        join_audits.unmatched_areas,
-        join_audits.mo_code_usage,
-        join_audits.zip_join_audit,
-        merging.merge_report_feed,
-        history.case_status_history,
-        series.monthly_trend,
-        series.daily_spikes,
-        series.weekday_hour_profile,
-        offenses.top_offenses_per_area,
-        offenses.reporting_delay_percentiles,
-        coverage.nearest_station_citywide,
-        coverage.station_closure_impact,
-        coverage.station_coverage_rings,
-        siting.best_station_site,
-        siting.relocate_stations,
-        hotspots.weapon_hotspot_cells,
-        hotspots.hotspot_zones,
-        addresses.repeat_address_episodes,
-        postal_areas.crime_rate_by_zip,
-        postal_areas.crime_by_income_quintile,
-        code_sets.mo_code_pairs,
-        code_sets.frequent_mo_sets,
-        code_sets.similar_mo_reports,
-        themes.mo_themes,
-        double_filing.double_filed_reports,
-        near_repeats.near_repeat_reports,
-        near_repeats.crime_series,
-        estimates.approx_distinct_counts,
-        estimates.approx_distance_percentiles,
-        estimates.approx_busiest_addresses,
-        classifiers.predict_case_closure,
-        classifiers.predict_weapon_use,
-        classifiers.suggest_offense,
-        forecasting.forecast_monthly_reports,
-        landing.stream_ingest_feed,
-        live_reports.stream_assault_victims,
-        live_reports.stream_top_precincts,
-        new_filings.stream_weapon_alerts,
-        new_filings.stream_area_windows,
-        case_durations.stream_time_to_close,
-    )
-}
+Job = Callable[..., DataFrame]
+
+# Jobs that read the tables of a data folder.
+TABLE_JOBS: tuple[Job, ...] = (
+    loading.ingest_crime_csv,
+    loading.ingest_mo_codebook,
+    age_groups.assault_victims_by_age_group,
+    age_groups.assault_victims_in_english,
+    age_groups.assault_victims_custom_rule,
+    age_groups.assault_victims_text_report,
+    age_groups.assault_age_crosstab,
+    ranking.top_precincts_by_closure,
+    ranking.top_precincts_text_report,
+    ranking.closure_ranking_from_sql,
+    ranking.closure_year_over_year,
+    breakdowns.closure_cube,
+    breakdowns.case_mix_adjusted_closure,
+    breakdowns.closure_by_weapon_and_age,
+    breakdowns.open_case_backlog,
+    refresh.refresh_closure_rates,
+    per_person.income_per_person,
+    per_person.income_per_person_text_report,
+    distribution.income_deciles,
+    by_division.weapon_incidents_by_division,
+    by_division.weapon_job_funnel,
+    shares.weapon_share_by_year,
+    standing_reports.run_all_reports,
+    cleaning.typed_reports,
+    cleaning.dedup_reports,
+    cleaning.fill_missing_coordinates,
+    enrichment.report_mo_codes,
+    enrichment.nearest_division_station,
+    register.export_reports_in_order,
+    validation.validate_reports,
+    profiling.column_profile,
+    profiling.conflicting_report_numbers,
+    profiling.offense_mix_drift,
+    join_audits.unmatched_areas,
+    join_audits.mo_code_usage,
+    join_audits.zip_join_audit,
+    merging.merge_report_feed,
+    history.case_status_history,
+    series.monthly_trend,
+    series.daily_spikes,
+    series.weekday_hour_profile,
+    offenses.top_offenses_per_area,
+    offenses.reporting_delay_percentiles,
+    coverage.nearest_station_citywide,
+    coverage.station_closure_impact,
+    coverage.station_coverage_rings,
+    siting.best_station_site,
+    siting.relocate_stations,
+    hotspots.weapon_hotspot_cells,
+    hotspots.hotspot_zones,
+    addresses.repeat_address_episodes,
+    postal_areas.crime_rate_by_zip,
+    postal_areas.crime_by_income_quintile,
+    code_sets.mo_code_pairs,
+    code_sets.frequent_mo_sets,
+    code_sets.similar_mo_reports,
+    themes.mo_themes,
+    double_filing.double_filed_reports,
+    near_repeats.near_repeat_reports,
+    near_repeats.crime_series,
+    estimates.approx_distinct_counts,
+    estimates.approx_distance_percentiles,
+    estimates.approx_busiest_addresses,
+    classifiers.predict_case_closure,
+    classifiers.predict_weapon_use,
+    classifiers.suggest_offense,
+    forecasting.forecast_monthly_reports,
+    landing.stream_ingest_feed,
+    live_reports.stream_assault_victims,
+    live_reports.stream_top_precincts,
+    new_filings.stream_weapon_alerts,
+    new_filings.stream_area_windows,
+    case_durations.stream_time_to_close,
+)
+
+# Jobs that read source files directly.
+FILE_JOBS: tuple[Job, ...] = (per_person.income_per_person_from_csv, landing.land_csv_deliveries)
+
+RECIPES: tuple[Job, ...] = (
+    selecting.recent_statuses,
+    selecting.under_source_headers,
+    selecting.ever_filed,
+    selecting.place_names,
+    selecting.reporting_delays,
+    selecting.described_victims,
+    selecting.filled_case_fields,
+    selecting.aggravated_assaults,
+    selecting.vehicle_offenses,
+    selecting.usable_household_sizes,
+    selecting.stated_incomes,
+    selecting.located_reports,
+    converting.report_days,
+    converting.report_years,
+    converting.income_amounts,
+    converting.typed_census,
+    converting.padded_zip_codes,
+    converting.uniform_case,
+    converting.trimmed_statuses,
+    converting.houses_and_streets,
+    converting.listed_codes,
+    converting.implied_households,
+    converting.whole_household_sizes,
+    converting.victim_age_bands,
+    converting.not_open_flags,
+    converting.distances_from_centre,
+    converting.case_lines,
+    joining.community_populations,
+    joining.gun_reports,
+    joining.responsible_stations,
+    joining.open_case_distances,
+    summarising.reports_by_status,
+    summarising.uncoded_by_area,
+    summarising.closure_by_premises,
+    summarising.mean_victim_ages,
+    summarising.distinct_changes,
+    summarising.oldest_open_cases,
+    summarising.busiest_years,
+    summarising.caseload_ranking,
+    summarising.top_addresses_per_area,
+    summarising.premises_by_frequency,
+    summarising.daily_caseloads,
+    summarising.offense_families,
+    summarising.yearly_outcomes,
+    exporting.open_cases_as_parquet,
+    exporting.open_cases_as_csv,
+    exporting.open_cases_as_text,
+)
+
+JOBS = {job.__name__: job for job in (*TABLE_JOBS, *FILE_JOBS, *RECIPES)}

@@ -1,21 +1,26 @@
 """The results of jobs, stated once more as plain DuckDB SQL.
 
-Jobs are shaped by scale: they pre-aggregate, salt and avoid pairs. The SQL file beside a job says
-what comes out with no such concern, which makes it both the readable definition and the yardstick
-of the tests. It expects each input table as a view under its name.
+Jobs are shaped by scale: they pre-aggregate, salt and avoid pairs. The SQL beside a job says what
+comes out with no such concern, which makes it both the readable definition and the yardstick of
+the tests. It expects each input table as a view under its name.
 """
 
+import sys
 from collections.abc import Callable
 from importlib import resources
 
 
-def with_definitions(statement: str) -> str:
-    """Put the shared definitions, such as ``reports`` and ``cases``, in front of a statement."""
-    definitions = resources.files("beatbook.plans").joinpath("definitions.sql").read_text("utf-8")
-    return f"{definitions}\nSELECT * FROM (\n{statement}\n)"
-
-
 def sql_for(job: Callable) -> str | None:
-    """The complete statement for ``job``, or None if SQL cannot state its result."""
-    file = resources.files(job.__module__.rpartition(".")[0]).joinpath(f"{job.__name__}.sql")
-    return with_definitions(file.read_text("utf-8")) if file.is_file() else None
+    """The complete statement for ``job``, or None if SQL cannot state its result.
+
+    Its body is the constant ``<JOB>_SQL`` of the job's module or the file ``<job>.sql`` beside it.
+    The shared definitions, such as ``reports`` and ``cases``, are put in front.
+    """
+    module = sys.modules[job.__module__]
+    file = resources.files(module.__package__).joinpath(f"{job.__name__}.sql")
+    constant = getattr(module, f"{job.__name__.upper()}_SQL", None)
+    body = file.read_text("utf-8") if file.is_file() else constant
+    if body is None:
+        return None
+    definitions = resources.files("beatbook.plans").joinpath("definitions.sql").read_text("utf-8")
+    return f"{definitions}SELECT * FROM (\n{body}\n)"

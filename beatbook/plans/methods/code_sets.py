@@ -29,14 +29,18 @@ def code_sets(reports: DataFrame, *aggregates: Column) -> DataFrame:
     return listed.groupBy("dr_no").agg(codes, *aggregates).filter(F.size("codes") > 0)
 
 
-def mo_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often two codes share a report. A ``lift`` above one is more than by chance."""
-    sets = code_sets(read_reports(spark, data_dir, "dr_no", "mocodes"))
+def code_pairs(sets: DataFrame) -> DataFrame:
+    """Each ``code_a`` of a set, at its ``place``, with itself and every later one as ``code_b``."""
     firsts = sets.select("codes", F.posexplode("codes").alias("place", "code_a"))
-    # Pairing a code with itself too yields the single counts and the reports in the same pass.
     onward = F.slice("codes", F.col("place") + 1, F.size("codes"))
+    return firsts.withColumn("code_b", F.explode(onward))
+
+
+def mo_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often two codes share a report. A ``lift`` above one is more than by chance."""
+    # A code paired with itself yields the single counts, and the reports, in the same pass.
     counts = materialize(
-        firsts.select("place", "code_a", F.explode(onward).alias("code_b"))
+        code_pairs(code_sets(read_reports(spark, data_dir, "dr_no", "mocodes")))
         .groupBy("code_a", "code_b")
         .agg(F.count("*").alias("together"), F.count_if(F.col("place") == 0).alias("leading"))
     )

@@ -1,21 +1,107 @@
-"""Recurring themes in the codes, found with a topic model."""
+"""Recurring themes in the codes.
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+A report has about three codes, too few for a topic model to learn from one report at a time. The
+biterm model (Yan, Guo, Lan and Cheng, 2013) learns from how often two codes meet instead. Spark
+counts those meetings over all reports; the counts fill a square table whose size depends on the
+vocabulary alone, and the themes are its factors.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.operators.aggregates import count_by
-from beatbook.operators.ranking import sort_by_measure
+from beatbook.operators.ranking import sort_by_measure, top_k_per_group
 from beatbook.operators.rows import derive
-from beatbook.plans.methods.code_sets import code_sets
+from beatbook.plans.methods.code_sets import code_pairs, code_sets
 from beatbook.plans.preparation.enrichment import code_descriptions
+from beatbook.sources.sinks import write_parquet
 from beatbook.sources.tables import read_codebook, read_reports
-from beatbook.workspace import materialize
+from beatbook.workspace import materialize, run_folder
+
+# Themes are made of this many of the most used codes, which bounds the model and its broadcast.
+_VOCABULARY = 2_000
+_FITTING_STEPS = 100
+_SMOOTHING = 0.01
+_CODES_IN_LABEL = 3
+
+
+def fit_themes(sets: DataFrame, themes: int, seed: int = 0) -> DataFrame:
+    """The model: for each ``theme`` and ``code``, their joint ``probability``.
+
+    Themes are numbered from 1, the most common first.
+    """
+    uses = count_by(sets.select(F.explode("codes").alias("code")), ["code"])
+    vocabulary = sort_by_measure(uses, "rows", "code").limit(_VOCABULARY).toArrow()["code"]
+    size = len(vocabulary)
+    places = sets.sparkSession.createDataFrame(pa.table({"code": vocabulary, "at": np.arange(size)}))
+
+    # A report's pairs weigh as much as its codes together, so a very long list cannot dominate.
+    pairs = code_pairs(sets).filter("code_a != code_b").groupBy("code_a", "code_b")
+    counts = pairs.agg(F.sum(1 / (F.size("codes") - 1)).alias("weight"))
+    for side in ("a", "b"):
+        counts = counts.join(F.broadcast(places.toDF(f"code_{side}", side)), f"code_{side}")
+    cells = counts.select("a", "b", "weight").toArrow()
+    meetings = np.zeros((size, size))
+    meetings[cells["a"].to_numpy(), cells["b"].to_numpy()] = cells["weight"].to_numpy()
+
+    joint = _factorise(meetings + meetings.T, themes, seed)
+    theme, code = np.indices(joint.shape, dtype=np.int32).reshape(2, -1)
+    model = {"theme": theme + 1, "code": vocabulary.take(code), "probability": joint.ravel()}
+    return sets.sparkSession.createDataFrame(pa.table(model))
+
+
+def _factorise(meetings: np.ndarray, themes: int, seed: int) -> np.ndarray:
+    """Expectation maximisation: share each meeting among the themes that could have caused it."""
+    joint = np.random.default_rng(seed).exponential(size=(themes, len(meetings)))
+    for _ in range(_FITTING_STEPS):
+        within_theme = joint / joint.sum(axis=1, keepdims=True)
+        joint = joint * (within_theme @ (meetings / (joint.T @ within_theme))) + _SMOOTHING
+    return joint[np.argsort(-joint.sum(axis=1), kind="stable")] / joint.sum()
+
+
+def theme_labels(model: DataFrame) -> DataFrame:
+    """Name each theme by the codes that are both common in it and peculiar to it."""
+    totals = model.groupBy("code").agg(F.sum("probability").alias("overall"))
+    telling = (F.col("probability") ** 2 / F.col("overall")).desc()
+    leading = top_k_per_group(model.join(totals, "code"), ["theme"], [telling, "code"], _CODES_IN_LABEL)
+    named = F.struct("rank", F.coalesce(F.trim("description"), "code").alias("name"))
+    label = F.array_join(F.sort_array(F.collect_list(named))["name"], "; ")
+    return leading.groupBy("theme").agg(label.alias("theme_label"))
+
+
+def theme_mixes(sets: DataFrame, model: DataFrame, themes: int) -> DataFrame:
+    """Each report's ``mix``: the mean over its codes of how each code divides among the themes.
+
+    A code outside the vocabulary says nothing, and divides evenly.
+    """
+    by_theme = F.sort_array(F.collect_list(F.struct("theme", "probability")))["probability"]
+    votes = model.groupBy("code").agg(by_theme.alias("votes"), F.sum("probability").alias("all"))
+    voted = sets.withColumn("code", F.explode("codes")).join(F.broadcast(votes), "code", "left")
+    shares = (F.coalesce(F.get("votes", i) / F.col("all"), F.lit(1 / themes)) for i in range(themes))
+    return voted.groupBy("dr_no").agg(F.array(*map(F.avg, shares)).alias("mix"))
+
 
+def mo_themes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    themes: int = 16,
+) -> DataFrame:
+    """Discover recurring themes in the codes and give each report with codes its mix of them.
 
-def mo_themes(spark: SparkSession, data_dir: str, themes: int = 12) -> DataFrame:
-    """Discover themes."""
+    ``mix`` has a share per theme and adds up to one; ``theme`` is the largest, with its share and
+    a label from the codebook. The model, with the codes' descriptions, is saved for the run.
+    """
     sets = materialize(code_sets(read_reports(spark, data_dir, "dr_no", "mocodes")))
-    return sets
+    descriptions = code_descriptions(read_codebook(spark, data_dir))
+    model = write_parquet(
+        fit_themes(sets, themes).join(descriptions, "code", "left"),
+        run_folder(spark, "mo_theme_model", output_dir, run_id),
+    )
+    mixes = theme_mixes(sets, model, themes).withColumn("theme_share", F.array_max("mix"))
+    led = derive(mixes, theme=F.array_position("mix", F.col("theme_share")).cast("int"))
+    labelled = led.join(F.broadcast(theme_labels(model)), "theme")
+    return labelled.select("dr_no", "theme", "theme_label", "theme_share", "mix")
