@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from beatbook.functions import ColumnLike, as_column
 
-_TIMESTAMP = r"\A\d\d?/\d\d?/(?!0000)\d{4} (?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AaPp][Mm]\z"
-_CLOCK = r"\A(?:\d|(?:[01]?\d|2[0-3])?[0-5]\d)\z"
+# Nearly all timestamps are at midnight, so that is tried first, as plain text.
+_TIMESTAMP = (
+    r"\A[0-9]{1,2}+/[0-9]{1,2}+/(?!0000)[0-9]{4} "
+    r"(?:12:00:00 AM|(?:0?[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AaPp][Mm])\z"
+)
+_CLOCK = r"\A(?:(?:[01]?[0-9]|2[0-3])?[0-5])?[0-9]\z"
 
 
 def parse_report_date(text: ColumnLike) -> Column:
@@ -24,8 +28,8 @@ def parse_report_date(text: ColumnLike) -> Column:
 def minute_of_day(text: ColumnLike) -> Column:
     """Minutes since midnight of ``HHMM`` text whose leading zeros may be lost; else null."""
     text = as_column(text)
-    clock = F.when(text.rlike(_CLOCK), text.try_cast("int"))
-    return (F.floor(clock / 100) * 60 + clock % 100).cast("int")
+    clock = text.try_cast("int")
+    return F.when(text.rlike(_CLOCK), (clock / 100).cast("int") * 60 + clock % 100)
 
 
 def at_minute(day: ColumnLike, minute: ColumnLike) -> Column:

@@ -10,8 +10,9 @@ from beatbook.functions import ColumnLike, as_column
 
 Rounding = Literal["half_up", "half_even"]
 
-_INTEGER = r"\A\s*[+-]?\d+\s*\z"
-_NUMBER = r"\A\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+# A cast that fails costs an exception, so these shapes keep nearly all other text away from it.
+_INTEGER = r"\A\s*+[+-]?+0*[0-9]{1,10}+\s*+\z"
+_NUMBER = r"\A\s*+[+-]?+[0-9.]++(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 _ROUNDINGS = {"half_up": F.round, "half_even": F.bround}
 
 
@@ -27,8 +28,8 @@ def to_number(text: ColumnLike) -> Column:
     A bare cast would also accept ``NaN``, ``Infinity``, ``1f`` and hexadecimal text.
     """
     text = as_column(text)
-    value = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(value) < math.inf, value)
+    value = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(value) < math.inf), value)
 
 
 def parse_currency(text: ColumnLike) -> Column:

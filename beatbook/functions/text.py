@@ -1,5 +1,7 @@
 """Cleaning, splitting and formatting text."""
 
+import functools
+import operator
 import re
 
 from pyspark.sql import Column
@@ -40,7 +42,12 @@ def tokens(text: ColumnLike, separator: str = " ") -> Column:
 
 def normal_address(address: ColumnLike) -> Column:
     """Trimmed, in upper case and with single spaces; null if blank."""
-    return F.nullif(F.upper(F.trim(F.regexp_replace(address, r"\s+", " "))), F.lit(""))
+    address = as_column(address)
+    # Few addresses have other gaps than single spaces, and looking is far cheaper than replacing.
+    odd_gaps = (address.contains(gap) for gap in ("  ", *ASCII_WHITE_SPACE.strip(" ")))
+    squeezed = F.regexp_replace(address, r"\s+", " ")
+    spaced = F.when(functools.reduce(operator.or_, odd_gaps), squeezed).otherwise(address)
+    return F.nullif(F.upper(F.trim(spaced)), F.lit(""))
 
 
 def format_row(template: str, *columns: ColumnLike) -> Column:

@@ -6,6 +6,7 @@ Equally close sites are ordered by their columns from left to right.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,13 +20,16 @@ from beatbook.operators.joins import lookup_join
 from beatbook.operators.ranking import top_k_per_group
 from beatbook.operators.rows import derive, require_not_null
 from beatbook.operators.sizing import collect_if_few
-from beatbook.workspace import materialize
+from beatbook.sources.sinks import write_parquet
+from beatbook.workspace import materialize, table_folder
 
 # Shortlists keep sites that miss the cut by less than this, which exceeds any rounding error.
 _SLACK = 1e-12
 # The cube around the unit sphere is halved this often, down to some 400 metres, in these steps.
 _HALVINGS = 15
 _HALVINGS_PER_STEP = 3
+# Spark compiles a short list that is measured site by site, whereas it interprets ``transform``.
+_LONGEST_SPELLED_OUT = 6
 
 
 def nearest_sites(points: DataFrame, sites: DataFrame, k: int = 1) -> DataFrame:
@@ -59,7 +63,7 @@ def nearest_in_group(points: DataFrame, sites: DataFrame, key: str) -> DataFrame
     """
     sites = require_not_null(sites, key)
     site = F.struct(*sites.drop(key).columns)
-    few = collect_if_few(sites)
+    few, longest = collect_if_few(sites), None
     if few is None:
         placed = require_not_null(sites, "site_lat", "site_lon").distinct()
         stand_ins = sites.groupBy(key).agg(F.array(F.min(site)).alias("_stand_in"))
@@ -69,17 +73,23 @@ def nearest_in_group(points: DataFrame, sites: DataFrame, key: str) -> DataFrame
         checked = points.sparkSession.createDataFrame(few)
         groups = checked.groupBy(key).agg(F.collect_set(site).alias("_shortlist"))
         shortlisted = points.join(F.broadcast(groups), key)
-    closest = derive(shortlisted, nearest=F.array_min(_measure("_shortlist")))
+        longest = max(Counter(few[key].to_pylist()).values(), default=1)
+    closest = derive(shortlisted, nearest=F.array_min(_measure("_shortlist", longest)))
     distance = F.nullif("nearest.distance_km", F.lit(math.inf)).alias("distance_km")
     return closest.select(*points.columns, "nearest.site.*", distance)
 
 
-def _measure(shortlist: str) -> Column:
+def _measure(shortlist: str, longest: int | None = None) -> Column:
+    """The shortlist's sites with their distances, given the ``longest`` it can be if that is known."""
+
     def with_distance(site: Column) -> Column:
         km = haversine("lat", "lon", site["site_lat"], site["site_lon"])
         return F.struct(F.coalesce(km, F.lit(math.inf)).alias("distance_km"), site.alias("site"))
 
-    return F.transform(shortlist, with_distance)
+    if longest is None or longest > _LONGEST_SPELLED_OUT:
+        return F.transform(shortlist, with_distance)
+    sites = (F.get(shortlist, place) for place in range(longest))
+    return F.array(*(F.when(F.isnotnull(site), with_distance(site)) for site in sites))
 
 
 def _unit_vectors(lat: pa.Array, lon: pa.Array) -> np.ndarray:
@@ -123,6 +133,9 @@ def _shortlist_by_cubes(
     def cube_after(halvings: int) -> Column:
         return F.transform("_cube", lambda index: F.shiftright(index, _HALVINGS - halvings))
 
+    # A checkpoint keeps Spark's size estimate, which every join below multiplies. A written table
+    # starts from its real size, so the estimate cannot explode for a caller that iterates.
+    sites = write_parquet(sites, table_folder(sites.sparkSession, "sites"))
     candidates = sites.select(
         *group,
         F.array_repeat(F.lit(0).cast("long"), 3).alias("_cube"),

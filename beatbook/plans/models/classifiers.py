@@ -19,7 +19,7 @@ from beatbook.functions.dates import minute_of_day
 from beatbook.functions.labels import band
 from beatbook.functions.numbers import to_integer
 from beatbook.functions.text import tokens
-from beatbook.operators.aggregates import count_by
+from beatbook.operators.aggregates import count_by, sums
 from beatbook.operators.ranking import sort_by_measure
 from beatbook.operators.rows import require_not_null
 from beatbook.plans.definitions import flag_weapons, read_cases, with_report_day
@@ -118,17 +118,24 @@ def predict_weapon_use(
     return _predict(rows, "weapon", last_training_year, folder)
 
 
-def fit_offense_model(training: DataFrame) -> PipelineModel:
-    """Naive Bayes from ``traits`` to ``suggested_offense``; it needs a single pass of counting."""
-    frequent = sort_by_measure(count_by(training, ["offense"]), "rows", "offense")
+def fit_offense_model(training: DataFrame) -> PipelineModel | None:
+    """Naive Bayes from ``traits`` to ``suggested_offense``; None without any training row.
+
+    All that it needs to know is how often each trait occurs with each offense, so it learns from
+    those counts instead of the reports.
+    """
+    single_traits = training.select("offense", F.explode("traits").alias("trait"))
+    counts = materialize(count_by(single_traits, ["offense", "trait"], "weight"))
+    frequent = sort_by_measure(counts.groupBy("offense").agg(*sums("weight")), "weight", "offense")
     offenses = [row.offense for row in frequent.take(_MOST_OFFENSES)]
     if not offenses:
-        raise ValueError("no report of the training years has both codes and an offense")
-    label = F.array_position(F.lit(offenses), F.col("offense")) - 1
-    examples = training.select("traits", label.cast("double").alias("label")).filter("label >= 0")
-    named = IndexToString(inputCol="prediction", outputCol="suggested_offense", labels=offenses)
+        return None
+    label = (F.array_position(F.lit(offenses), F.col("offense")) - 1).cast("double").alias("label")
+    examples = counts.select(F.array("trait").alias("traits"), label, "weight").filter("label >= 0")
     # Most hashed features never occur, so each may add only a little to an offense's counts.
-    return Pipeline(stages=[_hashed_traits(), NaiveBayes(smoothing=0.05), named]).fit(examples)
+    bayes = NaiveBayes(smoothing=0.05, weightCol="weight")
+    named = IndexToString(inputCol="prediction", outputCol="suggested_offense", labels=offenses)
+    return Pipeline(stages=[_hashed_traits(), bayes, named]).fit(examples)
 
 
 def suggest_offense(
@@ -141,7 +148,7 @@ def suggest_offense(
     """Name each recent report's offense from its codes and circumstances.
 
     The suggestion fills the gap where the offense is missing, and hints at a misfiled report where
-    it differs.
+    it differs. It is null only if the training years have nothing to learn from.
     """
     columns = ("dr_no", "date_rptd", "mocodes", "crm_cd_desc", "premis_desc", "vict_age", "time_occ")
     reports = with_report_day(read_reports(spark, data_dir, *columns).filter(_has_codes()))
@@ -157,7 +164,9 @@ def suggest_offense(
         }
     )
     training = require_not_null(rows.filter(F.col("year") <= last_training_year), "offense")
-    folder = run_folder(spark, "offense_model", output_dir, run_id)
-    model = _saved(fit_offense_model(training), folder)
-    scored = model.transform(rows.filter(F.col("year") > last_training_year))
-    return scored.select("dr_no", "offense", "suggested_offense")
+    recent = rows.filter(F.col("year") > last_training_year)
+    model = fit_offense_model(training)
+    if model is None:
+        return recent.select("dr_no", "offense", F.lit(None).cast("string").alias("suggested_offense"))
+    model = _saved(model, run_folder(spark, "offense_model", output_dir, run_id))
+    return model.transform(recent).select("dr_no", "offense", "suggested_offense")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.text import normal_address
+from beatbook.operators.aggregates import sums
 from beatbook.operators.rows import derive, require_not_null
 from beatbook.plans.definitions import (
     read_stations,
@@ -14,18 +15,18 @@ from beatbook.plans.definitions import (
 )
 from beatbook.sources.sinks import write_parquet
 from beatbook.sources.tables import read_reports
-from beatbook.workspace import table_folder
+from beatbook.workspace import materialize, table_folder
 
 # 2^14 registers take 8 kB and give distinct counts a standard error of 0.8 percent.
 _REGISTER_BITS = 14
 # A percentile is off by at most one part in this many of the rows.
 _PERCENTILE_ACCURACY = 2_000
-# With this many counters an address's count is too high by at most 1 in 4,600 of all rows.
-_TRACKED_ADDRESSES = 12_288
-# A busy address has one in this many rows, and twice this many are enough to list all of them.
-_BUSY_ONE_IN = 1_000
-# The summaries of the input partitions are merged by this many tasks before the last merge.
-_MERGE_TASKS = 256
+# With so many counters, of which so many are passed on, an address's count is too high by at most
+# 0.011 percent of all rows and too low by at most 0.022 percent.
+_COUNTERS = 24_576
+_COUNTERS_KEPT = 10_000
+# So at this estimated share, all with 0.1 percent are listed and none with under 0.05 percent.
+_LISTED_SHARE = 0.0007
 
 
 def summarise_distinct(reports: DataFrame) -> DataFrame:
@@ -86,24 +87,20 @@ def approx_distance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_busiest_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every address with at least a thousandth of all reports, with an estimated count.
 
-    Estimates are never too low, so none is missed, and an address that is listed in error falls
-    only a little short. ``total_reports`` is exact.
+    Each input partition keeps a fixed number of counters, and only those are added up. Addresses
+    down to half that share may be listed too. ``total_reports`` is exact.
     """
     reports = derive(read_reports(spark, data_dir, "address"), address=normal_address("address"))
-    counters = F.lit(_TRACKED_ADDRESSES)
-    partial = (
+    busiest = F.call_function("approx_top_k", "address", F.lit(_COUNTERS_KEPT), F.lit(_COUNTERS))
+    partitions = materialize(
         require_not_null(reports, "address")
-        .withColumn("task", F.spark_partition_id() % _MERGE_TASKS)
-        .groupBy("task")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("address"), counters).alias("sketch"),
-            F.count("*").alias("rows"),
-        )
+        .groupBy(F.spark_partition_id())
+        .agg(busiest.alias("busiest"), F.count("*").alias("rows"))
     )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
-        F.sum("rows").alias("total_reports"),
+    [(total,)] = partitions.agg(F.sum("rows")).collect()
+    return (
+        partitions.select(F.inline("busiest").alias("address", "estimated_reports"))
+        .groupBy("address")
+        .agg(*sums("estimated_reports"), F.lit(total).cast("long").alias("total_reports"))
+        .filter(F.col("estimated_reports") >= F.col("total_reports") * _LISTED_SHARE)
     )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * _BUSY_ONE_IN))
-    listed = merged.select(F.inline(top).alias("address", "estimated_reports"), "total_reports")
-    return listed.filter(F.col("estimated_reports") * _BUSY_ONE_IN >= F.col("total_reports"))
