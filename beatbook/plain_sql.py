@@ -10,17 +10,19 @@ from collections.abc import Callable
 from importlib import resources
 
 
+def with_definitions(statement: str) -> str:
+    """Put the shared definitions, such as ``reports`` and ``cases``, in front of a statement."""
+    definitions = resources.files("beatbook.plans").joinpath("definitions.sql").read_text("utf-8")
+    return f"{definitions}SELECT * FROM (\n{statement}\n)"
+
+
 def sql_for(job: Callable) -> str | None:
     """The complete statement for ``job``, or None if SQL cannot state its result.
 
-    Its body is the constant ``<JOB>_SQL`` of the job's module or the file ``<job>.sql`` beside it.
-    The shared definitions, such as ``reports`` and ``cases``, are put in front.
+    Its body is the file ``<job>.sql`` beside the job's module, or that module's ``<JOB>_SQL``.
     """
     module = sys.modules[job.__module__]
     file = resources.files(module.__package__).joinpath(f"{job.__name__}.sql")
     constant = getattr(module, f"{job.__name__.upper()}_SQL", None)
     body = file.read_text("utf-8") if file.is_file() else constant
-    if body is None:
-        return None
-    definitions = resources.files("beatbook.plans").joinpath("definitions.sql").read_text("utf-8")
-    return f"{definitions}SELECT * FROM (\n{body}\n)"
+    return with_definitions(body) if body else None

@@ -11,8 +11,9 @@ from beatbook.functions import named
 from beatbook.operators.rows import union_by_name
 from beatbook.sources.codebook import parse_codebook, scan_codebook
 from beatbook.sources.csv_files import parse_delivery_lines, scan_csv
+from beatbook.sources.files import exists
 from beatbook.sources.sinks import write_parquet
-from beatbook.sources.tables import read_table, table_path
+from beatbook.sources.tables import MissingInput, read_table, table_path
 from beatbook.workspace import run_together, table_folder
 
 
@@ -35,19 +36,21 @@ def ingest_to_parquet(spark: SparkSession, sources: Sequence[Source], target: st
     """Convert each source to ``<target>/<dataset>.parquet``, replacing an earlier one.
 
     Names and values stay as text, so nothing is lost before a job decides how to read it, and
-    ``target`` can serve as the data folder of the other jobs. Every source is opened before the
-    first is written. Returns control totals of the stored data for each dataset and column:
-    rows, filled values and their characters.
+    ``target`` can serve as the data folder of the other jobs. Nothing is written if a source is
+    missing. Returns control totals of the stored data for each dataset and column: rows, filled
+    values and their characters.
     """
     datasets = [source.dataset for source in sources]
     if not datasets or len(set(datasets)) < len(datasets):
         raise ValueError(f"need at least one source and a different dataset for each: {datasets}")
-    frames = dict(zip(datasets, run_together(spark, lambda source: source.read(spark), sources)))
+    if missing := [source.path for source in sources if not exists(spark, source.path)]:
+        raise MissingInput(f"source files are missing: {', '.join(missing)}")
 
-    def store(dataset: str) -> DataFrame:
-        return _control_totals(dataset, write_parquet(frames[dataset], table_path(target, dataset)))
+    def store(source: Source) -> DataFrame:
+        stored = write_parquet(source.read(spark), table_path(target, source.dataset))
+        return _control_totals(source.dataset, stored)
 
-    return union_by_name(*run_together(spark, store, datasets))
+    return union_by_name(*run_together(spark, store, sources))
 
 
 def _control_totals(dataset: str, stored: DataFrame) -> DataFrame:

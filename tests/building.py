@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.sources.schemas import REPORT_COLUMNS, SOURCE_HEADERS
+from beatbook.sources.sinks import write_parquet
 
 FEED_START = datetime(2025, 7, 1)
 
@@ -110,3 +112,25 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def written_lines(folder: Path) -> list[str]:
+    """The lines of a written folder, with its files in name order."""
+    files = sorted(folder.glob("part-*"))
+    return [line for file in files for line in file.read_text("utf-8").splitlines()]
+
+
+@contextmanager
+def stop_before_commit(monkeypatch, folder_suffix: str) -> Iterator[None]:
+    """Expect a job to die when it has written one step of a table but not marked it as finished."""
+
+    def write_and_die(df: DataFrame, path: str) -> DataFrame:
+        stored = write_parquet(df, path)
+        if path.endswith(folder_suffix):
+            Path(path, "_SUCCESS").unlink()
+            raise InterruptedError("simulated stop")
+        return stored
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+        patch.setattr("beatbook.sources.versioned.write_parquet", write_and_die)
+        yield
