@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from beatbook.catalog import JOBS
 from beatbook.plans.ingest.loading import Source, ingest_to_parquet
 from beatbook.session import build_session
-from beatbook.sources.sinks import write_parquet
 from beatbook.sources.tables import MissingInput
 
 
@@ -38,7 +37,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
 def build_parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
-    output.add_argument("--save", metavar="FOLDER", help="replace FOLDER by the result, as Parquet")
+    output.add_argument("--save", metavar="FOLDER", help="a new folder for the result, as Parquet")
 
     parser = argparse.ArgumentParser(prog="beatbook", description="Spark jobs on crime reports.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
@@ -79,9 +78,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             result = ingest_to_parquet(spark, **_ingest_arguments(**options))
         else:
             result = JOBS[command](spark, **options)
-    except (MissingInput, ValueError) as problem:
+    except (MissingInput, FileExistsError, ValueError) as problem:
         parser.exit(1, f"beatbook {command}: {problem}\n")
     if save:
-        result = write_parquet(result, save)
+        result.write.parquet(save, mode="errorifexists")
+        result = spark.read.parquet(save)
     if show:
         result.show(show, truncate=60)

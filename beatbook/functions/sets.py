@@ -1,7 +1,7 @@
 """Small sets held as sorted arrays."""
 
-import itertools
 from collections.abc import Callable, Iterable
+from itertools import combinations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ def subset_masks(items: ColumnLike, longest: int, sizes: Callable[[int], Iterabl
 
     def masks(length: int) -> str:
         bits = [1 << place for place in range(length)]
-        chosen = (sum(some) for size in sizes(length) for some in itertools.combinations(bits, size))
+        chosen = (sum(some) for size in sizes(length) for some in combinations(bits, size))
         return f"array({', '.join(map(str, chosen))})"
 
     by_length = F.expr(f"array({', '.join(map(masks, range(longest + 1)))})")

@@ -15,7 +15,7 @@ def flag_any_code(
     """Add ``flag``: whether column ``codes`` holds a ``code`` that ``lookup`` lists, or lacks.
 
     Rows are never multiplied. A few codes become a set in the plan, which needs no join; many are
-    matched against the distinct lists, and the verdicts are joined back.
+    matched against the distinct lists, and the answers are joined back.
     """
     known = lookup.select("code").dropna().distinct()
     few = collect_if_few(known)
@@ -25,8 +25,8 @@ def flag_any_code(
         return facts.withColumn(flag, found)
     used = explode_tokens(facts.select(codes).distinct(), codes, "code")
     hits = lookup_join(used, known, ["code"], "left_semi" if listed else "left_anti")
-    verdicts = hits.select(codes, F.lit(True).alias(flag)).distinct()
-    flagged = lookup_join(facts, verdicts, [codes], "left").fillna(False, [flag])
+    answers = hits.select(codes, F.lit(True).alias(flag)).distinct()
+    flagged = lookup_join(facts, answers, [codes], "left").fillna(False, [flag])
     return flagged.select(*facts.columns, flag)
 
 

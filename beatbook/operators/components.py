@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named by one of its nodes, though by no particular one.
     """
-    edges = materialize(edges.toDF("node", "component"))
+    edges = materialize(edges.toDF("node", "component").distinct())
     levels = []
     while not edges.isEmpty():
         seen = _merge_within_tasks(edges, seed=len(levels)).groupBy("node")

@@ -19,15 +19,15 @@ def frequent_itemsets(baskets: DataFrame, items: str, weight: str, least: int) -
     growing = baskets.select(F.slice(items, 1, 0).alias(items), F.col(items).alias("rest"), weight)
     levels = []
     while True:
-        extended = growing.select("*", F.posexplode("rest").alias("place", "item")).select(
-            F.concat(items, F.array("item")).alias(items),
-            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
-            weight,
-        )
+        candidates = growing.select("*", F.posexplode("rest").alias("place", "item"))
+        extended = candidates.withColumn(items, F.concat(items, F.array("item")))
         counts = extended.groupBy(items).agg(*sums(weight))
-        levels.append(materialize(counts.filter(F.col(weight) >= least)))
+        frequent = materialize(counts.filter(F.col(weight) >= least))
+        levels.append(frequent)
         # A frequent set one item larger would have more frequent subsets than there are.
-        if levels[-1].count() <= len(levels):
+        if frequent.count() <= len(levels):
             return union_by_name(*levels)
-        unfinished = extended.filter(F.size("rest") > 0)
-        growing = materialize(lookup_join(unfinished, levels[-1], [items], "left_semi", stored=True))
+        unfinished = extended.filter(F.col("place") + 1 < F.size("rest"))
+        survivors = lookup_join(unfinished, frequent, [items], "left_semi", stored=True)
+        rest = F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest")
+        growing = materialize(survivors.select(items, rest, weight))

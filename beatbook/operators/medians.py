@@ -43,7 +43,7 @@ def geometric_medians(points: DataFrame, key: str, weight: str) -> DataFrame:
         F.percentile_approx("lon", 0.5, 100).alias("site_lon"),
     )
     figures = "site_lat double, site_lon double, mean_km double, floor_km double"
-    verdict_schema = (
+    schema = (
         f"{key} {points.schema[key].dataType.simpleString()}, weight long, {figures}, "
         "next_lat double, next_lon double"
     )
@@ -53,9 +53,9 @@ def geometric_medians(points: DataFrame, key: str, weight: str) -> DataFrame:
     accepted = []
     for _ in range(_MOST_PASSES):
         cells = _summarise(lookup_join(points, guesses, [key]), key).groupBy(key)
-        verdicts = materialize(cells.applyInPandas(_judge_guess, verdict_schema))
-        accepted.append(verdicts.filter(good_enough))
-        rejected = verdicts.filter(~good_enough)
+        assessed = materialize(cells.applyInPandas(_assess_guess, schema))
+        accepted.append(assessed.filter(good_enough))
+        rejected = assessed.filter(~good_enough)
         if rejected.isEmpty():
             return union_by_name(*accepted).select(key, "weight", "site_lat", "site_lon", "mean_km")
         guesses = rejected.select(key, "next_lat", "next_lon").toDF(*guesses.columns)
@@ -74,7 +74,7 @@ def _summarise(points: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _judge_guess(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+def _assess_guess(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
     """One group's guess with its true mean, beside the median of its summary and the floor."""
     cells = cells.sort_values(["ring", "sector"])
     total = cells["weight"].sum()

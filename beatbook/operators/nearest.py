@@ -41,11 +41,13 @@ def nearest_sites(points: DataFrame, sites: DataFrame, k: int = 1) -> DataFrame:
     if few is None:
         shortlisted = _shortlist_by_cubes(points, sites, [], k)
     elif few.num_rows:
+        k = min(k, few.num_rows)
         shortlisted = points.withColumn("_shortlist", _shortlist_in_task(few, sites, k))
     else:
         no_sites = F.lit(None).cast(ArrayType(sites.schema))
         shortlisted = points.filter(F.lit(False)).withColumn("_shortlist", no_sites)
-    closest = F.slice(F.sort_array(_measure("_shortlist")), 1, k)
+    longest = None if few is None else k
+    closest = F.slice(F.sort_array(_measure("_shortlist", longest)), 1, k)
     return derive(shortlisted, nearest=closest).drop("_shortlist")
 
 
@@ -80,7 +82,7 @@ def nearest_in_group(points: DataFrame, sites: DataFrame, key: str) -> DataFrame
 
 
 def _measure(shortlist: str, longest: int | None = None) -> Column:
-    """The shortlist's sites with their distances, given the ``longest`` it can be if that is known."""
+    """The shortlist's sites with their distances. ``longest`` bounds its length, if known."""
 
     def with_distance(site: Column) -> Column:
         km = haversine("lat", "lon", site["site_lat"], site["site_lon"])
@@ -92,24 +94,35 @@ def _measure(shortlist: str, longest: int | None = None) -> Column:
     return F.array(*(F.when(F.isnotnull(site), with_distance(site)) for site in sites))
 
 
-def _unit_vectors(lat: pa.Array, lon: pa.Array) -> np.ndarray:
-    lat, lon = np.radians(np.asarray(lat)), np.radians(np.asarray(lon))
-    return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    lat, lon = np.radians(lat), np.radians(lon)
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
+def _half_versines(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    north, east = np.sin(np.radians(end - start) / 2) ** 2
+    return north + np.cos(np.radians(start[0])) * np.cos(np.radians(end[0])) * east
 
 
 def _shortlist_in_task(few: pa.Table, sites: DataFrame, k: int) -> Column:
-    """For few sites: rank them for a batch of points with one matrix product, and no shuffle."""
+    """For few sites, at least ``k``: find just the closest for a batch of points, with no shuffle.
+
+    One matrix product ranks all sites. It blurs ties, so the leaders are then measured properly.
+    """
+    few = few.sort_by([(name, "ascending") for name in few.column_names], null_placement="at_start")
     structs = few.to_struct_array().combine_chunks()
-    directions = _unit_vectors(few["site_lat"], few["site_lon"]).T.copy()
-    k = min(k, few.num_rows)
+    spots = np.stack([few["site_lat"], few["site_lon"]])
 
     @F.arrow_udf(ArrayType(sites.schema))
     def shortlist(lat: pa.Array, lon: pa.Array) -> pa.Array:
-        cosines = np.einsum("pa,as->ps", _unit_vectors(lat, lon), directions)
+        points = np.stack([lat, lon])
+        cosines = np.einsum("ap,as->ps", _unit_vectors(*points), _unit_vectors(*spots))
         cut = cosines.max(axis=1) if k == 1 else np.partition(cosines, -k, axis=1)[:, -k]
         point, site = np.nonzero(cosines >= cut[:, None] - _SLACK)
-        offsets = np.searchsorted(point, np.arange(len(lat) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, structs.take(site))
+        ranked = site[np.lexsort((site, _half_versines(points[:, point], spots[:, site]), point))]
+        leaders = np.searchsorted(point, np.arange(len(lat)))[:, None] + np.arange(k)
+        offsets = np.arange(len(lat) + 1, dtype=np.int32) * k
+        return pa.ListArray.from_arrays(offsets, structs.take(ranked[leaders.ravel()]))
 
     return shortlist("lat", "lon")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.sets import subset, subset_masks
-from beatbook.operators.joins import lookup_join
+from beatbook.operators.joins import salted_join
 from beatbook.operators.rows import derive
 
 LEAST_SIMILARITY = 3 / 4
@@ -57,7 +57,7 @@ def _match_by_subsets(queries: DataFrame, targets: DataFrame) -> DataFrame:
     """
     smallest = F.min(F.struct(F.size("codes").alias("target_size"), "target")).alias("smallest")
     offers = _with_large_subsets(targets).groupBy("common").agg(smallest)
-    met = lookup_join(_with_large_subsets(queries), offers, ["common"])
+    met = salted_join(_with_large_subsets(queries), offers, ["common"])
     return met.select("codes", "smallest.*", F.size("common").alias("shared"))
 
 
@@ -77,7 +77,7 @@ def _match_by_parts(queries: DataFrame, targets: DataFrame) -> DataFrame:
     long_targets = targets.filter(size >= (_LONGEST_SHORT + 1) * LEAST_SIMILARITY)
     offers = _with_signatures(long_targets.withColumn("parts", F.explode(possible_parts)))
     probes = _with_signatures(queries.withColumn("parts", parts_for(size)))
-    met = lookup_join(probes, offers.withColumnRenamed("codes", "target_codes"), ["signature"])
+    met = salted_join(probes, offers.withColumnRenamed("codes", "target_codes"), ["signature"])
     return met.select(
         "codes",
         F.size("target_codes").alias("target_size"),

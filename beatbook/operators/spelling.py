@@ -50,7 +50,8 @@ def _search_by_pieces(names: DataFrame, column: str, words: DataFrame) -> DataFr
         size = F.least(F.floor(F.length(column) / (edits + 1)).cast("int"), F.lit(_LONGEST_PIECE))
         parts = names.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(edits))))
         piece = F.substr(column, F.col("part") * size + 1, size).alias("piece")
-        pairs = lookup_join(parts.select(column, piece).distinct(), index, ["piece"], "left", True)
+        pieces = parts.select(column, piece).distinct()
+        pairs = lookup_join(pieces, index, ["piece"], "left", stored=True)
         score = F.when(F.isnotnull("word"), _scored(column, "word"))
         best = materialize(pairs.groupBy(column).agg(F.min(score).alias("best")))
         final = (size == 0) | F.coalesce(F.col("best.edit_distance") <= edits, F.lit(False))

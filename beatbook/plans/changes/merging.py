@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beatbook.operators.joins import lookup_join
 from beatbook.operators.rows import require_not_null
-from beatbook.sources.schemas import REPORT_COLUMNS
+from beatbook.sources.schemas import REPORT_COLUMNS, REPORT_DETAILS
 from beatbook.sources.tables import read_reports, read_table
 from beatbook.sources.versioned import VersionedTable
 from beatbook.workspace import materialize, table_folder
@@ -35,7 +35,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 class ReportTable:
     """The current reports, or some of their columns, as a stored table that takes changes."""
 
-    def __init__(self, spark: SparkSession, folder: str, details: tuple[str, ...]):
+    def __init__(self, spark: SparkSession, folder: str, details: tuple[str, ...] = REPORT_DETAILS):
         self.columns = ("dr_no", *details)
         text = ", ".join(f"{name} string" for name in self.columns)
         schema = f"{text}, changed_at timestamp_ntz, change_id bigint, deleted boolean"
@@ -57,6 +57,7 @@ class ReportTable:
         """
         changes = feed.select(*self.columns, *CHANGE_ORDER, is_delete().alias("deleted"))
         latest = latest_changes(changes)
+        # Version 0 holds no changes, so the first merge has none to compete with.
         if version > 1:
             latest = materialize(latest)
             applied = require_not_null(self.versions.read(before=version), "change_id")
@@ -92,7 +93,7 @@ def merge_report_feed(
     report inserts it, applying changes again does nothing, and a stop leaves the table as it was.
     """
     feed = read_table(spark, data_dir, "report_feed", "op", *CHANGE_ORDER, *REPORT_COLUMNS)
-    table = ReportTable(spark, table_folder(spark, "current_reports", output_dir), REPORT_COLUMNS[1:])
+    table = ReportTable(spark, table_folder(spark, "current_reports", output_dir))
     if table.versions.next_version() == 0:
         table.start(read_reports(spark, data_dir))
     table.merge(table.versions.next_version(), feed)

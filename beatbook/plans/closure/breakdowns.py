@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from beatbook.operators.aggregates import sum_if, sums
 from beatbook.operators.joins import lookup_join
-from beatbook.operators.rows import require_not_empty, require_not_null
+from beatbook.operators.rows import derive, require_not_empty, require_not_null
 from beatbook.plans.closure.ranking import closure_totals, with_closure_rate
 from beatbook.plans.definitions import flag_weapons, is_closed, read_cases
 from beatbook.plans.victims.age_groups import age_group, victims_of
@@ -54,12 +54,10 @@ def closure_by_weapon_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows need an integer age and a status, but no date or area.
     """
     reports = read_reports(spark, data_dir, "crm_cd_desc", "vict_age", "status_desc", "mocodes")
-    assaults = require_not_empty(victims_of(reports), "status_desc")
-    flagged = flag_weapons(assaults.withColumn("closed", is_closed()), read_codebook(spark, data_dir))
-    by_age = materialize(closure_totals(flagged, ["vict_age", "weapon"]))
-    grouped = require_not_null(by_age.withColumn("age_group", age_group()), "age_group")
-    totals = grouped.groupBy("age_group", "weapon").agg(*sums("cases", "closed_cases"))
-    return with_closure_rate(totals)
+    assaults = derive(require_not_empty(victims_of(reports), "status_desc"), age_group=age_group())
+    cases = require_not_null(assaults, "age_group").withColumn("closed", is_closed())
+    flagged = flag_weapons(cases, read_codebook(spark, data_dir))
+    return with_closure_rate(closure_totals(flagged, ["age_group", "weapon"]))
 
 
 def open_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,8 +49,9 @@ def _filings(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = with_occurrence_day(require_not_null(reports, "dr_no", "crm_cd_desc"))
     timed = derive(dated, address=normal_address("address"), minute=minute_of_day("time_occ"))
     scene = fingerprint(["occurred_on", *details]).alias("scene")
-    rows = materialize(require_not_null(timed, "address", "minute").select("dr_no", scene, "minute"))
-    rows = rows.withColumn("bucket", F.col("scene.low"))
+    usable = require_not_null(timed, "address", "minute").select("dr_no", scene, "minute")
+    # Half a fingerprint is enough to set aside the scenes with a single row, which are nearly all.
+    rows = materialize(usable).withColumn("bucket", F.col("scene.low"))
     shared = count_by(rows, ["bucket"]).filter("rows > 1").select("bucket")
     return (
         lookup_join(rows, shared, ["bucket"], "left_semi")

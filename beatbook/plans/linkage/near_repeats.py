@@ -1,7 +1,5 @@
 """Reports of one offense that occurred close together in place and time."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,37 +98,45 @@ def _series_links(events: DataFrame, km: float, days: int) -> DataFrame:
     An event in a quiet block, or with a very long list, is compared with all in its vicinity.
     The others are matched among themselves by the combinations of codes that they could share.
     """
-    vicinity = Vicinity(km, -days, days)
-    events, copies = merge_alike(events, "dr_no")
-    blocked = events.withColumn("block", vicinity.block(["offense"]))
+    before, after = Vicinity(km, -days, 0), Vicinity(km, 0, days)
+    blocked = events.withColumn("block", before.block(["offense"]))
     crowded_blocks = materialize(count_by(blocked, ["block"]).filter(F.col("rows") > CROWDED_BLOCK))
+    if crowded_blocks.isEmpty():
+        return _links_by_comparison(events, events, before)
+
+    marked = lookup_join(blocked, crowded_blocks, ["block"], "left", stored=True)
+    quiet = marked.filter("rows IS NULL").select(*events.columns)
+    crowd, copies = merge_alike(marked.filter("rows IS NOT NULL").select(*events.columns), "dr_no")
+    is_short = F.size("codes") <= _LONGEST_LISTED
+    compared, listed = quiet.unionByName(crowd.filter(~is_short)), crowd.filter(is_short)
+    return union_by_name(
+        copies,
+        _links_by_comparison(compared, compared.unionByName(listed), before),
+        _links_by_comparison(compared, listed, after),
+        _links_by_combination(listed, before),
+    )
 
-    links, compared = [copies], events
-    if not crowded_blocks.isEmpty():
-        marked = lookup_join(blocked, crowded_blocks, ["block"], "left", stored=True)
-        in_crowd = F.isnotnull("rows") & (F.size("codes") <= _LONGEST_LISTED)
-        compared = marked.filter(~in_crowd).select(*events.columns)
-        links += _links_in_crowds(marked.filter(in_crowd).select(*events.columns), vicinity)
 
+def _links_by_comparison(events: DataFrame, others: DataFrame, vicinity: Vicinity) -> DataFrame:
     alike = F.size(F.array_intersect("codes", "other_codes")) >= SHARED_CODES
-    pairs = vicinity.pairs(compared, events, ["offense"]).filter(_other_number() & alike)
-    return union_by_name(*links, pairs.select("dr_no", "other_dr_no")).distinct()
+    pairs = vicinity.pairs(events, others, ["offense"]).filter(_other_number() & alike)
+    return pairs.select("dr_no", "other_dr_no")
 
 
-def _links_in_crowds(events: DataFrame, vicinity: Vicinity) -> Sequence[DataFrame]:
+def _links_by_combination(events: DataFrame, before: Vicinity) -> DataFrame:
     masks = subset_masks("codes", _LONGEST_LISTED, lambda _: [SHARED_CODES])
     clues = events.withColumn("mask", F.explode(masks)).withColumn("codes", subset("codes", "mask"))
     clues, copies = merge_alike(clues.drop("mask"), "dr_no")
-    pairs = vicinity.pairs(clues, clues, ["offense", "codes"]).filter(_other_number())
-    # All events with one clue in so small a cell and period are linked to each other, so one link
-    # into each such clique is enough.
+    pairs = before.pairs(clues, clues, ["offense", "codes"]).filter(_other_number())
+    # All events with one combination in so small a cell and period are linked to the earliest of
+    # them, so a single link into each such clique is enough.
     clique = [
-        *Grid(0.49 * vicinity.km).cell("other_lat", "other_lon"),
-        F.floor(F.col("other_day") / (vicinity.last_day + 1)),
+        *Grid(0.49 * before.km).cell("other_lat", "other_lon"),
+        F.floor(F.col("other_day") / (1 - before.first_day)),
     ]
-    reached = pairs.groupBy("dr_no", "offense", "codes", *clique)
-    first = reached.agg(F.min("other_dr_no").alias("other_dr_no"))
-    return copies, first.select("dr_no", "other_dr_no")
+    earliest = F.min(F.struct("other_day", "other_dr_no"))["other_dr_no"].alias("other_dr_no")
+    reached = pairs.groupBy("dr_no", "offense", "codes", *clique).agg(earliest)
+    return reached.select("dr_no", "other_dr_no").unionByName(copies)
 
 
 def _other_number() -> Column:

@@ -24,7 +24,8 @@ def code_sets(reports: DataFrame, *aggregates: Column) -> DataFrame:
     Sets are merged before the shuffle and cannot outgrow the vocabulary, however many rows a number
     has. The further aggregates see a row once per code, so repeats must not matter to them.
     """
-    listed = require_not_null(reports, "dr_no").withColumn("code", F.explode_outer(tokens("mocodes")))
+    numbered = require_not_null(reports, "dr_no")
+    listed = numbered.withColumn("code", F.explode_outer(tokens("mocodes")))
     codes = F.sort_array(F.collect_set("code")).alias("codes")
     return listed.groupBy("dr_no").agg(codes, *aggregates).filter(F.size("codes") > 0)
 

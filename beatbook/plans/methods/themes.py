@@ -34,8 +34,8 @@ def fit_themes(sets: DataFrame, themes: int, seed: int = 0) -> DataFrame:
     """
     uses = count_by(sets.select(F.explode("codes").alias("code")), ["code"])
     vocabulary = sort_by_measure(uses, "rows", "code").limit(_VOCABULARY).toArrow()["code"]
-    size = len(vocabulary)
-    places = sets.sparkSession.createDataFrame(pa.table({"code": vocabulary, "at": np.arange(size)}))
+    spark, size = sets.sparkSession, len(vocabulary)
+    places = spark.createDataFrame(pa.table({"code": vocabulary, "at": np.arange(size)}))
 
     # A report's pairs weigh as much as its codes together, so a very long list cannot dominate.
     pairs = code_pairs(sets).filter("code_a != code_b").groupBy("code_a", "code_b")
@@ -49,7 +49,7 @@ def fit_themes(sets: DataFrame, themes: int, seed: int = 0) -> DataFrame:
     joint = _factorise(meetings + meetings.T, themes, seed)
     theme, code = np.indices(joint.shape, dtype=np.int32).reshape(2, -1)
     model = {"theme": theme + 1, "code": vocabulary.take(code), "probability": joint.ravel()}
-    return sets.sparkSession.createDataFrame(pa.table(model))
+    return spark.createDataFrame(pa.table(model))
 
 
 def _factorise(meetings: np.ndarray, themes: int, seed: int) -> np.ndarray:
@@ -64,8 +64,8 @@ def _factorise(meetings: np.ndarray, themes: int, seed: int) -> np.ndarray:
 def theme_labels(model: DataFrame) -> DataFrame:
     """Name each theme by the codes that are both common in it and peculiar to it."""
     totals = model.groupBy("code").agg(F.sum("probability").alias("overall"))
-    telling = (F.col("probability") ** 2 / F.col("overall")).desc()
-    leading = top_k_per_group(model.join(totals, "code"), ["theme"], [telling, "code"], _CODES_IN_LABEL)
+    most_telling = [F.desc(F.col("probability") ** 2 / F.col("overall")), "code"]
+    leading = top_k_per_group(model.join(totals, "code"), ["theme"], most_telling, _CODES_IN_LABEL)
     named = F.struct("rank", F.coalesce(F.trim("description"), "code").alias("name"))
     label = F.array_join(F.sort_array(F.collect_list(named))["name"], "; ")
     return leading.groupBy("theme").agg(label.alias("theme_label"))
@@ -79,7 +79,8 @@ def theme_mixes(sets: DataFrame, model: DataFrame, themes: int) -> DataFrame:
     by_theme = F.sort_array(F.collect_list(F.struct("theme", "probability")))["probability"]
     votes = model.groupBy("code").agg(by_theme.alias("votes"), F.sum("probability").alias("all"))
     voted = sets.withColumn("code", F.explode("codes")).join(F.broadcast(votes), "code", "left")
-    shares = (F.coalesce(F.get("votes", i) / F.col("all"), F.lit(1 / themes)) for i in range(themes))
+    evenly = F.lit(1 / themes)
+    shares = (F.coalesce(F.get("votes", theme) / F.col("all"), evenly) for theme in range(themes))
     return voted.groupBy("dr_no").agg(F.array(*map(F.avg, shares)).alias("mix"))
 
 

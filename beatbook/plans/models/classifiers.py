@@ -6,8 +6,6 @@ a fixed number of features: the model's size is bounded, and missing or unseen v
 Reports with equal traits are counted first, so the learner sees each combination once.
 """
 
-from collections.abc import Mapping
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString
@@ -36,7 +34,7 @@ _AGE_EDGES = (1, 13, 18, 25, 65)
 _AGE_BANDS = ("none", "child", "teen", "young", "adult", "senior")
 
 
-def _traits(values: Mapping[str, Column]) -> Column:
+def _traits(**values: Column) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
 
 
@@ -75,10 +73,15 @@ def fit_probability_model(training: DataFrame, truth: str) -> PipelineModel:
     return Pipeline(stages=[_hashed_traits(), regression]).fit(examples)
 
 
+def _split_by_year(rows: DataFrame, truth: str, last_year: int) -> tuple[DataFrame, DataFrame]:
+    """The rows up to ``last_year`` that have a ``truth`` to learn from, and all later rows."""
+    early = F.col("year") <= last_year
+    return require_not_null(rows.filter(early), truth), rows.filter(~early)
+
+
 def _predict(rows: DataFrame, truth: str, last_training_year: int, folder: str) -> DataFrame:
-    training = require_not_null(rows.filter(F.col("year") <= last_training_year), truth)
-    model = _saved(fit_probability_model(training, truth), folder)
-    scored = model.transform(rows.filter(F.col("year") > last_training_year))
+    training, recent = _split_by_year(rows, truth, last_training_year)
+    scored = _saved(fit_probability_model(training, truth), folder).transform(recent)
     return scored.select("dr_no", truth, vector_to_array("probability")[1].alias("probability"))
 
 
@@ -91,9 +94,9 @@ def predict_case_closure(
 ) -> DataFrame:
     """Learn from earlier cases how likely a case is to be closed, and score the recent ones."""
     cases = read_cases(spark, data_dir, "dr_no", "crm_cd_desc", "mocodes")
-    traits = {"offense": _folded("crm_cd_desc"), "area": _folded("area_name"), "coded": _has_codes()}
+    traits = _traits(offense=_folded("crm_cd_desc"), area=_folded("area_name"), coded=_has_codes())
     folder = run_folder(spark, "case_closure_model", output_dir, run_id)
-    return _predict(cases.withColumn("traits", _traits(traits)), "closed", last_training_year, folder)
+    return _predict(cases.withColumn("traits", traits), "closed", last_training_year, folder)
 
 
 def predict_weapon_use(
@@ -110,9 +113,9 @@ def predict_weapon_use(
     """
     columns = ("dr_no", "date_rptd", "mocodes", "crm_cd_desc", "area_name", "time_occ")
     reports = with_report_day(read_reports(spark, data_dir, *columns))
-    traits = {"offense": _folded("crm_cd_desc"), "area": _folded("area_name"), "time": _time_of_day()}
+    traits = _traits(offense=_folded("crm_cd_desc"), area=_folded("area_name"), time=_time_of_day())
     rows = flag_weapons(reports, read_codebook(spark, data_dir)).withColumns(
-        {"weapon": F.when(_has_codes(), F.col("weapon")), "traits": _traits(traits)}
+        {"weapon": F.when(_has_codes(), F.col("weapon")), "traits": traits}
     )
     folder = run_folder(spark, "weapon_use_model", output_dir, run_id)
     return _predict(rows, "weapon", last_training_year, folder)
@@ -150,23 +153,21 @@ def suggest_offense(
     The suggestion fills the gap where the offense is missing, and hints at a misfiled report where
     it differs. It is null only if the training years have nothing to learn from.
     """
-    columns = ("dr_no", "date_rptd", "mocodes", "crm_cd_desc", "premis_desc", "vict_age", "time_occ")
-    reports = with_report_day(read_reports(spark, data_dir, *columns).filter(_has_codes()))
-    circumstances = {
-        "premises": _folded("premis_desc"),
-        "age": band(to_integer("vict_age"), _AGE_EDGES, _AGE_BANDS),
-        "time": _time_of_day(),
-    }
-    rows = reports.withColumns(
+    columns = ("mocodes", "crm_cd_desc", "premis_desc", "vict_age", "time_occ")
+    reports = with_report_day(read_reports(spark, data_dir, "dr_no", "date_rptd", *columns))
+    age = band(to_integer("vict_age"), _AGE_EDGES, _AGE_BANDS)
+    circumstances = _traits(premises=_folded("premis_desc"), age=age, time=_time_of_day())
+    rows = reports.filter(_has_codes()).withColumns(
         {
             "offense": F.nullif(F.upper("crm_cd_desc"), F.lit("")),
-            "traits": F.concat(tokens("mocodes"), _traits(circumstances)),
+            "traits": F.concat(tokens("mocodes"), circumstances),
         }
     )
-    training = require_not_null(rows.filter(F.col("year") <= last_training_year), "offense")
-    recent = rows.filter(F.col("year") > last_training_year)
+    training, recent = _split_by_year(rows, "offense", last_training_year)
     model = fit_offense_model(training)
     if model is None:
-        return recent.select("dr_no", "offense", F.lit(None).cast("string").alias("suggested_offense"))
-    model = _saved(model, run_folder(spark, "offense_model", output_dir, run_id))
-    return model.transform(recent).select("dr_no", "offense", "suggested_offense")
+        scored = recent.withColumn("suggested_offense", F.lit(None).cast("string"))
+    else:
+        folder = run_folder(spark, "offense_model", output_dir, run_id)
+        scored = _saved(model, folder).transform(recent)
+    return scored.select("dr_no", "offense", "suggested_offense")

@@ -7,7 +7,7 @@ is their product.
 
 import itertools
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.operators.aggregates import sums
@@ -23,45 +23,58 @@ _FADING = 0.85
 
 
 def forecast_monthly_reports(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """Forecast each area's reports for the months of ``year`` and set them beside the actual ones.
+    """Forecast each area's reports for the months of a year, and set them beside the actual ones.
 
     Only earlier years are learned from, and only areas that occur in them are forecast.
     """
     counts = monthly_counts(spark, data_dir)
-    outlook = _next_values(_yearly_series(counts.filter(F.year("month_start") < year)))
+    past = _without_bursts(counts.filter(F.year("month_start") < year))
+    outlook = _next_values(_yearly_series(past))
 
-    def part(kind: str, name: str) -> DataFrame:
-        return outlook.filter(F.col("kind") == kind).select(F.col("name").alias(kind), "next").toDF(kind, name)
-
-    months = part("area", "area_share").withColumn("month", F.explode(F.lit(list(range(1, 13)))))
-    seasons = part("month", "month_share").withColumn("month", F.col("month").cast("int"))
-    city = part("city", "total").agg(F.max("total")).scalar()
-    forecasts = lookup_join(months, seasons, ["month"], "left", stored=True).select(
+    city_total = outlook.filter("kind = 'city'").agg(F.max("next")).scalar()
+    area_shares = outlook.filter("kind = 'area'").selectExpr("name AS area", "next AS area_share")
+    month_shares = outlook.filter("kind = 'month'").select(
+        F.col("name").try_cast("int").alias("month"), F.col("next").alias("month_share")
+    )
+    months = area_shares.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    forecasts = lookup_join(months, month_shares, ["month"], "left", stored=True).select(
         "area",
         F.make_date(F.lit(year), "month", F.lit(1)).alias("month_start"),
-        (city * F.col("area_share") * F.coalesce("month_share", F.lit(0.0))).alias("forecast"),
+        (city_total * F.col("area_share") * F.zeroifnull("month_share")).alias("forecast"),
     )
     compared = forecasts.join(counts, ["area", "month_start"], "left")
-    actual = F.coalesce("reports", F.lit(0)).alias("actual")
+    actual = F.zeroifnull("reports").alias("actual")
     return compared.select("area", "month_start", actual, "forecast")
 
 
+def _without_bursts(counts: DataFrame) -> DataFrame:
+    """Give a month its usual count if it dwarfs both the rest of its year and its own season.
+
+    A riot or a batch of copies will not recur, but would lift the level for years.
+    """
+    dated = counts.withColumns({"year": F.year("month_start"), "month": F.month("month_start")})
+    lower_median = F.percentile_approx("reports", 0.5)
+    medians = (lower_median.over(Window.partitionBy("area", part)) for part in ("year", "month"))
+    usual, reports = F.col("usual"), F.col("reports")
+    is_burst = reports > 1.25 * usual + 5 * F.sqrt(usual)
+    compared = dated.withColumn("usual", F.greatest(*medians))
+    return compared.withColumn("reports", F.when(is_burst, usual).otherwise(reports))
+
+
 def _yearly_series(counts: DataFrame) -> DataFrame:
     """Per ``kind`` and ``name``, the ``history``: a value for each year that has any reports."""
-    names = {"city": F.lit(""), "area": F.col("area"), "month": F.month("month_start").cast("string")}
-    parts = F.create_map(*(part for kind, name in names.items() for part in (F.lit(kind), name)))
-    yearly = (
-        counts.select(F.explode(parts).alias("kind", "name"), "month_start", "reports")
-        .groupBy("kind", "name", F.year("month_start").alias("year"))
+    memberships = F.expr("map('city', '', 'area', area, 'month', string(month))")
+    yearly = materialize(
+        counts.select(F.explode(memberships).alias("kind", "name"), "year", "reports")
+        .groupBy("kind", "name", "year")
         .agg(*sums("reports"))
         .groupBy("kind", "name")
         .agg(F.sort_array(F.collect_list(F.struct("year", "reports"))).alias("years"))
     )
-    yearly = materialize(yearly)
     city_years = yearly.filter("kind = 'city'").agg(F.first("years")).scalar()
 
     def observation(city: Column) -> Column:
-        own = F.coalesce(F.try_element_at(F.map_from_entries("years"), city["year"]), F.lit(0))
+        own = F.zeroifnull(F.try_element_at(F.map_from_entries("years"), city["year"]))
         value = F.when(F.col("kind") == "city", own).otherwise(own / city["reports"])
         return F.struct(value.alias("value"), city["reports"].alias("volume"))
 
@@ -82,6 +95,7 @@ def _next_values(series: DataFrame) -> DataFrame:
             "kind", "name", "gain", F.aggregate("history", start, _observe).alias("fit")
         )
     )
+    # Single precision keeps the order of the additions from deciding between equal candidates.
     errors = fits.groupBy("kind", "gain").agg(F.sum("fit.error").cast("float").alias("error"))
     best = errors.groupBy("kind").agg(F.min_by("gain", F.struct("error", "gain")).alias("gain"))
     chosen = lookup_join(fits, best, ["kind", "gain"], "left_semi")
@@ -90,7 +104,11 @@ def _next_values(series: DataFrame) -> DataFrame:
 
 
 def _observe(fit: Column, year: Column) -> Column:
-    """Update a fit with one year. Early on, the level is a mean weighted by the years' volumes."""
+    """Update a fit with one year.
+
+    Early on, the level is a mean weighted by the years' volumes. A year that outweighs all before
+    it says nothing about the trend or about how well the gains predict.
+    """
     trend = fit["trend"] * _FADING
     surprise = year["value"] - fit["level"] - trend
     volume = fit["volume"] + year["volume"]

@@ -19,10 +19,10 @@ def repeat_address_episodes(
     reports. To count each number once per episode all the same, each day remembers when its
     numbers were last seen at the address: they are new if that was before the episode began.
     """
-    reports = require_not_null(read_reports(spark, data_dir, "dr_no", "address", "date_occ"), "dr_no")
+    reports = read_reports(spark, data_dir, "dr_no", "address", "date_occ")
     addressed = derive(with_occurrence_day(reports), address=normal_address("address"))
     visits = (
-        require_not_null(addressed, "address")
+        require_not_null(addressed, "address", "dr_no")
         .groupBy("address", "dr_no")
         .agg(F.sort_array(F.collect_set("occurred_on")).alias("days"))
         .select("address", "days", F.posexplode("days").alias("place", "day"))

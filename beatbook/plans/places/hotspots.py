@@ -60,7 +60,8 @@ def hotspot_zones(spark: SparkSession, data_dir: str, factor: int = 2) -> DataFr
     steps = F.explode(F.lit([0, 1, _ROW_LENGTH - 1, _ROW_LENGTH, _ROW_LENGTH + 1])).alias("step")
     reaches = hot.select(F.col("node").alias("origin"), steps)
     touching = reaches.select("origin", (F.col("origin") + F.col("step")).alias("node"))
-    members = materialize(hot.join(connected_components(touching.join(hot, "node", "semi")), "node"))
+    components = connected_components(touching.join(hot, "node", "left_semi"))
+    members = materialize(hot.join(components, "node"))
 
     smallest = F.min(F.struct("cell_y", "cell_x"))
     zones = members.groupBy("component").agg(

@@ -11,7 +11,7 @@ from beatbook.operators.aggregates import count_by, smallest_row
 from beatbook.operators.joins import lookup_join
 from beatbook.operators.rows import derive, require_not_null
 from beatbook.plans.definitions import require_valid_point, with_coordinates
-from beatbook.sources.schemas import LATE_EXTRACT, REPORT_COLUMNS
+from beatbook.sources.schemas import LATE_EXTRACT, REPORT_COLUMNS, REPORT_DETAILS
 from beatbook.sources.sinks import write_parquet
 from beatbook.sources.tables import read_reports
 from beatbook.workspace import materialize, table_folder
@@ -48,18 +48,17 @@ def dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     The later extract overrides the earlier. Within an extract the smallest row wins, nulls last,
     so the choice does not depend on the order of the rows.
     """
-    details = REPORT_COLUMNS[1:]
     reports = read_reports(spark, data_dir, *REPORT_COLUMNS, "source_table")
     survivors = (
         require_not_null(reports, "dr_no")
         .withColumn("overridden", F.col("source_table") != LATE_EXTRACT)
         .groupBy("dr_no")
         .agg(
-            smallest_row(["overridden", *details, "source_table"]).alias("row"),
+            smallest_row(["overridden", *REPORT_DETAILS, "source_table"]).alias("row"),
             F.count("*").alias("copies"),
         )
     )
-    kept = (f"row.{name}" for name in (*details, "source_table"))
+    kept = (f"row.{name}" for name in (*REPORT_DETAILS, "source_table"))
     return survivors.select("dr_no", *kept, "copies")
 
 

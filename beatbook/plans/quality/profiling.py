@@ -9,7 +9,7 @@ from beatbook.functions.text import is_blank
 from beatbook.operators.aggregates import count_by, sum_if, sums
 from beatbook.operators.joins import lookup_join
 from beatbook.operators.rows import require_not_null, union_by_name
-from beatbook.sources.schemas import EARLY_EXTRACT, REPORT_COLUMNS, SOURCE_HEADERS
+from beatbook.sources.schemas import EARLY_EXTRACT, REPORT_COLUMNS, REPORT_DETAILS, SOURCE_HEADERS
 from beatbook.sources.tables import read_reports, read_table
 from beatbook.workspace import materialize
 
@@ -73,7 +73,7 @@ def conflicting_report_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(name) != F.max(name)), name)
 
-    differing = F.array_compact(F.array(*map(name_if_differing, REPORT_COLUMNS[1:])))
+    differing = F.array_compact(F.array(*map(name_if_differing, REPORT_DETAILS)))
     return versions.groupBy("dr_no").agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),

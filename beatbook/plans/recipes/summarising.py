@@ -82,7 +82,8 @@ QUALIFY row_number() OVER (PARTITION BY precinct ORDER BY reported_on, dr_no) =
 def oldest_open_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each precinct's oldest open case."""
     cases = read_cases(spark, data_dir, "dr_no").filter(~F.col("closed"))
-    return argmin_row(cases.select("precinct", "reported_on", "dr_no"), ["precinct"], ["reported_on"])
+    filings = cases.select("precinct", "reported_on", "dr_no")
+    return argmin_row(filings, ["precinct"], ["reported_on"])
 
 
 BUSIEST_YEARS_SQL = """

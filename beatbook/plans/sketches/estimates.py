@@ -46,11 +46,15 @@ def summarise_distinct(reports: DataFrame) -> DataFrame:
 
 def estimate_distinct(summaries: DataFrame) -> DataFrame:
     """Estimates with all subtotals. Summaries of further reports can simply be appended."""
-    estimates = [
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("reports")).alias("distinct_reports"),
-        F.hll_sketch_estimate(F.hll_union_agg("addresses")).alias("distinct_addresses"),
-    ]
+
+    def estimate(column: str) -> Column:
+        # A sketch that was never merged estimates from the order in which its values arrived.
+        # Merged with itself it goes by its registers alone, which repeats cannot change.
+        merged = F.hll_union_agg(column)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(f"distinct_{column}")
+
+    rows = F.zeroifnull(F.sum("row_count")).alias("row_count")
+    estimates = [rows, estimate("reports"), estimate("addresses")]
     groups = summaries.groupingSets([["area", "year"], ["area"], ["year"]], "area", "year")
     return groups.agg(*estimates).unionByName(summaries.agg(*estimates), allowMissingColumns=True)
 

@@ -35,7 +35,8 @@ def reporting_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     Reports dated before their occurrence are left out.
     """
     reports = with_occurrence_day(_read_offenses(spark, data_dir, "date_occ"))
-    delays = reports.withColumn("days", F.datediff("reported_on", "occurred_on")).filter("days >= 0")
+    days = F.datediff("reported_on", "occurred_on")
+    delays = reports.withColumn("days", days).filter("days >= 0")
     offense = Window.partitionBy("offense")
     histogram = count_by(delays, ["offense", "days"], "reports").withColumns(
         {

@@ -124,7 +124,8 @@ def assault_victims_text_report(
     Fails if the run's folder exists.
     """
     counts = victims_by_age_group(_read_ages(spark, data_dir), invalid="drop")
-    report = materialize(counts.withColumn("line", format_row("('%s', %d)", "age_group", "victims")))
+    line = format_row("('%s', %d)", "age_group", "victims")
+    report = materialize(counts.withColumn("line", line))
     write_text(report, run_folder(spark, "assault_victims_text_report", output_dir, run_id))
     return report
 

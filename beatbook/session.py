@@ -18,7 +18,7 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "beatbook", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session. The master and the executors' size are left to ``spark-submit``."""
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

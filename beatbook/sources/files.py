@@ -1,5 +1,7 @@
 """Read-only questions about folders, asked of the file system that Spark itself uses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from beatbook.workspace import child
@@ -8,10 +10,11 @@ from beatbook.workspace import child
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _matches(spark: SparkSession, pattern: str) -> list:
+def _matches(spark: SparkSession, pattern: str) -> Sequence:
+    """Hadoop's status of every file or folder that fits the pattern."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [status.getPath() for status in file_system.globStatus(path) or []]
+    return file_system.globStatus(path) or []
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -19,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_matches(spark, path))
 
 
+def holds_foreign_files(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds anything other than what a Spark write leaves behind."""
+    entries = len(_matches(spark, child(folder, "*")))
+    return entries > 0 and entries > len(_matches(spark, child(folder, "{part-*,_*,.*.crc}")))
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` ran to its end."""
     return exists(spark, child(folder, SUCCESS_MARKER))
@@ -27,4 +36,4 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
     """The names of the completely written folders directly inside ``folder``."""
     markers = _matches(spark, child(folder, f"*/{SUCCESS_MARKER}"))
-    return sorted(marker.getParent().getName() for marker in markers)
+    return sorted(marker.getPath().getParent().getName() for marker in markers)

@@ -49,6 +49,8 @@ SOURCE_HEADERS = {
 }
 
 REPORT_COLUMNS = tuple(REPORT_HEADERS)
+# All but the report number.
+REPORT_DETAILS = REPORT_COLUMNS[1:]
 
 
 def text_schema(columns: Iterable[str]) -> StructType:

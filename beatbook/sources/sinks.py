@@ -1,26 +1,34 @@
 """Writing results. Executors write the files; a sorted frame gives files in name order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from beatbook.functions import ColumnLike
 from beatbook.sources.csv_files import DIALECT
+from beatbook.sources.files import holds_foreign_files
 
 # Restarts go by the success marker, so it is asked for even where a cluster turns it off.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def _replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier result, but never a folder with other contents."""
+    if holds_foreign_files(df.sparkSession, path):
+        raise FileExistsError(f"{path} is not an earlier result and will not be replaced")
+    return df.write.mode("overwrite").options(**_MARK_SUCCESS)
+
+
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write Parquet in place of whatever is at ``path``, and return the stored rows."""
-    df.write.options(**_MARK_SUCCESS).parquet(path, mode="overwrite")
+    """Write Parquet in place of any earlier result at ``path``, and return the stored rows."""
+    _replacing_writer(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write CSV with headers in place of whatever is at ``path``, and return the stored rows.
+    """Write CSV with headers in place of any earlier result, and return the stored rows.
 
     Empty text reads back as null.
     """
-    df.write.options(**DIALECT).csv(path, mode="overwrite", header=True)
+    _replacing_writer(df, path).options(**DIALECT).csv(path, header=True)
     reader = df.sparkSession.read.schema(df.schema).options(**DIALECT)
     return reader.csv(path, header=True, multiLine=True, lineSep="\n")
 

@@ -49,7 +49,7 @@ def stream_ingest_feed(
     interval: str | None = None,
     late_hours: int = 24,
 ) -> DataFrame:
-    """Land every change of the feed once, with all its columns, marking those that were sent late."""
+    """Land every change of the feed once, with all its columns, marking those sent late."""
     changes = first_deliveries(stream_feed(spark, data_dir)).withColumns(
         {"reported_on": parse_report_date("date_rptd"), "late": sent_later_than(late_hours)}
     )

@@ -29,7 +29,7 @@ from beatbook.workspace import child, table_folder
 
 @dataclass(frozen=True)
 class LiveTotals:
-    """Stored counts that follow a table of reports. ``count`` turns any reports into such counts."""
+    """Stored counts that follow a table of reports. ``count`` turns reports into such counts."""
 
     reports: ReportTable
     totals: VersionedTable
@@ -66,7 +66,8 @@ def stream_assault_victims(
     def update(changes: DataFrame, batch: int) -> None:
         live.apply(batch + 1, changes)
 
-    run_stream(spark, stream_feed(spark, data_dir).writeStream.foreachBatch(update), folder, interval)
+    feed = stream_feed(spark, data_dir)
+    run_stream(spark, feed.writeStream.foreachBatch(update), folder, interval)
     return sort_by_measure(live.totals.read(), "victims", "age_group")
 
 

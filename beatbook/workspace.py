@@ -53,11 +53,15 @@ def table_folder(spark: SparkSession, name: str, output_dir: str | None = None)
 def run_folder(
     spark: SparkSession, name: str, output_dir: str | None = None, run_id: str | None = None
 ) -> str:
-    """The folder ``<name>_<run id>`` of one run's result. The id defaults to the application's."""
-    run_id = run_id or spark.sparkContext.applicationId
+    """The folder ``<name>_<run id>`` of one run's result. The id defaults to the application's.
+
+    A given id always leads to the same folder, so that its run can be started again.
+    """
+    if run_id is None:
+        return table_folder(spark, f"{name}_{spark.sparkContext.applicationId}", output_dir)
     if not re.fullmatch(r"[\w.-]+", run_id):
         raise ValueError(f"a run id may hold letters, digits, '_', '.' and '-', not {run_id!r}")
-    return table_folder(spark, f"{name}_{run_id}", output_dir)
+    return child(output_dir or child(shared_folder(spark), "beatbook"), f"{name}_{run_id}")
 
 
 def run_together(

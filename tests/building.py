@@ -91,7 +91,8 @@ def write_tables(folder: Path, **tables: list) -> str:
 
 def data_folder(folder: Path, reports: list = (), **tables: list) -> str:
     """Make a data folder with ``reports`` as the early extract. Tables not given are empty."""
-    return write_tables(folder, **{**dict.fromkeys(_SCHEMAS, []), "crime_2010_2019": reports, **tables})
+    empty = {table: [] for table in _SCHEMAS}
+    return write_tables(folder, **{**empty, "crime_2010_2019": reports, **tables})
 
 
 def rows_of(df: DataFrame) -> list[tuple]:

@@ -41,6 +41,21 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir, tmp_path):
         assert distinct == pytest.approx(truth[area, year, rows // 2], rel=0.05, abs=2)
 
 
+def test_repeats_and_row_order_change_no_distinct_estimate(spark):
+    reports = spark.range(9000, numPartitions=1).selectExpr(
+        "string(id) AS dr_no",
+        "string(id % 4000) AS address",
+        "'North' AS area_name",
+        "'01/01/2020 12:00:00 AM' AS date_rptd",
+    )
+    results = {
+        tuple(row[3:])
+        for rows in (reports, reports.union(reports).repartition(3))
+        for row in estimates.estimate_distinct(estimates.summarise_distinct(rows)).collect()
+    }
+    assert list(results) == [pytest.approx((9000, 4000), rel=0.05)]
+
+
 def test_distance_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     routed = run_sql(sql_for(nearest_division_station), data_dir).to_pandas()
     truth = routed.dropna(subset="distance_km").groupby("division")["distance_km"].agg(sorted)
@@ -54,7 +69,7 @@ def test_distance_percentiles_are_within_half_a_percent_of_their_rank(spark, dat
 
 
 def test_busiest_addresses_among_more_addresses_than_counters(spark, tmp_path):
-    truth = Counter({f"{count} BUSY ST": count for count in (50, 99, 100, 150, 199, 200, 201, 5000)})
+    truth = Counter({f"{rows} BUSY ST": rows for rows in (50, 99, 100, 150, 199, 200, 201, 5000)})
     truth.update(f"{number} QUIET ST" for number in range(200_000 - truth.total()))
     addresses = np.random.default_rng(0).permutation([*truth.elements(), " ", ""])
     rows = [{"address": address.lower()} for address in addresses]

@@ -30,7 +30,8 @@ def test_zero_pad_never_shortens_or_trims(spark):
 
 
 def test_tokens_split_at_spaces_only(spark):
-    assert_maps(spark, text.tokens("v"), {" a  b a": ["a", "b", "a"], "a\tb,c": ["a\tb,c"], None: []})
+    cases = {" a  b a": ["a", "b", "a"], "a\tb,c": ["a\tb,c"], None: []}
+    assert_maps(spark, text.tokens("v"), cases)
 
 
 def test_separators_are_literal(spark):
@@ -77,7 +78,8 @@ def test_percentage_rounds_the_exact_quotient_once(spark):
 
 def test_dividing_by_zero_gives_null(spark):
     both = F.array(numbers.percentage("a", "b"), numbers.ratio("a", "b"))
-    assert_maps(spark, both, {(1, 0): [None, None], (1, 3): [33.333333, 0.333333]}, "a long, b long")
+    cases = {(1, 0): [None, None], (1, 3): [33.333333, 0.333333]}
+    assert_maps(spark, both, cases, "a long, b long")
 
 
 def test_parse_report_date(spark):

@@ -52,7 +52,8 @@ def test_probabilities_rank_as_well_as_the_offenses_own_share(spark, city_dir, t
 
 def test_suggestions_halve_the_errors_of_naming_the_commonest_offense(spark, city_dir):
     scored = suggest_offense(spark, city_dir).toPandas()
-    known = exact("SELECT year, upper(crm_cd_desc) AS name FROM reports WHERE codes <> []", city_dir)
+    statement = "SELECT year, upper(crm_cd_desc) AS name FROM reports WHERE codes <> []"
+    known = exact(statement, city_dir)
     trained = known.name[known.year <= 2022]
     assert len(scored) == (known.year > 2022).sum()
     assert set(scored.suggested_offense) <= set(trained) - {None, ""}

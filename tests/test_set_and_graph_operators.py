@@ -20,13 +20,14 @@ from tests.comparison import assert_same_rows
 def test_components_of_chains_and_a_star_that_span_many_tasks(spark):
     nodes = list(range(4000))
     random.Random(0).shuffle(nodes)
-    shuffled, ordered, star, loop = nodes[:1500], sorted(nodes[1500:3000]), nodes[3000:-1], nodes[-1:]
+    parts = nodes[:1500], sorted(nodes[1500:3000]), nodes[3000:-1], nodes[-1:]
+    shuffled, ordered, star, loop = parts
     edges = [*itertools.pairwise(shuffled), *itertools.pairwise(ordered), (*loop, *loop)]
     edges += [(star[0], leaf) for leaf in star[1:]]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
         components = connected_components(spark.createDataFrame(edges, "a long, b long"))
     found = components.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
-    assert sorted(members for _, members in found) == sorted(map(sorted, (shuffled, ordered, star, loop)))
+    assert sorted(members for _, members in found) == sorted(map(sorted, parts))
 
 
 def test_most_similar_misses_no_match_at_any_size(spark):
@@ -37,7 +38,8 @@ def test_most_similar_misses_no_match_at_any_size(spark):
     def variants(each: int) -> list[tuple]:
         def vary(base):
             kept = rng.sample(base, len(base) - rng.randint(0, len(base) // 4))
-            return tuple(sorted({*kept, *rng.sample(vocabulary, rng.randint(0, len(base) // 6 + 1))}))
+            added = rng.sample(vocabulary, rng.randint(0, len(base) // 6 + 1))
+            return tuple(sorted({*kept, *added}))
 
         return sorted({vary(base) for base in bases for _ in range(each)})
 
@@ -47,7 +49,8 @@ def test_most_similar_misses_no_match_at_any_size(spark):
         scores = [Fraction(len(query & {*other}), len(query | {*other})) for other in targets]
         if max(scores) >= Fraction(3, 4):
             best = scores.index(max(scores))
-            expected.append((sorted(query), best, len(query & {*targets[best]}), float(max(scores))))
+            shared = len(query & {*targets[best]})
+            expected.append((sorted(query), best, shared, float(max(scores))))
     found = most_similar(
         spark.createDataFrame([(codes,) for codes in queries], "codes array<string>"),
         spark.createDataFrame(list(enumerate(targets)), "id long, codes array<string>"),
@@ -85,7 +88,8 @@ def test_closest_spelling(spark, request, many_words):
         request.getfixturevalue("as_if_large")
     rng = random.Random(3)
     words = {"".join(rng.choices("ABÑD😀", k=rng.randint(1, 14))) for _ in range(60)}
-    names = {word[:2] + word[3:] + rng.choice(["", "A", "XY"]) for word in sorted(words)} | {"", "ZZZ"}
+    misspelled = {word[:2] + word[3:] + rng.choice(["", "A", "XY"]) for word in sorted(words)}
+    names = misspelled | {"", "ZZZ"}
     found = closest_spelling(
         spark.createDataFrame([(name,) for name in names], "name string"),
         "name",

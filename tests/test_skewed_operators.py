@@ -47,7 +47,8 @@ def test_a_large_lookup_is_not_broadcast_and_the_hot_key_is_spread(facts, lookup
     joined = lookup_join(facts, lookup, ["key"])
     joined.explain()
     assert "Broadcast" not in capsys.readouterr().out
-    assert largest_partition_share(joined) < 0.5 < largest_partition_share(facts.join(lookup, "key"))
+    plain = facts.join(lookup, "key")
+    assert largest_partition_share(joined) < 0.5 < largest_partition_share(plain)
 
 
 def test_size_checks_measure_bytes_and_rows(spark):
@@ -73,7 +74,8 @@ def test_running_totals_carry_across_slices(facts, partition):
         group = key if partition else None
         expected.append((key, row_id, weight, totals.get(group, 0)))
         totals[group] = totals.get(group, 0) + weight
-    assert_same_rows(rows_of(with_running_total(rows, ["id"], "weight", "sum", partition)), expected)
+    found = with_running_total(rows, ["id"], "weight", "sum", partition)
+    assert_same_rows(rows_of(found), expected)
 
 
 def test_runs_are_joined_across_slices(spark):
@@ -88,7 +90,8 @@ def test_runs_are_joined_across_slices(spark):
         start = 0
         for run_no, (value, run) in enumerate(itertools.groupby(series), start=1):
             end = start + len(list(run))
-            expected.append((key, run_no, value, start, end if end < len(series) else None, end - start))
+            next_start = end if end < len(series) else None
+            expected.append((key, run_no, value, start, next_start, end - start))
             start = end
     rows = [(key, at, value) for key, series in values.items() for at, value in enumerate(series)]
     frame = spark.createDataFrame(rows, "key string, at int, value string")

@@ -18,7 +18,7 @@ TRICKY_VALUES = ["00501", "  spaces ", "a,b", 'say "hi"', "back\\slash\\", "Εν
 
 def test_csv_from_another_program_is_read_unchanged(spark, tmp_path):
     with open(tmp_path / "in.csv", "w", newline="", encoding="utf-8") as file:
-        csv.writer(file).writerows([("Zip Code", "Note"), *((value, "") for value in TRICKY_VALUES)])
+        csv.writer(file).writerows([("Zip Code", "Note"), *((text, "") for text in TRICKY_VALUES)])
     table = scan_csv(spark, str(tmp_path / "in.csv"))
     assert table.dtypes == [("Zip Code", "string"), ("Note", "string")]
     assert rows_of(table) == [(value, None) for value in TRICKY_VALUES]
@@ -47,7 +47,8 @@ def test_ragged_and_broken_lines_each_give_one_record(spark):
 
 
 def test_codebook_lines_are_cut_at_the_first_space(spark, tmp_path):
-    (tmp_path / "codes.txt").write_text("\t0200 Other WEAPON \n0900  Window\n0999 \n\n1\tTab first\n")
+    lines = ["\t0200 Other WEAPON ", "0900  Window", "0999 ", "", "1\tTab first"]
+    (tmp_path / "codes.txt").write_text("\n".join(lines))
     expected = [("0200", "Other WEAPON"), ("0900", " Window"), ("1\tTab", "first")]
     assert rows_of(scan_codebook(spark, str(tmp_path))) == expected
 
@@ -61,6 +62,14 @@ def test_parquet_replaces_its_target_and_text_refuses_to(spark, tmp_path):
     assert written_lines(tmp_path / "text") == ["πρώτη"]
 
 
+@pytest.mark.parametrize("write", [write_parquet, write_csv])
+def test_a_folder_that_is_no_earlier_result_is_not_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write(spark.range(1), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_ingest_keeps_headers_and_can_be_repeated(spark, tmp_path):
     (tmp_path / "in.csv").write_text("Zip Code,No. of `homes`\n00501,\n00501,\n")
     sources, target = [Source("zip_census", str(tmp_path / "in.csv"))], str(tmp_path / "data")

@@ -10,7 +10,7 @@ from tests.building import rows_of
 from tests.geometry import all_distances, numbered, scatter
 
 # A city, both sides of the 180th meridian, and both poles from two sides.
-PLACES = [(41.7, -108.1), (-16.0, 180.0), (89.99, 0.0), (89.99, 140.0), (-89.99, 9.0), (-90.0, 99.0)]
+PLACES = [(41.7, -108.1), (-16, 180), (89.99, 0), (89.99, 140), (-89.99, 9), (-90, 99)]
 POINTS = "point long, lat double, lon double"
 SITES = "site_no long, site_lat double, site_lon double"
 
@@ -28,7 +28,8 @@ def test_two_nearest_sites(spark, request, many_sites):
         k=2,
     )
     expected = np.argsort(all_distances(points, sites), axis=1)[:, :2].tolist()
-    assert sorted(rows_of(found.select("point", "nearest.site.site_no"))) == list(enumerate(expected))
+    choices = rows_of(found.select("point", "nearest.site.site_no"))
+    assert sorted(choices) == list(enumerate(expected))
 
 
 def test_equally_close_sites_go_by_their_columns(spark):
@@ -41,7 +42,8 @@ def test_equally_close_sites_go_by_their_columns(spark):
 @pytest.mark.parametrize("sites_per_group", [2, 15])
 def test_only_the_own_group_competes(spark, sites_per_group):
     rng = np.random.default_rng(1)
-    points, sites = scatter(rng, PLACES[:1], 60, 0.1), scatter(rng, PLACES[:1], 2 * sites_per_group, 0.1)
+    points = scatter(rng, PLACES[:1], 60, 0.1)
+    sites = scatter(rng, PLACES[:1], 2 * sites_per_group, 0.1)
     found = nearest_in_group(
         spark.createDataFrame(numbered(points), POINTS).selectExpr("*", "point % 3 AS team"),
         spark.createDataFrame(numbered(sites), SITES).selectExpr("*", "site_no % 2 AS team"),

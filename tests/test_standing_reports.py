@@ -21,7 +21,8 @@ def stored_rows(folder) -> list[tuple]:
 
 @pytest.fixture
 def victims(tmp_path):
-    ages = ["25", " 30 ", "40", "64", "64", "-1", "0", "17", "17", "18", "24", "65", "n/a", "24.9", None]
+    ages = ["25", " 30 ", "40", "64", "64", "-1", "0", "17", "17", "18", "24", "65"]
+    ages += ["n/a", "24.9", None]
     others = [report(crm_cd_desc=offense) for offense in ("aggravated assault", "THEFT", None)]
     return data_folder(tmp_path / "data", [report(vict_age=age) for age in ages] + others)
 
@@ -125,8 +126,10 @@ def test_the_income_reports_differ_in_negatives_and_halves(spark, tmp_path):
 def test_income_from_csv_keeps_leading_zeros(spark, tmp_path):
     census, income = tmp_path / "census.csv", tmp_path / "income.csv"
     census.write_text("Average Household Size,Zip Code\n4,005010001\n2,\n")
-    income.write_text('Zip Code,Community,Estimated Median Income\n005010001,"A, B","$1,000"\n,,1\n')
-    result = per_person.income_per_person_from_csv(spark, str(census), str(income), str(tmp_path), "a")
+    header = "Zip Code,Community,Estimated Median Income"
+    income.write_text(f'{header}\n005010001,"A, B","$1,000"\n,,1\n')
+    paths = map(str, (census, income, tmp_path))
+    result = per_person.income_per_person_from_csv(spark, *paths, run_id="a")
     assert rows_of(result) == [("005010001", 250.0)]
     lines = written_lines(tmp_path / "income_per_person_csv_a")
     assert lines == ["zip_code,income_per_person", "005010001,250.0"]
@@ -152,7 +155,7 @@ def incidents(tmp_path):
     lines = ["0100 Handgun shown", "\t0200 Other WEAPON ", "0300 Fire begun", "0900  Window broken"]
     return data_folder(
         tmp_path / "data",
-        [report(number, area_name=area, mocodes=codes, lat=lat) for number, area, codes, lat in rows],
+        [report(no, area_name=area, mocodes=codes, lat=lat) for no, area, codes, lat in rows],
         police_stations=[("1", division, "-118", lat) for division, lat in stations],
         mo_code_lines=[(line,) for line in lines],
     )

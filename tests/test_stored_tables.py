@@ -9,7 +9,6 @@ from beatbook.plans.changes.merging import ReportTable, merge_report_feed
 from beatbook.plans.closure.refresh import ClosureStore, refresh_closure_rates
 from beatbook.plans.preparation.register import export_reports_in_order
 from beatbook.plans.quality.validation import validate_reports
-from beatbook.sources.schemas import REPORT_COLUMNS
 from beatbook.sources.tables import read_reports
 from tests.awkward import awkward_tables
 from tests.building import rows_of, stop_before_commit, write_tables
@@ -45,7 +44,7 @@ def test_a_feed_merged_in_pieces_with_a_stop_between(spark, awkward_dir, tmp_pat
     before = rows_of(merge_report_feed(spark, first, output))
     with stop_before_commit(monkeypatch, "upsert-0000000002"):
         merge_report_feed(spark, second, output)
-    stored = ReportTable(spark, f"{output}/current_reports", REPORT_COLUMNS[1:])
+    stored = ReportTable(spark, f"{output}/current_reports")
     assert_same_rows(rows_of(stored.rows()), before)
 
     merge_report_feed(spark, second, output)
