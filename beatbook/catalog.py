@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from beatbook.plans.batch import standing_reports
-from beatbook.plans.changes import history, merging
+from beatbook.plans.changes import durations, history, merging
 from beatbook.plans.closure import breakdowns, ranking, refresh
 from beatbook.plans.income import distribution, per_person
 from beatbook.plans.ingest import loading
@@ -14,14 +14,14 @@ from beatbook.plans.methods import code_sets, themes
 from beatbook.plans.models import classifiers, forecasting
 from beatbook.plans.places import addresses, hotspots, postal_areas
 from beatbook.plans.preparation import cleaning, enrichment, register
-from beatbook.plans.quality import join_audits, profiling, validation
+from beatbook.plans.quality import feed_checks, join_audits, locations, profiling, validation
 from beatbook.plans.recipes import converting, exporting, joining, selecting, summarising
 from beatbook.plans.sketches import estimates
 from beatbook.plans.stations import coverage, siting
-from beatbook.plans.trends import offenses, series
+from beatbook.plans.trends import late_reports, offenses, series
 from beatbook.plans.victims import age_groups
 from beatbook.plans.weapons import by_division, shares
-from beatbook.streaming import case_durations, landing, live_reports, new_filings
+from beatbook.streaming import closings, landing, live_reports, new_filings
 
 Job = Callable[..., DataFrame]
 
@@ -38,6 +38,7 @@ TABLE_JOBS: tuple[Job, ...] = (
     ranking.top_precincts_text_report,
     ranking.closure_ranking_from_sql,
     ranking.closure_year_over_year,
+    ranking.steadied_closure_ranking,
     breakdowns.closure_cube,
     breakdowns.case_mix_adjusted_closure,
     breakdowns.closure_by_weapon_and_age,
@@ -48,6 +49,7 @@ TABLE_JOBS: tuple[Job, ...] = (
     distribution.income_deciles,
     by_division.weapon_incidents_by_division,
     by_division.weapon_job_funnel,
+    by_division.repaired_weapon_incidents,
     shares.weapon_share_by_year,
     standing_reports.run_all_reports,
     cleaning.typed_reports,
@@ -63,13 +65,18 @@ TABLE_JOBS: tuple[Job, ...] = (
     join_audits.unmatched_areas,
     join_audits.mo_code_usage,
     join_audits.zip_join_audit,
+    locations.misplaced_points,
+    feed_checks.feed_health,
     merging.merge_report_feed,
     history.case_status_history,
+    history.daily_case_states,
+    durations.closure_speed_by_area,
     series.monthly_trend,
     series.daily_spikes,
     series.weekday_hour_profile,
     offenses.top_offenses_per_area,
     offenses.reporting_delay_percentiles,
+    late_reports.expected_late_reports,
     coverage.nearest_station_citywide,
     coverage.station_closure_impact,
     coverage.station_coverage_rings,
@@ -77,6 +84,7 @@ TABLE_JOBS: tuple[Job, ...] = (
     siting.relocate_stations,
     hotspots.weapon_hotspot_cells,
     hotspots.hotspot_zones,
+    hotspots.emerging_hotspot_cells,
     addresses.repeat_address_episodes,
     postal_areas.crime_rate_by_zip,
     postal_areas.crime_by_income_quintile,
@@ -99,7 +107,7 @@ TABLE_JOBS: tuple[Job, ...] = (
     live_reports.stream_top_precincts,
     new_filings.stream_weapon_alerts,
     new_filings.stream_area_windows,
-    case_durations.stream_time_to_close,
+    closings.stream_time_to_close,
 )
 
 # Jobs that read source files directly.

@@ -1,6 +1,6 @@
 """The periods that each report spent in one state."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.operators.runs import collapse_runs
@@ -26,3 +26,21 @@ def case_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_runs(changes, "dr_no", CHANGE_ORDER, "state").toDF(
         "dr_no", "period_no", "state", "valid_from", "valid_to", "changes"
     )
+
+
+def daily_case_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count day by day how many of the feed's reports entered and left each state.
+
+    ``reports`` is how many were in the state when the day ended. A state has no row for a day on
+    which nothing moved.
+    """
+    moves = case_status_history(spark, data_dir).unpivot(
+        "state", ["valid_from", "valid_to"], "edge", "at"
+    )
+    days = moves.dropna(subset="at").groupBy("state", F.to_date("at").alias("day"))
+    flows = days.agg(
+        F.count_if(F.col("edge") == "valid_from").alias("entered"),
+        F.count_if(F.col("edge") == "valid_to").alias("exited"),
+    )
+    so_far = Window.partitionBy("state").orderBy("day")
+    return flows.withColumn("reports", F.sum(F.col("entered") - F.col("exited")).over(so_far))

@@ -19,13 +19,20 @@ CHANGE_ORDER = ("changed_at", "change_id")
 
 
 def is_insert() -> Column:
+    """Whether a change files a new report."""
     return F.col("op") == "insert"
 
 
 def is_delete() -> Column:
+    """Whether a change withdraws its report. Any other change carries the whole report."""
     return F.col("op") == "delete"
 
 
+def sent_later_than(hours: int) -> Column:
+    """Whether a change was sent more than ``hours`` after it was made."""
+    return F.col("sent_at") > F.col("changed_at") + F.make_dt_interval(hours=F.lit(hours))
+
+
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Each report number's latest change."""
     latest = F.max_by(F.struct(*changes.columns), F.struct(*CHANGE_ORDER)).alias("change")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions import ColumnLike
 from beatbook.functions.numbers import Rounding, percentage
-from beatbook.functions.text import format_row
+from beatbook.functions.text import format_row, strip_whitespace
 from beatbook.operators.aggregates import conditional_counts
 from beatbook.operators.ranking import number_rows, top_k_per_group
 from beatbook.operators.user_code import sql_over_views
@@ -129,3 +129,20 @@ def closure_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     entered = F.max(F.when(was_outside, F.col("year"))).over(history)
     streak = F.when(F.col("rank") <= 3, F.col("year") - entered + 1).otherwise(0)
     return compared.withColumn("top_three_streak", streak)
+
+
+def steadied_closure_ranking(
+    spark: SparkSession, data_dir: str, prior_cases: int = 100
+) -> DataFrame:
+    """Rank each year's precincts by a closure rate that a handful of cases cannot win.
+
+    Spellings that differ in case or outer spaces are merged, and every precinct is given
+    ``prior_cases`` imaginary cases at the city's rate, which pulls small ones toward the middle.
+    """
+    precinct = F.upper(strip_whitespace("precinct")).alias("precinct")
+    totals = with_closure_rate(closure_totals(read_cases(spark, data_dir), ["year", precinct]))
+    year = Window.partitionBy("year")
+    city_share = F.sum("closed_cases").over(year) / F.sum("cases").over(year)
+    share = (F.col("closed_cases") + city_share * prior_cases) / (F.col("cases") + prior_cases)
+    steadied = totals.withColumn("steadied_rate", share * 100)
+    return number_rows(steadied, ["year"], [F.desc("steadied_rate"), "precinct"])

@@ -71,3 +71,32 @@ def hotspot_zones(spark: SparkSession, data_dir: str, factor: int = 2) -> DataFr
         F.sum("reports").alias("zone_reports"),
     )
     return lookup_join(members, zones, ["component"]).drop("component", "node")
+
+
+def emerging_hotspot_cells(
+    spark: SparkSession,
+    data_dir: str,
+    recent_days: int = 365,
+    earlier_days: int = 1095,
+    least_reports: int = 5,
+    least_z: float = 3.0,
+) -> DataFrame:
+    """Find the cells whose reports have lately risen far more than the city's.
+
+    If nothing had changed locally, a cell's reports would divide between the recent and the earlier
+    days as the city's do. ``z`` is by how many standard deviations its recent count exceeds that.
+    """
+    reports = with_report_day(read_reports(spark, data_dir, "date_rptd", "lat", "lon"))
+    [(today,)] = reports.agg(F.max("reported_on")).collect()
+    age = F.datediff(F.lit(today), "reported_on")
+    compared = reports.filter(age < recent_days + earlier_days).withColumn("new", age < recent_days)
+    cells = materialize(
+        _count_by_cell(compared, "new")
+        .groupBy("cell_y", "cell_x")
+        .agg(sum_if(F.col("new"), "reports").alias("recent_reports"), *sums("reports"))
+    )
+    share = cells.agg(F.sum("recent_reports") / F.sum("reports")).scalar()
+    expected = F.col("expected_reports")
+    z = F.try_divide(F.col("recent_reports") - expected, F.sqrt(expected * (1 - share)))
+    scored = cells.withColumn("expected_reports", F.col("reports") * share).withColumn("z", z)
+    return scored.filter((F.col("recent_reports") >= least_reports) & (F.col("z") >= least_z))

@@ -17,6 +17,12 @@ def _read_offenses(spark: SparkSession, data_dir: str, column: str) -> DataFrame
     return dated.withColumn("offense", F.upper("crm_cd_desc"))
 
 
+def read_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports with their ``offense`` and the ``days``, zero or more, that they took to be filed."""
+    reports = with_occurrence_day(_read_offenses(spark, data_dir, "date_occ"))
+    return reports.withColumn("days", F.datediff("reported_on", "occurred_on")).filter("days >= 0")
+
+
 def top_offenses_per_area(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """List the most frequent offenses of each area and year, with their share of its reports."""
     group = ["area", "year"]
@@ -34,10 +40,7 @@ def reporting_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     Delays are whole days, so exact percentiles follow from a histogram without sorting reports.
     Reports dated before their occurrence are left out.
     """
-    reports = with_occurrence_day(_read_offenses(spark, data_dir, "date_occ"))
-    days = F.datediff("reported_on", "occurred_on")
-    delays = reports.withColumn("days", days).filter("days >= 0")
-    offense = Window.partitionBy("offense")
+    delays, offense = read_delays(spark, data_dir), Window.partitionBy("offense")
     histogram = count_by(delays, ["offense", "days"], "reports").withColumns(
         {
             "so_far": F.sum("reports").over(offense.orderBy("days")),

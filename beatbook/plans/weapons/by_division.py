@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.functions.text import strip_whitespace
 from beatbook.operators.aggregates import count_and_mean, dedup_by_key, smallest_row
 from beatbook.operators.joins import lookup_join
 from beatbook.operators.ranking import sort_by_measure
+from beatbook.operators.rows import require_not_empty
+from beatbook.operators.spelling import closest_spelling
 from beatbook.plans.definitions import (
     WEAPON_KEYWORDS,
     flag_weapons,
@@ -19,25 +22,23 @@ from beatbook.plans.definitions import (
 )
 from beatbook.sources.sinks import write_parquet
 from beatbook.sources.tables import read_codebook, read_reports
-from beatbook.workspace import run_folder
+from beatbook.workspace import materialize, run_folder
 
 # Of several rows with one report number, the smallest by these columns stands for the incident.
 _SURVIVOR_ORDER = ("area_name", "lat", "lon")
 _COLUMNS = ("dr_no", "mocodes", *_SURVIVOR_ORDER)
 
 
-def division_distances(
-    reports: DataFrame,
-    codebook: DataFrame,
-    stations: DataFrame,
-    keywords: Sequence[str] = WEAPON_KEYWORDS,
+def weapon_incidents(
+    reports: DataFrame, codebook: DataFrame, keywords: Sequence[str] = WEAPON_KEYWORDS
 ) -> DataFrame:
-    """``incidents`` and ``average_distance_km`` per ``division``, busiest first.
-
-    Only the weapon rows are parsed and shuffled, once, to keep one row per report number.
-    """
+    """One located weapon row per report number. Only weapon rows are parsed and shuffled."""
     armed = require_located(weapon_rows(reports.select(*_COLUMNS), codebook, keywords))
-    incidents = dedup_by_key(armed.drop("mocodes"), ["dr_no"], _SURVIVOR_ORDER)
+    return dedup_by_key(armed.drop("mocodes"), ["dr_no"], _SURVIVOR_ORDER)
+
+
+def division_distances(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """``incidents`` and ``average_distance_km`` per ``division``, busiest first."""
     measured = with_division_station(incidents, stations)
     totals = count_and_mean(
         measured, ["division"], "distance_km", count="incidents", mean="average_distance_km"
@@ -45,13 +46,17 @@ def division_distances(
     return sort_by_measure(totals, "incidents", "division")
 
 
+def _read_incidents(spark: SparkSession, data_dir: str, keywords: Sequence[str]) -> DataFrame:
+    reports = read_reports(spark, data_dir, *_COLUMNS)
+    return weapon_incidents(reports, read_codebook(spark, data_dir), keywords)
+
+
 def plan_weapon_report(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = WEAPON_KEYWORDS
 ) -> DataFrame:
     """The rows of :func:`weapon_incidents_by_division`, not yet stored."""
-    reports = read_reports(spark, data_dir, *_COLUMNS)
-    codebook, stations = read_codebook(spark, data_dir), read_stations(spark, data_dir)
-    return division_distances(reports, codebook, stations, keywords)
+    incidents = _read_incidents(spark, data_dir, keywords)
+    return division_distances(incidents, read_stations(spark, data_dir))
 
 
 def weapon_incidents_by_division(
@@ -106,3 +111,32 @@ def weapon_job_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         "remaining",
         (previous - F.col("remaining")).alias("lost"),
     )
+
+
+def repaired_weapon_incidents(
+    spark: SparkSession, data_dir: str, most_edits: int = 2, city_km: float = 50.0
+) -> DataFrame:
+    """Redo the weapon report without its two blind spots.
+
+    An area goes to the division spelled most like it, within ``most_edits`` and ignoring outer
+    spaces; ``respelled`` counts the incidents that needed this. Distances over ``city_km`` come
+    from wrong coordinates, and are counted as ``far_off`` instead of being averaged.
+    """
+    stations = read_stations(spark, data_dir).withColumn("division", strip_whitespace("division"))
+    incidents = _read_incidents(spark, data_dir, WEAPON_KEYWORDS)
+    spelled = incidents.withColumn("spelling", F.upper(strip_whitespace("area_name")))
+    spelled = materialize(require_not_empty(spelled, "spelling"))
+    names = stations.select(F.col("division").alias("word"))
+    matches = closest_spelling(spelled.select("spelling").distinct(), "spelling", names)
+    close_enough = matches.filter(F.col("edit_distance") <= most_edits)
+    repaired = lookup_join(spelled, close_enough, ["spelling"]).withColumns(
+        {"respelled": F.upper("area_name") != F.col("word"), "area_name": F.col("word")}
+    )
+    distance = F.col("distance_km")
+    divisions = with_division_station(repaired, stations).groupBy("division")
+    return divisions.agg(
+        F.count("*").alias("incidents"),
+        F.count_if("respelled").alias("respelled"),
+        F.count_if(distance > city_km).alias("far_off"),
+        F.avg(F.when(distance <= city_km, distance)).alias("average_distance_km"),
+    )

@@ -4,14 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import parse_report_date
+from beatbook.plans.changes.merging import sent_later_than
 from beatbook.sources.csv_files import stream_delivery_files
-from beatbook.streaming.running import (
-    append_to_parquet,
-    file_stream,
-    first_deliveries,
-    sent_later_than,
-    stream_feed,
-)
+from beatbook.streaming.running import append_to_parquet, file_stream, first_deliveries, stream_feed
 from beatbook.workspace import table_folder
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.operators.aggregates import count_by, sums
-from beatbook.plans.changes.merging import is_insert
+from beatbook.plans.changes.merging import is_insert, sent_later_than
 from beatbook.plans.definitions import (
     read_stations,
     require_located,
@@ -15,7 +15,7 @@ from beatbook.plans.definitions import (
 from beatbook.sources.schemas import FEED_SCHEMA
 from beatbook.sources.tables import read_codebook
 from beatbook.sources.versioned import AppendOnlyTable, VersionedTable
-from beatbook.streaming.running import first_deliveries, run_stream, sent_later_than, stream_feed
+from beatbook.streaming.running import first_deliveries, run_stream, stream_feed
 from beatbook.workspace import child, materialize, table_folder
 
 _ALERT_SCHEMA = (
