@@ -1,16 +1,16 @@
 """Connected components of a graph of any size.
 
 Each pass sorts the edges, lets every task merge the nodes that its own edges connect, and keeps
-one new edge for each node that several tasks saw. The graph shrinks by a constant factor at the
-least, and far faster where neighbours have similar ids. A node with very many edges is spread over
-tasks like any other run of rows.
+one new edge for each node that several tasks saw. The graph is expected to shrink by a constant
+factor at the least, and far faster where neighbours have similar ids. A node with very many edges
+is spread over tasks like any other run of rows.
 """
 
 import itertools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +22,16 @@ _BATCHES_PER_MERGE = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges given as two columns, each ``node`` with its ``component``.
+    """For edges given as two columns without nulls, each ``node`` with its ``component``.
 
     A component is named by one of its nodes, though by no particular one.
     """
-    edges = materialize(edges.toDF("node", "component").distinct())
+    # Edges that are found together tend to form dense knots, which shrink before any shuffle.
+    edges = materialize(_merge_within_tasks(edges.toDF("node", "component"), seed=0))
     levels = []
     while not edges.isEmpty():
-        seen = _merge_within_tasks(edges, seed=len(levels)).groupBy("node")
+        both_ways = edges.union(edges.select("component", "node")).orderBy("node", "component")
+        seen = _merge_within_tasks(both_ways, seed=len(levels) + 1).groupBy("node")
         merged = materialize(seen.agg(F.collect_set("component").alias("parts")))
         level = merged.withColumn("component", F.array_min("parts"))
         levels.append(level.drop("parts"))
@@ -44,22 +46,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
-    both_ways = edges.union(edges.select("component", "node")).orderBy("node", "component")
-    # A merged part is named by its node with the lowest draw. Fresh draws in every pass keep an
-    # unlucky order of ids from slowing the shrinking down.
+    """Link each node to the one with the lowest draw among those that its task connects it to.
+
+    Fresh draws in every pass keep an unlucky order of ids from slowing the shrinking down.
+    """
     draws = (F.xxhash64(F.lit(seed), end).alias(f"{end}_draw") for end in edges.columns)
-    return both_ways.select("*", *draws).mapInPandas(_merge_batches, edges.schema)
+    return edges.select("*", *draws).mapInArrow(_merge_batches, edges.schema.toNullable())
 
 
-def _merge_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while some := list(itertools.islice(batches, _BATCHES_PER_MERGE)):
-        edges = pd.concat(some)
-        ends = np.concatenate([edges["node"], edges["component"]])
-        by_draw = np.argsort(np.concatenate([edges["node_draw"], edges["component_draw"]]))
-        numbers = np.empty(len(ends), dtype=np.int64)
-        numbers[by_draw], nodes = pd.factorize(ends[by_draw])
+        edges = pa.Table.from_batches(some)
+        ends = pa.concat_arrays(edges["node"].chunks + edges["component"].chunks)
+        ends = ends.dictionary_encode()
+        codes, draws = ends.indices.to_numpy(), np.empty(len(ends.dictionary), dtype=np.int64)
+        draws[codes] = np.concatenate([edges["node_draw"], edges["component_draw"]])
+        by_draw = np.argsort(draws, kind="stable")
+        nodes, numbers = ends.dictionary.take(by_draw), np.argsort(by_draw)[codes]
         roots = _smallest_connected(numbers.reshape(2, -1), len(nodes))
-        yield pd.DataFrame({"node": nodes, "component": nodes[roots]})
+        yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})
 
 
 def _smallest_connected(edges: np.ndarray, nodes: int) -> np.ndarray:

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.operators.sizing import fits_broadcast
+from beatbook.operators.sizing import fits_broadcast, shuffle_partitions
 from beatbook.workspace import materialize
 
 LeftDriven = Literal["inner", "left", "left_semi", "left_anti"]
@@ -27,8 +27,7 @@ def salted_join(
     """
     key = F.xxhash64(*keys)
     [(hot_keys,)] = left.select(key.alias("key")).freqItems(["key"], HOT_SHARE).collect()
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key.isin(hot_keys), min(partitions, MOST_SALTS)).otherwise(1)
+    salts = F.when(key.isin(hot_keys), min(shuffle_partitions(left), MOST_SALTS)).otherwise(1)
     salted = left.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *left.columns), salts))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from beatbook.functions import ColumnLike
+from beatbook.operators.sizing import shuffle_partitions
 from beatbook.workspace import materialize
 
+# Spark gives written files five-digit numbers, so more slices would not sort by name.
+MOST_SLICES = 100_000
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
@@ -24,7 +27,11 @@ def sort_into_slices(df: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
 
     Spark draws the range bounds from a sample, so the result is stored to keep them fixed.
     """
-    return materialize(df.orderBy(*order).withColumn("slice", F.spark_partition_id()))
+    if shuffle_partitions(df) > MOST_SLICES:
+        ordered = df.repartitionByRange(MOST_SLICES, *order).sortWithinPartitions(*order)
+    else:
+        ordered = df.orderBy(*order)
+    return materialize(ordered.withColumn("slice", F.spark_partition_id()))
 
 
 def with_position(df: DataFrame, order: Sequence[ColumnLike], name: str) -> DataFrame:

@@ -69,11 +69,14 @@ def _match_by_parts(queries: DataFrame, targets: DataFrame) -> DataFrame:
     """
 
     def parts_for(query_size: Column) -> Column:
-        return (F.floor(query_size / 6) + 1).cast("int")
+        # Any more parts will do. Going up in steps of a quarter leaves a target few ways to deal.
+        needed = F.floor(query_size / 6) + 1
+        return F.greatest(needed, F.floor(F.pow(1.25, F.ceil(F.log(1.25, needed))))).cast("int")
 
     size = F.size("codes")
-    smallest_query = F.greatest(size * LEAST_SIMILARITY, F.lit(_LONGEST_SHORT + 1))
-    possible_parts = F.sequence(parts_for(smallest_query), parts_for(size / LEAST_SIMILARITY))
+    smallest_query = F.greatest(F.ceil(size * LEAST_SIMILARITY), F.lit(_LONGEST_SHORT + 1))
+    query_sizes = F.sequence(smallest_query, F.floor(size / LEAST_SIMILARITY))
+    possible_parts = F.array_distinct(F.transform(query_sizes, parts_for))
     long_targets = targets.filter(size >= (_LONGEST_SHORT + 1) * LEAST_SIMILARITY)
     offers = _with_signatures(long_targets.withColumn("parts", F.explode(possible_parts)))
     probes = _with_signatures(queries.withColumn("parts", parts_for(size)))

@@ -19,6 +19,11 @@ def _limit(df: DataFrame, setting: str) -> int:
     return int(df.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """How many partitions a shuffle of ``df`` starts with."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure ``df`` and say whether every executor may hold a copy."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES

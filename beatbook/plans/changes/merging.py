@@ -65,11 +65,7 @@ class ReportTable:
         changes = feed.select(*self.columns, *CHANGE_ORDER, is_delete().alias("deleted"))
         latest = latest_changes(changes)
         # Version 0 holds no changes, so the first merge has none to compete with.
-        if version > 1:
-            latest = materialize(latest)
-            applied = require_not_null(self.versions.read(before=version), "change_id")
-            latest = latest_changes(latest.unionByName(_with_numbers_of(applied, latest)))
-        self.versions.upsert(version, latest)
+        self.versions.upsert(version, self._unapplied(latest, version) if version > 1 else latest)
 
     def rows(self, before: int | None = None) -> DataFrame:
         """The reports and the ``change_id`` that wrote each, now or before the given version."""
@@ -81,14 +77,23 @@ class ReportTable:
 
     def removed(self, version: int) -> DataFrame:
         """The rows that a merge took out of the table."""
-        return _with_numbers_of(self.rows(before=version), self.versions.upserted(version))
+        return self._visible(self._stored_for(self.versions.upserted(version), version))
 
-    def _visible(self, stored: DataFrame) -> DataFrame:
-        return stored.filter(~F.col("deleted")).select(*self.columns, "change_id")
+    def _unapplied(self, latest: DataFrame, version: int) -> DataFrame:
+        """The changes that are later than the one that their report already reflects."""
+        latest, order = materialize(latest), F.struct(*CHANGE_ORDER)
+        changed = require_not_null(self._stored_for(latest, version), "change_id")
+        compared = latest.join(changed.select("dr_no", order.alias("applied")), "dr_no", "left")
+        return compared.filter(F.isnull("applied") | (order > F.col("applied")))
+
+    def _stored_for(self, changes: DataFrame, before: int) -> DataFrame:
+        def concerned(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, changes.select("dr_no"), ["dr_no"], "left_semi", stored=True)
 
+        return self.versions.read(before, only=concerned)
 
-def _with_numbers_of(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    return lookup_join(rows, stored.select("dr_no"), ["dr_no"], "left_semi", stored=True)
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        return stored.filter(~F.col("deleted")).select(*self.columns, "change_id")
 
 
 def merge_report_feed(

@@ -17,7 +17,7 @@ from beatbook.functions.dates import minute_of_day
 from beatbook.functions.labels import band
 from beatbook.functions.numbers import to_integer
 from beatbook.functions.text import tokens
-from beatbook.operators.aggregates import count_by, sums
+from beatbook.operators.aggregates import conditional_counts, count_by, sums
 from beatbook.operators.ranking import sort_by_measure
 from beatbook.operators.rows import require_not_null
 from beatbook.plans.definitions import flag_weapons, read_cases, with_report_day
@@ -27,6 +27,8 @@ from beatbook.workspace import materialize, run_folder
 LAST_TRAINING_YEAR = 2022
 
 _FEATURES = 2**14
+# No combination of traits weighs more than this share of the rows, so copies cannot sway a fit.
+_MOST_INFLUENCE = 0.01
 # The offense model tells this many of the most frequent offenses apart, which bounds its size.
 _MOST_OFFENSES = 500
 # The age 0 stands for no person, as when a shop is the victim, and so has a band of its own.
@@ -61,11 +63,15 @@ def _hashed_traits() -> HashingTF:
 
 def fit_probability_model(training: DataFrame, truth: str) -> PipelineModel:
     """Logistic regression of the boolean ``truth`` on ``traits``."""
-    labelled = training.select("traits", F.col(truth).cast("double").alias("label"))
     # One example of each outcome keeps the fit finite where the data has only one, or none.
-    prior = training.sparkSession.range(2, numPartitions=1).selectExpr("array()", "double(id)")
-    examples = materialize(count_by(labelled.union(prior), ["traits", "label"], "weight"))
-    [(rows,)] = examples.agg(F.sum("weight")).collect()
+    prior = training.sparkSession.range(2, numPartitions=1).selectExpr("array()", "id = 1")
+    labelled = training.select("traits", truth).union(prior)
+    combinations = materialize(conditional_counts(labelled, ["traits"], truth))
+    [(rows,)] = combinations.agg(F.sum("total")).collect()
+    most_weight = max(rows * _MOST_INFLUENCE, 1 / _MOST_INFLUENCE)
+    damping = F.least(most_weight / F.col("total"), F.lit(1.0))
+    weights = F.array((F.col("total") - F.col("matched")) * damping, F.col("matched") * damping)
+    examples = combinations.select("traits", F.posexplode(weights).alias("label", "weight"))
     # Penalised as by a standard normal prior, which shrinks rare traits and fades with more data.
     regression = LogisticRegression(
         weightCol="weight", regParam=1 / rows, standardization=False, maxIter=25, tol=1e-5

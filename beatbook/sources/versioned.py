@@ -11,7 +11,7 @@ A step that was cut short is invisible and is simply run again; a finished one i
 A table has one writer at a time. Superseded steps are never deleted here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +62,7 @@ class AppendOnlyTable(_SteppedTable):
         return self._write("append", version, rows)
 
     def read(self) -> DataFrame:
+        """The rows of all finished steps."""
         return self._scan("append", [version for version, _ in self._steps()])
 
 
@@ -83,21 +84,27 @@ class VersionedTable(_SteppedTable):
         self.keys = list(keys)
         self.most_upserts = most_upserts
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given version."""
+    def read(
+        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The table as it is now, or as it was before the given version.
+
+        ``only`` picks the rows that are wanted. It runs before the snapshot is joined with the
+        upserts, which spares that join all the others.
+        """
         snapshot, upserts = self._live_steps(before)
-        base = self._scan("snapshot", snapshot)
         if not upserts:
-            return base
+            return only(self._scan("snapshot", snapshot))
         changed = union_by_name(*(self.upserted(v).withColumn("_step", F.lit(v)) for v in upserts))
         newest = changed.drop("_step")
         if len(upserts) > 1:
             last = F.max_by(F.struct(*self.schema.names), "_step").alias("row")
             newest = changed.groupBy(*self.keys).agg(last).select("row.*")
         if not snapshot:
-            return newest
-        kept = lookup_join(base, changed.select(*self.keys), self.keys, "left_anti", stored=True)
-        return newest.unionByName(kept)
+            return only(newest)
+        base, replaced = only(self._scan("snapshot", snapshot)), changed.select(*self.keys)
+        kept = lookup_join(base, replaced, self.keys, "left_anti", stored=True)
+        return only(newest).unionByName(kept)
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that one upsert wrote."""

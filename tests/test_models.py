@@ -92,9 +92,9 @@ def test_the_forecast_beats_repeating_last_year(spark, city_dir):
     assert errors <= 0.85 * naive_errors
 
 
-def test_a_steady_history_is_continued_whatever_happens_later(spark, tmp_path):
+def test_a_steady_history_is_continued_despite_a_burst_and_whatever_follows(spark, tmp_path):
     days = [date(year, month, 1) for year in range(2019, 2024) for month in (1, 7, 7, 7)]
-    days += [date(2024, 2, 1)] * 50
+    days += [date(2022, 7, 1)] * 200 + [date(2024, 2, 1)] * 50
     folder = data_folder(tmp_path, [report(date_rptd=day_text(day)) for day in days])
     found = sorted(rows_of(forecast_monthly_reports(spark, folder)))
     assert [row[2] for row in found] == [0, 50] + [0] * 10

@@ -50,6 +50,7 @@ def test_a_feed_merged_in_pieces_with_a_stop_between(spark, awkward_dir, tmp_pat
     merge_report_feed(spark, second, output)
     repeated = merge_report_feed(spark, first, output)
     assert_matches_sql(repeated, sql_for(merge_report_feed), awkward_dir)
+    assert stored.versions.upserted(3).isEmpty()
 
 
 def test_refreshing_counts_each_file_once(spark, awkward_dir, tmp_path, monkeypatch):
