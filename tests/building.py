@@ -10,11 +10,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from beatbook.operators.sizing import BROADCAST_BYTES_SETTING, COLLECTED_ROWS_SETTING
 from beatbook.sources.schemas import REPORT_COLUMNS, SOURCE_HEADERS
 from beatbook.sources.sinks import write_parquet
 
 FEED_START = datetime(2025, 7, 1)
 
+# Settings that make small inputs take the paths of large ones: no broadcasts, and many partitions.
+AS_IF_LARGE = {
+    BROADCAST_BYTES_SETTING: "0",
+    COLLECTED_ROWS_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def _text(*names: str) -> list[tuple]:
     return [(name, pa.string()) for name in names]

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from beatbook.operators.sizing import BROADCAST_BYTES_SETTING, COLLECTED_ROWS_SETTING
 from beatbook.session import build_session
 from tests.awkward import awkward_tables
-from tests.building import settings, write_tables
+from tests.building import AS_IF_LARGE, settings, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -20,6 +19,9 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Generated code runs too briefly here for the optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving time, to show that no result depends on the session's.
@@ -45,14 +47,5 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: no broadcasts, and many partitions."""
-    with settings(
-        spark,
-        {
-            BROADCAST_BYTES_SETTING: "0",
-            COLLECTED_ROWS_SETTING: "0",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with settings(spark, AS_IF_LARGE):
         yield

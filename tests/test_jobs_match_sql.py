@@ -1,10 +1,13 @@
 """Every job whose result SQL can state returns exactly that result."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from beatbook.catalog import JOBS, RECIPES, TABLE_JOBS
 from beatbook.plain_sql import sql_for
 from beatbook.plans.linkage import near_repeats
+from tests.building import AS_IF_LARGE, settings
 from tests.comparison import assert_matches_sql
 
 EXACT_JOBS = [job.__name__ for job in TABLE_JOBS if sql_for(job)]
@@ -32,20 +35,47 @@ def check(spark, name, data_dir):
     assert_matches_sql(JOBS[name](spark, data_dir), sql_for(JOBS[name]), data_dir)
 
 
+def check_side_by_side(request, spark, data_dir) -> dict[str, Future]:
+    """Run the comparison of every selected test that uses the requesting fixture.
+
+    A job on so few rows leaves most cores idle, so they run together and each test reads its own
+    outcome afterwards.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, spark, name, data_dir) for name in names}
+
+
+@pytest.fixture(scope="module")
+def city_checks(request, spark, city_dir):
+    return check_side_by_side(request, spark, city_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(request, spark, awkward_dir):
+    return check_side_by_side(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def large_input_checks(request, spark, awkward_dir):
+    with settings(spark, AS_IF_LARGE):
+        return check_side_by_side(request, spark, awkward_dir)
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_the_city(spark, city_dir, name):
-    check(spark, name, city_dir)
+def test_on_the_city(city_checks, name):
+    city_checks[name].result()
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS + [recipe.__name__ for recipe in RECIPES])
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_on_awkward_rows(awkward_checks, name):
+    awkward_checks[name].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", SIZE_DEPENDENT_JOBS)
-def test_on_the_paths_for_large_inputs(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_on_the_paths_for_large_inputs(large_input_checks, name):
+    large_input_checks[name].result()
 
 
 def test_series_with_both_quiet_and_crowded_blocks(spark, awkward_dir, monkeypatch):

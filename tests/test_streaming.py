@@ -4,7 +4,7 @@ import pytest
 
 from beatbook.plain_sql import sql_for
 from beatbook.plans.ingest.loading import ingest_crime_csv
-from beatbook.streaming.case_durations import stream_time_to_close
+from beatbook.streaming.closings import stream_time_to_close
 from beatbook.streaming.landing import land_csv_deliveries, stream_ingest_feed
 from beatbook.streaming.live_reports import stream_assault_victims, stream_top_precincts
 from beatbook.streaming.new_filings import stream_area_windows, stream_weapon_alerts
