@@ -1,4 +1,4 @@
-"""The command line: ingest source files, list the jobs and run one."""
+"""The command line: ingest source files, or run a job by name."""
 
 import argparse
 import inspect
@@ -35,6 +35,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One sub-command per job, described by the job's docstring."""
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
     output.add_argument("--save", metavar="FOLDER", help="a new folder for the result, as Parquet")

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +50,12 @@ def unit_vector(lat: ColumnLike, lon: ColumnLike) -> dict[str, Column]:
     return {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
 
 
+def unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    """:func:`unit_vector` for numpy values inside a task, with one row for each axis."""
+    lat, lon = np.radians(lat), np.radians(lon)
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
 def map_cell(degrees_text: ColumnLike, cells_per_degree: int = 200) -> Column:
     """The grid line at or below a coordinate.
 

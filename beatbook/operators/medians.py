@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.functions.geo import EARTH_RADIUS_KM, bearing, haversine, unit_vector
+from beatbook.functions.geo import EARTH_RADIUS_KM, bearing, haversine, unit_vector, unit_vectors
 from beatbook.operators.joins import lookup_join
 from beatbook.operators.rows import union_by_name
 from beatbook.workspace import materialize
@@ -51,9 +51,12 @@ def geometric_medians(points: DataFrame, key: str, weight: str) -> DataFrame:
     good_enough = F.col("mean_km") - F.col("floor_km") <= allowed
 
     accepted = []
-    for _ in range(_MOST_PASSES):
-        cells = _summarise(lookup_join(points, guesses, [key]), key).groupBy(key)
-        assessed = materialize(cells.applyInPandas(_assess_guess, schema))
+    for attempt in range(_MOST_PASSES):
+        # Of two equally heavy clusters the distant one always looks tighter, so a guess could jump
+        # between them for ever. Every other pass moves it only half the way.
+        halfway = F.lit(attempt % 2 == 1)
+        cells = _summarise(lookup_join(points, guesses, [key]), key).withColumn("halfway", halfway)
+        assessed = materialize(cells.groupBy(key).applyInPandas(_assess_guess, schema))
         accepted.append(assessed.filter(good_enough))
         rejected = assessed.filter(~good_enough)
         if rejected.isEmpty():
@@ -75,7 +78,7 @@ def _summarise(points: DataFrame, key: str) -> DataFrame:
 
 
 def _assess_guess(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-    """One group's guess with its true mean, beside the median of its summary and the floor."""
+    """One group's guess with its true mean, the floor under that mean and the next guess."""
     cells = cells.sort_values(["ring", "sector"])
     total = cells["weight"].sum()
     shares = cells["weight"].to_numpy() / total
@@ -86,10 +89,13 @@ def _assess_guess(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
     # cells at evenly spaced shares of the weight.
     starts = np.unique(np.searchsorted(shares.cumsum(), np.arange(_STARTS) / _STARTS, "right"))
     descents = (_descend(masses[start], masses, shares) for start in starts)
-    angle, (x, y, z) = min(descents, key=lambda descent: descent[0])
-    guess = cells["site_lat"].iloc[0], cells["site_lon"].iloc[0], cells["km"].sum() / total
+    angle, median = min(descents, key=lambda descent: descent[0])
+
+    guess = cells["site_lat"].iloc[0], cells["site_lon"].iloc[0]
+    x, y, z = median + unit_vectors(*guess) if cells["halfway"].all() else median
     better = math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))
-    return pd.DataFrame([(*key, total, *guess, angle * EARTH_RADIUS_KM, *better)])
+    mean_km, floor_km = cells["km"].sum() / total, angle * EARTH_RADIUS_KM
+    return pd.DataFrame([(*key, total, *guess, mean_km, floor_km, *better)])
 
 
 def _look_around(spot: np.ndarray, masses: np.ndarray, shares: np.ndarray) -> tuple:

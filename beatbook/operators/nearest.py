@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from beatbook.functions.geo import haversine, unit_vector
+from beatbook.functions.geo import haversine, unit_vector, unit_vectors
 from beatbook.operators.joins import lookup_join
 from beatbook.operators.ranking import top_k_per_group
 from beatbook.operators.rows import derive, require_not_null
@@ -94,11 +94,6 @@ def _measure(shortlist: str, longest: int | None = None) -> Column:
     return F.array(*(F.when(F.isnotnull(site), with_distance(site)) for site in sites))
 
 
-def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
-    lat, lon = np.radians(lat), np.radians(lon)
-    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
-
-
 def _half_versines(start: np.ndarray, end: np.ndarray) -> np.ndarray:
     north, east = np.sin(np.radians(end - start) / 2) ** 2
     return north + np.cos(np.radians(start[0])) * np.cos(np.radians(end[0])) * east
@@ -116,7 +111,7 @@ def _shortlist_in_task(few: pa.Table, sites: DataFrame, k: int) -> Column:
     @F.arrow_udf(ArrayType(sites.schema))
     def shortlist(lat: pa.Array, lon: pa.Array) -> pa.Array:
         points = np.stack([lat, lon])
-        cosines = np.einsum("ap,as->ps", _unit_vectors(*points), _unit_vectors(*spots))
+        cosines = np.einsum("ap,as->ps", unit_vectors(*points), unit_vectors(*spots))
         cut = cosines.max(axis=1) if k == 1 else np.partition(cosines, -k, axis=1)[:, -k]
         point, site = np.nonzero(cosines >= cut[:, None] - _SLACK)
         ranked = site[np.lexsort((site, _half_versines(points[:, point], spots[:, site]), point))]

@@ -11,7 +11,7 @@ from beatbook.operators.joins import lookup_join
 from beatbook.operators.rows import require_not_null
 from beatbook.sources.schemas import REPORT_COLUMNS, REPORT_DETAILS
 from beatbook.sources.tables import read_reports, read_table
-from beatbook.sources.versioned import VersionedTable
+from beatbook.sources.versioned import Selection, VersionedTable
 from beatbook.workspace import materialize, table_folder
 
 # Changes to one report take effect in this order, whatever order they arrive in.
@@ -39,6 +39,12 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("dr_no").agg(latest).select("change.*")
 
 
+def with_numbers_in(changes: DataFrame) -> Selection:
+    """A selection of the rows whose report number occurs in ``changes``."""
+    numbers = materialize(changes.select("dr_no").distinct())
+    return lambda rows: lookup_join(rows, numbers, ["dr_no"], "left_semi", stored=True)
+
+
 class ReportTable:
     """The current reports, or some of their columns, as a stored table that takes changes."""
 
@@ -77,21 +83,17 @@ class ReportTable:
 
     def removed(self, version: int) -> DataFrame:
         """The rows that a merge took out of the table."""
-        return self._visible(self._stored_for(self.versions.upserted(version), version))
+        changed = with_numbers_in(self.versions.upserted(version))
+        return self._visible(self.versions.read(before=version, only=changed))
 
     def _unapplied(self, latest: DataFrame, version: int) -> DataFrame:
         """The changes that are later than the one that their report already reflects."""
         latest, order = materialize(latest), F.struct(*CHANGE_ORDER)
-        changed = require_not_null(self._stored_for(latest, version), "change_id")
+        stored = self.versions.read(before=version, only=with_numbers_in(latest))
+        changed = require_not_null(stored, "change_id")
         compared = latest.join(changed.select("dr_no", order.alias("applied")), "dr_no", "left")
         return compared.filter(F.isnull("applied") | (order > F.col("applied")))
 
-    def _stored_for(self, changes: DataFrame, before: int) -> DataFrame:
-        def concerned(rows: DataFrame) -> DataFrame:
-            return lookup_join(rows, changes.select("dr_no"), ["dr_no"], "left_semi", stored=True)
-
-        return self.versions.read(before, only=concerned)
-
     def _visible(self, stored: DataFrame) -> DataFrame:
         return stored.filter(~F.col("deleted")).select(*self.columns, "change_id")
 

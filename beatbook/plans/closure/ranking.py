@@ -11,7 +11,7 @@ from beatbook.functions.text import format_row, strip_whitespace
 from beatbook.operators.aggregates import conditional_counts
 from beatbook.operators.ranking import number_rows, top_k_per_group
 from beatbook.operators.user_code import sql_over_views
-from beatbook.plans.definitions import as_cases, read_cases
+from beatbook.plans.definitions import CASE_COLUMNS, OPEN_STATUSES, as_cases, read_cases
 from beatbook.sources.sinks import write_parquet, write_text
 from beatbook.sources.tables import read_reports
 from beatbook.workspace import materialize, run_folder
@@ -54,9 +54,12 @@ def top_precincts(totals: DataFrame, k: int = 3, mode: Rounding = "half_up") ->
     return best.select("year", "precinct", "closed_case_rate", "rank").orderBy("year", "rank")
 
 
-def plan_precinct_report(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def plan_precinct_report(
+    spark: SparkSession, data_dir: str, k: int = 3, open_statuses: Sequence[str] = OPEN_STATUSES
+) -> DataFrame:
     """The rows of :func:`top_precincts_by_closure`, not yet stored."""
-    return top_precincts(closure_totals(read_cases(spark, data_dir)), k)
+    cases = as_cases(read_reports(spark, data_dir, *CASE_COLUMNS), open_statuses)
+    return top_precincts(closure_totals(cases), k)
 
 
 def top_precincts_by_closure(
@@ -65,14 +68,16 @@ def top_precincts_by_closure(
     output_dir: str | None = None,
     run_id: str | None = None,
     k: int = 3,
+    open_statuses: Sequence[str] = OPEN_STATUSES,
 ) -> DataFrame:
     """Find each year's precincts with the highest share of closed cases and save the report.
 
     Precincts are taken as written and need no minimum of cases, so a rare misspelling can win;
-    ``closure_ranking_from_sql`` shows the counts behind each rate.
+    ``steadied_closure_ranking`` guards against that.
     """
     folder = run_folder(spark, "top_precincts_by_closure", output_dir, run_id)
-    return write_parquet(plan_precinct_report(spark, data_dir, k), folder).orderBy("year", "rank")
+    report = plan_precinct_report(spark, data_dir, k, open_statuses)
+    return write_parquet(report, folder).orderBy("year", "rank")
 
 
 def top_precincts_text_report(

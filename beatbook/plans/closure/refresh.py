@@ -32,6 +32,7 @@ class ClosureStore:
         )
 
     def is_started(self) -> bool:
+        """Whether the totals of the history have been stored."""
         return self.totals.next_version() > 0
 
     def start(self, cases: DataFrame) -> None:
@@ -59,6 +60,7 @@ class ClosureStore:
         self.totals.add(version, closure_totals(cases))
 
     def rates(self) -> DataFrame:
+        """The current totals with their closure rate."""
         return with_closure_rate(self.totals.read())
 
     def _list_path(self, version: int) -> str:

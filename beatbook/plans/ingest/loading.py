@@ -27,6 +27,7 @@ class Source:
     multiline: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The source's rows, all as text."""
         if self.kind == "codebook":
             return scan_codebook(spark, self.path)
         return scan_csv(spark, self.path, self.multiline)

@@ -82,20 +82,24 @@ def _read_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_reports(spark, data_dir, "crm_cd_desc", "vict_age")
 
 
-def plan_victim_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_victim_report(spark: SparkSession, data_dir: str, offense: str = ASSAULT) -> DataFrame:
     """The rows of :func:`assault_victims_by_age_group`, not yet stored."""
-    return victims_by_age_group(_read_ages(spark, data_dir), invalid="last")
+    return victims_by_age_group(_read_ages(spark, data_dir), offense, invalid="last")
 
 
 def assault_victims_by_age_group(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    offense: str = ASSAULT,
 ) -> DataFrame:
     """Count aggravated-assault victims per age group and save the report.
 
     The last group is the catch-all for ages that are no integer.
     """
     folder = run_folder(spark, "assault_victims_by_age_group", output_dir, run_id)
-    stored = write_parquet(plan_victim_report(spark, data_dir), folder)
+    stored = write_parquet(plan_victim_report(spark, data_dir, offense), folder)
     return sort_by_measure(stored, "victims", "age_group")
 
 

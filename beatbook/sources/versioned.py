@@ -5,6 +5,7 @@ So each step writes a folder of its own, which counts only once Spark has marked
 
 * ``append-<version>`` holds rows that are added;
 * ``upsert-<version>`` holds rows that replace all earlier rows with their keys;
+* ``digest-<version>`` stands for all upserts since the last snapshot;
 * ``snapshot-<version>`` holds the whole table.
 
 A step that was cut short is invisible and is simply run again; a finished one is not repeated.
@@ -24,8 +25,17 @@ from beatbook.sources.files import finished_children, is_finished
 from beatbook.sources.sinks import write_parquet
 from beatbook.workspace import child
 
+Step = tuple[int, str]
+Selection = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class _SteppedTable:
+    """The folders of a table's finished steps, each known by its version and its kind."""
+
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
         self.spark = spark
         self.folder = folder
@@ -35,7 +45,7 @@ class _SteppedTable:
         """One more than the last finished version; 0 for a table that was never written."""
         return max((version for version, _ in self._steps()), default=-1) + 1
 
-    def _steps(self, before: int | None = None) -> list[tuple[int, str]]:
+    def _steps(self, before: int | None = None) -> list[Step]:
         names = (name.partition("-") for name in finished_children(self.spark, self.folder))
         steps = ((int(number), kind) for kind, _, number in names if number.isdigit())
         return sorted(step for step in steps if before is None or step[0] < before)
@@ -69,7 +79,8 @@ class AppendOnlyTable(_SteppedTable):
 class VersionedTable(_SteppedTable):
     """A table whose rows are replaced by key.
 
-    After ``most_upserts`` upserts a snapshot is written too, which bounds what a read merges.
+    Every ``most_upserts`` upserts are folded into a digest. That bounds the folders that a read
+    merges, without rewriting a snapshot that may be far larger than all its changes.
     """
 
     def __init__(
@@ -84,27 +95,20 @@ class VersionedTable(_SteppedTable):
         self.keys = list(keys)
         self.most_upserts = most_upserts
 
-    def read(
-        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
+    def read(self, before: int | None = None, only: Selection = _all_rows) -> DataFrame:
         """The table as it is now, or as it was before the given version.
 
-        ``only`` picks the rows that are wanted. It runs before the snapshot is joined with the
-        upserts, which spares that join all the others.
+        ``only`` picks the wanted keys' rows out of each step, before the steps are merged.
         """
-        snapshot, upserts = self._live_steps(before)
-        if not upserts:
+        snapshot, changes = self._live_steps(before)
+        if not changes:
             return only(self._scan("snapshot", snapshot))
-        changed = union_by_name(*(self.upserted(v).withColumn("_step", F.lit(v)) for v in upserts))
-        newest = changed.drop("_step")
-        if len(upserts) > 1:
-            last = F.max_by(F.struct(*self.schema.names), "_step").alias("row")
-            newest = changed.groupBy(*self.keys).agg(last).select("row.*")
+        newest = self._newest(changes, only)
         if not snapshot:
-            return only(newest)
-        base, replaced = only(self._scan("snapshot", snapshot)), changed.select(*self.keys)
-        kept = lookup_join(base, replaced, self.keys, "left_anti", stored=True)
-        return only(newest).unionByName(kept)
+            return newest
+        base = only(self._scan("snapshot", snapshot))
+        kept = lookup_join(base, newest.select(*self.keys), self.keys, "left_anti")
+        return newest.unionByName(kept)
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that one upsert wrote."""
@@ -117,9 +121,9 @@ class VersionedTable(_SteppedTable):
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Let ``rows``, one per non-null key, replace the stored rows with their keys."""
         self._write("upsert", version, rows)
-        _, upserts = self._live_steps(before=version + 1)
-        if len(upserts) >= self.most_upserts:
-            self.replace(version, self.read(before=version + 1))
+        _, changes = self._live_steps(before=version + 1)
+        if len(changes) >= self.most_upserts:
+            self._write("digest", version, self._newest(changes, _all_rows))
 
     def add(self, version: int, increments: DataFrame) -> None:
         """For a table of counts: add ``increments`` per key and drop keys that are all zero."""
@@ -128,8 +132,24 @@ class VersionedTable(_SteppedTable):
         totals = both.groupBy(*self.keys).agg(*sums(*measures))
         self.replace(version, totals.filter(" OR ".join(f"{name} != 0" for name in measures)))
 
-    def _live_steps(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The version of the last snapshot, if there is one, and those of the upserts after it."""
-        steps = self._steps(before)
-        snapshot = [version for version, kind in steps if kind == "snapshot"][-1:]
-        return snapshot, [version for version, _ in steps if version > max(snapshot, default=-1)]
+    def _live_steps(self, before: int | None) -> tuple[list[int], list[Step]]:
+        """The version of the last snapshot, if there is one, and the changes to apply to it."""
+        snapshot, changes, covered = [], [], -1
+        for version, kind in self._steps(before):
+            if kind == "snapshot":
+                snapshot, changes = [version], []
+            elif kind == "digest":
+                changes = [(version, kind)]
+            elif version > covered:
+                changes.append((version, kind))
+            covered = version
+        return snapshot, changes
+
+    def _newest(self, changes: Sequence[Step], only: Selection) -> DataFrame:
+        """Each key's row from the last of these steps that has one."""
+        steps = (self._scan(kind, [v]).withColumn("_version", F.lit(v)) for v, kind in changes)
+        rows = only(union_by_name(*steps))
+        if len(changes) == 1:
+            return rows.select(*self.schema.names)
+        last = F.max_by(F.struct(*self.schema.names), "_version").alias("row")
+        return rows.groupBy(*self.keys).agg(last).select("row.*")

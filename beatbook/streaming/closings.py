@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.operators.joins import lookup_join
 from beatbook.plans.changes.durations import DURATION_SCHEMA, case_durations, milestones_of
-from beatbook.sources.versioned import AppendOnlyTable, VersionedTable
+from beatbook.plans.changes.merging import with_numbers_in
+from beatbook.sources.versioned import VersionedTable
 from beatbook.streaming.running import run_stream, stream_feed
 from beatbook.workspace import child, materialize, table_folder
 
@@ -20,13 +20,13 @@ def stream_time_to_close(
     """
     folder = table_folder(spark, "time_to_close", output_dir)
     arriving = milestones_of(stream_feed(spark, data_dir))
-    milestones = AppendOnlyTable(spark, child(folder, "milestones"), arriving.schema)
+    milestones = VersionedTable(spark, child(folder, "milestones"), arriving.schema, ["change_id"])
     cases = VersionedTable(spark, child(folder, "cases"), DURATION_SCHEMA, ["dr_no"])
 
     def update(arrived: DataFrame, batch: int) -> None:
-        touched = milestones.append(batch, arrived).select("dr_no").distinct()
-        known = materialize(lookup_join(milestones.read(), touched, ["dr_no"], "left_semi"))
-        cases.upsert(batch, case_durations(known))
+        milestones.upsert(batch, arrived.distinct())
+        known = milestones.read(only=with_numbers_in(milestones.upserted(batch)))
+        cases.upsert(batch, case_durations(materialize(known)))
 
     run_stream(spark, arriving.writeStream.foreachBatch(update), folder, interval)
     return cases.read()

@@ -41,6 +41,7 @@ class LiveTotals:
         self.totals.replace(0, self.count(self.reports.rows(before=1)))
 
     def apply(self, version: int, changes: DataFrame) -> None:
+        """Merge a batch of changes into the reports and adjust the counts to match."""
         self.reports.merge(version, changes)
         keys = self.totals.keys
         removed = self.count(self.reports.removed(version))

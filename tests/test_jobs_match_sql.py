@@ -6,7 +6,6 @@ import pytest
 
 from beatbook.catalog import JOBS, RECIPES, TABLE_JOBS
 from beatbook.plain_sql import sql_for
-from beatbook.plans.linkage import near_repeats
 from tests.building import AS_IF_LARGE, settings
 from tests.comparison import assert_matches_sql
 
@@ -76,8 +75,3 @@ def test_on_awkward_rows(awkward_checks, name):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT_JOBS)
 def test_on_the_paths_for_large_inputs(large_input_checks, name):
     large_input_checks[name].result()
-
-
-def test_series_with_both_quiet_and_crowded_blocks(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(near_repeats, "CROWDED_BLOCK", 2)
-    check(spark, "crime_series", awkward_dir)

@@ -102,7 +102,7 @@ def test_extracts_are_appended_by_column_name(spark, tmp_path):
 SCHEMA = "key string, n bigint"
 
 
-def test_upserts_replace_by_key_before_and_after_a_snapshot(spark, tmp_path):
+def test_upserts_replace_by_key_before_and_after_a_digest(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], most_upserts=3)
     assert (table.next_version(), rows_of(table.read())) == (0, [])
     table.replace(0, spark.createDataFrame([("a", 0), ("a", 0), ("b", 0), ("b", 0)], SCHEMA))
@@ -111,7 +111,10 @@ def test_upserts_replace_by_key_before_and_after_a_snapshot(spark, tmp_path):
     assert sorted(rows_of(table.read())) == [("a", 3), ("b", 0), ("b", 0), ("c", 4)]
     assert sorted(rows_of(table.read(before=3))) == [("a", 1), ("b", 0), ("b", 0), ("c", 2)]
     folders = {file.split("/")[-2] for file in table.read().inputFiles()}
-    assert folders == {"snapshot-0000000003", "upsert-0000000004"}
+    assert folders == {"snapshot-0000000000", "digest-0000000003", "upsert-0000000004"}
+    assert rows_of(table.read(only=lambda rows: rows.filter("key = 'a'"))) == [("a", 3)]
+    table.replace(5, spark.createDataFrame([("d", 5)], SCHEMA))
+    assert rows_of(table.read()) == [("d", 5)]
 
 
 def test_adding_a_version_twice_counts_once(spark, tmp_path):

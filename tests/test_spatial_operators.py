@@ -104,6 +104,7 @@ def test_medians_come_within_a_thousandth_of_the_best(spark):
     groups = {
         "one point": ([city], [3]),
         "nearly even pair": ([city, (41.8, -108.0)], [1000, 1010]),
+        "two even pairs": ([city, (41.7, -108.099), (41.8, -108.1), (41.8, -108.099)], [1] * 4),
         "heavy but not the median": ([city, (41.8, -108.11), (41.8, -108.09)], [19, 10, 10]),
         "lost sign": ([*scatter(rng, [city], 200, 0.02), (41.7, 108.1)], [1] * 201),
         "across the date line": (scatter(rng, [(-16.0, 180.0)], 50, 0.1), [1] * 50),
@@ -113,6 +114,8 @@ def test_medians_come_within_a_thousandth_of_the_best(spark):
     for number in range(24):
         size, degrees = rng.integers(3, 30), (0.0001, 0.05, 80)[number % 3]
         groups[f"random {number}"] = scatter(rng, [city], size, degrees), rng.integers(1, 30, size)
+        clusters = scatter(rng, [city], 2, 0.05)
+        groups[f"two even clusters {number}"] = scatter(rng, clusters, 2, 0.0003), [1] * 4
     rows = [
         (name, float(lat), float(lon), int(weight))
         for name, (points, weights) in groups.items()

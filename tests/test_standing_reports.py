@@ -91,6 +91,11 @@ def test_top_precincts_round_half_up_and_break_ties_by_name(spark, cases, tmp_pa
     ]
 
 
+def test_the_caller_chooses_the_ranks_and_the_open_statuses(spark, cases):
+    best = ranking.top_precincts_by_closure(spark, cases, k=1, open_statuses=["Arrest"])
+    assert rows_of(best) == [(2020, "Bravo", 50.0, 1), (2021, "Bravo", 99.804688, 1)]
+
+
 def test_the_precinct_text_report_rounds_half_to_even(spark, cases, tmp_path):
     ranking.top_precincts_text_report(spark, cases, str(tmp_path), "a")
     lines = written_lines(tmp_path / "top_precincts_text_report_a")
