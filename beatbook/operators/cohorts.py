@@ -31,17 +31,14 @@ def assign_cohorts(rows: DataFrame, member: str) -> DataFrame:
     )
 
 
-def merge_alike(rows: DataFrame, member: str) -> tuple[DataFrame, DataFrame]:
-    """Of the rows that differ only in ``member``, keep the smallest. No value may be null.
+def merge_alike(rows: DataFrame, member: str, traits: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Let all rows with equal, non-null ``traits`` go by their smallest ``member``; drop repeats.
 
-    Also returns the links, ``member`` and ``other_<member>``, from each dropped to the kept member.
+    Also returns the links, ``member`` and ``other_<member>``, from each member to its new name.
     """
-    traits, other = rows.drop(member).columns, f"other_{member}"
-    groups = materialize(
-        rows.groupBy(*traits).agg(
-            F.min(member).alias(other), (F.min(member) != F.max(member)).alias("shared")
-        )
-    )
-    links = lookup_join(rows, groups.filter("shared"), traits, stored=True).select(member, other)
-    kept = groups.withColumnRenamed(other, member).select(*rows.columns)
-    return kept, links.filter(F.col(member) != F.col(other))
+    other = f"other_{member}"
+    groups = rows.groupBy(*traits).agg(F.min(member).alias(other), F.max(member).alias("_last"))
+    shared = groups.filter(F.col(other) != F.col("_last")).drop("_last")
+    led = lookup_join(rows, shared, traits, "left")
+    merged = led.withColumn(member, F.coalesce(other, member)).select(*rows.columns).distinct()
+    return materialize(merged), led.select(member, other).filter(F.col(member) != F.col(other))

@@ -19,7 +19,8 @@ from beatbook.plans.definitions import with_occurrence_day
 from beatbook.sources.tables import read_reports
 from beatbook.workspace import materialize
 
-_POOL = ["several", "pool"]
+# A pool is named by the two halves of a fingerprint, which sort faster than a struct, and its kind.
+_POOL = ["high", "low", "several"]
 
 
 def double_filed_reports(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
@@ -68,8 +69,8 @@ def _pool_members(filings: DataFrame) -> DataFrame:
     agree in all their scenes. Either way a visitor finds each number in just one pool.
     """
     pools = F.array(
-        F.struct(F.lit(False).alias("several"), F.col("traits").alias("pool")),
-        F.struct(F.lit(True).alias("several"), F.col("cohort").alias("pool")),
+        F.struct("traits.*", F.lit(False).alias("several")),
+        F.struct("cohort.*", F.lit(True).alias("several")),
     )
     return filings.select("dr_no", "scene", "minutes", F.inline(pools))
 

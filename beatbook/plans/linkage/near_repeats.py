@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.sets import subset, subset_masks
 from beatbook.functions.text import tokens
 from beatbook.operators.aggregates import count_by
-from beatbook.operators.cohorts import assign_cohorts, merge_alike
+from beatbook.operators.cohorts import assign_cohorts, fingerprint, merge_alike
 from beatbook.operators.components import connected_components
 from beatbook.operators.joins import lookup_join
 from beatbook.operators.proximity import Grid, Vicinity
@@ -106,7 +106,8 @@ def _series_links(events: DataFrame, km: float, days: int) -> DataFrame:
 
     marked = lookup_join(blocked, crowded_blocks, ["block"], "left", stored=True)
     quiet = marked.filter("rows IS NULL").select(*events.columns)
-    crowd, copies = merge_alike(marked.filter("rows IS NOT NULL").select(*events.columns), "dr_no")
+    crowd = marked.filter("rows IS NOT NULL").select(*events.columns)
+    crowd, copies = merge_alike(crowd, "dr_no", crowd.drop("dr_no").columns)
     is_short = F.size("codes") <= _LONGEST_LISTED
     compared, listed = quiet.unionByName(crowd.filter(~is_short)), crowd.filter(is_short)
     return union_by_name(
@@ -125,18 +126,18 @@ def _links_by_comparison(events: DataFrame, others: DataFrame, vicinity: Vicinit
 
 def _links_by_combination(events: DataFrame, before: Vicinity) -> DataFrame:
     masks = subset_masks("codes", _LONGEST_LISTED, lambda _: [SHARED_CODES])
-    clues = events.withColumn("mask", F.explode(masks)).withColumn("codes", subset("codes", "mask"))
-    clues, copies = merge_alike(clues.drop("mask"), "dr_no")
-    pairs = before.pairs(clues, clues, ["offense", "codes"]).filter(_other_number())
-    # All events with one combination in so small a cell and period are linked to the earliest of
-    # them, so a single link into each such clique is enough.
-    clique = [
-        *Grid(0.49 * before.km).cell("other_lat", "other_lon"),
-        F.floor(F.col("other_day") / (1 - before.first_day)),
-    ]
-    earliest = F.min(F.struct("other_day", "other_dr_no"))["other_dr_no"].alias("other_dr_no")
-    reached = pairs.groupBy("dr_no", "offense", "codes", *clique).agg(earliest)
-    return reached.select("dr_no", "other_dr_no").unionByName(copies)
+    masked = events.withColumn("mask", F.explode(masks))
+    listed = derive(masked, codes=subset("codes", "mask"))
+    clue = fingerprint(["offense", "codes"]).alias("clue")
+    # Events with one clue in so small a cell and period are all linked, so they can go by a single
+    # number. Those on one spot then shrink to one row, and the links between two cells to one.
+    cell = Grid(0.49 * before.km).cell("lat", "lon")
+    period = F.floor(F.col("day") / (1 - before.first_day)).alias("period")
+    clues = materialize(listed.select("dr_no", clue, "day", "lat", "lon", *cell, period))
+    spots, within = merge_alike(clues, "dr_no", ["clue", "band", "column", "period"])
+    spots = spots.drop("band", "column", "period")
+    between = before.pairs(spots, spots, ["clue"]).filter(_other_number())
+    return between.select("dr_no", "other_dr_no").distinct().unionByName(within)
 
 
 def _other_number() -> Column:

@@ -1,9 +1,11 @@
 """Predicting a report's outcome, weapon and offense from its circumstances.
 
 Every model learns from the reports up to ``last_training_year``, is saved, and is loaded again to
-score the later ones. A report is described by *traits* such as ``hour=22``, which are hashed into
-a fixed number of features: the model's size is bounded, and missing or unseen values need no care.
-Reports with equal traits are counted first, so the learner sees each combination once.
+score the later ones. A saved model is never replaced, so each run needs its own id.
+
+A report is described by *traits* such as ``area=NORTH``, which are hashed into a fixed number of
+features: the model's size is bounded, and missing or unseen values need no care. Reports with equal
+traits are counted first, so the learner sees each combination once.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -53,7 +55,7 @@ def _has_codes() -> Column:
 
 
 def _saved(model: PipelineModel, folder: str) -> PipelineModel:
-    model.write().overwrite().save(folder)
+    model.save(folder)
     return PipelineModel.load(folder)
 
 
