@@ -15,7 +15,14 @@ from beatbook.plans.models import classifiers, forecasting
 from beatbook.plans.places import addresses, hotspots, postal_areas
 from beatbook.plans.preparation import cleaning, enrichment, register
 from beatbook.plans.quality import feed_checks, join_audits, locations, profiling, validation
-from beatbook.plans.recipes import converting, exporting, joining, selecting, summarising
+from beatbook.plans.recipes import (
+    converting,
+    exporting,
+    joining,
+    previewing,
+    selecting,
+    summarising,
+)
 from beatbook.plans.sketches import estimates
 from beatbook.plans.stations import coverage, siting
 from beatbook.plans.trends import late_reports, offenses, series
@@ -111,7 +118,13 @@ TABLE_JOBS: tuple[Job, ...] = (
 )
 
 # Jobs that read source files directly.
-FILE_JOBS: tuple[Job, ...] = (per_person.income_per_person_from_csv, landing.land_csv_deliveries)
+FILE_JOBS: tuple[Job, ...] = (
+    per_person.income_per_person_from_csv,
+    landing.land_csv_deliveries,
+    previewing.reports_from_csv,
+    previewing.guess_csv_types,
+    previewing.codebook_mentions,
+)
 
 RECIPES: tuple[Job, ...] = (
     selecting.recent_statuses,

@@ -1,5 +1,5 @@
 """Small everyday questions, each answered with one building block.
 
-They are meant to be run as they are or copied as the start of a new job. The SQL that states each
-result stands right above its function.
+They are meant to be run as they are or copied as the start of a new job. Where SQL can state a
+result, it stands right above the function.
 """

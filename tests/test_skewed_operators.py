@@ -66,6 +66,13 @@ def test_positions_have_no_gaps_and_equal_rows_are_spread(facts):
     assert largest_partition_share(numbered) < 0.5
 
 
+def test_the_number_of_slices_is_bounded(facts, monkeypatch):
+    monkeypatch.setattr("beatbook.operators.ordering.MOST_SLICES", 3)
+    numbered = with_position(facts.select("id"), ["id"], "position")
+    assert rows_of(numbered) == [(number + 1, number) for number in range(4000)]
+    assert numbered.select(F.spark_partition_id()).distinct().count() == 3
+
+
 @pytest.mark.parametrize("partition", [[], ["key"]])
 def test_running_totals_carry_across_slices(facts, partition):
     rows = facts.dropna().withColumn("weight", F.col("id") % 7)
