@@ -5,7 +5,7 @@ up each scene, but one scene may hold a large share of all rows. Instead, the nu
 the same way form *pools*, and a number's matches are counted from its rank in each pool it reaches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import minute_of_day
@@ -20,7 +20,9 @@ from beatbook.sources.tables import read_reports
 from beatbook.workspace import materialize
 
 # A pool is named by the two halves of a fingerprint, which sort faster than a struct, and its kind.
-_POOL = ["high", "low", "several"]
+_POOL = ["high", "low", "several", "whole"]
+# With slots this long a visitor needs about 14 pools for its hour instead of 61.
+_SLOT_MINUTES = 8
 
 
 def double_filed_reports(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
@@ -62,33 +64,54 @@ def _filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pool_members(filings: DataFrame) -> DataFrame:
-    """Each filing in two pools: one for visitors with a single scene, one for those with several.
+    """List each filing in pools for visitors with one filing time, and in one for all others.
 
     To a visitor with one scene, all numbers with the same minutes at that scene are alike. One with
-    several scenes could meet a number at more than one, so for it numbers are alike only if they
-    agree in all their scenes. Either way a visitor finds each number in just one pool.
+    ``several`` could meet a number more than once, so for it numbers are alike only if they agree
+    in all their scenes. Either way a visitor finds each number in just one pool.
+
+    A filing at a single minute also joins the pool of its ``whole`` slot of minutes, which a
+    visitor takes in place of those minutes' own pools if they are all in its reach.
     """
-    pools = F.array(
-        F.struct("traits.*", F.lit(False).alias("several")),
-        F.struct("cohort.*", F.lit(True).alias("several")),
-    )
-    return filings.select("dr_no", "scene", "minutes", F.inline(pools))
+    minute = F.when(F.size("minutes") == 1, F.get("minutes", 0))
+    slotted = filings.withColumn("slot", minute - minute % _SLOT_MINUTES)
+    slotted = slotted.withColumn("slot_traits", fingerprint(["scene", "slot"]))
+
+    def pool(name: str, several: bool = False, whole: bool = False) -> Column:
+        return F.struct(
+            f"{name}.*",
+            F.lit(several).alias("several"),
+            F.lit(whole).alias("whole"),
+            (F.array("slot") if whole else F.col("minutes")).alias("minutes"),
+        )
+
+    pools = F.array(pool("traits"), pool("slot_traits", whole=True), pool("cohort", several=True))
+    listed = slotted.select("dr_no", "scene", "slot", F.inline(pools))
+    return listed.filter("slot IS NOT NULL OR NOT whole")
 
 
 def _visits(filings: DataFrame, members: DataFrame, minutes: int) -> DataFrame:
     """Each number with every pool that it matches and whose ``smallest`` member is below it."""
     pools = (
-        members.groupBy(*_POOL, "scene", "minutes")
+        members.groupBy(*_POOL, "scene", "slot", "minutes")
         .agg(F.min("dr_no").alias("smallest"))
-        .select(*_POOL, "scene", "smallest", F.explode("minutes").alias("pool_minute"))
+        .withColumn("pool_minute", F.explode("minutes"))
+        .drop("minutes")
     )
     hours = (F.floor((F.col("pool_minute") + shift) / 60) for shift in (-minutes, minutes))
     reachable = pools.withColumn("hour", F.explode(F.sequence(*hours)))
-    visitors = filings.select("dr_no", "several", "scene", F.explode("minutes").alias("minute"))
+    several = (F.col("several") | (F.size("minutes") > 1)).alias("several")
+    visitors = filings.select("dr_no", several, "scene", F.explode("minutes").alias("minute"))
     visitors = visitors.withColumn("hour", F.floor(F.col("minute") / 60))
+
+    def in_reach(minute: Column) -> Column:
+        return (F.abs(minute - F.col("minute")) <= minutes).eqNullSafe(True)
+
+    slot = F.col("slot")
+    takes_whole_slot = ~F.col("several") & in_reach(slot) & in_reach(slot + _SLOT_MINUTES - 1)
     return (
         lookup_join(visitors, reachable, ["several", "scene", "hour"])
-        .filter(F.abs(F.col("minute") - F.col("pool_minute")) <= minutes)
+        .filter(in_reach(F.col("pool_minute")) & (F.col("whole") == takes_whole_slot))
         .filter(F.col("smallest") < F.col("dr_no"))
         .select(*_POOL, "dr_no", "smallest")
         .distinct()

@@ -65,6 +65,20 @@ def test_numbers_that_meet_in_several_rows_count_once(spark, tmp_path, job):
     assert_matches_sql(job(spark, folder), sql_for(job), folder)
 
 
+def test_double_filings_at_every_minute_of_a_busy_scene(spark, tmp_path):
+    rng = random.Random(2)
+    rows = [
+        report(
+            str(rng.randrange(3000)),
+            time_occ=str(rng.randrange(3) * 100 + rng.randrange(60)),
+            vict_age=rng.choice(["30"] * 9 + ["31"]),
+        )
+        for _ in range(1500)
+    ]
+    folder = data_folder(tmp_path, rows)
+    assert_matches_sql(double_filed_reports(spark, folder), sql_for(double_filed_reports), folder)
+
+
 def test_a_large_group_of_copies_is_counted_without_its_pairs(spark, tmp_path):
     """Pairing these rows up would take more than a billion comparisons."""
     copies, alike = 30_000, {"mocodes": "0100 0200 0300"}
