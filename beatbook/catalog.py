@@ -9,7 +9,7 @@ from beatbook.plans.changes import durations, history, merging
 from beatbook.plans.closure import breakdowns, ranking, refresh
 from beatbook.plans.income import distribution, per_person
 from beatbook.plans.ingest import loading
-from beatbook.plans.linkage import double_filing, near_repeats
+from beatbook.plans.linkage import chains, double_filing, near_repeats
 from beatbook.plans.methods import code_sets, themes
 from beatbook.plans.models import classifiers, forecasting
 from beatbook.plans.places import addresses, hotspots, postal_areas
@@ -101,7 +101,7 @@ TABLE_JOBS: tuple[Job, ...] = (
     themes.mo_themes,
     double_filing.double_filed_reports,
     near_repeats.near_repeat_reports,
-    near_repeats.crime_series,
+    chains.crime_series,
     estimates.approx_distinct_counts,
     estimates.approx_distance_percentiles,
     estimates.approx_busiest_addresses,

@@ -141,6 +141,7 @@ class VersionedTable(_SteppedTable):
             elif kind == "digest":
                 changes = [(version, kind)]
             elif version > covered:
+                # A digest sorts just before the upsert of its own version, which it includes.
                 changes.append((version, kind))
             covered = version
         return snapshot, changes

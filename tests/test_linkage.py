@@ -6,9 +6,10 @@ from datetime import date, timedelta
 import pytest
 
 from beatbook.plain_sql import sql_for
-from beatbook.plans.linkage import near_repeats
+from beatbook.plans.linkage import chains
+from beatbook.plans.linkage.chains import crime_series
 from beatbook.plans.linkage.double_filing import double_filed_reports
-from beatbook.plans.linkage.near_repeats import crime_series, near_repeat_reports
+from beatbook.plans.linkage.near_repeats import near_repeat_reports
 from tests.building import data_folder, day_text, report, rows_of
 from tests.comparison import assert_matches_sql
 
@@ -37,14 +38,14 @@ def thinly_linked(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("crowded_block", [0, 40, 10_000])
 def test_series_whichever_blocks_count_as_crowded(spark, thinly_linked, monkeypatch, crowded_block):
-    monkeypatch.setattr(near_repeats, "CROWDED_BLOCK", crowded_block)
+    monkeypatch.setattr(chains, "CROWDED_BLOCK", crowded_block)
     series = crime_series(spark, thinly_linked)
     assert series.select("series_id").distinct().count() > 50
     assert_matches_sql(series, sql_for(crime_series), thinly_linked)
 
 
 def test_series_in_crowded_blocks_at_the_edges_of_the_map(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(near_repeats, "CROWDED_BLOCK", 2)
+    monkeypatch.setattr(chains, "CROWDED_BLOCK", 2)
     assert_matches_sql(crime_series(spark, awkward_dir), sql_for(crime_series), awkward_dir)
 
 
