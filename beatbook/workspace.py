@@ -4,8 +4,8 @@ Intermediate data goes to the shared folder named by ``spark.checkpoint.dir``, s
 executor. Results go there too when the caller names no output folder.
 """
 
+import os
 import re
-import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,20 +15,26 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "BEATBOOK_LOCAL_DIR"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without one."""
+    """The folder that every executor can reach. It is the same for every session that names it.
+
+    A session on a single machine may name it in the environment instead of in its settings.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    # Spark keeps an application's checkpoints in a sub-folder of its own.
+    in_use = (context.getCheckpointDir() or "").rpartition("/")[0]
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    if not folder and re.fullmatch(r"local(\[.*\])?", context.master):
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="beatbook-")
-    if context.getCheckpointDir() is None:
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    if not in_use:
         context.setCheckpointDir(folder)
     return folder
 
