@@ -63,11 +63,11 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         draws[codes] = np.concatenate([edges["node_draw"], edges["component_draw"]])
         by_draw = np.argsort(draws, kind="stable")
         nodes, numbers = ends.dictionary.take(by_draw), np.argsort(by_draw)[codes]
-        roots = _smallest_connected(numbers.reshape(2, -1), len(nodes))
+        roots = smallest_connected(numbers.reshape(2, -1), len(nodes))
         yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})
 
 
-def _smallest_connected(edges: np.ndarray, nodes: int) -> np.ndarray:
+def smallest_connected(edges: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from zero, the smallest number that each is connected to."""
     roots = np.arange(nodes)
     while edges.size:

@@ -1,9 +1,10 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.sizing import fits_broadcast, shuffle_partitions
@@ -16,19 +17,34 @@ HOT_SHARE = 0.01
 MOST_SALTS = 256
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """Depends only on a row and its partition, so a task that runs again draws the same salts."""
+    kinds = enumerate(kind for _, kind in df.dtypes)
+    hashable = (df[place] for place, kind in kinds if not re.search("map<|variant", kind))
+    return F.hash(F.spark_partition_id(), *hashable)
+
+
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: LeftDriven = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: LeftDriven = "inner",
+    left_rows: str | None = None,
 ) -> DataFrame:
     """A shuffled join that spreads each hot key of ``left`` over many tasks.
 
-    One pass over ``left`` finds at most 1 / ``HOT_SHARE`` hot keys. Their rows on the left get one
-    of several salts and their rows on the right get all of them. The salt depends only on a row
-    and its partition, so a task that runs again sends every row to the same place.
+    At most 1 / ``HOT_SHARE`` keys are hot. Their rows on the left get one of several salts and
+    their rows on the right get all of them. Finding them takes a pass over the keys of ``left``,
+    unless ``left_rows`` names a column of ``right`` that already counts each key's rows there.
     """
     key = F.xxhash64(*keys)
-    [(hot_keys,)] = left.select(key.alias("key")).freqItems(["key"], HOT_SHARE).collect()
+    if left_rows:
+        busiest = right.orderBy(F.desc(left_rows)).limit(round(1 / HOT_SHARE))
+        hot_keys = [hot for (hot,) in busiest.select(key).collect()]
+    else:
+        [(hot_keys,)] = left.select(key.alias("key")).freqItems(["key"], HOT_SHARE).collect()
     salts = F.when(key.isin(hot_keys), min(shuffle_partitions(left), MOST_SALTS)).otherwise(1)
-    salted = left.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *left.columns), salts))
+    salted = left.withColumn("_salt", F.pmod(_row_hash(left), salts))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
@@ -39,17 +55,19 @@ def lookup_join(
     keys: Sequence[str],
     how: LeftDriven = "inner",
     stored: bool = False,
+    fact_rows: str | None = None,
 ) -> DataFrame:
     """Join facts to a table of unknown size. Null keys match nothing.
 
     The lookup is computed once and measured. A small one is broadcast and the facts stay where
     they are; a large one goes through :func:`salted_join`. Pass ``stored`` if the lookup is read
-    straight from files or a checkpoint, to save keeping a second copy.
+    straight from files or a checkpoint, to save keeping a second copy, and ``fact_rows`` if one of
+    its columns counts the facts of each key.
     """
     lookup = lookup if stored else materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how, fact_rows)
 
 
 def join_ignore_case(

@@ -5,14 +5,17 @@ a shuffled path beyond the limits, which a session may override.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_BYTES_SETTING = "spark.beatbook.maxBroadcastBytes"
 COLLECTED_ROWS_SETTING = "spark.beatbook.maxCollectedRows"
 
 _DEFAULT_LIMITS = {BROADCAST_BYTES_SETTING: 32 * 2**20, COLLECTED_ROWS_SETTING: 2_000}
 _ROW_OVERHEAD_BYTES = 32
+_FIELD_BYTES = 8
+_MEASURING_TASKS = 8
 
 
 def _limit(df: DataFrame, setting: str) -> int:
@@ -25,10 +28,28 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure ``df`` and say whether every executor may hold a copy."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    [(size,)] = df.agg(F.sum(row_bytes)).collect()
-    return (size or 0) <= _limit(df, BROADCAST_BYTES_SETTING)
+    """Measure the stored table ``df`` and say whether every executor may hold a copy.
+
+    A few tasks read it, and stop as soon as they have seen more rows than could fit.
+    """
+    limit = _limit(df, BROADCAST_BYTES_SETTING)
+    row_bytes = _bytes(F.struct("*"), df.schema) + _ROW_OVERHEAD_BYTES
+    sizes = df.select(row_bytes.alias("bytes")).coalesce(_MEASURING_TASKS)
+    [(size,)] = sizes.limit(limit // _ROW_OVERHEAD_BYTES + 1).agg(F.sum("bytes")).collect()
+    return (size or 0) <= limit
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About how much room a value takes in a row."""
+    if isinstance(kind, StructType):
+        content = sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType | MapType):
+        content = F.octet_length(value.cast("string")) + _FIELD_BYTES * F.size(value)
+    elif isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    else:
+        content = F.lit(0)
+    return F.coalesce(content.cast("long"), F.lit(0)) + _FIELD_BYTES
 
 
 def collect_if_few(df: DataFrame) -> pa.Table | None:
