@@ -1,5 +1,6 @@
 """Column expressions for the words and spans of a text. All of them run inside the JVM."""
 
+import codecs
 import string
 from collections.abc import Callable
 
@@ -81,7 +82,9 @@ def replace_spans(text: Column, spans: Column) -> Column:
     def rewrite(wide: Column, known: Column) -> Column:
         def after(span: Column, upto: Column) -> Column:
             first = F.coalesce(span["end"], F.lit(0))
-            return F.decode(F.substring(wide, 4 * first + 1, 4 * (upto - first)), "UTF-32")
+            cut = F.substring(wide, 4 * first + 1, 4 * (upto - first))
+            # The decoder swallows one leading byte order mark, which must not be the text's own.
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
 
         def piece(span: Column, place: Column) -> Column:
             return F.concat(after(F.get(known, place - 1), span.start), span.replacement)
