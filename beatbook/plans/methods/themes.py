@@ -1,64 +1,85 @@
 """Recurring themes in the codes.
 
 A report has about three codes, too few for a topic model to learn from one report at a time. The
-biterm model (Yan, Guo, Lan and Cheng, 2013) learns from how often two codes meet instead. Spark
-counts those meetings over all reports; the counts fill a square table whose size depends on the
-vocabulary alone, and the themes are its factors.
+biterm model (Yan, Guo, Lan and Cheng, 2013) learns from how often two codes meet instead. Those
+counts and the model are both tables over all codes, and each fitting step joins them and adds up.
+Only one total per theme ever leaves the cluster.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.operators.aggregates import count_by
-from beatbook.operators.ranking import sort_by_measure, top_k_per_group
+from beatbook.operators.joins import lookup_join, salted_join
+from beatbook.operators.ranking import top_k_per_group
 from beatbook.operators.rows import derive
+from beatbook.operators.sizing import fits_broadcast
 from beatbook.plans.methods.code_sets import code_pairs, code_sets
 from beatbook.plans.preparation.enrichment import code_descriptions
 from beatbook.sources.sinks import write_parquet
 from beatbook.sources.tables import read_codebook, read_reports
 from beatbook.workspace import materialize, run_folder
 
-# Themes are made of this many of the most used codes, which bounds the model and its broadcast.
-_VOCABULARY = 2_000
-_FITTING_STEPS = 100
 _SMOOTHING = 0.01
+# Each step is stretched by this power, which about halves their number.
+_OVERSHOOT = 1.8
 _CODES_IN_LABEL = 3
 
 
-def fit_themes(sets: DataFrame, themes: int, seed: int = 0) -> DataFrame:
-    """The model: for each ``theme`` and ``code``, their joint ``probability``.
+def fit_themes(sets: DataFrame, themes: int, steps: int = 20, seed: int = 0) -> DataFrame:
+    """The model: for each ``theme`` and each ``code`` that meets another, their ``probability``.
 
     Themes are numbered from 1, the most common first.
     """
-    uses = count_by(sets.select(F.explode("codes").alias("code")), ["code"])
-    vocabulary = sort_by_measure(uses, "rows", "code").limit(_VOCABULARY).toArrow()["code"]
-    spark, size = sets.sparkSession, len(vocabulary)
-    places = spark.createDataFrame(pa.table({"code": vocabulary, "at": np.arange(size)}))
-
     # A report's pairs weigh as much as its codes together, so a very long list cannot dominate.
     pairs = code_pairs(sets).filter("code_a != code_b").groupBy("code_a", "code_b")
-    counts = pairs.agg(F.sum(1 / (F.size("codes") - 1)).alias("weight"))
-    for side in ("a", "b"):
-        counts = counts.join(F.broadcast(places.toDF(f"code_{side}", side)), f"code_{side}")
-    cells = counts.select("a", "b", "weight").toArrow()
-    meetings = np.zeros((size, size))
-    meetings[cells["a"].to_numpy(), cells["b"].to_numpy()] = cells["weight"].to_numpy()
+    one_way = pairs.agg(F.sum(1 / (F.size("codes") - 1)).alias("weight"))
+    both_ways = "stack(2, code_a, code_b, code_b, code_a) AS (code, partner)"
+    meetings = materialize(one_way.selectExpr(both_ways, "weight"))
+
+    draws = (F.pmod(F.xxhash64(F.lit(seed), F.lit(theme), "code"), 997) for theme in range(themes))
+    start = F.array(*(F.pow(draw + 1, 4) for draw in draws)).alias("raw")
+    model = _rescaled(meetings.groupBy("code").agg(F.sum("weight").alias("uses"), start))
+    small = fits_broadcast(model)
+    for _ in range(steps):
+        model = _rescaled(_reassign(meetings, model, _theme_totals(model, themes), small))
+
+    totals = _theme_totals(model, themes)
+    by_size = sorted(range(themes), key=lambda theme: -totals[theme])
+    shares = F.array(*(F.col("joint")[theme] / sum(totals) for theme in by_size))
+    listed = model.select("code", F.posexplode(shares).alias("place", "probability"))
+    return listed.select((F.col("place") + 1).alias("theme"), "code", "probability")
+
 
-    joint = _factorise(meetings + meetings.T, themes, seed)
-    theme, code = np.indices(joint.shape, dtype=np.int32).reshape(2, -1)
-    model = {"theme": theme + 1, "code": vocabulary.take(code), "probability": joint.ravel()}
-    return spark.createDataFrame(pa.table(model))
+def _rescaled(model: DataFrame) -> DataFrame:
+    """Store each code's ``uses`` divided among the themes in proportion to ``raw``."""
+    whole = F.aggregate("raw", F.lit(0.0), lambda total, value: total + value)
+    scaled = derive(model, scale=F.col("uses") / whole)
+    joint = F.transform("raw", lambda value: value * F.col("scale") + _SMOOTHING)
+    return materialize(scaled.select("code", "uses", joint.alias("joint")))
 
 
-def _factorise(meetings: np.ndarray, themes: int, seed: int) -> np.ndarray:
+def _theme_totals(model: DataFrame, themes: int) -> list[float]:
+    return list(model.selectExpr(*(f"ifnull(sum(joint[{k}]), 1)" for k in range(themes))).first())
+
+
+def _reassign(meetings: DataFrame, model: DataFrame, totals: list[float], small: bool) -> DataFrame:
     """Expectation maximisation: share each meeting among the themes that could have caused it."""
-    joint = np.random.default_rng(seed).exponential(size=(themes, len(meetings)))
-    for _ in range(_FITTING_STEPS):
-        within_theme = joint / joint.sum(axis=1, keepdims=True)
-        joint = joint * (within_theme @ (meetings / (joint.T @ within_theme))) + _SMOOTHING
-    return joint[np.argsort(-joint.sum(axis=1), kind="stable")] / joint.sum()
+    for end, name in (("code", "own"), ("partner", "other")):
+        side = model.toDF(end, f"{name}_uses", name)
+        if small:
+            meetings = meetings.join(F.broadcast(side), end)
+        else:
+            meetings = salted_join(meetings, side, [end], left_rows=f"{name}_uses")
+    causes = [f"own[{k}] * other[{k}] / totals[{k}]" for k in range(len(totals))]
+    explained = meetings.withColumn("totals", F.lit(totals)).selectExpr(
+        "*", f"weight / ({' + '.join(causes)}) AS surprise"
+    )
+    moved = (
+        f"max(own[{k}]) * pow(sum(surprise * other[{k}] / totals[{k}]), {_OVERSHOOT})"
+        for k in range(len(totals))
+    )
+    raw = F.expr(f"array({', '.join(moved)})").alias("raw")
+    return explained.groupBy("code").agg(F.sum("weight").alias("uses"), raw)
 
 
 def theme_labels(model: DataFrame) -> DataFrame:
@@ -74,14 +95,14 @@ def theme_labels(model: DataFrame) -> DataFrame:
 def theme_mixes(sets: DataFrame, model: DataFrame, themes: int) -> DataFrame:
     """Each report's ``mix``: the mean over its codes of how each code divides among the themes.
 
-    A code outside the vocabulary says nothing, and divides evenly.
+    A code that never meets another says nothing. With only such codes, the mix is null.
     """
     by_theme = F.sort_array(F.collect_list(F.struct("theme", "probability")))["probability"]
     votes = model.groupBy("code").agg(by_theme.alias("votes"), F.sum("probability").alias("all"))
-    voted = sets.withColumn("code", F.explode("codes")).join(F.broadcast(votes), "code", "left")
-    evenly = F.lit(1 / themes)
-    shares = (F.coalesce(F.get("votes", theme) / F.col("all"), evenly) for theme in range(themes))
-    return voted.groupBy("dr_no").agg(F.array(*map(F.avg, shares)).alias("mix"))
+    listed = sets.select("dr_no", F.explode("codes").alias("code"))
+    voted = lookup_join(listed, votes, ["code"], "left").groupBy("dr_no")
+    shares = (F.avg(F.col("votes")[theme] / F.col("all")) for theme in range(themes))
+    return voted.agg(F.when(F.count("all") > 0, F.array(*shares)).alias("mix"))
 
 
 def mo_themes(
@@ -90,19 +111,21 @@ def mo_themes(
     output_dir: str | None = None,
     run_id: str | None = None,
     themes: int = 16,
+    steps: int = 20,
 ) -> DataFrame:
     """Discover recurring themes in the codes and give each report with codes its mix of them.
 
     ``mix`` has a share per theme and adds up to one; ``theme`` is the largest, with its share and
-    a label from the codebook. The model, with the codes' descriptions, is saved for the run.
+    a label from the codebook. All are null if none of a report's codes ever meets another code.
+    The model, with the codes' descriptions, is saved for the run.
     """
     sets = materialize(code_sets(read_reports(spark, data_dir, "dr_no", "mocodes")))
     descriptions = code_descriptions(read_codebook(spark, data_dir))
     model = write_parquet(
-        fit_themes(sets, themes).join(descriptions, "code", "left"),
+        fit_themes(sets, themes, steps).join(descriptions, "code", "left"),
         run_folder(spark, "mo_theme_model", output_dir, run_id),
     )
     mixes = theme_mixes(sets, model, themes).withColumn("theme_share", F.array_max("mix"))
     led = derive(mixes, theme=F.array_position("mix", F.col("theme_share")).cast("int"))
-    labelled = led.join(F.broadcast(theme_labels(model)), "theme")
+    labelled = led.join(F.broadcast(theme_labels(model)), "theme", "left")
     return labelled.select("dr_no", "theme", "theme_label", "theme_share", "mix")

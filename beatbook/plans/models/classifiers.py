@@ -3,14 +3,13 @@
 Every model learns from the reports up to ``last_training_year``, is saved, and is loaded again to
 score the later ones. A saved model is never replaced, so each run needs its own id.
 
-A report is described by *traits* such as ``area=NORTH``, which are hashed into a fixed number of
-features: the model's size is bounded, and missing or unseen values need no care. Reports with equal
-traits are counted first, so the learner sees each combination once.
+A report is described by *traits* such as ``area=NORTH``. Reports with equal traits are counted
+first, so a learner sees each combination once, with the weight of all its rows.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +18,11 @@ from beatbook.functions.dates import minute_of_day
 from beatbook.functions.labels import band
 from beatbook.functions.numbers import to_integer
 from beatbook.functions.text import tokens
-from beatbook.operators.aggregates import conditional_counts, count_by, sums
-from beatbook.operators.ranking import sort_by_measure
+from beatbook.operators.aggregates import conditional_counts, count_by
+from beatbook.operators.cohorts import fingerprint
+from beatbook.operators.joins import lookup_join
 from beatbook.operators.rows import require_not_null
+from beatbook.operators.sizing import shuffle_partitions
 from beatbook.plans.definitions import flag_weapons, read_cases, with_report_day
 from beatbook.sources.tables import read_codebook, read_reports
 from beatbook.workspace import materialize, run_folder
@@ -29,10 +30,10 @@ from beatbook.workspace import materialize, run_folder
 LAST_TRAINING_YEAR = 2022
 
 _FEATURES = 2**14
-# No combination of traits weighs more than this share of the rows, so copies cannot sway a fit.
-_MOST_INFLUENCE = 0.01
-# The offense model tells this many of the most frequent offenses apart, which bounds its size.
-_MOST_OFFENSES = 500
+# A single trait is expected to matter this many times as much as its combination with the others.
+_TRAIT_EMPHASIS = 5
+# Every offense starts out with this many traits, in the proportions of all reports.
+_SMOOTHING = 100
 # The age 0 stands for no person, as when a shop is the victim, and so has a band of its own.
 _AGE_EDGES = (1, 13, 18, 25, 65)
 _AGE_BANDS = ("none", "child", "teen", "young", "adult", "senior")
@@ -59,26 +60,32 @@ def _saved(model: PipelineModel, folder: str) -> PipelineModel:
     return PipelineModel.load(folder)
 
 
-def _hashed_traits() -> HashingTF:
-    return HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES, binary=True)
+def _with_terms(rows: DataFrame) -> DataFrame:
+    """Add ``terms``: the traits, and one term for their combination.
+
+    That term lets a flood of equal reports be fitted on its own, without bending the weights of
+    traits that other reports share.
+    """
+    single = F.flatten(F.array_repeat("traits", _TRAIT_EMPHASIS))
+    return rows.withColumn("terms", F.array_append(single, F.array_join("traits", "&")))
 
 
 def fit_probability_model(training: DataFrame, truth: str) -> PipelineModel:
-    """Logistic regression of the boolean ``truth`` on ``traits``."""
+    """Logistic regression of the boolean ``truth`` on hashed terms. Unseen ones need no care."""
     # One example of each outcome keeps the fit finite where the data has only one, or none.
     prior = training.sparkSession.range(2, numPartitions=1).selectExpr("array()", "id = 1")
     labelled = training.select("traits", truth).union(prior)
     combinations = materialize(conditional_counts(labelled, ["traits"], truth))
     [(rows,)] = combinations.agg(F.sum("total")).collect()
-    most_weight = max(rows * _MOST_INFLUENCE, 1 / _MOST_INFLUENCE)
-    damping = F.least(most_weight / F.col("total"), F.lit(1.0))
-    weights = F.array((F.col("total") - F.col("matched")) * damping, F.col("matched") * damping)
+    weights = F.array(F.col("total") - F.col("matched"), "matched")
     examples = combinations.select("traits", F.posexplode(weights).alias("label", "weight"))
     # Penalised as by a standard normal prior, which shrinks rare traits and fades with more data.
+    penalty = _TRAIT_EMPHASIS**2 / rows
     regression = LogisticRegression(
-        weightCol="weight", regParam=1 / rows, standardization=False, maxIter=25, tol=1e-5
+        weightCol="weight", regParam=penalty, standardization=False, maxIter=60, tol=1e-5
     )
-    return Pipeline(stages=[_hashed_traits(), regression]).fit(examples)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES)
+    return Pipeline(stages=[hashing, regression]).fit(_with_terms(examples))
 
 
 def _split_by_year(rows: DataFrame, truth: str, last_year: int) -> tuple[DataFrame, DataFrame]:
@@ -89,7 +96,7 @@ def _split_by_year(rows: DataFrame, truth: str, last_year: int) -> tuple[DataFra
 
 def _predict(rows: DataFrame, truth: str, last_training_year: int, folder: str) -> DataFrame:
     training, recent = _split_by_year(rows, truth, last_training_year)
-    scored = _saved(fit_probability_model(training, truth), folder).transform(recent)
+    scored = _saved(fit_probability_model(training, truth), folder).transform(_with_terms(recent))
     return scored.select("dr_no", truth, vector_to_array("probability")[1].alias("probability"))
 
 
@@ -129,24 +136,36 @@ def predict_weapon_use(
     return _predict(rows, "weapon", last_training_year, folder)
 
 
-def fit_offense_model(training: DataFrame) -> PipelineModel | None:
-    """Naive Bayes from ``traits`` to ``suggested_offense``; None without any training row.
+def fit_offense_model(training: DataFrame) -> DataFrame:
+    """All that naive Bayes needs to know: the ``rows`` of each ``offense`` with each ``trait``."""
+    single_traits = training.select("offense", F.explode("traits").alias("trait"))
+    return count_by(single_traits, ["offense", "trait"])
+
+
+def with_likeliest_offense(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``suggested_offense``: the likeliest of the offenses seen with any of a row's ``traits``.
 
-    All that it needs to know is how often each trait occurs with each offense, so it learns from
-    those counts instead of the reports.
+    Without any, it is the most common one. Ties go to the first name. ``model`` must be stored.
     """
-    single_traits = training.select("offense", F.explode("traits").alias("trait"))
-    counts = materialize(count_by(single_traits, ["offense", "trait"], "weight"))
-    frequent = sort_by_measure(counts.groupBy("offense").agg(*sums("weight")), "weight", "offense")
-    offenses = [row.offense for row in frequent.take(_MOST_OFFENSES)]
-    if not offenses:
-        return None
-    label = (F.array_position(F.lit(offenses), F.col("offense")) - 1).cast("double").alias("label")
-    examples = counts.select(F.array("trait").alias("traits"), label, "weight").filter("label >= 0")
-    # Most hashed features never occur, so each may add only a little to an offense's counts.
-    bayes = NaiveBayes(smoothing=0.05, weightCol="weight")
-    named = IndexToString(inputCol="prediction", outputCol="suggested_offense", labels=offenses)
-    return Pipeline(stages=[_hashed_traits(), bayes, named]).fit(examples)
+    offenses = materialize(model.groupBy("offense").agg(F.sum("rows").alias("total")))
+    traits = model.groupBy("trait").agg(F.sum("rows").alias("overall"))
+    usual = _SMOOTHING * F.col("overall") / offenses.agg(F.sum("total")).scalar()
+    gain = F.log1p(F.col("rows") / usual).alias("gain")
+    gains = lookup_join(model, traits, ["trait"]).select("offense", "trait", gain)
+
+    keyed = rows.withColumn("key", fingerprint(["traits"]))
+    # A row meets many offenses, so these partitions are worth a task each however small they are.
+    spread = keyed.select("key", "traits").distinct().repartition(shuffle_partitions(rows), "key")
+    listed = spread.selectExpr("key", "size(traits) AS size", "explode(traits) AS trait")
+    met = lookup_join(listed, gains, ["trait"]).groupBy("key", "size", "offense")
+    rivals = lookup_join(met.agg(F.sum("gain").alias("gain")), offenses, ["offense"], stored=True)
+    dilution = F.col("size") * F.log(F.col("total") + _SMOOTHING)
+    # Rounded, so that the order of adding up cannot break a tie.
+    doubt = F.rint(1e9 * (dilution - F.log("total") - F.col("gain")))
+    best = rivals.groupBy("key").agg(F.min_by("offense", F.struct(doubt, "offense")).alias("best"))
+    commonest = offenses.agg(F.min_by("offense", F.struct(-F.col("total"), "offense"))).scalar()
+    suggested = lookup_join(keyed, best, ["key"], "left")
+    return suggested.select(*rows.columns, F.coalesce("best", commonest).alias("suggested_offense"))
 
 
 def suggest_offense(
@@ -168,14 +187,13 @@ def suggest_offense(
     rows = reports.filter(_has_codes()).withColumns(
         {
             "offense": F.nullif(F.upper("crm_cd_desc"), F.lit("")),
-            "traits": F.concat(tokens("mocodes"), circumstances),
+            "traits": F.sort_array(F.array_union(tokens("mocodes"), circumstances)),
         }
     )
     training, recent = _split_by_year(rows, "offense", last_training_year)
     model = fit_offense_model(training)
-    if model is None:
-        scored = recent.withColumn("suggested_offense", F.lit(None).cast("string"))
-    else:
-        folder = run_folder(spark, "offense_model", output_dir, run_id)
-        scored = _saved(model, folder).transform(recent)
-    return scored.select("dr_no", "offense", "suggested_offense")
+    folder = run_folder(spark, "offense_model", output_dir, run_id)
+    model.write.parquet(folder, mode="errorifexists")
+    saved = spark.read.schema(model.schema).parquet(folder)
+    scored = with_likeliest_offense(materialize(recent.select("dr_no", "offense", "traits")), saved)
+    return scored.drop("traits")

@@ -79,6 +79,43 @@ def test_neither_number_nor_answer_affects_a_score(spark, tmp_path, job, column,
     assert len(scores) == len(recent) and len(set(scores)) == 1 and scores[0] is not None
 
 
+@pytest.mark.parametrize(
+    "job, column, yes, no",
+    [
+        (predict_case_closure, "status_desc", "Arrest Made", "UNK"),
+        (predict_weapon_use, "mocodes", "0100", "0900"),
+    ],
+)
+def test_a_third_of_the_rows_being_copies_does_not_spoil_the_ranking(
+    spark, tmp_path, job, column, yes, no
+):
+    rng = random.Random(0)
+
+    def case(year: int, offense: int, area: int, truth: bool) -> dict:
+        fields = {"crm_cd_desc": str(offense), "area_name": str(area), column: yes if truth else no}
+        return report(str(offense), date_rptd=day_text(date(year, 1, 1)), **fields)
+
+    drawn = [(year, rng.randrange(20)) for year in [2020] * 10_000 + [2024] * 4000]
+    rows = [case(year, n, rng.randrange(4), rng.random() < 0.2 + n / 50) for year, n in drawn]
+    copies = [case(2020, 0, 0, True)] * 7000
+    folder = data_folder(tmp_path, rows + copies, mo_code_lines=[("0100 Handgun",)])
+    scored = job(spark, folder).toDF("offense", "truth", "score").toPandas()
+    # The copies lift their own offense to the top; the others rank by their number.
+    by_share = scored.offense.astype(int).replace(0, 20)
+    least = area_under_curve(scored.truth, by_share) - 0.02
+    assert area_under_curve(scored.truth, scored.score) >= least
+
+
+def test_two_thousand_offenses_are_told_apart(spark, tmp_path):
+    rows = [
+        report(date_rptd=day_text(date(year, 1, 1)), crm_cd_desc=f"NO {n}", mocodes=f"a{n} b{n} c")
+        for n in range(2000)
+        for year in [2020] * (1 + n % 3) + [2024]
+    ]
+    scored = suggest_offense(spark, data_folder(tmp_path, rows))
+    assert scored.filter("suggested_offense = offense").count() == 2000
+
+
 def test_the_forecast_beats_repeating_last_year(spark, city_dir):
     statement = "SELECT area, year, month(reported_on) AS month, count(*) FROM reports GROUP BY ALL"
     counts = {row[:3]: row[3] for row in exact(statement, city_dir).itertuples(index=False)}
@@ -119,3 +156,18 @@ def test_planted_themes_are_recovered(spark, tmp_path):
     for dr_no, row in mixes.items():
         assert row.theme_label == "; ".join([f"About a {dr_no.split()[0]}"] * 3)
         assert sum(row.mix) == pytest.approx(1) and row.theme_share == row.mix[row.theme - 1] > 0.9
+
+
+def test_themes_are_recovered_over_thousands_of_codes(spark, tmp_path):
+    rng = random.Random(0)
+    families = {name: [f"{name}{number}" for number in range(1300)] for name in ("car", "door")}
+    reports = [
+        report(f"{name} {number}", mocodes=" ".join([codes[number % 1300], *rng.sample(codes, 3)]))
+        for name, codes in families.items()
+        for number in range(4000)
+    ]
+    reports += [report(f"{name} {c}", mocodes=c) for name, codes in families.items() for c in codes]
+    folder = data_folder(tmp_path, [*reports, report("lone code", mocodes="unheard")])
+    found = mo_themes(spark, folder, themes=2).selectExpr("split(dr_no, ' ')[0]", "theme")
+    themes = sorted(rows_of(found.distinct()))
+    assert themes in ([("car", n), ("door", 3 - n), ("lone", None)] for n in (1, 2))
