@@ -15,6 +15,8 @@ LeftDriven = Literal["inner", "left", "left_semi", "left_anti"]
 # Keys with this share of the rows are salted. Adaptive execution evens out what remains.
 HOT_SHARE = 0.01
 MOST_SALTS = 256
+# A task pairs about this many rows of one key with as many of the other side.
+TILE_SIDE = 250
 
 
 def _row_hash(df: DataFrame) -> Column:
@@ -70,6 +72,53 @@ def lookup_join(
     return salted_join(facts, lookup, keys, how, fact_rows)
 
 
+def pairing_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may repeat on both sides.
+
+    A key's work is the product of its two counts, which adaptive execution cannot see in the size
+    of the input. So a key with many pairs is cut into tiles, which are dealt to a fixed number of
+    tasks.
+    """
+    crowded = tile_counts(left, right, [key], TILE_SIDE).filter("_rows * _columns > 1")
+    if crowded.isEmpty():
+        return left.join(right, key)
+    keys = [key, "_row", "_column"]
+    left, right = (
+        side.repartition(shuffle_partitions(side), *keys)
+        for side in into_tiles(left, right, materialize(crowded), [key], "left")
+    )
+    return left.join(right.hint("merge"), keys).drop("_row", "_column")
+
+
+def tile_counts(left: DataFrame, right: DataFrame, keys: Sequence[str], side: int) -> DataFrame:
+    """For each key of both sides, the ``_rows`` and ``_columns`` of tiles of ``side`` ² pairs."""
+    marked = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    lefts, rights = F.count_if("_left"), F.count_if(~F.col("_left"))
+
+    def parts(own: Column, other: Column) -> Column:
+        return F.ceil(own / side * F.least(other / side, F.lit(1.0)))
+
+    grids = parts(lefts, rights).alias("_rows"), parts(rights, lefts).alias("_columns")
+    return marked.groupBy(*keys).agg(*grids).filter("_rows > 0")
+
+
+def into_tiles(
+    left: DataFrame, right: DataFrame, counts: DataFrame, keys: Sequence[str], how: LeftDriven
+) -> tuple[DataFrame, DataFrame]:
+    """Copy the rows so that each pair of a key meets in exactly one ``_row`` and ``_column``.
+
+    ``counts`` is a stored result of :func:`tile_counts`. A left join gives other keys one tile.
+    """
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup_join(rows, counts, keys, how, stored=True).fillna(1, ["_rows", "_columns"])
+        across = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+        placed = sized.withColumn(own, F.pmod(_row_hash(sized), F.col(f"{own}s")))
+        return placed.select(*rows.columns, own, across)
+
+    return dealt(left, "_row", "_column"), dealt(right, "_column", "_row")
+
+
 def join_ignore_case(
     facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str, how: LeftDriven = "inner"
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.numbers import Rounding, parse_currency, ratio, to_integer, to_number
 from beatbook.functions.text import escape_quoted, format_row, unescape_quoted, zero_pad
+from beatbook.operators.joins import pairing_join
 from beatbook.operators.rows import derive, require_nonzero, require_not_null, require_positive
 from beatbook.sources.csv_files import scan_csv
 from beatbook.sources.sinks import write_csv, write_parquet, write_text
@@ -47,12 +48,11 @@ def divide_income(
 ) -> DataFrame:
     """``income_per_person`` for each pair of usable rows with equal ``zip_code``.
 
-    Repeated codes multiply. Both tables grow, so neither is broadcast by force; each goes straight
-    into the join's shuffle, which lets adaptive execution split a hot code.
+    Repeated codes multiply, and the pairs of a much repeated one are spread over the tasks.
     """
     usable = require_nonzero if keep_negative else require_positive
     sizes = usable(household_sizes(census), "size")
-    pairs = sizes.join(usable(household_incomes(income), "income"), "zip_code")
+    pairs = pairing_join(sizes, usable(household_incomes(income), "income"), "zip_code")
     return pairs.select("zip_code", ratio("income", "size", mode=mode).alias("income_per_person"))
 
 

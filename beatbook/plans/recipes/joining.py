@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.text import zero_pad
 from beatbook.operators.codes import semi_join_codes
-from beatbook.operators.joins import join_ignore_case
+from beatbook.operators.joins import join_ignore_case, pairing_join
 from beatbook.operators.nearest import nearest_in_group
 from beatbook.plans.definitions import OPEN_STATUSES, read_stations, require_located, weapon_codes
 from beatbook.sources.tables import read_codebook, read_reports, read_table
@@ -23,7 +23,7 @@ def community_populations(spark: SparkSession, data_dir: str) -> DataFrame:
     padded = {"zip_code": zero_pad("zip_code")}
     names = read_table(spark, data_dir, "zip_income", "zip_code", "community")
     people = read_table(spark, data_dir, "zip_census", "zip_code", "total_population")
-    return names.withColumns(padded).join(people.withColumns(padded), "zip_code")
+    return pairing_join(names.withColumns(padded), people.withColumns(padded), "zip_code")
 
 
 GUN_REPORTS_SQL = """

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from beatbook.operators.joins import lookup_join, salted_join
+from beatbook.operators.joins import lookup_join, pairing_join, salted_join
 from beatbook.operators.ordering import with_position, with_running_total
 from beatbook.operators.runs import collapse_runs
 from beatbook.operators.sizing import (
@@ -15,6 +15,7 @@ from beatbook.operators.sizing import (
     collect_if_few,
     fits_broadcast,
 )
+from beatbook.plans.income.per_person import divide_income
 from tests.building import rows_of, settings
 from tests.comparison import assert_same_rows
 
@@ -103,3 +104,22 @@ def test_runs_are_joined_across_slices(spark):
     rows = [(key, at, value) for key, series in values.items() for at, value in enumerate(series)]
     frame = spark.createDataFrame(rows, "key string, at int, value string")
     assert_same_rows(rows_of(collapse_runs(frame, "key", ["at"], "value")), expected)
+
+
+def test_a_pairing_join_equals_a_plain_one_however_lopsided_its_keys(spark, monkeypatch):
+    monkeypatch.setattr("beatbook.operators.joins.TILE_SIDE", 4)
+    counts = {"both": (30, 41), "left": (90, 1), "right": (2, 70), "lone": (50, 0), None: (9, 9)}
+    counts["rare"] = (2, 1)
+    sides = ([(key, n) for key in counts for n in range(counts[key][side])] for side in (0, 1))
+    left, right = (spark.createDataFrame(rows, ["key", name]) for rows, name in zip(sides, "ab"))
+    assert_same_rows(rows_of(pairing_join(left, right, "key")), rows_of(left.join(right, "key")))
+
+
+def test_the_pairs_of_a_zip_code_with_a_third_of_both_tables_are_spread(spark):
+    codes = spark.range(6000).selectExpr("string(if(id % 3 = 0, 99999, id)) AS zip_code")
+    census = codes.withColumn("average_household_size", F.expr("string(1 + rand(0))"))
+    income = codes.withColumn("estimated_median_income", F.lit("$1,000"))
+    pairs = divide_income(census, income).select(F.spark_partition_id().alias("task"))
+    per_task = [count for _, count in pairs.groupBy("task").count().collect()]
+    assert sum(per_task) == 2000**2 + 4000
+    assert len(per_task) == 8 and max(per_task) < sum(per_task) / 3
