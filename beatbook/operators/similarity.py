@@ -10,23 +10,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.sets import subset, subset_masks
-from beatbook.operators.joins import salted_join
-from beatbook.operators.rows import derive
+from beatbook.operators.aggregates import count_by
+from beatbook.operators.joins import lookup_join, salted_join
+from beatbook.workspace import materialize
 
 LEAST_SIMILARITY = 3 / 4
-# Sets up to this size are matched through their subsets, larger ones through their parts.
+# Sets up to this size are matched through their subsets, larger ones through their rarest items.
 _LONGEST_SHORT = 11
 
 
 def most_similar(queries: DataFrame, targets: DataFrame, target_id: str) -> DataFrame:
     """Per set of ``queries``, the best target's ``target_id``, ``shared`` and ``similarity``.
 
-    The sets on each side must be distinct and not empty. Ties go to the smallest id.
+    The sets on each side must be distinct and not empty, and no id may be null. Ties go to the
+    smallest id.
     """
     targets = targets.select("codes", F.col(target_id).alias("target"))
     short = F.size("codes") <= _LONGEST_SHORT
     matches = _match_by_subsets(queries.filter(short), targets).unionByName(
-        _match_by_parts(queries.filter(~short), targets)
+        _match_by_triples(queries.filter(~short), targets)
     )
     similarity = F.col("shared") / (F.size("codes") + F.col("target_size") - F.col("shared"))
     scored = matches.withColumn("similarity", similarity)
@@ -61,46 +63,62 @@ def _match_by_subsets(queries: DataFrame, targets: DataFrame) -> DataFrame:
     return met.select("codes", "smallest.*", F.size("common").alias("shared"))
 
 
-def _match_by_parts(queries: DataFrame, targets: DataFrame) -> DataFrame:
-    """Deal the items into more parts than half the differences allowed: one part differs by 0 or 1.
-
-    Candidates agree in a part, give or take one item, and are then compared in full. This is the
-    partition filter of Deng, Li, Wen and Feng (2015).
-    """
-
-    def parts_for(query_size: Column) -> Column:
-        # Any more parts will do. Going up in steps of a quarter leaves a target few ways to deal.
-        needed = F.floor(query_size / 6) + 1
-        return F.greatest(needed, F.floor(F.pow(1.25, F.ceil(F.log(1.25, needed))))).cast("int")
-
-    size = F.size("codes")
-    smallest_query = F.greatest(F.ceil(size * LEAST_SIMILARITY), F.lit(_LONGEST_SHORT + 1))
-    query_sizes = F.sequence(smallest_query, F.floor(size / LEAST_SIMILARITY))
-    possible_parts = F.array_distinct(F.transform(query_sizes, parts_for))
-    long_targets = targets.filter(size >= (_LONGEST_SHORT + 1) * LEAST_SIMILARITY)
-    offers = _with_signatures(long_targets.withColumn("parts", F.explode(possible_parts)))
-    probes = _with_signatures(queries.withColumn("parts", parts_for(size)))
-    met = salted_join(probes, offers.withColumnRenamed("codes", "target_codes"), ["signature"])
-    return met.select(
+def _match_by_triples(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """Compare in full just the pairs of fitting sizes that have three rare items in common."""
+    long_targets = targets.filter(F.size("codes") >= (_LONGEST_SHORT + 1) * LEAST_SIMILARITY)
+    both = queries.unionByName(long_targets, allowMissingColumns=True)
+    sets = materialize(both.withColumn("set", F.monotonically_increasing_id()))
+    pairs = lookup_join(candidate_pairs(sets), sets.drop("target"), ["set"], stored=True)
+    offers = sets.select(F.col("set").alias("other"), F.col("codes").alias("offered"), "target")
+    return lookup_join(pairs, offers, ["other"], stored=True).select(
         "codes",
-        F.size("target_codes").alias("target_size"),
+        F.size("offered").alias("target_size"),
         "target",
-        F.size(F.array_intersect("codes", "target_codes")).alias("shared"),
+        F.size(F.array_intersect("codes", "offered")).alias("shared"),
     )
 
 
-def _with_signatures(sets: DataFrame) -> DataFrame:
-    """One row per ``signature``: the hash of one of a set's ``parts``, whole or less one item."""
+def candidate_pairs(sets: DataFrame) -> DataFrame:
+    """Each long query's ``set`` number beside that of every ``other`` that may be similar, once.
 
-    def part_of(item: Column) -> Column:
-        return F.pmod(item, "parts").cast("int")
+    Queries are the sets with a null ``target``. With all items in order of rarity, the ``2p + 1``
+    rarest common ones lie within the first quarter of either set plus ``2p + 1`` items. Dealt into
+    ``p`` parts, three of them fall into the same one. ``p`` doubles with the query's size, which
+    keeps the triples of a set in proportion to its items.
+    """
+
+    def parts_for(query_size: Column) -> Column:
+        doublings = F.floor(F.log2(F.greatest(query_size / (_LONGEST_SHORT + 1), F.lit(1.0))))
+        return F.pow(2, doublings).cast("int")
 
-    def whole(part: Column) -> Column:
-        items = F.filter("hashes", lambda item: part_of(item) == part)
-        return F.aggregate(items, F.xxhash64("parts", part), lambda a, b: a.bitwiseXOR(b))
+    items = sets.select("set", "target", F.explode("codes").alias("code"))
+    counted = lookup_join(items, count_by(items, ["code"]), ["code"], fact_rows="rows")
+    by_rarity = F.sort_array(F.collect_list(F.struct("rows", "code")))["code"].alias("codes")
+    ranked = materialize(counted.groupBy("set", "target").agg(by_rarity))
 
-    hashed = derive(sets, hashes=F.transform("codes", lambda code: F.xxhash64(code)))
-    dealt = derive(hashed, wholes=F.transform(F.sequence(F.lit(0), F.col("parts") - 1), whole))
-    less_one = F.transform("hashes", lambda item: F.get("wholes", part_of(item)).bitwiseXOR(item))
-    signature = F.explode(F.concat("wholes", less_one)).alias("signature")
-    return dealt.select(*sets.drop("parts").columns, signature)
+    size = F.size("codes")
+    extremes = map(parts_for, [F.ceil(size * LEAST_SIMILARITY), F.floor(size / LEAST_SIMILARITY)])
+    probes = ranked.filter("target IS NULL").withColumn("parts", parts_for(size))
+    offers = ranked.dropna().withColumn("parts", F.explode(F.array_distinct(F.array(*extremes))))
+    signed = _triples(offers).toDF("other", "other_size", "triple")
+    met = salted_join(_triples(probes), signed, ["triple"])
+    fitting = F.least("size", "other_size") >= LEAST_SIMILARITY * F.greatest("size", "other_size")
+    return met.filter(fitting).select("set", "other").distinct()
+
+
+def _triples(sets: DataFrame) -> DataFrame:
+    """``set``, ``size`` and the hash of each ``triple`` of leading items within one part."""
+    size, parts = F.size("codes"), F.col("parts")
+    spare = (size - F.ceil(size * LEAST_SIMILARITY)).cast("int")
+    leading = F.slice("codes", 1, spare + 2 * parts + 1)
+    dealt = F.transform(
+        F.sequence(F.lit(0), parts - 1),
+        lambda part: F.filter(leading, lambda item: F.pmod(F.hash(item), parts) == part),
+    )
+    seeded = sets.withColumns({"size": size, "triple": F.xxhash64(parts)})
+    rows = seeded.withColumn("rest", F.explode(dealt))
+    for _ in range(3):
+        picked = rows.select("*", F.posexplode("rest").alias("place", "item"))
+        later = F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest")
+        rows = picked.select("set", "size", F.xxhash64("triple", "item").alias("triple"), later)
+    return rows.drop("rest")

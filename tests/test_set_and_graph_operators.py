@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from beatbook.operators.components import connected_components
 from beatbook.operators.itemsets import frequent_itemsets
-from beatbook.operators.similarity import most_similar
+from beatbook.operators.similarity import candidate_pairs, most_similar
 from beatbook.operators.spelling import closest_spelling
 from tests.building import rows_of, settings
 from tests.comparison import assert_same_rows
@@ -30,6 +30,17 @@ def test_components_of_chains_and_a_star_that_span_many_tasks(spark):
     assert sorted(members for _, members in found) == sorted(map(sorted, parts))
 
 
+def test_candidates_have_three_items_in_common(spark):
+    rng, vocabulary = random.Random(0), [f"{code:03}" for code in range(800)]
+    sets = [sorted(rng.sample(vocabulary, rng.choice([12, 12, 30]))) for _ in range(8000)]
+    sets[1] = sets[0][1:]
+    rows = [(number, codes, number if number % 2 else None) for number, codes in enumerate(sets)]
+    table = spark.createDataFrame(rows, "set long, codes array<string>, target long")
+    pairs = rows_of(candidate_pairs(table))
+    assert (0, 1) in pairs and len(set(pairs)) == len(pairs) < 4000
+    assert all(len({*sets[query]} & {*sets[target]}) >= 3 for query, target in pairs)
+
+
 def test_most_similar_misses_no_match_at_any_size(spark):
     rng = random.Random(1)
     vocabulary = [f"{code:03}" for code in range(150)]
