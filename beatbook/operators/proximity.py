@@ -6,18 +6,28 @@ so each close pair meets exactly once, also at the poles and across the 180th me
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions import ColumnLike, as_column
 from beatbook.functions.geo import KM_PER_DEGREE, haversine
-from beatbook.operators.joins import lookup_join, salted_join
+from beatbook.operators.aggregates import count_by
+from beatbook.operators.box_tree import BoxTree
+from beatbook.operators.joins import into_tiles, lookup_join, salted_join, tile_counts
+from beatbook.operators.sizing import shuffle_partitions
+from beatbook.workspace import materialize
 
 # A reach is widened by this factor so that rounding cannot hide a neighbouring cell.
 _MARGIN = 1 + 1e-6
+# Beyond this many events in a block, a tree of boxes beats measuring every pair.
+DENSE_BLOCK = 1024
+# One task searches about this many events for as many others, a few of those at a time.
+TREE_EVENTS = 2**16
+_SEARCHED_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -92,15 +102,9 @@ class Vicinity:
 
         The columns of that row get the prefix ``other_``. A crowded block is spread over tasks.
         """
-        periods = F.sequence(self._period(self.first_day), self._period(self.last_day))
-        visits = (
-            self._grid.visit(events, "lat", "lon", self.km)
-            .withColumn("period", F.explode(periods))
-            .select(F.xxhash64(*keys, "band", "column", "period").alias("_block"), *events.columns)
-        )
         renamed = (F.col(name).alias(f"other_{name}") for name in others.drop(*keys).columns)
         residents = others.select(self.block(keys).alias("_block"), *keys, *renamed)
-        met = salted_join(visits, residents, ["_block", *keys]).drop("_block")
+        met = salted_join(self._visits(events, keys), residents, ["_block", *keys]).drop("_block")
         met = met.withColumn("distance_km", haversine("lat", "lon", "other_lat", "other_lon"))
         # The cheap tests come first and spare most pairs the trigonometry.
         return met.filter(
@@ -109,9 +113,72 @@ class Vicinity:
             & (F.col("distance_km") <= self.km)
         )
 
+    def split_dense(self, events: DataFrame, keys: Sequence[str]) -> list[DataFrame] | None:
+        """The events in sparse blocks and those in dense ones, or None if no block is dense."""
+        blocked = events.withColumn("_block", self.block(keys))
+        dense = count_by(blocked, ["_block"], "_events").filter(F.col("_events") > DENSE_BLOCK)
+        if (dense := materialize(dense)).isEmpty():
+            return None
+        marked = lookup_join(blocked, dense, ["_block"], "left", stored=True, fact_rows="_events")
+        sparse = F.isnull("_events")
+        return [marked.filter(side).select(*events.columns) for side in (sparse, ~sparse)]
+
+    def tallies(self, events: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each event beside every ``group`` of ``others`` in its vicinity, without forming pairs.
+
+        ``others`` have a non-null ``group`` and a ``weight``. An event gains the group's total
+        ``weight`` in the vicinity, its latest ``other_day`` and its smallest ``distance_km``.
+        """
+        place, visits = ["_block", *keys], self._visits(events, keys)
+        weight = F.col("weight").cast("long")
+        described = ["lat", "lon", "day", "group", weight]
+        residents = others.select(self.block(keys).alias("_block"), *keys, *described)
+        counts = materialize(tile_counts(visits, residents, place, TREE_EVENTS))
+        visits, residents = into_tiles(visits, residents, counts, place, "inner")
+        both, tile = visits.unionByName(residents, allowMissingColumns=True), ["_row", "_column"]
+        tiles = both.repartition(shuffle_partitions(both), *place, *tile).groupBy(*place, *tile)
+        names = events.columns
+        schema = both.select(*names, "group", "weight").schema
+        return tiles.applyInArrow(
+            lambda rows: pa.concat_tables(self._tally(rows, names)),
+            schema.add("other_day", "integer").add("distance_km", "double"),
+        )
+
+    def _tally(self, tile: pa.Table, names: list[str]) -> Iterator[pa.Table]:
+        def places(rows: pa.Table) -> tuple:
+            return tuple(rows[name].to_numpy() for name in ("lat", "lon", "day"))
+
+        events, others = tile.filter(tile["group"].is_null()), tile.filter(tile["group"].is_valid())
+        result = [*names, "group", "weight", "other_day", "distance_km"]
+        yield tile[:0].select([*names, "group", "weight", "day", "lat"]).rename_columns(result)
+        if not others.num_rows:
+            return
+        groups = others["group"].combine_chunks().dictionary_encode()
+        numbers, weights = groups.indices.to_numpy(), others["weight"].to_numpy()
+        tree = BoxTree(places(others), numbers, weights, self.km, self._days)
+        for first in range(0, events.num_rows, _SEARCHED_AT_ONCE):
+            some = events.slice(first, _SEARCHED_AT_ONCE).select(names)
+            lat, lon, day = places(some)
+            found = tree.search(lat, lon, day + self.first_day)
+            columns = [*some.take(found.query).columns, groups.dictionary.take(found.group)]
+            yield pa.table([*columns, found.weight, found.last_day, found.nearest_km], result)
+
+    def _visits(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One copy of each event for every ``_block`` that its vicinity touches."""
+        periods = F.sequence(self._period(self.first_day), self._period(self.last_day))
+        return (
+            self._grid.visit(events, "lat", "lon", self.km)
+            .withColumn("period", F.explode(periods))
+            .select(F.xxhash64(*keys, "band", "column", "period").alias("_block"), *events.columns)
+        )
+
+    @property
+    def _days(self) -> int:
+        return self.last_day - self.first_day + 1
+
     @property
     def _grid(self) -> Grid:
         return Grid(4 * self.km)
 
     def _period(self, days_later: int) -> Column:
-        return F.floor((F.col("day") + days_later) / (2 * (self.last_day - self.first_day + 1)))
+        return F.floor((F.col("day") + days_later) / (2 * self._days))

@@ -85,8 +85,13 @@ def _links_by_combination(events: DataFrame, before: Vicinity) -> DataFrame:
     clues = materialize(listed.select("dr_no", clue, "day", "lat", "lon", *cell, period))
     spots, within = merge_alike(clues, "dr_no", ["clue", "band", "column", "period"])
     spots = spots.drop("band", "column", "period")
-    between = before.pairs(spots, spots, ["clue"]).filter(_other_number())
-    return between.select("dr_no", "other_dr_no").distinct().unionByName(within)
+    sparse, dense = before.split_dense(spots, ["clue"]) or (spots, None)
+    between = before.pairs(spots, sparse, ["clue"]).select("dr_no", "other_dr_no")
+    if dense is not None:
+        # It is enough to know that a cell has some spot in reach, not which ones.
+        cells = dense.withColumns({"group": F.col("dr_no"), "weight": F.lit(1)})
+        between = between.union(before.tallies(spots, cells, ["clue"]).select("dr_no", "group"))
+    return between.filter(_other_number()).distinct().unionByName(within)
 
 
 def _other_number() -> Column:

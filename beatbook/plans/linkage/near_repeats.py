@@ -18,20 +18,15 @@ def near_repeat_reports(
     """Find the reports that follow others of the same offense close by and shortly after.
 
     ``forerunners`` counts the distinct other numbers from one to ``days`` days earlier. Numbers
-    with the same occurrences are matched as one cohort, however many they are.
+    with the same occurrences are matched as one cohort, however many they are, and dense places
+    are counted by boxes instead of by pairs.
     """
     reports = read_reports(spark, data_dir, *OCCURRENCE_COLUMNS)
     occurrences = assign_cohorts(as_occurrences(reports).distinct(), "dr_no")
     spot = ["offense", "day", "lat", "lon", "cohort", "several"]
     spots = materialize(count_by(occurrences, spot, "members"))
 
-    own_cohort = (F.col("cohort") == F.col("other_cohort")).cast("int")
-    pairs = Vicinity(km, -days, -1).pairs(spots, spots, ["offense"])
-    pairs = pairs.withColumn("others", F.col("other_members") - own_cohort).filter("others > 0")
-    # Two cohorts with one spot each meet once, so their counts can be added up before the shuffle.
-    # Other cohorts may meet again and are kept apart until they have been counted once.
-    may_recur = F.when(F.col("several") | F.col("other_several"), F.col("other_cohort"))
-    meetings = pairs.groupBy("cohort", may_recur.alias("recurring")).agg(
+    meetings = _meetings(spots, Vicinity(km, -days, -1)).groupBy("cohort", "recurring").agg(
         F.sum("others").alias("all_others"),
         F.max("others").alias("others"),
         F.min(F.col("day") - F.col("other_day")).alias("gap"),
@@ -45,3 +40,24 @@ def near_repeat_reports(
     )
     members = lookup_join(occurrences.select("dr_no", "cohort"), followers, ["cohort"])
     return members.drop("cohort").distinct()
+
+
+def _meetings(spots: DataFrame, before: Vicinity) -> DataFrame:
+    """Rows that each account for some ``others`` before a spot."""
+    if (split := before.split_dense(spots.filter("NOT several"), ["offense"])) is None:
+        return _pairs(spots, spots, before)
+    (sparse, dense), several = split, spots.filter("several")
+    weighted = dense.withColumns({"group": F.lit(0), "weight": F.col("members")})
+    counted = before.tallies(spots.filter("NOT several"), weighted, ["offense"])
+    paired = _pairs(spots, sparse.union(several), before).union(_pairs(several, dense, before))
+    tallied = counted.withColumnRenamed("weight", "others")
+    return paired.unionByName(tallied, allowMissingColumns=True)
+
+
+def _pairs(spots: DataFrame, earlier: DataFrame, before: Vicinity) -> DataFrame:
+    own_cohort = (F.col("cohort") == F.col("other_cohort")).cast("int")
+    # Two cohorts with one spot each meet once, so their counts can be added up before the shuffle.
+    # Other cohorts may meet again and are kept apart until they have been counted once.
+    may_recur = F.when(F.col("several") | F.col("other_several"), F.col("other_cohort"))
+    added = {"others": F.col("other_members") - own_cohort, "recurring": may_recur}
+    return before.pairs(spots, earlier, ["offense"]).withColumns(added).filter("others > 0")

@@ -3,8 +3,11 @@
 import random
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 
+from beatbook.operators import proximity
+from beatbook.operators.box_tree import BoxTree
 from beatbook.plain_sql import sql_for
 from beatbook.plans.linkage import chains
 from beatbook.plans.linkage.chains import crime_series
@@ -66,6 +69,57 @@ def test_numbers_that_meet_in_several_rows_count_once(spark, tmp_path, job):
     assert_matches_sql(job(spark, folder), sql_for(job), folder)
 
 
+def test_dense_patches_of_distinct_points(spark, tmp_path, monkeypatch):
+    """Patches that are about as far apart as a link is long, each searched by several tasks."""
+    monkeypatch.setattr(proximity, "DENSE_BLOCK", 100)
+    monkeypatch.setattr(proximity, "TREE_EVENTS", 300)
+    rng = random.Random(3)
+    rows = [
+        report(
+            f"{patch}-{rng.randrange(9000)}",
+            date_occ=some_day(rng, 30),
+            mocodes="0100 0200 0300",
+            lat=f"{34 + south + rng.uniform(0, 0.004):.7f}",
+            lon=f"{-118 + rng.uniform(0, 0.004):.7f}",
+        )
+        for patch, south in enumerate([0, 0.0084, 0.017, 0.0254])
+        for _ in range(600)
+    ]
+    folder = data_folder(tmp_path, rows)
+    assert_matches_sql(near_repeat_reports(spark, folder), sql_for(near_repeat_reports), folder)
+
+    # Following so many links in SQL takes minutes, so the series are chained here.
+    lat, lon = (np.radians([float(row[axis]) for row in rows])[:, None] for axis in ("lat", "lon"))
+    day = np.array([int(row["date_occ"][3:5]) for row in rows])[:, None]
+    numbers, own = np.unique([row["dr_no"] for row in rows], return_inverse=True)
+    across = np.cos(lat) * np.cos(lat.T) * np.sin((lon - lon.T) / 2) ** 2
+    km = 12742 * np.arcsin(np.sqrt(np.sin((lat - lat.T) / 2) ** 2 + across))
+    linked, first = (km <= 0.5) & (abs(day - day.T) <= 10) | (own[:, None] == own), own
+    while ((smaller := np.where(linked, first, len(rows)).min(axis=1)) < first).any():
+        first = smaller
+    found = rows_of(crime_series(spark, folder).drop("series_size"))
+    assert sorted(found) == sorted(set(zip(numbers[own], numbers[first])))
+    assert 1 < len(set(first)) <= 4
+
+
+@pytest.mark.parametrize("job", [crime_series, near_repeat_reports])
+def test_trees_of_boxes_at_the_edges_of_the_map(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(chains, "CROWDED_BLOCK", 0)
+    monkeypatch.setattr(proximity, "DENSE_BLOCK", 1)
+    assert_matches_sql(job(spark, awkward_dir), sql_for(job), awkward_dir)
+
+
+def test_a_search_grows_far_slower_than_the_events_in_its_reach():
+    def boxes(events: int) -> int:
+        rng = np.random.default_rng(0)
+        lat, lon = rng.uniform(34, 34.01, events), rng.uniform(-118.01, -118, events)
+        day, ones = rng.integers(0, 28, events), np.ones(events, dtype=np.int64)
+        tree = BoxTree((lat, lon, day), ones - 1, ones, km=0.25, days=14)
+        return tree.search(lat[:200], lon[:200], day[:200] - 14).boxes
+
+    assert boxes(16 * 4000) < 16 ** (2 / 3) * boxes(4000)
+
+
 def test_double_filings_at_every_minute_of_a_busy_scene(spark, tmp_path):
     rng = random.Random(2)
     rows = [
