@@ -1,5 +1,9 @@
 """Reading CSV: whole files by their header, and deliveries of reports by position."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -40,9 +44,7 @@ def parse_delivery_lines(lines: DataFrame) -> DataFrame:
     A record has ``file_name``, the report columns and ``well_formed``, which says whether the line
     had exactly as many fields. Missing fields are null and surplus ones are dropped.
     """
-    records = lines.filter((F.col("line_no") != 1) & ~is_blank("line_text"))
-    fields = F.from_csv("line_text", _RECORD_SCHEMA.simpleString(), _RECORD_OPTIONS)
-    return _as_records(records.select("file_name", F.inline(F.array(fields))), F.col("file_name"))
+    return _as_records(lines.filter(F.col("line_no") != 1))
 
 
 def stream_delivery_files(
@@ -50,14 +52,28 @@ def stream_delivery_files(
 ) -> DataFrame:
     """The records of the CSV files that land in ``folder``, as in :func:`parse_delivery_lines`.
 
-    ``file_name`` may name a delivery by something other than its file, such as its sub-folder.
+    Only a line feed ends a line, with or without a carriage return before it. ``file_name`` may
+    name a delivery by something other than its file, such as its sub-folder.
     """
     if file_name is None:
         file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    fields = reader.schema(_RECORD_SCHEMA).options(**_RECORD_OPTIONS)
-    return _as_records(fields.csv(folder, header=True, recursiveFileLookup=True), file_name)
+    files = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+    line = F.regexp_replace("value", r"\r\z", "").alias("line_text")
+    # A stream does not number its lines, but a task reads the first part of a file from its start.
+    head = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
+    lines = files.select(file_name.alias("file_name"), line, head.otherwise(0).alias("head"))
+    return _as_records(lines.mapInArrow(_without_headers, "file_name string, line_text string"))
+
 
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop each line at which ``head`` changes to something other than zero."""
+    heads = np.zeros(1, dtype=np.int64)
+    for batch in batches:
+        heads = np.append(heads[-1], batch["head"])
+        yield batch.filter((heads[1:] == heads[:-1]) | (heads[1:] == 0)).drop_columns("head")
 
-def _as_records(fields: DataFrame, file_name: Column) -> DataFrame:
-    well_formed = F.isnull(_RAGGED).alias("well_formed")
-    return fields.select(file_name.alias("file_name"), *REPORT_COLUMNS, well_formed)
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    fields = F.from_csv("line_text", _RECORD_SCHEMA.simpleString(), _RECORD_OPTIONS)
+    parsed = lines.filter(~is_blank("line_text")).select("file_name", F.inline(F.array(fields)))
+    return parsed.select("file_name", *REPORT_COLUMNS, F.isnull(_RAGGED).alias("well_formed"))

@@ -11,7 +11,7 @@ from beatbook.streaming.new_filings import stream_area_windows, stream_weapon_al
 from beatbook.streaming.running import FILES_PER_BATCH_SETTING
 from tests.awkward import awkward_tables
 from tests.building import change, rows_of, settings, stop_before_commit, write_table, write_tables
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 def deliver(data_dir, changes: list) -> None:
@@ -95,3 +95,18 @@ def test_each_landed_file_is_loaded_once(spark, awkward_dir, tmp_path):
     assert_matches_sql(table, sql_for(ingest_crime_csv), awkward_dir)
     totals = summary.groupBy().sum("records", "malformed")
     assert rows_of(totals) == [(table.count(), table.filter("NOT well_formed").count())]
+
+
+def test_landed_lines_are_cut_as_the_batch_job_cuts_them(spark, tmp_path):
+    # These lines are deliberately corrupted for the test.
+    lines = ["header", '1,"a\rb"', "\x1a", " \t", "header", *map(str, range(3000))]
+    (tmp_path / "in").mkdir()
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / "in" / name).write_bytes("\r\n".join(lines).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        land_csv_deliveries(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    landed = rows_of(spark.read.parquet(str(tmp_path / "out" / "landed_deliveries" / "table")))
+    numbered = [(name, *line) for name in ("a.csv", "b.csv") for line in enumerate(lines, start=1)]
+    batch = ingest_crime_csv(spark, write_tables(tmp_path, crime_csv_lines=numbered))
+    assert len(landed) == 2 * 3003 and ("1", "a\rb") in [row[1:3] for row in landed]
+    assert_same_rows(landed, rows_of(batch))
