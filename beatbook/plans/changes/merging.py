@@ -7,11 +7,10 @@ marker behind. That is what lets changes arrive late, twice or spread over many
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.operators.joins import lookup_join
 from beatbook.operators.rows import require_not_null
 from beatbook.sources.schemas import REPORT_COLUMNS, REPORT_DETAILS
 from beatbook.sources.tables import read_reports, read_table
-from beatbook.sources.versioned import Selection, VersionedTable
+from beatbook.sources.versioned import VersionedTable
 from beatbook.workspace import materialize, table_folder
 
 # Changes to one report take effect in this order, whatever order they arrive in.
@@ -39,12 +38,6 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("dr_no").agg(latest).select("change.*")
 
 
-def with_numbers_in(changes: DataFrame) -> Selection:
-    """A selection of the rows whose report number occurs in ``changes``."""
-    numbers = materialize(changes.select("dr_no").distinct())
-    return lambda rows: lookup_join(rows, numbers, ["dr_no"], "left_semi", stored=True)
-
-
 class ReportTable:
     """The current reports, or some of their columns, as a stored table that takes changes."""
 
@@ -52,7 +45,7 @@ class ReportTable:
         self.columns = ("dr_no", *details)
         text = ", ".join(f"{name} string" for name in self.columns)
         schema = f"{text}, changed_at timestamp_ntz, change_id bigint, deleted boolean"
-        self.versions = VersionedTable(spark, folder, schema, ["dr_no"])
+        self.versions = VersionedTable(spark, folder, schema, ["dr_no"], bucket_by="dr_no")
 
     def start(self, reports: DataFrame) -> None:
         """Store ``reports``, repeats included, as version 0, unless that has been done."""
@@ -83,14 +76,12 @@ class ReportTable:
 
     def removed(self, version: int) -> DataFrame:
         """The rows that a merge took out of the table."""
-        changed = with_numbers_in(self.versions.upserted(version))
-        return self._visible(self.versions.read(before=version, only=changed))
+        return self._visible(self.versions.read_matching(self.versions.upserted(version), version))
 
     def _unapplied(self, latest: DataFrame, version: int) -> DataFrame:
         """The changes that are later than the one that their report already reflects."""
         latest, order = materialize(latest), F.struct(*CHANGE_ORDER)
-        stored = self.versions.read(before=version, only=with_numbers_in(latest))
-        changed = require_not_null(stored, "change_id")
+        changed = require_not_null(self.versions.read_matching(latest, version), "change_id")
         compared = latest.join(changed.select("dr_no", order.alias("applied")), "dr_no", "left")
         return compared.filter(F.isnull("applied") | (order > F.col("applied")))
 
@@ -99,16 +90,19 @@ class ReportTable:
 
 
 def merge_report_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Apply the feed's inserts, corrections and deletions to the stored reports; return them all.
 
     The first run into an output folder stores the extracts. An update of an unknown or deleted
     report inserts it, applying changes again does nothing, and a stop leaves the table as it was.
+    ``compact`` rewrites the table in one piece, which pays off if it is read often.
     """
     feed = read_table(spark, data_dir, "report_feed", "op", *CHANGE_ORDER, *REPORT_COLUMNS)
     table = ReportTable(spark, table_folder(spark, "current_reports", output_dir))
     if table.versions.next_version() == 0:
         table.start(read_reports(spark, data_dir))
     table.merge(table.versions.next_version(), feed)
+    if compact:
+        table.versions.compact()
     return table.rows()

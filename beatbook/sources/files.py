@@ -1,6 +1,6 @@
 """Read-only questions about folders, asked of the file system that Spark itself uses."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -22,10 +22,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_matches(spark, path))
 
 
-def holds_foreign_files(spark: SparkSession, folder: str) -> bool:
+def holds_foreign_files(spark: SparkSession, folder: str, *partition_by: str) -> bool:
     """Whether ``folder`` holds anything other than what a Spark write leaves behind."""
     entries = len(_matches(spark, child(folder, "*")))
-    return entries > 0 and entries > len(_matches(spark, child(folder, "{part-*,_*,.*.crc}")))
+    content = f"{partition_by[0]}=*" if partition_by else "part-*"
+    if entries and entries > len(_matches(spark, child(folder, f"{{{content},_*,.*.crc}}"))):
+        return True
+    nested = bool(entries and partition_by)
+    return nested and holds_foreign_files(spark, child(folder, content), *partition_by[1:])
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
@@ -33,6 +37,16 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, SUCCESS_MARKER))
 
 
+def child_names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names directly inside ``folder`` that fit the pattern."""
+    return (entry.getPath().getName() for entry in _matches(spark, child(folder, pattern)))
+
+
+def file_sizes(spark: SparkSession, pattern: str) -> list[int]:
+    """The bytes of every file that fits the pattern."""
+    return [entry.getLen() for entry in _matches(spark, pattern)]
+
+
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
     """The names of the completely written folders directly inside ``folder``."""
     markers = _matches(spark, child(folder, f"*/{SUCCESS_MARKER}"))

@@ -1,28 +1,45 @@
 """Writing results. Executors write the files; a sorted frame gives files in name order."""
 
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from beatbook.functions import ColumnLike
 from beatbook.sources.csv_files import DIALECT
 from beatbook.sources.files import holds_foreign_files
+from beatbook.workspace import child
 
 # Restarts go by the success marker, so it is asked for even where a cluster turns it off.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def _replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
+def _replacing_writer(df: DataFrame, path: str, *partition_by: str) -> DataFrameWriter:
     """A writer that replaces an earlier result, but never a folder with other contents."""
-    if holds_foreign_files(df.sparkSession, path):
+    if holds_foreign_files(df.sparkSession, path, *partition_by):
         raise FileExistsError(f"{path} is not an earlier result and will not be replaced")
-    return df.write.mode("overwrite").options(**_MARK_SUCCESS)
+    return df.write.mode("overwrite").options(**_MARK_SUCCESS).partitionBy(*partition_by)
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
+def write_parquet(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write Parquet in place of any earlier result at ``path``, and return the stored rows."""
-    _replacing_writer(df, path).parquet(path)
+    _replacing_writer(df, path, *partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def add_parquet(df: DataFrame, folder: str) -> str:
+    """Write Parquet to a new sub-folder and return its path. Nothing is ever replaced."""
+    path = child(folder, uuid.uuid4().hex)
+    df.write.options(**_MARK_SUCCESS).parquet(path)
+    return path
+
+
+def in_written_order(stored: DataFrame) -> DataFrame:
+    """Rows from Parquet files in the order of writing. Spark would read the largest file first."""
+    if len(stored.inputFiles()) <= 1:
+        return stored
+    return stored.orderBy("_metadata.file_name", "_metadata.row_index")
+
+
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Write CSV with headers in place of any earlier result, and return the stored rows.
 

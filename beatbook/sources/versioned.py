@@ -5,7 +5,7 @@ So each step writes a folder of its own, which counts only once Spark has marked
 
 * ``append-<version>`` holds rows that are added;
 * ``upsert-<version>`` holds rows that replace all earlier rows with their keys;
-* ``digest-<version>`` stands for all upserts since the last snapshot;
+* ``digest-<version>`` stands for a run of upserts that ends with its version;
 * ``snapshot-<version>`` holds the whole table.
 
 A step that was cut short is invisible and is simply run again; a finished one is not repeated.
@@ -21,11 +21,13 @@ from pyspark.sql.types import StructType
 from beatbook.operators.aggregates import sums
 from beatbook.operators.joins import lookup_join
 from beatbook.operators.rows import union_by_name
-from beatbook.sources.files import finished_children, is_finished
+from beatbook.operators.sizing import collect_if_few, shuffle_partitions
+from beatbook.sources.files import child_names, finished_children, is_finished
 from beatbook.sources.sinks import write_parquet
-from beatbook.workspace import child
+from beatbook.workspace import child, materialize
 
 Step = tuple[int, str]
+Hashes = Sequence[int] | None
 Selection = Callable[[DataFrame], DataFrame]
 
 
@@ -45,42 +47,43 @@ class _SteppedTable:
         """One more than the last finished version; 0 for a table that was never written."""
         return max((version for version, _ in self._steps()), default=-1) + 1
 
-    def _steps(self, before: int | None = None) -> list[Step]:
+    def _steps(self) -> list[Step]:
         names = (name.partition("-") for name in finished_children(self.spark, self.folder))
-        steps = ((int(number), kind) for kind, _, number in names if number.isdigit())
-        return sorted(step for step in steps if before is None or step[0] < before)
+        return sorted((int(number), kind) for kind, _, number in names if number.isdigit())
 
     def _path(self, kind: str, version: int) -> str:
         return child(self.folder, f"{kind}-{version:010d}")
 
-    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        paths = (self._path(kind, version) for version in versions)
-        stored = self.spark.read.schema(self.schema).parquet(*paths)
-        return stored if versions else stored.limit(0)
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        stored = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return stored if paths else stored.limit(0)
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> DataFrame:
-        if not is_finished(self.spark, self._path(kind, version)):
-            write_parquet(rows.select(*self.schema.names), self._path(kind, version))
-        return self._scan(kind, [version])
+    def _has(self, kind: str, version: int) -> bool:
+        return is_finished(self.spark, self._path(kind, version))
 
 
 class AppendOnlyTable(_SteppedTable):
     """A table that only gains rows."""
 
-    def append(self, version: int, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` and return them as stored."""
-        return self._write("append", version, rows)
+    def append(self, version: int, rows: DataFrame) -> None:
+        """Add ``rows``."""
+        if not self._has("append", version):
+            write_parquet(rows.select(*self.schema.names), self._path("append", version))
 
     def read(self) -> DataFrame:
         """The rows of all finished steps."""
-        return self._scan("append", [version for version, _ in self._steps()])
+        return self._scan([self._path(kind, version) for version, kind in self._steps()])
 
 
 class VersionedTable(_SteppedTable):
     """A table whose rows are replaced by key.
 
-    Every ``most_upserts`` upserts are folded into a digest. That bounds the folders that a read
-    merges, without rewriting a snapshot that may be far larger than all its changes.
+    Every ``most_upserts`` upserts are folded into a digest, as many digests into a larger one, and
+    so on. A read thus merges few steps, and a row is rewritten only a logarithmic number of times.
+    That figure must stay the same for the life of a table.
+
+    With ``bucket_by``, each step is split into one folder per hash bucket of that column and sorted
+    by it, so that :meth:`read_matching` opens a small part of the table for a small batch.
     """
 
     def __init__(
@@ -89,30 +92,34 @@ class VersionedTable(_SteppedTable):
         folder: str,
         schema: StructType | str,
         keys: Sequence[str],
-        most_upserts: int = 20,
+        most_upserts: int = 4,
+        bucket_by: str | None = None,
     ):
         super().__init__(spark, folder, schema)
         self.keys = list(keys)
         self.most_upserts = most_upserts
+        self.bucket_by = bucket_by
 
     def read(self, before: int | None = None, only: Selection = _all_rows) -> DataFrame:
         """The table as it is now, or as it was before the given version.
 
         ``only`` picks the wanted keys' rows out of each step, before the steps are merged.
         """
-        snapshot, changes = self._live_steps(before)
-        if not changes:
-            return only(self._scan("snapshot", snapshot))
-        newest = self._newest(changes, only)
-        if not snapshot:
-            return newest
-        base = only(self._scan("snapshot", snapshot))
-        kept = lookup_join(base, newest.select(*self.keys), self.keys, "left_anti")
-        return newest.unionByName(kept)
+        return self._merged(self.next_version() if before is None else before, only, None)
+
+    def read_matching(self, batch: DataFrame, before: int) -> DataFrame:
+        """The rows before a version whose ``bucket_by`` value occurs in ``batch``."""
+        column = self.bucket_by
+        wanted = batch.select(column).distinct()
+        if (few := collect_if_few(wanted.select(column, F.hash(column)))) is not None:
+            values, hashes = (part.to_pylist() for part in few.columns)
+            return self._merged(before, lambda rows: rows.filter(rows[column].isin(values)), hashes)
+        keys = materialize(wanted)
+        return self.read(before, lambda r: lookup_join(r, keys, [column], "left_semi", stored=True))
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that one upsert wrote."""
-        return self._scan("upsert", [version])
+        return self._step("upsert", version, None)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -121,9 +128,10 @@ class VersionedTable(_SteppedTable):
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Let ``rows``, one per non-null key, replace the stored rows with their keys."""
         self._write("upsert", version, rows)
-        _, changes = self._live_steps(before=version + 1)
-        if len(changes) >= self.most_upserts:
-            self._write("digest", version, self._newest(changes, _all_rows))
+        if (span := self._span(version)) > 1:
+            snapshot, changes = self._live_steps(version + 1, version + 1 - span)
+            if snapshot is None:
+                self._write("digest", version, self._newest(changes, _all_rows, None))
 
     def add(self, version: int, increments: DataFrame) -> None:
         """For a table of counts: add ``increments`` per key and drop keys that are all zero."""
@@ -132,25 +140,73 @@ class VersionedTable(_SteppedTable):
         totals = both.groupBy(*self.keys).agg(*sums(*measures))
         self.replace(version, totals.filter(" OR ".join(f"{name} != 0" for name in measures)))
 
-    def _live_steps(self, before: int | None) -> tuple[list[int], list[Step]]:
-        """The version of the last snapshot, if there is one, and the changes to apply to it."""
-        snapshot, changes, covered = [], [], -1
-        for version, kind in self._steps(before):
-            if kind == "snapshot":
-                snapshot, changes = [version], []
-            elif kind == "digest":
-                changes = [(version, kind)]
-            elif version > covered:
-                # A digest sorts just before the upsert of its own version, which it includes.
-                changes.append((version, kind))
-            covered = version
-        return snapshot, changes
-
-    def _newest(self, changes: Sequence[Step], only: Selection) -> DataFrame:
+    def compact(self) -> None:
+        """Store the table as it is now in one step, so that reading it merges nothing."""
+        if (version := self.next_version() - 1) >= 0:
+            self.replace(version, self.read())
+
+    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
+        if self._has(kind, version):
+            return
+        rows, path = rows.select(*self.schema.names), self._path(kind, version)
+        if self.bucket_by is None:
+            write_parquet(rows, path)
+            return
+        # A bucket's name says how many there are, so each step may have another number of them.
+        count = shuffle_partitions(rows)
+        bucket = F.concat_ws("-of-", F.pmod(F.hash(self.bucket_by), count), F.lit(count))
+        dealt = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        write_parquet(dealt.sortWithinPartitions("bucket", self.bucket_by), path, "bucket")
+
+    def _step(self, kind: str, version: int, hashes: Hashes) -> DataFrame:
+        """A step's rows: all of them, or those in the buckets of the given hashes."""
+        path = self._path(kind, version)
+        some = None if hashes is None else next(child_names(self.spark, path, "bucket=*"), None)
+        if some is None:
+            return self._scan([path])
+        count = int(some.rpartition("-")[2])
+        numbers = ",".join({str(value % count) for value in hashes})
+        buckets = child_names(self.spark, path, f"bucket={{{numbers}}}-of-{count}")
+        return self._scan([child(path, name) for name in buckets])
+
+    def _span(self, version: int) -> int:
+        """How many versions the digest of this one stands for; 1 if it has none."""
+        span = 1
+        while version and version % (span * self.most_upserts) == 0:
+            span *= self.most_upserts
+        return span
+
+    def _live_steps(self, before: int, first: int = 0) -> tuple[int | None, list[Step]]:
+        """The last snapshot from ``first`` on and the changes since, found without any listing."""
+        version, changes = before - 1, []
+        while version >= first:
+            if self._has("snapshot", version):
+                return version, changes
+            if (span := self._span(version)) > 1 and self._has("digest", version):
+                changes.append((version, "digest"))
+                version -= span
+                continue
+            if self._has("upsert", version):
+                changes.append((version, "upsert"))
+            version -= 1
+        return None, changes
+
+    def _merged(self, before: int, only: Selection, hashes: Hashes) -> DataFrame:
+        snapshot, changes = self._live_steps(before)
+        if snapshot is None:
+            return self._newest(changes, only, hashes) if changes else self._scan([])
+        base = only(self._step("snapshot", snapshot, hashes))
+        if not changes:
+            return base
+        newest = self._newest(changes, only, hashes)
+        kept = lookup_join(base, newest.select(*self.keys), self.keys, "left_anti")
+        return newest.unionByName(kept)
+
+    def _newest(self, changes: Sequence[Step], only: Selection, hashes: Hashes) -> DataFrame:
         """Each key's row from the last of these steps that has one."""
-        steps = (self._scan(kind, [v]).withColumn("_version", F.lit(v)) for v, kind in changes)
+        steps = (self._step(kind, v, hashes).withColumn("_step", F.lit(v)) for v, kind in changes)
         rows = only(union_by_name(*steps))
         if len(changes) == 1:
             return rows.select(*self.schema.names)
-        last = F.max_by(F.struct(*self.schema.names), "_version").alias("row")
+        last = F.max_by(F.struct(*self.schema.names), "_step").alias("row")
         return rows.groupBy(*self.keys).agg(last).select("row.*")

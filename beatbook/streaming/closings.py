@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.plans.changes.durations import DURATION_SCHEMA, case_durations, milestones_of
-from beatbook.plans.changes.merging import with_numbers_in
 from beatbook.sources.versioned import VersionedTable
 from beatbook.streaming.running import run_stream, stream_feed
 from beatbook.workspace import child, materialize, table_folder
@@ -20,12 +19,14 @@ def stream_time_to_close(
     """
     folder = table_folder(spark, "time_to_close", output_dir)
     arriving = milestones_of(stream_feed(spark, data_dir))
-    milestones = VersionedTable(spark, child(folder, "milestones"), arriving.schema, ["change_id"])
+    milestones = VersionedTable(
+        spark, child(folder, "milestones"), arriving.schema, ["change_id"], bucket_by="dr_no"
+    )
     cases = VersionedTable(spark, child(folder, "cases"), DURATION_SCHEMA, ["dr_no"])
 
     def update(arrived: DataFrame, batch: int) -> None:
         milestones.upsert(batch, arrived.distinct())
-        known = milestones.read(only=with_numbers_in(milestones.upserted(batch)))
+        known = milestones.read_matching(milestones.upserted(batch), before=batch + 1)
         cases.upsert(batch, case_durations(materialize(known)))
 
     run_stream(spark, arriving.writeStream.foreachBatch(update), folder, interval)

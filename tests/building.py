@@ -134,8 +134,8 @@ def written_lines(folder: Path) -> list[str]:
 def stop_before_commit(monkeypatch, folder_suffix: str) -> Iterator[None]:
     """Expect a job to die when it has written one step of a table but not marked it as finished."""
 
-    def write_and_die(df: DataFrame, path: str) -> DataFrame:
-        stored = write_parquet(df, path)
+    def write_and_die(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+        stored = write_parquet(df, path, *partition_by)
         if path.endswith(folder_suffix):
             Path(path, "_SUCCESS").unlink()
             raise InterruptedError("simulated stop")

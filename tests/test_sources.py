@@ -11,7 +11,14 @@ from beatbook.sources.csv_files import parse_delivery_lines, scan_csv, scan_csv_
 from beatbook.sources.sinks import write_csv, write_parquet, write_text
 from beatbook.sources.tables import MissingInput, read_reports, read_table
 from beatbook.sources.versioned import AppendOnlyTable, VersionedTable
-from tests.building import data_folder, report, rows_of, written_lines
+from tests.building import (
+    data_folder,
+    report,
+    rows_of,
+    settings,
+    stop_before_commit,
+    written_lines,
+)
 
 TRICKY_VALUES = ["00501", "  spaces ", "a,b", 'say "hi"', "back\\slash\\", "Ενήλικοι", "#1", "null"]
 
@@ -117,6 +124,42 @@ def test_upserts_replace_by_key_before_and_after_a_digest(spark, tmp_path):
     assert rows_of(table.read()) == [("d", 5)]
 
 
+def test_a_small_batch_reads_only_its_buckets(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], bucket_by="key")
+    table.replace(0, spark.createDataFrame([(str(key), 0) for key in range(200)], SCHEMA))
+    with settings(spark, {"spark.sql.shuffle.partitions": "5"}):
+        table.upsert(1, spark.createDataFrame([(str(key), 1) for key in range(100)], SCHEMA))
+    assert len(list(tmp_path.glob("*/bucket=*/*.parquet"))) == 8 + 5
+
+    batch = spark.createDataFrame([("150", 0)], SCHEMA)
+    [(hashed,)] = batch.selectExpr("hash(key)").collect()
+    for file in tmp_path.glob("*/bucket=*/*.parquet"):
+        if file.parent.name not in (f"bucket={hashed % 8}-of-8", f"bucket={hashed % 5}-of-5"):
+            file.write_text("made unreadable for the test")
+    assert rows_of(table.read_matching(batch, before=2)) == [("150", 0)]
+
+
+def test_many_upserts_with_a_stop_during_a_digest(spark, tmp_path, monkeypatch):
+    table, expected = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], bucket_by="key"), {}
+    for version in range(22):
+        rows = [(f"new {version}", version), (f"again {version % 3}", version)]
+        expected.update(rows)
+        if version == 16:
+            with stop_before_commit(monkeypatch, "digest-0000000016"):
+                table.upsert(version, spark.createDataFrame(rows, SCHEMA))
+            assert sorted(rows_of(table.read())) == sorted(expected.items())
+        table.upsert(version, spark.createDataFrame(rows, SCHEMA))
+
+    def steps_read() -> set[str]:
+        assert sorted(rows_of(table.read())) == sorted(expected.items())
+        return {file.split("/")[-3].replace("00000000", "") for file in table.read().inputFiles()}
+
+    assert steps_read() == {"upsert-00", "digest-16", "digest-20", "upsert-21"}
+    assert spark.read.parquet(str(tmp_path / "digest-0000000020")).count() == 4 + 3
+    table.compact()
+    assert steps_read() == {"snapshot-21"}
+
+
 def test_adding_a_version_twice_counts_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.add(0, spark.createDataFrame([("a", 2), ("b", 1)], SCHEMA))
