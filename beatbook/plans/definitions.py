@@ -4,8 +4,9 @@ Each is defined once here, so that all jobs count the same rows.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import parse_report_date
@@ -49,6 +50,21 @@ def with_occurrence_day(reports: DataFrame) -> DataFrame:
     return require_not_null(dated, "occurred_on")
 
 
+def current_day(days: DataFrame, as_of: str | None = None) -> date | None:
+    """The ISO date ``as_of``, or else the last of the report ``days`` that is not isolated.
+
+    A day is isolated if the four weeks up to it have fewer than half as many days with reports as
+    is usual. So a mistyped year, however often it is repeated, does not become today.
+    """
+    if as_of:
+        return date.fromisoformat(as_of)
+    # Years have four digits, which bounds the distinct days that meet in this window.
+    weeks = Window.partitionBy(F.lit(0)).orderBy(F.unix_date("day")).rangeBetween(-27, 0)
+    active = days.toDF("day").distinct().withColumn("active", F.count("*").over(weeks))
+    usual = active.withColumn("usual", F.median("active").over(Window.partitionBy(F.lit(0))))
+    return usual.filter("2 * active >= usual").agg(F.max("day")).first()[0]
+
+
 def with_area(reports: DataFrame) -> DataFrame:
     """The rows with an ``area_name``, with ``area``: that name in upper case, untrimmed."""
     return require_not_empty(reports, "area_name").withColumn("area", F.upper("area_name"))

@@ -78,6 +78,17 @@ last_changes AS (
   SELECT * FROM changes
   QUALIFY row_number() OVER (PARTITION BY dr_no ORDER BY changed_at DESC, change_id DESC) = 1
 ),
+current_day AS (
+  SELECT max(reported_on) AS today
+  FROM (
+    SELECT reported_on
+    FROM (
+      SELECT reported_on, count(*) OVER (ORDER BY reported_on RANGE INTERVAL 27 DAYS PRECEDING) AS n
+      FROM (SELECT DISTINCT reported_on FROM reports WHERE reported_on IS NOT NULL)
+    )
+    QUALIFY 2 * n >= median(n) OVER ()
+  )
+),
 report_codes AS (
   SELECT DISTINCT dr_no, unnest(codes) AS code FROM reports WHERE dr_no IS NOT NULL
 ),

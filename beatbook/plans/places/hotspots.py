@@ -8,7 +8,12 @@ from beatbook.operators.aggregates import count_by, sum_if, sums
 from beatbook.operators.components import connected_components
 from beatbook.operators.joins import lookup_join
 from beatbook.operators.ranking import top_k_per_group
-from beatbook.plans.definitions import require_valid_point, weapon_rows, with_report_day
+from beatbook.plans.definitions import (
+    current_day,
+    require_valid_point,
+    weapon_rows,
+    with_report_day,
+)
 from beatbook.sources.tables import read_codebook, read_reports
 from beatbook.workspace import materialize
 
@@ -80,16 +85,18 @@ def emerging_hotspot_cells(
     earlier_days: int = 1095,
     least_reports: int = 5,
     least_z: float = 3.0,
+    as_of: str | None = None,
 ) -> DataFrame:
     """Find the cells whose reports have lately risen far more than the city's.
 
     If nothing had changed locally, a cell's reports would divide between the recent and the earlier
     days as the city's do. ``z`` is by how many standard deviations its recent count exceeds that.
+    The days end with ``as_of``, by default the last report day that is not a stray one.
     """
     reports = with_report_day(read_reports(spark, data_dir, "date_rptd", "lat", "lon"))
-    [(today,)] = reports.agg(F.max("reported_on")).collect()
-    age = F.datediff(F.lit(today), "reported_on")
-    compared = reports.filter(age < recent_days + earlier_days).withColumn("new", age < recent_days)
+    age = F.datediff(F.lit(current_day(reports.select("reported_on"), as_of)), "reported_on")
+    in_span = reports.filter(age.between(0, recent_days + earlier_days - 1))
+    compared = in_span.withColumn("new", age < recent_days)
     cells = materialize(
         _count_by_cell(compared, "new")
         .groupBy("cell_y", "cell_x")

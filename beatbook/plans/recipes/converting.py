@@ -94,16 +94,20 @@ def trimmed_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOUSES_AND_STREETS_SQL = """
 SELECT dr_no, split_part(address, ' ', 1) AS house,
-  CASE WHEN contains(address, ' ') THEN address[instr(address, ' ') + 1:] END AS street
-FROM raw_reports WHERE address IS NOT NULL
+  CASE WHEN contains(address, ' ') THEN ltrim(address[instr(address, ' '):], ' ') END AS street
+FROM (
+  SELECT dr_no, regexp_replace(address, '^[[:space:]]+|[[:space:]]+$', '', 'g') AS address
+  FROM raw_reports WHERE address IS NOT NULL
+)
 """
 
 
 def houses_and_streets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each address at its first space into house number and street."""
+    """Cut each address, without its padding, at its first space into house number and street."""
     reports = read_reports(spark, data_dir, "dr_no", "address").dropna(subset="address")
-    parts = split_once("address")
-    return reports.select("dr_no", F.get(parts, 0).alias("house"), F.get(parts, 1).alias("street"))
+    parts = split_once(strip_whitespace("address"))
+    house, street = F.get(parts, 0), F.ltrim(F.get(parts, 1))
+    return reports.select("dr_no", house.alias("house"), street.alias("street"))
 
 
 LISTED_CODES_SQL = "SELECT dr_no, unnest(codes) AS code FROM reports"

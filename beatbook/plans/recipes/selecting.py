@@ -114,14 +114,20 @@ def aggravated_assaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VEHICLE_OFFENSES_SQL = """
 SELECT dr_no, crm_cd_desc FROM raw_reports
-WHERE regexp_matches(lower(crm_cd_desc), 'car|cycle|boat')
+WHERE regexp_matches(lower(crm_cd_desc), '(^|[^a-z])cars?([^a-z]|$)|cycle|scooter|boat|vehicle')
 """
 
 
 def vehicle_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the reports whose offense mentions a vehicle, in any case."""
+    """Keep the reports whose offense mentions a vehicle, in any case.
+
+    Keywords match inside words, which finds a motorcycle. So that a card is no car, the offense's
+    words are set between spaces, and that keyword has spaces too.
+    """
     reports = read_reports(spark, data_dir, "dr_no", "crm_cd_desc")
-    return filter_any_keyword(reports, "crm_cd_desc", ["car", "cycle", "boat"])
+    spaced = reports.withColumn("words", F.regexp_replace("crm_cd_desc", "[^A-Za-z]+|^|$", " "))
+    keywords = [" car ", " cars ", "cycle", "scooter", "boat", "vehicle"]
+    return filter_any_keyword(spaced, "words", keywords).drop("words")
 
 
 USABLE_HOUSEHOLD_SIZES_SQL = "SELECT zip_code, size FROM census WHERE size > 0"

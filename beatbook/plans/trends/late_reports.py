@@ -4,21 +4,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.operators.aggregates import count_by, sums
+from beatbook.plans.definitions import current_day
 from beatbook.plans.trends.offenses import read_delays
 from beatbook.workspace import materialize
 
 
-def expected_late_reports(spark: SparkSession, data_dir: str, horizon_days: int = 365) -> DataFrame:
+def expected_late_reports(
+    spark: SparkSession, data_dir: str, horizon_days: int = 365, as_of: str | None = None
+) -> DataFrame:
     """Estimate per offense and recent month how many reports are still to come.
 
     Offenses that are reported slowly always seem to be falling. Occurrences older than the horizon
     show what share is reported within so many days, and each more recent day is scaled up by the
-    share for its age. Reports that take longer than the horizon are left out throughout.
+    share for its age. Reports that take longer than the horizon are left out throughout, as are
+    those filed after ``as_of``: by default the last report day that is not a stray one.
     """
     delays = read_delays(spark, data_dir).filter(F.col("days") <= horizon_days)
     counts = materialize(count_by(delays, ["offense", "occurred_on", "days"], "reports"))
-    [(today,)] = counts.agg(F.max(F.date_add("occurred_on", "days"))).collect()
-    age = F.datediff(F.lit(today), "occurred_on")
+    filed_on = F.date_add("occurred_on", "days")
+    today = F.lit(current_day(counts.select(filed_on), as_of))
+    counts, age = counts.filter(filed_on <= today), F.datediff(today, "occurred_on")
     settled = counts.filter(age >= horizon_days).groupBy("offense", "days")
     recent = counts.filter(age < horizon_days).groupBy("offense", "occurred_on", age.alias("days"))
 
