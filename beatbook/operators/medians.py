@@ -7,6 +7,7 @@ summary's best mean is a floor under the group's. A guess is accepted once its t
 to that floor; otherwise the summary's median becomes the next guess. Two passes usually do.
 """
 
+import itertools
 import math
 
 import numpy as np
@@ -25,7 +26,7 @@ _CELL_SHARE = 0.05
 _INNERMOST_KM = 0.0002
 # A guess is accepted within this share of the floor, or this many kilometres.
 _TOLERANCE = 0.0005
-_MOST_PASSES = 12
+_BOLD_PASSES = 8
 
 _STARTS = 8
 _MOST_STEPS = 200
@@ -51,18 +52,26 @@ def geometric_medians(points: DataFrame, key: str, weight: str) -> DataFrame:
     good_enough = F.col("mean_km") - F.col("floor_km") <= allowed
 
     accepted = []
-    for attempt in range(_MOST_PASSES):
-        # Of two equally heavy clusters the distant one always looks tighter, so a guess could jump
-        # between them for ever. Every other pass moves it only half the way.
-        halfway = F.lit(attempt % 2 == 1)
-        cells = _summarise(lookup_join(points, guesses, [key]), key).withColumn("halfway", halfway)
+    for attempt in itertools.count():
+        summary = _summarise(lookup_join(points, guesses, [key]), key)
+        cells = summary.withColumn("stride", F.lit(_stride(attempt)))
         assessed = materialize(cells.groupBy(key).applyInPandas(_assess_guess, schema))
         accepted.append(assessed.filter(good_enough))
         rejected = assessed.filter(~good_enough)
         if rejected.isEmpty():
             return union_by_name(*accepted).select(key, "weight", "site_lat", "site_lon", "mean_km")
         guesses = rejected.select(key, "next_lat", "next_lon").toDF(*guesses.columns)
-    raise RuntimeError(f"some medians did not settle in {_MOST_PASSES} passes")
+
+
+def _stride(attempt: int) -> float:
+    """The share of the way to the summary's median that a guess moves.
+
+    Of two equally heavy clusters the distant one always looks tighter, so a guess could jump
+    between them for ever. Every other pass goes half the way, and late passes go ever less far.
+    """
+    if attempt < _BOLD_PASSES:
+        return 0.5 if attempt % 2 else 1.0
+    return 2 / (attempt - _BOLD_PASSES + 3)
 
 
 def _summarise(points: DataFrame, key: str) -> DataFrame:
@@ -92,7 +101,8 @@ def _assess_guess(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
     angle, median = min(descents, key=lambda descent: descent[0])
 
     guess = cells["site_lat"].iloc[0], cells["site_lon"].iloc[0]
-    x, y, z = median + unit_vectors(*guess) if cells["halfway"].all() else median
+    stride = cells["stride"].iloc[0]
+    x, y, z = stride * median + (1 - stride) * unit_vectors(*guess)
     better = math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))
     mean_km, floor_km = cells["km"].sum() / total, angle * EARTH_RADIUS_KM
     return pd.DataFrame([(*key, total, *guess, mean_km, floor_km, *better)])

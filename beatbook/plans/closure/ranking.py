@@ -12,7 +12,7 @@ from beatbook.operators.aggregates import conditional_counts
 from beatbook.operators.ranking import number_rows, top_k_per_group
 from beatbook.operators.user_code import sql_over_views
 from beatbook.plans.definitions import CASE_COLUMNS, OPEN_STATUSES, as_cases, read_cases
-from beatbook.sources.sinks import write_parquet, write_text
+from beatbook.sources.sinks import in_written_order, write_parquet, write_text
 from beatbook.sources.tables import read_reports
 from beatbook.workspace import materialize, run_folder
 
@@ -106,11 +106,9 @@ def closure_ranking_from_sql(
     The view ``cases`` has the report columns and ``reported_on``, ``year``, ``precinct`` and
     ``closed``. The files keep the statement's order, and so do the returned rows.
     """
-    result = materialize(
-        sql_over_views(spark, statement, cases=as_cases(read_reports(spark, data_dir)))
-    )
-    write_parquet(result, run_folder(spark, "closure_ranking_from_sql", output_dir, run_id))
-    return result
+    result = sql_over_views(spark, statement, cases=as_cases(read_reports(spark, data_dir)))
+    folder = run_folder(spark, "closure_ranking_from_sql", output_dir, run_id)
+    return in_written_order(write_parquet(result, folder))
 
 
 def closure_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,12 @@ def misplaced_points(spark: SparkSession, data_dir: str, city_km: float = 50.0)
     whose undoing brings the point closest to a station; it is null if none reaches the city.
     """
     sites = materialize(station_sites(read_stations(spark, data_dir)))
-    located = require_located(read_reports(spark, data_dir, "dr_no", "lat", "lon"))
+    reports = read_reports(spark, data_dir, "dr_no", "lat", "lon")
+    points = require_located(reports.select("lat", "lon").distinct())
     in_city = F.col("distance_km") <= city_km
-    far = materialize(nearest_site(located, sites).filter(~in_city).drop(*sites.columns))
+    far = materialize(nearest_site(points, sites).filter(~in_city).drop(*sites.columns).distinct())
 
-    guesses = far.select("lat", "lon").distinct().selectExpr("struct(lat, lon) AS written", _SLIPS)
+    guesses = far.selectExpr("struct(lat, lon) AS written", _SLIPS)
     meant = F.col("lat").alias("meant_lat"), F.col("lon").alias("meant_lon")
     repairs = (
         nearest_site(guesses, sites)
@@ -38,5 +39,6 @@ def misplaced_points(spark: SparkSession, data_dir: str, city_km: float = 50.0)
         .agg(F.min_by(F.struct("slip", *meant), F.struct("distance_km", "slip")).alias("best"))
         .select("written.*", "best.*")
     )
-    repaired = lookup_join(far, repairs, ["lat", "lon"], "left")
-    return repaired.select(*far.columns, "slip", "meant_lat", "meant_lon")
+    repaired = far.join(repairs, ["lat", "lon"], "left")
+    misplaced = lookup_join(require_located(reports), repaired, ["lat", "lon"])
+    return misplaced.select("dr_no", *repaired.columns)

@@ -12,7 +12,7 @@ from beatbook.operators.rows import derive
 from beatbook.sources.schemas import REPORT_COLUMNS
 from beatbook.sources.sinks import write_parquet
 from beatbook.sources.tables import read_codebook, read_reports
-from beatbook.workspace import run_together, table_folder
+from beatbook.workspace import materialize, run_together, table_folder
 
 
 def with_faults(reports: DataFrame, codebook: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def validate_reports(
     reasons, to ``quarantined_reports``. Together the two tables are exactly the input.
     """
     reports = read_reports(spark, data_dir, "source_table", *REPORT_COLUMNS)
-    checked = with_faults(reports, read_codebook(spark, data_dir))
+    checked = materialize(with_faults(reports, read_codebook(spark, data_dir)))
     tables = {
         "accepted_reports.parquet": checked.filter("size(reasons) = 0").select(*REPORT_COLUMNS),
         "quarantined_reports.parquet": checked.filter("size(reasons) > 0"),
