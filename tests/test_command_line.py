@@ -8,7 +8,7 @@ import pytest
 from beatbook.catalog import JOBS
 from beatbook.cli import build_parser, main
 from beatbook.sources.schemas import EXTRACTS, REPORT_HEADERS
-from beatbook.workspace import run_folder, shared_folder
+from beatbook.workspace import LOCAL_FOLDER_VARIABLE, run_folder, shared_folder
 from tests.building import report, rows_of
 
 
@@ -67,3 +67,18 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_run_id_leads_to_the_same_folder_from_every_application(monkeypatch):
+    def folder_of_run(checkpoint_dir: str | None) -> str:
+        context = SimpleNamespace(
+            master="local[2]", getCheckpointDir=lambda: checkpoint_dir, setCheckpointDir=str
+        )
+        return run_folder(SimpleNamespace(conf={}, sparkContext=context), "report", None, "march")
+
+    assert folder_of_run("/work/one") == folder_of_run("/work/two") == "/work/beatbook/report_march"
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/work")
+    assert folder_of_run(None) == "/work/beatbook/report_march"
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        folder_of_run(None)
