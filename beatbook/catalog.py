@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from beatbook.plans.batch import standing_reports
+from beatbook.plans.batch import comparison, standing_reports
 from beatbook.plans.changes import durations, history, merging
 from beatbook.plans.closure import breakdowns, ranking, refresh
 from beatbook.plans.income import distribution, per_person
@@ -13,7 +13,7 @@ from beatbook.plans.linkage import chains, double_filing, near_repeats
 from beatbook.plans.methods import code_sets, themes
 from beatbook.plans.models import classifiers, forecasting
 from beatbook.plans.places import addresses, hotspots, postal_areas
-from beatbook.plans.preparation import cleaning, enrichment, register
+from beatbook.plans.preparation import archive, cleaning, enrichment, register
 from beatbook.plans.quality import feed_checks, join_audits, locations, profiling, validation
 from beatbook.plans.recipes import (
     converting,
@@ -59,12 +59,14 @@ TABLE_JOBS: tuple[Job, ...] = (
     by_division.repaired_weapon_incidents,
     shares.weapon_share_by_year,
     standing_reports.run_all_reports,
+    comparison.compare_report_runs,
     cleaning.typed_reports,
     cleaning.dedup_reports,
     cleaning.fill_missing_coordinates,
     enrichment.report_mo_codes,
     enrichment.nearest_division_station,
     register.export_reports_in_order,
+    archive.archive_reports_by_year,
     validation.validate_reports,
     profiling.column_profile,
     profiling.conflicting_report_numbers,
@@ -121,6 +123,7 @@ TABLE_JOBS: tuple[Job, ...] = (
 FILE_JOBS: tuple[Job, ...] = (
     per_person.income_per_person_from_csv,
     landing.land_csv_deliveries,
+    comparison.compare_stored_runs,
     previewing.reports_from_csv,
     previewing.guess_csv_types,
     previewing.codebook_mentions,

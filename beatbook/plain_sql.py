@@ -22,7 +22,8 @@ def sql_for(job: Callable) -> str | None:
     Its body is the file ``<job>.sql`` beside the job's module, or that module's ``<JOB>_SQL``.
     """
     module = sys.modules[job.__module__]
-    file = resources.files(module.__package__).joinpath(f"{job.__name__}.sql")
+    folder = resources.files(module.__package__) if module.__package__ else None
+    file = folder and folder.joinpath(f"{job.__name__}.sql")
     constant = getattr(module, f"{job.__name__.upper()}_SQL", None)
-    body = file.read_text("utf-8") if file.is_file() else constant
+    body = file.read_text("utf-8") if file and file.is_file() else constant
     return with_definitions(body) if body else None

@@ -5,13 +5,15 @@ import csv
 import pytest
 
 from beatbook.plain_sql import sql_for
+from beatbook.plans.batch.comparison import compare_report_runs, compare_stored_runs
 from beatbook.plans.changes.merging import ReportTable, merge_report_feed
 from beatbook.plans.closure.refresh import ClosureStore, refresh_closure_rates
+from beatbook.plans.preparation.archive import ReportArchive, archive_reports_by_year
 from beatbook.plans.preparation.register import export_reports_in_order
 from beatbook.plans.quality.validation import validate_reports
 from beatbook.sources.tables import read_reports
 from tests.awkward import awkward_tables
-from tests.building import rows_of, stop_before_commit, write_tables
+from tests.building import change, data_folder, report, rows_of, stop_before_commit, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
@@ -71,3 +73,51 @@ def test_refreshing_counts_each_file_once(spark, awkward_dir, tmp_path, monkeypa
         rates = refresh_closure_rates(spark, later, output)
         assert_matches_sql(rates, sql_for(refresh_closure_rates), awkward_dir)
     assert store.loaded_files().count() == 3
+
+
+def test_the_archive_counts_a_file_once_across_merges_and_a_stop(spark, awkward_dir, tmp_path):
+    tables, output = awkward_tables(), tmp_path / "out"
+    lines, steps = tables["crime_csv_lines"], output / "report_archive" / "steps"
+    one_file = [line for line in lines if line[0] == "a.csv"]
+    first = write_tables(tmp_path / "first", **{**tables, "crime_csv_lines": one_file})
+    before = rows_of(archive_reports_by_year(spark, first, str(output)))
+    [merge] = (output / "report_archive" / "retired").iterdir()
+    (steps / merge.name / "_SUCCESS").unlink()
+    archive = ReportArchive(spark, str(output / "report_archive"))
+    assert_same_rows(rows_of(archive.read()), before)
+
+    later = write_tables(tmp_path / "later", crime_csv_lines=lines)
+    for _ in range(2):
+        stored = archive_reports_by_year(spark, later, str(output))
+        assert_matches_sql(stored, sql_for(archive_reports_by_year), awkward_dir)
+    assert len(stored.inputFiles()) == stored.select("report_year").distinct().count()
+    assert [file.split("/")[-2] for file in archive.read([None]).inputFiles()] == ["year=unknown"]
+    assert archive.read([None]).count() == stored.filter("report_year IS NULL").count()
+
+
+def test_corrections_show_in_the_comparison_of_two_runs(spark, tmp_path):
+    moved = change(1, 0, "update", "2", vict_age="70", area_name="East", status_desc="Arrest Made")
+    folder = data_folder(
+        tmp_path,
+        [report("1"), report("2", vict_age="5")],
+        report_feed=[moved],
+        mo_code_lines=[("0100 Handgun",)],
+        police_stations=[("1", "NORTH")],
+    )
+    compared = compare_report_runs(spark, folder, str(tmp_path / "out"))
+    assert_same_rows(
+        rows_of(compared.drop("report")),
+        [
+            ("Παιδιά", "victims", 1.0, None, "removed"),
+            ("Ενήλικοι", "victims", 1.0, 1.0, "same"),
+            ("Ηλικιωμένοι", "victims", None, 1.0, "added"),
+            ("2020 North", "closed_case_rate", 0.0, 0.0, "same"),
+            ("2020 North", "rank", 1.0, 2.0, "changed"),
+            ("2020 East", "closed_case_rate", None, 100.0, "added"),
+            ("2020 East", "rank", None, 1.0, "added"),
+            ("NORTH", "incidents", 2.0, 1.0, "changed"),
+            ("NORTH", "average_distance_km", None, None, "same"),
+        ],
+    )
+    itself = compare_stored_runs(spark, str(tmp_path / "out"), "corrected", "corrected")
+    assert rows_of(itself.groupBy("outcome").count()) == [("same", 8)]
