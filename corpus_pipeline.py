@@ -20,8 +20,8 @@ from beatbook.llm.queries import rotating_weight, toxicity_model
 from beatbook.llm.secrets import redact_secrets
 from beatbook.llm.toxicity import drop_toxic
 from beatbook.session import build_session
-from beatbook.sources.files import is_finished
-from beatbook.sources.sinks import write_parquet
+from beatbook.sources.files import finished_children
+from beatbook.sources.sinks import add_parquet
 from beatbook.workspace import child, run_folder
 
 
@@ -64,15 +64,17 @@ def run(
 ) -> DataFrame:
     """Apply the stages to the documents, storing each one's result, and return the mix.
 
-    A run that is started again under its ``run_id`` keeps the stages that it had finished.
+    A run that is started again under its ``run_id`` keeps the stages that it had finished. Every
+    attempt at a stage writes a folder of its own, so nothing is ever replaced.
     """
     folder = run_folder(spark, "corpus", output_dir, run_id)
     docs = read_documents(spark, sf_dir)
     for number, (name, stage) in enumerate(STAGES, start=1):
-        path = child(folder, f"{number}_{name}")
-        if not (run_id and is_finished(spark, path)):
-            write_parquet(stage(spark, docs, sf_dir), path)
-        docs = spark.read.parquet(path)
+        attempts = child(folder, f"{number}_{name}")
+        if run_id and (finished := finished_children(spark, attempts)):
+            docs = spark.read.parquet(child(attempts, finished[0]))
+        else:
+            docs = spark.read.parquet(add_parquet(stage(spark, docs, sf_dir), attempts))
     return docs
 
 
