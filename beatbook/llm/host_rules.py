@@ -26,7 +26,7 @@ class Limits(NamedTuple):
 
     least_words: int = 10
     repeat_percent: int = 20
-    symbols_per_word: float = 0.5
+    symbols_per_word: float = 0.1
     duplicate_line_share: float = 0.5
     host_failure_rate: float = 0.5
 

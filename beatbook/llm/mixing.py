@@ -27,13 +27,15 @@ class Recipe(NamedTuple):
     """How large the mix is and how it is cut.
 
     The mix holds ``share`` times the words of the corpus, and no word more than ``repeats`` times.
-    Blocks have ``block_words`` words, or fewer if that is needed to get ``least_blocks`` of them.
+    Blocks have ``block_words`` words. They are made smaller if the smallest target would get fewer
+    than ``least_blocks``, though not so small that the mix gets more than ``most_small_blocks``.
     """
 
     share: float = 1.0
     repeats: int = 3
     block_words: int = 2048
-    least_blocks: int = 10_000
+    least_blocks: int = 50
+    most_small_blocks: int = 2**20
     shard_blocks: int = 1024
     seed: int = 0
 
@@ -67,10 +69,13 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
     origin = F.struct("source").alias("origin")
     row = F.monotonically_increasing_id().alias("row")
     sized = materialize(docs.select(row, identity(), origin, size))
-    sources, words = _with_targets(sized, weight, recipe)
+    sources = _with_targets(sized, weight, recipe)
     documents = lookup_join(sized, sources, ["origin"], stored=True).drop("origin")
 
-    block_words = max(1, min(recipe.block_words, int(words // recipe.least_blocks)))
+    targets = sources.filter("target > 0").agg(F.sum("target"), F.min("target"))
+    words, smallest = targets.fillna(0.0).first()
+    fine = max(1, smallest // recipe.least_blocks, -(-words // recipe.most_small_blocks))
+    block_words = min(recipe.block_words, int(fine))
     blocks = _apportion(sources, round(words / block_words), block_words, recipe)
     quotas = blocks.groupBy("shard", "source").agg(F.count("*").alias("blocks"))
     cut = _cut_into_blocks(documents, blocks, block_words, recipe)
@@ -96,8 +101,8 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     return unpack_with_text(pieces, F.array_join(F.slice("words", first, length), ""), "mix")
 
 
-def _with_targets(sized: DataFrame, weight: Column, recipe: Recipe) -> tuple[DataFrame, float]:
-    """The sources with their targets, and the sum of those."""
+def _with_targets(sized: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:
+    """The sources with their rank, size and target."""
     totals = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
     named = totals.withColumn("source", F.col("origin.source"))
     ranked = with_position(named, [F.asc_nulls_last("source")], "source_rank")
@@ -118,8 +123,7 @@ def _with_targets(sized: DataFrame, weight: Column, recipe: Recipe) -> tuple[Dat
             break
         level, known = max(level, (recipe.share * corpus - filled) / open_weight), count
     target = F.least(F.col("weight") * level, ceiling.cast("double"))
-    words = (filled or 0) + level * (open_weight or 0)
-    return sources.withColumn("target", target).drop("weight"), words
+    return sources.withColumn("target", target).drop("weight")
 
 
 def _apportion(sources: DataFrame, total: int, block_words: int, recipe: Recipe) -> DataFrame:

@@ -10,7 +10,6 @@ It holds places and kinds, never the secrets.
 """
 
 import hashlib
-import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -21,6 +20,7 @@ from beatbook.llm.corpus import join_back, merge_spans, unpack_with_text, whole_
 from beatbook.llm.expressions import find_all, match_spans, replace_spans
 from beatbook.operators.joins import lookup_join
 from beatbook.sources.files import finished_children
+from beatbook.sources.sinks import add_parquet
 from beatbook.workspace import child, table_folder
 
 
@@ -125,8 +125,7 @@ def update_ledger(versions: DataFrame, ledger_dir: str, rules: Sequence[Rule] =
         pending = blobs.select("blob", lacking).filter(F.size("rules") > 0)
         unseen = lookup_join(texts, pending, ["blob"]).dropDuplicates(["blob"])
     findings = F.flatten(F.array_compact(F.array(*map(_matches, rules))))
-    scan = unseen.select("blob", "rules", findings.alias("findings"))
-    scan.write.parquet(child(ledger_dir, f"scan-{uuid.uuid4().hex}"))
+    add_parquet(unseen.select("blob", "rules", findings.alias("findings")), ledger_dir)
 
 
 def _blob() -> Column:

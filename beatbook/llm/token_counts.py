@@ -105,7 +105,8 @@ def _encoder(vocabulary: dict) -> Callable[[list[str]], list]:
 
 def _encoded_lengths(encode: Callable[[list[str]], list], pieces: list[bytes]) -> Iterator[int]:
     for first in range(0, len(pieces), _ENCODED_AT_ONCE):
-        yield from map(len, encode([p.decode() for p in pieces[first : first + _ENCODED_AT_ONCE]]))
+        some = pieces[first : first + _ENCODED_AT_ONCE]
+        yield from map(len, encode([piece.decode(errors="replace") for piece in some]))
 
 
 def _pieces(batch: TextBatch, cuts: np.ndarray) -> batches.Spans:
