@@ -82,17 +82,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def fit_noisy_or(sample: Sample, penalty: float, steps: int = 300) -> ToxicityModel:
     """Maximise the likelihood of the document labels. Weights are squares, and so not negative."""
     parts = [_sentences(batch) for batch in batches.text_batches(sample.texts)]
-    firsts = batches.offsets_of([len(part.spans.starts) for part in parts])
-    sentence = np.concatenate([part.owners + np.int32(n) for part, n in zip(parts, firsts)])
-    feature = np.concatenate([part.features for part in parts])
-    per_document = np.concatenate([np.diff(part.spans.offsets) for part in parts])
-    document = batches.owners_of(batches.offsets_of(per_document))
     toxic = sample.labels == 1
-
     telling, evidence = _telling_features(parts, toxic)
-    column = batches.look_up(telling, feature)
-    suspects, row = np.unique(sentence[column >= 0], return_inverse=True)
-    column, document = column[column >= 0], document[suspects]
+    sentence, column = _occurrences(parts, telling)
+    suspects, row = np.unique(sentence, return_inverse=True)
+    per_document = np.concatenate([np.diff(part.spans.offsets) for part in parts])
+    document = batches.owners_of(batches.offsets_of(per_document))[suspects]
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         roots, leak = point[1:], point[0] ** 2 + 1e-6
@@ -119,7 +114,8 @@ def _telling_features(parts: list[_Sentences], toxic: np.ndarray) -> tuple[np.nd
         held.append(pairs.astype(np.uint32))
         in_toxic.append(held[-1][toxic[pairs >> _FEATURE_BITS]])
         first += len(part.spans.offsets) - 1
-    held, in_toxic = np.sort(np.concatenate(held)), np.concatenate(in_toxic)
+    held, in_toxic = np.concatenate(held), np.concatenate(in_toxic)
+    held.sort()
     features, hits = np.unique(in_toxic, return_counts=True)
     total = np.searchsorted(held, features, "right") - np.searchsorted(held, features)
     usual, share = (len(in_toxic) + 0.5) / (len(held) + 1), hits / total
@@ -129,6 +125,16 @@ def _telling_features(parts: list[_Sentences], toxic: np.ndarray) -> tuple[np.nd
     return features[telling], evidence[telling]
 
 
+def _occurrences(parts: list[_Sentences], features: np.ndarray) -> np.ndarray:
+    """For each occurrence of one of the features, its sentence among all, and which one it is."""
+    found, first = [], 0
+    for part in parts:
+        column = batches.look_up(features, part.features)
+        found.append(np.stack([part.owners + first, column])[:, column >= 0])
+        first += len(part.spans.starts)
+    return np.hstack(found)
+
+
 def _hazard(logits: np.ndarray) -> np.ndarray:
     """Minus the logarithm of the chance that a sentence is harmless. A noisy-or adds these up."""
     return np.logaddexp(0, logits + _BIAS) - np.logaddexp(0, _BIAS)
