@@ -180,6 +180,8 @@ def _links(
     texts = lookup_join(docs.select(identity(), "text"), wanted, ["doc"], "left_semi")
     placed = texts.dropDuplicates(["doc"]).join(places, "doc").drop("doc")
     tiles = placed.repartition(shuffle_partitions(placed), "tile").groupBy("tile")
-    return tiles.applyInArrow(
+    links = tiles.applyInArrow(
         lambda tile: sketches.confirmed_links(tile, similarity), "node long, component long"
     )
+    # Stored, or else each task would hold a second Python worker for the step that follows.
+    return materialize(links)
