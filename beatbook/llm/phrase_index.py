@@ -13,6 +13,10 @@ from beatbook.llm.expressions import PLAIN_WORD, ascii_lower, find_all
 from beatbook.operators.joins import lookup_join
 from beatbook.workspace import materialize, table_folder
 
+# Lists meet in stretches of this many words, so a word that fills a document is never paired up.
+_STRETCH_WORDS = 16
+_MATCH = ("doc", "phrase", "start", "end")
+
 
 def words_of(text: Column) -> Column:
     """The words of a text as the index sees them."""
@@ -45,9 +49,9 @@ def build_index(
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Every place where a phrase stands, or where each of its words is within ``slop`` of that.
 
-    ``phrases`` has a unique ``phrase`` and its ``terms``. A match has ``doc``, ``phrase``, the
-    ``start`` and exclusive ``end`` that its rarest word implies, and its ``displacement``: the
-    farthest that a word is from its place. That is zero for an exact match.
+    ``phrases`` has a unique ``phrase`` and its ``terms``. A match has ``doc``, ``phrase``,
+    ``start``, an exclusive ``end`` and its ``displacement``: the farthest that a word is from its
+    place. That is zero for an exact match.
     """
     postings = index.select("term", F.struct("doc_id", "text_hash").alias("doc"), "position")
     ranked = materialize(_rarest_first(postings, phrases))
@@ -64,27 +68,25 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
 
     candidates = lookup_join(anchors, probed, ["probe"], stored=True)
     start = F.col("anchor") - rarest.offset
-    match = ["doc", "phrase", "start", "end"]
-    expected = candidates.withColumns({"start": start, "end": start + F.size("slots")}).select(
-        *match, F.inline("slots")
-    )
-    expected = _around(expected.drop("postings"), F.col("start") + F.col("offset"), slop)
+    placed = candidates.withColumns({"start": start, "end": start + F.size("slots")})
     suspects = lookup_join(postings, anchors.select("doc").distinct(), ["doc"], "left_semi")
-    met = expected.join(suspects.hint("merge"), ["doc", "position", "term"])
-    nearest = met.groupBy(*match, "offset").agg(F.min(F.abs("shift")).alias("distance"))
-    counted = nearest.groupBy(*match).agg(
-        F.count("*").alias("words"), F.max("distance").alias("displacement")
-    )
-    return counted.filter(F.col("words") == F.col("end") - F.col("start")).drop("words")
+    return _complete(placed.select(*_MATCH, F.inline("slots")), suspects, slop)
 
 
 def _lists(postings: DataFrame, terms: DataFrame) -> DataFrame:
     return lookup_join(postings, terms.toDF("term").distinct(), ["term"], "left_semi")
 
 
-def _around(rows: DataFrame, place: Column, slop: int) -> DataFrame:
-    shifted = rows.withColumn("shift", F.explode(F.lit(list(range(-slop, slop + 1)))))
-    return shifted.withColumn("position", place + F.col("shift"))
+def _intersect(wanted: DataFrame, place: Column, postings: DataFrame, reach: int) -> DataFrame:
+    """Each wanted ``doc`` and ``term`` with the ``shift`` of every posting near ``place``."""
+
+    def stretch(position: Column) -> Column:
+        return F.floor(position / _STRETCH_WORDS).cast("int")
+
+    stretches = F.explode(F.sequence(stretch(place - reach), stretch(place + reach)))
+    filed = postings.withColumn("stretch", stretch(F.col("position"))).hint("merge")
+    met = wanted.withColumn("stretch", stretches).join(filed, ["doc", "stretch", "term"])
+    return met.withColumn("shift", F.col("position") - place).filter(F.abs("shift") <= reach)
 
 
 def _rarest_first(postings: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -101,7 +103,29 @@ def _anchors(postings: DataFrame, probes: DataFrame, slop: int) -> DataFrame:
     """Intersect the two lists of each probe: the places of its term that have the partner near."""
     anchored = postings.withColumnRenamed("position", "anchor")
     first = lookup_join(anchored, probes.select("probe.*"), ["term"])
-    shifted = _around(first, F.col("anchor") + F.col("gap"), slop)
-    second = _lists(postings, probes.select("probe.partner")).withColumnRenamed("term", "partner")
-    met = shifted.join(second.hint("merge"), ["doc", "position", "partner"], "left_semi")
-    return met.select("doc", "anchor", F.struct("term", "partner", "gap").alias("probe")).distinct()
+    wanted = first.withColumnsRenamed({"term": "rarest"}).withColumnsRenamed({"partner": "term"})
+    second = _lists(postings, probes.select("probe.partner"))
+    met = _intersect(wanted, F.col("anchor") + F.col("gap"), second, 2 * slop)
+    probe = F.struct(F.col("rarest").alias("term"), F.col("term").alias("partner"), "gap")
+    return met.select("doc", "anchor", probe.alias("probe")).distinct()
+
+
+def _complete(slots: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
+    """The candidates that have all their words, each moved to the start that fits them best.
+
+    The rarest word may itself be ``slop`` places off, so the others may be twice as far from it.
+    """
+    moves = range(-slop, slop + 1)
+    met = _intersect(slots, F.col("start") + F.col("offset"), postings, 2 * slop)
+    distances = F.array(*(F.min(F.abs(F.col("shift") - move)) for move in moves))
+    nearest = met.groupBy(*_MATCH, "offset").agg(distances.alias("distances"))
+    fits = (
+        F.struct(F.max(F.col("distances")[place]).alias("displacement"), F.lit(move).alias("move"))
+        for place, move in enumerate(moves)
+    )
+    counted = nearest.groupBy(*_MATCH).agg(
+        F.count("*").alias("words"), F.array_min(F.array(*fits)).alias("fit")
+    )
+    found = counted.filter(f"words = end - start AND fit.displacement <= {slop}")
+    moved = found.withColumns({edge: F.col(edge) + F.col("fit.move") for edge in ("start", "end")})
+    return moved.groupBy(*_MATCH).agg(F.min("fit.displacement").alias("displacement"))
