@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The two kinds of word: between ASCII white space, and between ASCII punctuation or white space.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# The two kinds of word: between ASCII white space, and between any ASCII but letters and digits.
+# Java tests listed characters in one bitmap, but ranges one after the other and many times slower.
+SPACED_WORD = r"\S+"
+PLAIN_WORD = "[^{}]+".format("".join(rf"\x{c:02x}" for c in range(128) if not chr(c).isalnum()))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
