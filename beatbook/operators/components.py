@@ -3,9 +3,11 @@
 Each pass sorts the edges, lets every task merge the nodes that its own edges connect, and keeps
 one new edge for each node that several tasks saw. The graph is expected to shrink by a constant
 factor at the least, and far faster where neighbours have similar ids. A node with very many edges
-is spread over tasks like any other run of rows.
+is spread over tasks like any other run of rows. Once the rest is measured to be no larger than a
+broadcast may be, one task finishes it.
 """
 
+import functools
 import itertools
 from collections.abc import Iterator
 
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.joins import lookup_join
+from beatbook.operators.sizing import fits_broadcast
 from beatbook.workspace import materialize
 
 # A task merges this many Arrow batches at a time, which bounds its memory.
@@ -29,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Edges that are found together tend to form dense knots, which shrink before any shuffle.
     edges = materialize(_merge_within_tasks(edges.toDF("node", "component"), seed=0))
     levels = []
-    while not edges.isEmpty():
+    while not fits_broadcast(edges):
         both_ways = edges.union(edges.select("component", "node")).orderBy("node", "component")
         seen = _merge_within_tasks(both_ways, seed=len(levels) + 1).groupBy("node")
         merged = materialize(seen.agg(F.collect_set("component").alias("parts")))
@@ -38,24 +41,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = level.select(F.explode("parts").alias("node"), "component")
         edges = materialize(links.filter("node != component").distinct())
 
-    labels = levels.pop() if levels else edges
+    labels = materialize(_merge_within_tasks(edges.coalesce(1), seed=0, batches=None))
     for level in reversed(levels):
         renamed = lookup_join(level, labels.toDF("component", "final"), ["component"], "left")
         labels = renamed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
-def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_within_tasks(
+    edges: DataFrame, seed: int, batches: int | None = _BATCHES_PER_MERGE
+) -> DataFrame:
     """Link each node to the one with the lowest draw among those that its task connects it to.
 
     Fresh draws in every pass keep an unlucky order of ids from slowing the shrinking down.
     """
     draws = (F.xxhash64(F.lit(seed), end).alias(f"{end}_draw") for end in edges.columns)
-    return edges.select("*", *draws).mapInArrow(_merge_batches, edges.schema.toNullable())
+    merge = functools.partial(_merge_batches, at_once=batches)
+    return edges.select("*", *draws).mapInArrow(merge, edges.schema.toNullable())
 
 
-def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while some := list(itertools.islice(batches, _BATCHES_PER_MERGE)):
+def _merge_batches(
+    batches: Iterator[pa.RecordBatch], at_once: int | None
+) -> Iterator[pa.RecordBatch]:
+    while some := list(itertools.islice(batches, at_once)):
         edges = pa.Table.from_batches(some)
         ends = pa.concat_arrays(edges["node"].chunks + edges["component"].chunks)
         ends = ends.dictionary_encode()
