@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from beatbook.llm import sketches
 from beatbook.llm.batches import text_udf
 from beatbook.llm.corpus import identity, join_back
+from beatbook.llm.expressions import let
 from beatbook.llm.sketches import Similarity
 from beatbook.operators.components import connected_components
 from beatbook.operators.joins import lookup_join
@@ -28,7 +29,7 @@ from beatbook.workspace import materialize
 # A cell is expected to hold at most this many nodes and this many shingles.
 _CELL_NODES = 256
 _CELL_SHINGLES = 2**18
-_MEMBER = ("node", "cell", "component", "n_shingles", "spare", "signature")
+_MEMBER = ("node", "doc", "component", "n_lists", "n_shingles", "spare", "signature")
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -74,10 +75,10 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = materialize(classes.withColumn("node", F.monotonically_increasing_id()))
 
     entered = materialize(_with_rarest_values(nodes))
-    crowds = materialize(connected_components(_links(docs, entered, _cells(entered), similarity)))
+    crowds = connected_components(_links(docs, _cells(entered), similarity))
     known = entered.drop("component").join(crowds, "node", "left")
     entered = materialize(known.withColumn("component", F.coalesce("component", "node")))
-    rest = _links(docs, entered, _unsettled_lists(entered), similarity)
+    rest = _links(docs, _unsettled_lists(entered), similarity)
     labelled = nodes.join(connected_components(crowds.union(rest)), "node", "left")
 
     grouped = materialize(
@@ -108,76 +109,94 @@ def _with_rarest_values(nodes: DataFrame) -> DataFrame:
     )
     joined = described.join(shared.groupBy("node").agg(by_rarity), "node")
     wanted = F.col("spare") + 1 - (F.col("retained") - F.size("shared"))
-    entries = F.transform(
-        F.slice("shared", 1, wanted.cast("int")),
-        lambda entry: F.struct(entry.value.alias("value"), _cell_of(entry).alias("cell")),
-    )
+    entries = F.slice("shared", 1, wanted.cast("int"))
     return joined.filter(wanted > 0).select(
         *described.drop("retained").columns,
-        F.sort_array(entries).alias("entries"),
+        entries.alias("entries"),
+        F.size(entries).alias("n_lists"),
         F.col("node").alias("component"),
     )
 
 
-def _cell_of(entry: Column) -> Column:
-    """A random, bounded part of the nodes of about this one's size that hold the entry's value."""
-    magnitude = F.ceil(F.log2("n_shingles"))
-    room = F.least(F.lit(_CELL_NODES), F.ceil(_CELL_SHINGLES / F.pow(2, magnitude)))
-    part = F.pmod(F.xxhash64("doc", entry.value), F.ceil(entry.holders / room))
-    return F.xxhash64(entry.value, room, part)
+def _bulk() -> Column:
+    """The share of a cell that a node takes up."""
+    by_size = F.pow(2, F.ceil(F.log2("n_shingles"))) / _CELL_SHINGLES
+    return F.least(F.greatest(by_size, F.lit(1 / _CELL_NODES)), F.lit(1.0))
 
 
 def _cells(entered: DataFrame) -> DataFrame:
-    """The cells of each node's two smallest entries, to be compared within themselves."""
-    placed = entered.withColumn("cell", F.explode(F.slice("entries.cell", 1, 2)))
-    cells = placed.groupBy("cell").agg(F.collect_list(F.struct(*_MEMBER)).alias("probes"))
-    return cells.filter(F.size("probes") > 1).select("probes", F.col("probes").alias("targets"))
+    """Random parts of two lists of each node, as blocks that are compared within themselves."""
+
+    def cell(entry: Column) -> Column:
+        part = F.pmod(F.xxhash64("doc", entry.value), F.ceil(entry.holders * _bulk()))
+        return F.struct(entry.value, _bulk(), part)
+
+    smallest_two = F.slice(F.sort_array(F.transform("entries", cell)), 1, 2)
+    placed = entered.withColumn("cell", F.explode(smallest_two)).groupBy("cell")
+    cells = placed.agg(F.collect_list(F.struct(*_MEMBER)).alias("probes"))
+    return cells.filter("size(probes) > 1").selectExpr("0L AS place", "probes", "probes AS targets")
 
 
 def _unsettled_lists(entered: DataFrame) -> DataFrame:
     """Blocks that bring each node outside a list's largest component together with all the list."""
-    postings = entered.withColumn("cell", F.col("entries")[0].cell).select(
-        F.explode("entries.value").alias("value"), F.struct(*_MEMBER).alias("member")
-    )
-    parts = postings.groupBy("value", "member.component").count().groupBy("value")
-    lists = parts.agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / _CELL_NODES).alias("rows"),
-        F.ceil(F.sum("count") / _CELL_NODES).alias("columns"),
+
+    def cells_for(bulk: Column) -> Column:
+        # In powers of two, so that the lists of one crowd are cut alike and share their tiles.
+        return F.pow(2, F.ceil(F.log2(F.greatest(bulk, F.lit(1.0))))).cast("long")
+
+    members = entered.select("entries", _bulk().alias("bulk"), F.struct(*_MEMBER).alias("member"))
+    postings = members.select(F.explode("entries.value").alias("value"), "bulk", "member")
+    parts = postings.groupBy("value", "member.component").agg(F.sum("bulk").alias("bulk"))
+    lists = parts.groupBy("value").agg(
+        F.count("*").alias("components"),
+        F.max_by("component", "bulk").alias("largest"),
+        cells_for(F.sum("bulk") - F.max("bulk")).alias("rows"),
+        cells_for(F.sum("bulk")).alias("columns"),
     )
-    unsettled = lookup_join(postings, lists.filter("rows > 0"), ["value"])
-
-    def side(own: str, other: str, name: str) -> DataFrame:
-        return unsettled.select(
-            "value",
-            (F.col("member.component") != F.col("largest")).alias("outside"),
-            F.pmod("member.cell", F.col(own)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+    unsettled = lookup_join(postings, lists.filter("components > 1").drop("components"), ["value"])
+
+    def side(nodes: DataFrame, own: str, other: str, name: str) -> DataFrame:
+        return nodes.select(
+            *("value", "rows", "columns"),
+            F.pmod(F.xxhash64("member.doc"), F.col(f"{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
             F.col("member").alias(name),
         )
 
-    probes, targets = side("rows", "columns", "probes"), side("columns", "rows", "targets")
-    both = probes.filter("outside").unionByName(targets, allowMissingColumns=True)
+    probes = side(unsettled.filter("member.component != largest"), "row", "column", "probes")
+    targets = side(unsettled, "column", "row", "targets")
+    place = F.xxhash64("rows", "columns", "row", "column").alias("place")
+    both = probes.unionByName(targets, True).select("value", place, "probes", "targets")
     # A block is small in bytes but not in work, so the partitions must not be merged.
-    keys = ["value", "rows", "columns"]
-    blocks = both.repartition(shuffle_partitions(both), *keys).groupBy(*keys)
+    blocks = both.repartition(shuffle_partitions(both), "value", "place").groupBy("value", "place")
     listed = blocks.agg(*(F.collect_list(name).alias(name) for name in ("probes", "targets")))
-    return listed.filter("size(probes) > 0 AND size(targets) > 0").select("probes", "targets")
+    return listed.filter("size(probes) > 0 AND size(targets) > 0").drop("value")
+
 
+def _links(docs: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """Confirmed links within the blocks. Only the texts of overlapping sketches are moved.
 
-def _links(
-    docs: DataFrame, entered: DataFrame, blocks: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Confirmed links within the blocks. Only the texts of overlapping sketches are moved."""
-    found = blocks.mapInArrow(
-        partial(sketches.overlapping, percent=similarity.percent),
-        "tile long, nodes array<struct<node:long,cell:long>>",
+    Similar nodes meet in many lists. Blocks at the same place with the same most listed target
+    become one tile, which therefore unites no more blocks than one node has lists.
+    """
+    overlapping = partial(sketches.overlapping, percent=similarity.percent)
+    anchor = F.array_max(F.transform("targets", lambda one: F.struct(one.n_lists, one.node))).node
+    found = blocks.mapInArrow(overlapping, blocks.schema.toNullable()).select(
+        F.xxhash64("place", anchor).alias("tile"),
+        F.transform(
+            F.concat("probes", "targets"), lambda one: F.struct(one.node, one.component, one.doc)
+        ).alias("members"),
     )
-    distinct = F.array_distinct(F.flatten(F.collect_list("nodes")))
-    places = found.groupBy("tile").agg(distinct.alias("nodes")).select("tile", F.inline("nodes"))
-    places = materialize(places.join(entered.select("node", "doc", "component"), "node"))
-    wanted = places.select("doc").distinct()
-    texts = lookup_join(docs.select(identity(), "text"), wanted, ["doc"], "left_semi")
+    # Sorted, a repeated member stands next to itself.
+    united = let(
+        F.sort_array(F.flatten(F.collect_list("members"))),
+        lambda listed: F.filter(listed, lambda one, i: ~one.eqNullSafe(F.get(listed, i - 1))),
+    )
+    members = found.groupBy("tile").agg(united.alias("members")).select("tile", F.inline("members"))
+    places = materialize(members.toDF("tile", "node", "component", "doc"))
+
+    named = docs.select(identity(), "text")
+    texts = lookup_join(named, places.select("doc"), ["doc"], "left_semi", stored=True)
     placed = texts.dropDuplicates(["doc"]).join(places, "doc").drop("doc")
     tiles = placed.repartition(shuffle_partitions(placed), "tile").groupBy("tile")
     links = tiles.applyInArrow(

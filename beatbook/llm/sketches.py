@@ -102,13 +102,12 @@ def sketch_texts(batch: TextBatch, similarity: Similarity) -> pa.Array:
     )
 
 
-def overlapping(lists: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Compare the ``probes`` of each row with its ``targets``, by size and by signature.
+def overlapping(blocks: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Compare the ``probes`` of each block with its ``targets``, by size and by signature.
 
-    Pairs are not written out. A pair that may be similar adds its two ``nodes`` to the ``tile`` of
-    their two cells.
+    Pairs are not written out. A block keeps its ``place`` and those members that have a partner.
     """
-    for rows in lists:
+    for rows in blocks:
         probes, targets = _members(rows["probes"]), _members(rows["targets"])
         row = batches.owners_of(probes["offsets"])
         partners = np.diff(targets["offsets"])[row]
@@ -121,9 +120,9 @@ def overlapping(lists: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
             a, b = a[open_pairs], b[open_pairs]
             common = _bits(probes["signature"][a] & targets["signature"][b])
             enough = common >= np.maximum(probes["least_bits"][a], targets["least_bits"][b])
-            a, b = a[enough], b[enough]
-            nodes, cells = (np.append(probes[key][a], targets[key][b]) for key in ("node", "cell"))
-            yield _nodes_by_tile(np.tile(probes["cell"][a] + targets["cell"][b], 2), nodes, cells)
+            probes["paired"][a[enough]] = targets["paired"][b[enough]] = True
+        kept = [rows["place"], _paired(rows["probes"], probes), _paired(rows["targets"], targets)]
+        yield pa.record_batch(kept, rows.schema.names).take(np.unique(row[probes["paired"]]))
 
 
 def confirmed_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -139,14 +138,13 @@ def confirmed_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     sketches = _padded_sketches(rank, offsets, similarity.sketch_size)
     members = _shared_as_bits(rank, holders, offsets)
 
-    node, cell, component = (tile[name].to_numpy() for name in ("node", "cell", "component"))
-    open_pairs = _alike_in_size(sizes[:, None], sizes, similarity.percent)
-    open_pairs &= (cell[:, None] != cell) | (cell == cell[0]).all()
-    pairs = np.argwhere(open_pairs & (component[:, None] < component)).T
-    words = pairs.shape[1] * max(similarity.sketch_size, members.shape[1])
-    links = []
-    for some in np.array_split(pairs, words // _STEP_WORDS + 1, axis=1):
-        a, b = likely = some[:, _estimate_passes(sketches[some[0]], sketches[some[1]], similarity)]
+    node, component = tile["node"].to_numpy(), tile["component"].to_numpy()
+    words_per_text, links = len(node) * max(similarity.sketch_size, members.shape[1]), []
+    for first, last in batches.steps(np.full(len(node), words_per_text), _STEP_WORDS):
+        open_pairs = _alike_in_size(sizes[first:last, None], sizes, similarity.percent)
+        open_pairs &= component[first:last, None] < component
+        a, b = pairs = np.argwhere(open_pairs).T + [[first], [0]]
+        a, b = likely = pairs[:, _estimate_passes(sketches[a], sketches[b], similarity)]
         common = _bits(members[a] & members[b])
         links.append(likely[:, 100 * common >= similarity.percent * (sizes[a] + sizes[b] - common)])
     linked = node[smallest_connected(np.hstack(links), len(node))]
@@ -190,19 +188,16 @@ def _bits(rows: np.ndarray) -> np.ndarray:
 
 def _members(lists: pa.ListArray) -> dict[str, np.ndarray]:
     flat = lists.flatten()
-    names = ("node", "cell", "component", "n_shingles", "spare")
+    names = ("component", "n_shingles", "spare")
     members = {name: flat.field(name).to_numpy() for name in names}
     members["signature"] = flat.field("signature").flatten().to_numpy().reshape(len(flat), -1)
     members["least_bits"] = _bits(members["signature"]) - members["spare"]
     members["offsets"] = batches.offsets_of(lists.value_lengths().to_numpy())
+    members["paired"] = np.zeros(len(flat), dtype=bool)
     return members
 
 
-def _nodes_by_tile(tiles: np.ndarray, nodes: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
-    order = np.lexsort((nodes, tiles))
-    tiles, nodes = tiles[order], nodes[order]
-    new = np.ones(len(tiles), dtype=bool)
-    new[1:] = (tiles[1:] != tiles[:-1]) | (nodes[1:] != nodes[:-1])
-    names, owners = np.unique(tiles[new], return_inverse=True)
-    members = batches.as_structs(node=nodes[new], cell=cells[order[new]])
-    return pa.record_batch({"tile": names, "nodes": batches.as_lists(owners, members, len(names))})
+def _paired(lists: pa.ListArray, members: dict[str, np.ndarray]) -> pa.ListArray:
+    kept = np.flatnonzero(members["paired"])
+    owners = batches.owners_of(members["offsets"])[kept]
+    return batches.as_lists(owners, lists.flatten().take(kept), len(lists))
