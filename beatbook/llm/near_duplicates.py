@@ -22,7 +22,7 @@ from beatbook.llm.corpus import identity, join_back
 from beatbook.llm.expressions import let
 from beatbook.llm.sketches import Similarity
 from beatbook.operators.components import connected_components
-from beatbook.operators.joins import lookup_join
+from beatbook.operators.joins import lookup_join, salted_join
 from beatbook.operators.sizing import shuffle_partitions
 from beatbook.workspace import materialize
 
@@ -102,7 +102,8 @@ def _with_rarest_values(nodes: DataFrame) -> DataFrame:
     postings = nodes.select("node", F.explode("sketch").alias("value"))
     counted = postings.groupBy("value").agg(F.count("*").alias("holders"))
     lists = materialize(counted.filter("holders > 1"))
-    shared = lookup_join(postings, lists, ["value"], stored=True, fact_rows="holders")
+    # The lists grow with the corpus, so they are never broadcast.
+    shared = salted_join(postings, lists, ["value"], left_rows="holders")
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("shared")
     described = nodes.select(
         "node", "first.doc", "n_shingles", "signature", "spare", F.size("sketch").alias("retained")
