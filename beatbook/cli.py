@@ -2,14 +2,12 @@
 
 import argparse
 import inspect
-import os
 from collections.abc import Callable, Sequence
 
 from beatbook.catalog import JOBS
 from beatbook.plans.ingest.loading import Source, ingest_to_parquet
 from beatbook.session import build_session
 from beatbook.sources.tables import MissingInput
-from beatbook.workspace import LOCAL_FOLDER_VARIABLE
 
 
 def _source(argument: str) -> tuple[str, str]:
@@ -75,7 +73,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(argv))
     command, show, save = (options.pop(name) for name in ("command", "show", "save"))
-    os.environ.setdefault(LOCAL_FOLDER_VARIABLE, os.path.abspath("beatbook-work"))
     spark = build_session(f"beatbook {command}")
     try:
         if command == "ingest":

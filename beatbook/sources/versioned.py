@@ -113,7 +113,8 @@ class VersionedTable(_SteppedTable):
         wanted = batch.select(column).distinct()
         if (few := collect_if_few(wanted.select(column, F.hash(column)))) is not None:
             values, hashes = (part.to_pylist() for part in few.columns)
-            return self._merged(before, lambda rows: rows.filter(rows[column].isin(values)), hashes)
+            listed = F.col(column).isin(values)
+            return self._merged(before, lambda rows: rows.filter(listed), hashes)
         keys = materialize(wanted)
         return self.read(before, lambda r: lookup_join(r, keys, [column], "left_semi", stored=True))
 

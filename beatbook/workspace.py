@@ -24,14 +24,16 @@ Result = TypeVar("Result")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. It is the same for every session that names it.
 
-    A session on a single machine may name it in the environment instead of in its settings.
+    A session on a single machine may name it in the environment instead of in its settings, and
+    otherwise gets a folder in its warehouse.
     """
     context = spark.sparkContext
     # Spark keeps an application's checkpoints in a sub-folder of its own.
     in_use = (context.getCheckpointDir() or "").rpartition("/")[0]
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder and re.fullmatch(r"local(\[.*\])?", context.master):
-        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
+        in_warehouse = child(spark.conf.get("spark.sql.warehouse.dir"), "beatbook-work")
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE, in_warehouse)
     if not folder:
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     if not in_use:

@@ -74,11 +74,11 @@ def test_a_run_id_leads_to_the_same_folder_from_every_application(monkeypatch):
         context = SimpleNamespace(
             master="local[2]", getCheckpointDir=lambda: checkpoint_dir, setCheckpointDir=str
         )
-        return run_folder(SimpleNamespace(conf={}, sparkContext=context), "report", None, "march")
+        session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "/house"}, sparkContext=context)
+        return run_folder(session, "report", None, "march")
 
     assert folder_of_run("/work/one") == folder_of_run("/work/two") == "/work/beatbook/report_march"
     monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/work")
     assert folder_of_run(None) == "/work/beatbook/report_march"
     monkeypatch.delenv(LOCAL_FOLDER_VARIABLE)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        folder_of_run(None)
+    assert folder_of_run(None) == "/house/beatbook-work/beatbook/report_march"

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from beatbook.plans.ingest.loading import Source, ingest_to_parquet
 from beatbook.sources.codebook import scan_codebook
 from beatbook.sources.csv_files import parse_delivery_lines, scan_csv, scan_csv_inferred
-from beatbook.sources.sinks import write_csv, write_parquet, write_text
+from beatbook.sources.sinks import in_written_order, write_csv, write_parquet, write_text
 from beatbook.sources.tables import MissingInput, read_reports, read_table
 from beatbook.sources.versioned import AppendOnlyTable, VersionedTable
 from tests.building import (
@@ -124,6 +124,12 @@ def test_upserts_replace_by_key_before_and_after_a_digest(spark, tmp_path):
     assert rows_of(table.read()) == [("d", 5)]
 
 
+def test_files_of_unequal_size_are_read_back_in_their_order(spark, tmp_path):
+    rising = spark.range(10, numPartitions=1).union(spark.range(10, 5000, numPartitions=2))
+    stored = in_written_order(write_parquet(rising, str(tmp_path)))
+    assert rows_of(stored) == [(number,) for number in range(5000)]
+
+
 def test_a_small_batch_reads_only_its_buckets(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], bucket_by="key")
     table.replace(0, spark.createDataFrame([(str(key), 0) for key in range(200)], SCHEMA))
