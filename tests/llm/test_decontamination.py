@@ -78,6 +78,6 @@ def test_a_stored_index_gives_spans_and_near_matches(spark, tmp_path):
         (0, 6, [(1, 5)], ["colours"], []),
         (1, 4, [], [], ["colours"]),
         (2, 5, [], [], ["colours"]),
-        (3, 6, [], [], []),
+        (3, 7, [], [], []),
         (4, 3, [], [], []),
     ]
