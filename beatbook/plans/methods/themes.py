@@ -64,20 +64,18 @@ def _theme_totals(model: DataFrame, themes: int) -> list[float]:
 
 def _reassign(meetings: DataFrame, model: DataFrame, totals: list[float], small: bool) -> DataFrame:
     """Expectation maximisation: share each meeting among the themes that could have caused it."""
-    for end, name in (("code", "own"), ("partner", "other")):
-        side = model.toDF(end, f"{name}_uses", name)
+    # The totals are applied to the model's few rows, so every step runs the same compiled code.
+    within_theme = F.zip_with("joint", F.lit(totals), lambda joint, total: joint / total)
+    for end, name, values in (("code", "own", "joint"), ("partner", "other", within_theme)):
+        side = model.select("code", "uses", values).toDF(end, f"{name}_uses", name)
         if small:
             meetings = meetings.join(F.broadcast(side), end)
         else:
             meetings = salted_join(meetings, side, [end], left_rows=f"{name}_uses")
-    causes = [f"own[{k}] * other[{k}] / totals[{k}]" for k in range(len(totals))]
-    explained = meetings.withColumn("totals", F.lit(totals)).selectExpr(
-        "*", f"weight / ({' + '.join(causes)}) AS surprise"
-    )
-    moved = (
-        f"max(own[{k}]) * pow(sum(surprise * other[{k}] / totals[{k}]), {_OVERSHOOT})"
-        for k in range(len(totals))
-    )
+    themes = range(len(totals))
+    causes = " + ".join(f"own[{k}] * other[{k}]" for k in themes)
+    explained = meetings.selectExpr("*", f"weight / ({causes}) AS surprise")
+    moved = (f"max(own[{k}]) * pow(sum(surprise * other[{k}]), {_OVERSHOOT})" for k in themes)
     raw = F.expr(f"array({', '.join(moved)})").alias("raw")
     return explained.groupBy("code").agg(F.sum("weight").alias("uses"), raw)
 
