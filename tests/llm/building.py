@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Every test corpus also has columns with the names that the operators use themselves.
 CLASHING_COLUMNS = (
     "_salt blob changed doc findings host kept key label mix n_words origin position replacements "
