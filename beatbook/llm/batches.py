@@ -40,9 +40,7 @@ class TextBatch:
 
     def words(self, word_bytes: bytes) -> Spans:
         """The longest runs of the bytes that ``word_bytes`` marks."""
-        inside = np.frombuffer(b"\0" + self.data.translate(word_bytes), dtype=bool)
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        starts, ends = edges[0::2].copy(), edges[1::2].copy()
+        starts, ends = runs_of(word_bytes, self.data)
         return Spans(starts, ends, np.searchsorted(starts, self.offsets))
 
     def slices(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
@@ -57,6 +55,13 @@ class TextBatch:
         return (places - firsts - skipped).astype(np.int32)
 
 
+def runs_of(marked: bytes, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the longest runs of marked bytes start and end. The last byte must not be marked."""
+    inside = np.frombuffer(b"\0" + data.translate(marked), dtype=bool)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[0::2].copy(), edges[1::2].copy()
+
+
 def steps(costs: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     """The bounds of consecutive runs that each cost at most ``budget`` beyond their first item."""
     spent = np.cumsum(costs, dtype=np.int64) // budget

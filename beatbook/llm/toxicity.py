@@ -6,6 +6,9 @@ teaches the model which sentences offend. Weights are never negative and a sente
 weighted word scores zero, so harmless text neither hides an insult nor adds up to one.
 """
 
+import functools
+import re
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +23,9 @@ from beatbook.llm.training import Sample, SampleBound, labelled_sample, minimise
 _FEATURE_BITS = 32
 _STEM_BYTES = (5, 7)
 _SENTENCE_ENDS = bytes(byte in b".!?\n" for byte in range(256))
+# The signs beyond ASCII that end a sentence.
+_WIDE_SENTENCE_ENDS = "。．！？؟۔।॥։።"
+_WIDE_CHARACTER = re.compile(rb"[\xc2-\xf4][\x80-\xbf]{1,3}")
 # A feature is fitted if its excess in toxic documents has this log-likelihood ratio.
 _LEAST_EVIDENCE = 3.0
 _BIAS = -6.0
@@ -67,8 +73,9 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, offending: float = 0.5) -> DataFrame:
     """For every row, even with a null or repeated id: ``doc_id``, ``score`` and ``sentences``.
 
-    Sentences end at ``.``, ``!``, ``?`` or a line feed. Each offending one has its ``start`` and
-    ``end`` in code points and its ``score``. A text without words has the lowest possible score.
+    Words are runs of letters, marks and digits of any script, in either case. Sentences end at a
+    full stop, an exclamation or question mark, or a line feed. Each offending one has its ``start``
+    and ``end`` in code points and its ``score``. A text without words has the lowest score.
     """
     judged = docs.select("doc_id", model.judge(F.col("text"), offending).alias("verdict"))
     return judged.select("doc_id", "verdict.*")
@@ -140,14 +147,24 @@ def _hazard(logits: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, logits + _BIAS) - np.logaddexp(0, _BIAS)
 
 
+@functools.lru_cache(maxsize=2**16)
+def _folded(encoded: bytes) -> bytes:
+    """A letter in lower case, and a sign as ASCII stops or spaces. The number of bytes stays."""
+    character = encoded.decode(errors="replace")[0]
+    if unicodedata.category(character)[0] not in "LMN":
+        return (b"." if character in _WIDE_SENTENCE_ENDS else b" ") * len(encoded)
+    lowered = character.lower().encode()
+    return lowered if len(lowered) == len(encoded) else encoded
+
+
 def _sentences(batch: TextBatch) -> _Sentences:
-    starts, ends, _ = batch.words(batches.ALPHANUMERIC)
-    stops = np.flatnonzero(np.frombuffer(batch.data.translate(_SENTENCE_ENDS), dtype=bool))
+    lowered = _WIDE_CHARACTER.sub(lambda found: _folded(found[0]), batch.data.lower())
+    starts, ends = batches.runs_of(batches.ALPHANUMERIC, lowered)
+    stops = np.flatnonzero(np.frombuffer(lowered.translate(_SENTENCE_ENDS), dtype=bool))
     words = np.union1d([0], np.searchsorted(starts, stops))
     owners = batches.owners_of(words).astype(np.int32)
     first, last = starts[words[:-1]], ends[words[1:] - 1]
 
-    lowered = batch.data.lower()
     features, sentences = [batches.hash_ranges(lowered, starts, ends)], [owners]
     for width in _STEM_BYTES:
         longer = np.flatnonzero(ends - starts > width)

@@ -8,7 +8,7 @@ import pytest
 
 from beatbook.llm.quality import grade_quality, train_quality_model
 from beatbook.llm.queries import quality_grades, toxicity_model, toxicity_scores
-from beatbook.llm.toxicity import drop_toxic
+from beatbook.llm.toxicity import drop_toxic, score_toxicity
 from beatbook.llm.training import SampleBound, labelled_sample
 from tests.building import rows_of
 from tests.comparison import assert_same_rows
@@ -67,6 +67,24 @@ def test_dropping_toxic_rows_leaves_even_very_long_clean_ones(spark, tmp_path):
     assert_same_rows(rows_of(kept.select("doc_id", "text")), expected)
 
 
+def test_an_insult_is_found_in_any_case_and_between_the_signs_of_any_script(spark, tmp_path):
+    model = toxicity_model(spark, corpus_folder(tmp_path / "labelled", *insulting_corpus()))
+    offending_sentences = {
+        "DU BLÖRK": ["DU BLÖRK"],
+        "such a “snarfhead” again": ["such a “snarfhead” again"],
+        "¡snarfhead!": ["snarfhead"],
+        "you\u00a0blörk😀": ["you\u00a0blörk"],
+        "İẞ 漢字。you blörk！漢字": ["you blörk"],
+        "“Élan” — ¿qué? 😀": [],
+    }
+    scored = score_toxicity(documents(spark, tmp_path, numbered(offending_sentences)), model)
+    found = {
+        text: [text[start:end] for start, end, _ in row.sentences]
+        for text, row in zip(offending_sentences, sorted(scored.collect()))
+    }
+    assert found == offending_sentences
+
+
 def test_a_sample_keeps_its_bounds_favours_the_rare_label_and_takes_whole_texts(spark, tmp_path):
     docs = documents(spark, tmp_path, numbered(["long " * 1000] + ["ten bytes."] * 999))
     labels = spark.range(1000).selectExpr("id AS doc_id", "int(id < 100) AS label")
