@@ -1,4 +1,4 @@
-"""Finding e-mail addresses, IP addresses, card, insurance and phone numbers, and people's names."""
+"""Finding e-mail and IP addresses, account, card, insurance and phone numbers, and names."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +23,20 @@ GIVEN_NAMES = {
 }
 # Forms of address that announce a name.
 TITLES = "Mr Mrs Ms Miss Mx Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
+# Small words that may stand before a surname.
+PARTICLES = "da de del den der di du la le van von zu".split()
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"(?::\p{XDigit}{1,4}+)"
 # The formats of personal data, in the order in which they are tried.
 FORMATS = {
-    "email": r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "email": (
+        r"(?:[\p{LC}\d][\p{LC}\d._%+-]{0,63}+|\p{Lo}(?<!\p{Lo}{2})\p{Lo}{0,63}+)@"
+        r"(?:(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}|(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24})"
+    ),
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv6": rf"(?i:[23]\p{{XDigit}}{{3}}|fe80)(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})",
+    "account": r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,5}(?: ?\d{1,3})?",
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "insurance": r"\d{3}-\d{2}-\d{4}",
     "phone": (
@@ -37,25 +45,28 @@ FORMATS = {
     ),
 }
 
-_START, _END = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
+# Only letters with a case continue a word: Chinese or Thai put no space around a number.
+_START, _END = r"(?<![\p{LC}\d])", r"(?![\p{LC}\d])"
 _FORMATTED = "|".join(FORMATS.values())
 _NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_FURTHER_NAME = rf" (?:\p{{Lu}}\. ?|(?:{'|'.join(PARTICLES)}) |[ODd]['’]){{0,3}}+{_NAME_WORD}"
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:(?:{'|'.join(TITLES)})\.?|{_GIVEN})"
-    rf" {_NAME_WORD}(?:[ -]{_NAME_WORD})?"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.?{_FURTHER_NAME})(?:(?:{'|'.join(TITLES)})\.?|{_GIVEN})"
+    rf"{_FURTHER_NAME}(?:{_FURTHER_NAME})?(?:-{_NAME_WORD})?"
 )
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
     """One row per mention: ``doc``, ``start`` and ``end`` in code points, ``mention`` and ``kind``.
 
-    A person is a title or a known given name followed by capitalised words. Each of those words is
-    a mention of kind ``name`` wherever it stands in the same text, so a bare surname is found too.
+    A person is a title or a known given name followed by capitalised words, with any initials and
+    particles between. Each of those words is a mention of kind ``name`` wherever it stands in the
+    same text, so a bare surname is found too, as is one in capitals.
     """
     text = F.col("text")
     people = F.array_join(find_all(text, _bounded(_PERSON)), " ")
-    names = F.array_except(find_all(people, _NAME_WORD), F.lit(TITLES))
+    names = F.transform(F.array_except(find_all(people, _NAME_WORD), F.lit(TITLES)), F.upper)
 
     def matches(pattern: str) -> Column:
         return F.zip_with(
@@ -65,10 +76,10 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         )
 
     def mentions(known: Column) -> Column:
-        with_names = F.filter(
-            matches(f"{_FORMATTED}|{_NAME_WORD}"),
-            lambda found: found.mention.rlike(r"[\d@]") | F.array_contains(known, found.mention),
-        )
+        def is_personal(found: Column) -> Column:
+            return found.mention.rlike(r"[\d@]") | F.array_contains(known, F.upper(found.mention))
+
+        with_names = F.filter(matches(rf"{_FORMATTED}|{_NAME_WORD}|\p{{Lu}}{{2,62}}+"), is_personal)
         return F.when(F.size(known) > 0, with_names).otherwise(matches(_FORMATTED))
 
     # Every format holds a digit or an at sign, which is far quicker to rule out.

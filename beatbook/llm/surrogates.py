@@ -26,8 +26,16 @@ _ALPHABETS = {
     r"\p{IsCyrillic}": "бвгдзклмнпрст",
     "[αεηιουωάέήίόύώ]": "αεηιου",
     r"\p{IsGreek}": "βγδκλμνπρστφχ",
+    r"\p{IsArmenian}": "աբգդեիլկմնոսվտր",
+    r"\p{IsHebrew}": "אבגדהוזחטילמנסרשת",
+    r"\p{IsArabic}": "ابتجحدرسعفقكلمنهوي",
+    r"\p{IsHangul}": "가나다라마바사아자차카타파하",
+    r"\p{IsHiragana}": "あいうえおかきくけこさしすせそ",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシスセソ",
+    r"\p{IsHan}": "山川林田石木水火金土日月天文安平",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
+_HEXADECIMAL = {"[0-9a-f]": "0123456789abcdef"}
 # Endings of surnames that mark a gender, and so are kept.
 _GENDERED_ENDING = "(?<=..)(ова|ева|ина|ская|ов|ев|ин|ский|ος|ης|ας|ου|ska|ski|ová)$"
 _COUNTRY_CODE = r"^\+\d{1,3}(?=[ .(-])"
@@ -99,27 +107,27 @@ def _given_name_cycle(key: str) -> dict[str, str]:
 
 
 def _is_number() -> Column:
-    return F.col("kind").isin("card", "insurance", "phone")
+    return F.col("kind").isin("account", "card", "insurance", "phone")
 
 
 def _entity() -> Column:
-    """A number's digits without the country code, and anything else in lower case."""
-    digits = F.regexp_replace("mention", rf"{_COUNTRY_CODE}|\D", "")
+    """A number without its separators and dialling code, and anything else in lower case."""
+    digits = F.regexp_replace("mention", rf"{_COUNTRY_CODE}|[^A-Z\d]", "")
     return F.when(_is_number(), digits).otherwise(F.lower("mention"))
 
 
 def _in_format_of_mention() -> Column:
     mention, surrogate = F.col("mention"), F.col("surrogate")
     layout = F.zip_with(
-        F.split(F.regexp_replace(mention, _COUNTRY_CODE, ""), r"\d"),
+        F.split(F.regexp_replace(mention, _COUNTRY_CODE, ""), r"[A-Z\d]"),
         F.split(surrogate, ""),
         lambda separator, digit: F.concat_ws("", separator, digit),
     )
     number = F.concat(F.regexp_extract(mention, _COUNTRY_CODE, 0), F.array_join(layout, ""))
     return (
         F.when(_is_number(), number)
+        .when((mention == F.upper(mention)) & (mention != F.lower(mention)), F.upper(surrogate))
         .when(F.col("kind") == "name", F.initcap(surrogate))
-        .when(mention == F.upper(mention), F.upper(surrogate))
         .otherwise(surrogate)
     )
 
@@ -129,10 +137,12 @@ def _draw(key: str, attempt: int) -> Column:
     kind, entity = F.col("kind"), F.col("entity")
     growth = max(0, attempt + 1 - _SAME_LENGTH_DRAWS)
     more_letters, more_digits = F.lit(("ba" * growth)[:growth]), F.lit("0" * growth)
+    # The female and the male form of a surname share a seed, and so remain one family.
+    root = F.when(kind == "name", F.regexp_replace(entity, _GENDERED_ENDING, "")).otherwise(entity)
 
     def candidate(seed: Column) -> Column:
-        stem = F.concat(more_letters, F.regexp_replace(entity, _GENDERED_ENDING, ""))
-        name = F.concat(_respell(stem, seed), F.regexp_extract(entity, _GENDERED_ENDING, 0))
+        stem = _respell(F.concat(more_letters, root), seed)
+        name = F.concat(stem, F.regexp_extract(entity, _GENDERED_ENDING, 0))
         # The ending .example is reserved, so no surrogate is anyone's real address.
         mailbox = F.concat(more_letters, F.regexp_replace(entity, r"\.[^.]+$", ""))
         # The first digit tells a card's network or a phone's trunk prefix.
@@ -142,17 +152,19 @@ def _draw(key: str, attempt: int) -> Column:
             F.when(kind == "name", name)
             .when(kind == "email", F.concat(_respell(mailbox, seed), F.lit(".example")))
             .when(kind == "ip", _ip_address(entity, seed, same_widths=not growth))
+            .when(kind == "ipv6", _long_ip_address(entity, seed, same_widths=not growth))
+            .when(kind == "account", _account(entity, seed))
             .when(kind == "card", let(number, lambda digits: _with_checksum_of(entity, digits)))
             .otherwise(number)
         )
 
-    inner = F.sha2(F.concat_ws("\0", F.lit(key), kind, entity, F.lit(str(attempt))), 256)
+    inner = F.sha2(F.concat_ws("\0", F.lit(key), kind, root, F.lit(str(attempt))), 256)
     return let(F.sha2(F.concat(F.lit(key), inner), 256), candidate)
 
 
-def _respell(text: Column, seed: Column) -> Column:
+def _respell(text: Column, seed: Column, alphabets: dict[str, str] = _ALPHABETS) -> Column:
     def other(character: Column, place: Column) -> Column:
-        fitting = (F.when(character.rlike(like), pool) for like, pool in _ALPHABETS.items())
+        fitting = (F.when(character.rlike(like), pool) for like, pool in alphabets.items())
         return let(
             F.coalesce(*fitting, character),
             lambda pool: F.substring(pool, _below(F.length(pool), seed, place) + 1, 1),
@@ -174,6 +186,32 @@ def _ip_address(entity: Column, seed: Column, same_widths: bool) -> Column:
     return F.array_join(F.transform(F.split(entity, r"\."), octet), ".")
 
 
+def _long_ip_address(entity: Column, seed: Column, same_widths: bool) -> Column:
+    """The first group tells the scope of an IPv6 address, and stays."""
+
+    def widened(group: Column) -> Column:
+        return F.when(group != "", F.lpad(group, 4, "0")).otherwise(group)
+
+    groups = F.split(F.substr(entity, F.lit(5)), ":")
+    rest = F.array_join(groups if same_widths else F.transform(groups, widened), ":")
+    return F.concat(F.substring(entity, 1, 4), _respell(rest, seed, _HEXADECIMAL))
+
+
+def _account(entity: Column, seed: Column) -> Column:
+    """An IBAN of the same country, with valid check digits."""
+
+    def append(remainder: Column, sign: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(sign, 36, 10)).cast("int") % 97
+
+    def checked(number: Column) -> Column:
+        signs = F.split(F.concat(number, country, F.lit("00")), "")
+        check = 98 - F.aggregate(signs, F.lit(0), append)
+        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), number)
+
+    country = F.substring(entity, 1, 2)
+    return let(F.upper(_respell(F.substr(entity, F.lit(5)), seed)), checked)
+
+
 def _with_checksum_of(original: Column, digits: Column) -> Column:
     """Choose the last digit so that the Luhn check passes if and only if the original's does."""
     body = F.substring(digits, 1, F.length(digits) - 1)

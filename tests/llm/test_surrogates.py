@@ -3,6 +3,7 @@
 All names, addresses and numbers in this file are made up for the tests.
 """
 
+import ipaddress
 import re
 
 import pytest
@@ -23,6 +24,10 @@ TEXTS = [
     "Ольга Квиблова и Иван Квиблов",
     "Η Ελένη Κουίμπλου",
     "Version 1.2.3.4.5 of 2024-01-02 costs 1234567 at 999.1.1.1. Ask Maria. The End @ home",
+    "John F. Quibble, Hans von Snarf and Dr. O'Grumble met. QUIBBLE WON, said the PRESS.",
+    "请写信给jo.34@mail.example.com或者致电017-555-0113谢谢。用户@例子.测试",
+    "From 2001:db8::8a2e:7334, 2001:DB8::8A2E:7334 and 2001:db8:1:2:3:4:5:6; face::add at 10:20:30",
+    "Pay DE36 0000 0000 0000 0000 00, that is DE36000000000000000000, or GB00TEST00000012345678.",
 ]
 PLANTED = "jo.34@mail.example.com"
 
@@ -56,7 +61,8 @@ def test_only_the_spans_change(rewritten):
             assert original[span.start : span.end] != span.replacement
             original = original[: span.start] + span.replacement + original[span.end :]
         assert (row.text, row.n_chars, row.spans) == (original, len(original), "spans")
-    assert [len(row.replacements) for row in rewritten[: len(TEXTS)]] == [3, 4, 4, 2, 6, 4, 2, 0]
+    counts = [len(row.replacements) for row in rewritten[: len(TEXTS)]]
+    assert counts == [3, 4, 4, 2, 6, 4, 2, 0, 6, 3, 3, 3]
 
 
 def test_one_entity_has_one_surrogate_in_each_mentions_format(rewritten):
@@ -80,11 +86,39 @@ def test_names_keep_their_gender_their_script_and_their_family(rewritten):
     assert later == [family, family, woman] and re.fullmatch("[A-Z][a-z]{6}", family)
     woman, her_surname, man, his_surname = replacements(rewritten[5])
     assert woman in GIVEN_NAMES["cyrillic", "female"] and man in GIVEN_NAMES["cyrillic", "male"]
-    assert re.fullmatch("[А-Я][а-я]{4}ова [А-Я][а-я]{4}ов", f"{her_surname} {his_surname}")
+    assert re.fullmatch("[А-Я][а-я]{4}ов", his_surname) and her_surname == f"{his_surname}а"
     woman, surname = replacements(rewritten[6])
     assert woman in GIVEN_NAMES["greek", "female"] and re.fullmatch("[Α-Ω][α-ω]{6}ου", surname)
 
 
+def test_a_surname_is_found_after_an_initial_or_a_particle_and_in_capitals(rewritten):
+    _, family, john, *_ = replacements(rewritten[4])
+    hans, snarf, grumble = replacements(rewritten[8])[2:5]
+    assert rewritten[8].text == (
+        f"{john} F. {family}, {hans} von {snarf} and Dr. O'{grumble} met. "
+        f"{family.upper()} WON, said the PRESS."
+    )
+
+
+def test_data_is_found_in_a_script_without_spaces_and_the_words_around_it_stay(rewritten):
+    email, phone = replacements(rewritten[0])[0], replacements(rewritten[1])[1]
+    sentence, _, address = rewritten[9].text.partition("。")
+    assert sentence == f"请写信给{email}或者致电{phone}谢谢"
+    assert re.fullmatch(r"[\u4e00-\u9fff]{2}@[\u4e00-\u9fff]{2}\.example", address)
+
+
+def test_long_ip_addresses_and_bank_accounts_stay_well_formed(rewritten):
+    short, shouted, full = replacements(rewritten[10])
+    assert shouted == short.upper() and "::" in short and full.count(":") == 7
+    assert {ipaddress.ip_address(address).version for address in (short, full)} == {6}
+
+    grouped, plain, british = replacements(rewritten[11])
+    assert outline(grouped) == "DE00 0000 0000 0000 0000 00" and grouped.replace(" ", "") == plain
+    assert re.fullmatch(r"GB\d\d[A-Z]{4}\d{14}", british)
+    for account in (plain, british):
+        assert int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97 == 1
+
+
 def test_odd_rows_are_each_rewritten_with_the_corpus_wide_surrogate(rewritten):
     expected = [row[:2] for row in odd_rows(replacements(rewritten[0])[0])]
     assert_same_rows([row[:2] for row in rewritten[len(TEXTS) :]], expected)
