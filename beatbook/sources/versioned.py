@@ -12,6 +12,7 @@ A step that was cut short is invisible and is simply run again; a finished one i
 A table has one writer at a time. Superseded steps are never deleted here.
 """
 
+import functools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,8 @@ from beatbook.sources.sinks import write_parquet
 from beatbook.workspace import child, materialize
 
 Step = tuple[int, str]
-Hashes = Sequence[int] | None
+# Given how many buckets a step has, the numbers of those to read. None reads them all.
+Buckets = Callable[[int], set[int]] | None
 Selection = Callable[[DataFrame], DataFrame]
 
 
@@ -108,15 +110,29 @@ class VersionedTable(_SteppedTable):
         return self._merged(self.next_version() if before is None else before, only, None)
 
     def read_matching(self, batch: DataFrame, before: int) -> DataFrame:
-        """The rows before a version whose ``bucket_by`` value occurs in ``batch``."""
+        """The rows before a version whose ``bucket_by`` value occurs in ``batch``.
+
+        Only the buckets of those values are opened, however many the values are.
+        """
         column = self.bucket_by
         wanted = batch.select(column).distinct()
         if (few := collect_if_few(wanted.select(column, F.hash(column)))) is not None:
             values, hashes = (part.to_pylist() for part in few.columns)
             listed = F.col(column).isin(values)
-            return self._merged(before, lambda rows: rows.filter(listed), hashes)
+            return self._merged(
+                before, lambda rows: rows.filter(listed), lambda count: {h % count for h in hashes}
+            )
         keys = materialize(wanted)
-        return self.read(before, lambda r: lookup_join(r, keys, [column], "left_semi", stored=True))
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, keys, [column], "left_semi", stored=True)
+
+        @functools.cache
+        def touched(count: int) -> set[int]:
+            numbers = keys.select(F.pmod(F.hash(column), count)).distinct()
+            return {number for (number,) in numbers.collect()}
+
+        return self._merged(before, matching, touched)
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that one upsert wrote."""
@@ -159,14 +175,14 @@ class VersionedTable(_SteppedTable):
         dealt = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
         write_parquet(dealt.sortWithinPartitions("bucket", self.bucket_by), path, "bucket")
 
-    def _step(self, kind: str, version: int, hashes: Hashes) -> DataFrame:
-        """A step's rows: all of them, or those in the buckets of the given hashes."""
+    def _step(self, kind: str, version: int, wanted: Buckets) -> DataFrame:
+        """A step's rows: all of them, or those in the wanted buckets."""
         path = self._path(kind, version)
-        some = None if hashes is None else next(child_names(self.spark, path, "bucket=*"), None)
+        some = None if wanted is None else next(child_names(self.spark, path, "bucket=*"), None)
         if some is None:
             return self._scan([path])
         count = int(some.rpartition("-")[2])
-        numbers = ",".join({str(value % count) for value in hashes})
+        numbers = ",".join(map(str, wanted(count)))
         buckets = child_names(self.spark, path, f"bucket={{{numbers}}}-of-{count}")
         return self._scan([child(path, name) for name in buckets])
 
@@ -192,20 +208,20 @@ class VersionedTable(_SteppedTable):
             version -= 1
         return None, changes
 
-    def _merged(self, before: int, only: Selection, hashes: Hashes) -> DataFrame:
+    def _merged(self, before: int, only: Selection, wanted: Buckets) -> DataFrame:
         snapshot, changes = self._live_steps(before)
         if snapshot is None:
-            return self._newest(changes, only, hashes) if changes else self._scan([])
-        base = only(self._step("snapshot", snapshot, hashes))
+            return self._newest(changes, only, wanted) if changes else self._scan([])
+        base = only(self._step("snapshot", snapshot, wanted))
         if not changes:
             return base
-        newest = self._newest(changes, only, hashes)
+        newest = self._newest(changes, only, wanted)
         kept = lookup_join(base, newest.select(*self.keys), self.keys, "left_anti")
         return newest.unionByName(kept)
 
-    def _newest(self, changes: Sequence[Step], only: Selection, hashes: Hashes) -> DataFrame:
+    def _newest(self, changes: Sequence[Step], only: Selection, wanted: Buckets) -> DataFrame:
         """Each key's row from the last of these steps that has one."""
-        steps = (self._step(kind, v, hashes).withColumn("_step", F.lit(v)) for v, kind in changes)
+        steps = (self._step(kind, v, wanted).withColumn("_step", F.lit(v)) for v, kind in changes)
         rows = only(union_by_name(*steps))
         if len(changes) == 1:
             return rows.select(*self.schema.names)

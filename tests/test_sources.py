@@ -130,7 +130,8 @@ def test_files_of_unequal_size_are_read_back_in_their_order(spark, tmp_path):
     assert rows_of(stored) == [(number,) for number in range(5000)]
 
 
-def test_a_small_batch_reads_only_its_buckets(spark, tmp_path):
+@pytest.mark.parametrize("too_large_to_list", [False, True])
+def test_a_batch_reads_only_its_buckets(spark, request, tmp_path, too_large_to_list):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], bucket_by="key")
     table.replace(0, spark.createDataFrame([(str(key), 0) for key in range(200)], SCHEMA))
     with settings(spark, {"spark.sql.shuffle.partitions": "5"}):
@@ -142,6 +143,8 @@ def test_a_small_batch_reads_only_its_buckets(spark, tmp_path):
     for file in tmp_path.glob("*/bucket=*/*.parquet"):
         if file.parent.name not in (f"bucket={hashed % 8}-of-8", f"bucket={hashed % 5}-of-5"):
             file.write_text("made unreadable for the test")
+    if too_large_to_list:
+        request.getfixturevalue("as_if_large")
     assert rows_of(table.read_matching(batch, before=2)) == [("150", 0)]
 
 
