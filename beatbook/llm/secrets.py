@@ -49,11 +49,19 @@ GENERIC_RULES = (
     Rule("access", "AKIA[A-Z0-9]{12,}"),
     Rule("hex", "[0-9a-f]{32,}"),
 )
+# A key runs to its closing line, through headers and the escapes and quotes of source code. One
+# that was cut off runs as far as it looks like Base64.
+_KEY_LABEL = "[A-Z0-9 ]{0,16}PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_KEY = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_CUT_OFF_KEY = r"(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)*+"
 # Credentials whose published format gives them away.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----(?:\s*+[A-Za-z0-9+/=]{16,}+)*+"),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    Rule("code_host_token", "gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("bearer_token", r"Bearer [\w.~+/-]{32,}+=*"),
+    Rule("code_host_token", r"gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{36,}|glpat-[\w-]{20,}"),
+    Rule("cloud_key", r"AIza[\w-]{35}"),
+    Rule("payment_key", "[rs]k_live_[A-Za-z0-9]{24,}"),
     Rule("chat_token", "xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("url_password", r"://[^\s/:@]++:[^\s/@]{3,}+@"),
 )
