@@ -1,4 +1,4 @@
-"""The licence names and standard notices that a scan looks for."""
+"""The licence names, standard notices and tags that a scan looks for."""
 
 from typing import NamedTuple
 
@@ -81,4 +81,28 @@ NOTICES = (
     Template("all-rights-reserved", "All rights reserved"),
 )
 
-TEMPLATES = NAMES + NOTICES
+# Identifiers from the SPDX licence list, with their labels.
+_SPDX_LABELS = {
+    "AGPL-3.0": "agpl",
+    "Apache-2.0": "apache-2.0",
+    "BSD-2-Clause": "bsd",
+    "BSD-3-Clause": "bsd",
+    "CC-BY-4.0": "cc-by",
+    "CC0-1.0": "cc0",
+    "EPL-2.0": "epl-2.0",
+    "GPL-2.0": "gpl-2.0",
+    "GPL-3.0": "gpl-3.0",
+    "ISC": "isc",
+    "LGPL-2.1": "lgpl",
+    "LGPL-3.0": "lgpl",
+    "MIT": "mit",
+    "MPL-2.0": "mpl-2.0",
+    "Unlicense": "unlicense",
+}
+# The one line that many source files carry instead of a notice.
+TAGS = tuple(
+    Template(label, f"SPDX-License-Identifier: {identifier}")
+    for identifier, label in _SPDX_LABELS.items()
+)
+
+TEMPLATES = NAMES + NOTICES + TAGS

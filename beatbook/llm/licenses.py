@@ -19,6 +19,7 @@ from beatbook.llm.batches import TextBatch
 from beatbook.llm.license_templates import TEMPLATES, Template
 
 _INDEXED_WORDS = 8
+_AGREEING_VOTES = 2
 # A word may stand this many places off, as after a few insertions or omissions.
 _DRIFT = 3
 _SHIFTS = sorted(range(-_DRIFT, _DRIFT + 1), key=abs)
@@ -90,7 +91,9 @@ def _build_index(templates: Sequence[Template]) -> _Index:
         keys = [_locate(phrase, words) for phrase in template.key_phrases or [template.text]]
         weights = np.log(1 + len(texts) / np.array([holders[word] for word in words]))
         patterns.append(_Pattern(np.array(words, dtype=np.uint64), weights / weights.sum(), keys))
-        rarest = np.argsort(-weights, kind="stable")[:_INDEXED_WORDS]
+        # Where every word is mandatory, none can be missing, so no spare ones are indexed.
+        indexed = _INDEXED_WORDS if template.key_phrases else _AGREEING_VOTES
+        rarest = np.argsort(-weights, kind="stable")[:indexed]
         postings += [(words[position], number, position) for position in rarest]
     hashes, numbers, positions = zip(*sorted(postings))
     words, counts = np.unique(np.array(hashes, dtype=np.uint64), return_counts=True)
@@ -99,7 +102,7 @@ def _build_index(templates: Sequence[Template]) -> _Index:
         batches.offsets_of(counts),
         np.array(numbers),
         np.array(positions),
-        np.minimum(np.bincount(numbers), 2),
+        np.minimum(np.bincount(numbers), _AGREEING_VOTES),
         patterns,
         [template.label for template in templates],
     )

@@ -54,6 +54,19 @@ def test_notices_survive_small_edits_but_not_the_loss_of_a_key_phrase(spark, tmp
     assert found[0].score == 1 and 0.9 < found[1].score < 1
 
 
+def test_a_tag_is_enough_but_a_bare_identifier_is_not(spark, tmp_path):
+    texts = {
+        "// SPDX-License-Identifier: MIT\nint main();": "mit",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "gpl-2.0",
+        "# SPDX-License-Identifier: LGPL-3.0-only": "lgpl",
+        "# spdx-license-identifier: BSD-3-Clause\n# SPDX-License-Identifier: ISC": "bsd,isc",
+        "SPDX-License-Identifier: GPL-1.0": "",
+        "They studied at MIT and wrote about GPL-2.0.": "",
+    }
+    found = sorted(license_labels(spark, corpus_folder(tmp_path, numbered(texts))).collect())
+    assert [(row.labels, row.n_base) for row in found] == [(labels, 0) for labels in texts.values()]
+
+
 def test_every_template_finds_itself_and_a_bad_one_is_refused(spark, tmp_path):
     docs = documents(spark, tmp_path, numbered(template.text for template in TEMPLATES))
     matches = scan_licenses(docs).selectExpr("doc_id", "inline(matches)")
