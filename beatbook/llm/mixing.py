@@ -72,11 +72,12 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
     sources = _with_targets(sized, weight, recipe)
     documents = lookup_join(sized, sources, ["origin"], stored=True).drop("origin")
 
-    targets = sources.filter("target > 0").agg(F.sum("target"), F.min("target"))
-    words, smallest = targets.fillna(0.0).first()
+    bidders = sources.filter("target > 0")
+    targets = bidders.agg(F.count("*"), F.sum("target"), F.min("target"))
+    count, words, smallest = targets.fillna(0.0).first()
     fine = max(1, smallest // recipe.least_blocks, -(-words // recipe.most_small_blocks))
     block_words = min(recipe.block_words, int(fine))
-    blocks = _apportion(sources, round(words / block_words), block_words, recipe)
+    blocks = _apportion(bidders, count, round(words / block_words), block_words, recipe)
     quotas = blocks.groupBy("shard", "source").agg(F.count("*").alias("blocks"))
     cut = _cut_into_blocks(documents, blocks, block_words, recipe)
     pieces = cut.join(blocks.drop("source"), ["source_rank", "turn"]).drop("source_rank", "turn")
@@ -126,10 +127,18 @@ def _with_targets(sized: DataFrame, weight: Column, recipe: Recipe) -> DataFrame
     return sources.withColumn("target", target).drop("weight")
 
 
-def _apportion(sources: DataFrame, total: int, block_words: int, recipe: Recipe) -> DataFrame:
-    """The ``total`` highest quotients. ``turn`` counts the earlier blocks of the same source."""
-    most = F.least(F.floor(recipe.repeats * F.col("source_size") / block_words), F.lit(total))
-    able = sources.withColumn("most", most).filter("most > 0 AND target > 0")
+def _apportion(
+    sources: DataFrame, count: int, total: int, block_words: int, recipe: Recipe
+) -> DataFrame:
+    """The ``total`` highest quotients. ``turn`` counts the earlier blocks of the same source.
+
+    No source gets two blocks beyond its whole share before all ``count`` sources have theirs, and
+    by then at most ``count`` blocks are left. Later quotients cannot win, and are not listed.
+    """
+    supply = F.floor(recipe.repeats * F.col("source_size") / block_words)
+    within_reach = F.ceil(F.col("target") / block_words) + count
+    most = F.least(supply, within_reach, F.lit(total))
+    able = sources.withColumn("most", most).filter("most > 0")
     # One source may have billions of quotients, so they are listed in runs, by many tasks.
     runs = able.withColumn(
         "run", F.explode(F.sequence(F.lit(0), F.col("most") - 1, F.lit(_QUOTIENTS_PER_ROW)))

@@ -76,3 +76,11 @@ def test_shards_get_the_highest_quotients_and_blocks_hold_equally_many_words(spa
 
     reseeded = plan_mix(docs, weight, recipe._replace(seed=1)).pieces.select("doc.doc_id", "epoch")
     assert set(rows_of(reseeded)) != set(uses)
+
+
+def test_blocks_that_many_small_sources_cannot_fill_all_go_to_the_large_one(spark, tmp_path):
+    rows = [(0, "w " * 1000, "large")] + [(n, "w w w", f"small {n}") for n in range(1, 41)]
+    recipe = Recipe(block_words=10, most_small_blocks=1)
+    mix = plan_mix(documents(spark, tmp_path, rows), F.lit(1), recipe)
+    assert set(rows_of(mix.documents.select("target"))) == {(760.0,), (9.0,)}
+    assert rows_of(mix.quotas) == [(0, "large", 112)]
