@@ -1,4 +1,4 @@
-"""Finding e-mail and IP addresses, account, card, insurance and phone numbers, and names."""
+"""Finding e-mail, IP and street addresses, account, card, insurance and phone numbers and names."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,10 @@ GIVEN_NAMES = {
 TITLES = "Mr Mrs Ms Miss Mx Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
 # Small words that may stand before a surname.
 PARTICLES = "da de del den der di du la le van von zu".split()
+# The last word of an English street name.
+STREET_TYPES = "Ave Avenue Blvd Boulevard Drive Lane Rd Road St Street Terrace".split()
 
+_NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"(?::\p{XDigit}{1,4}+)"
 # The formats of personal data, in the order in which they are tried.
@@ -43,12 +46,12 @@ FORMATS = {
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}[ .-]\d{1,4}(?:[ .-]\d{6,8}|(?:[ .-]\d{2,4}){2,4})|\+\d{8,15}"
     ),
+    "street": rf"[1-9]\d{{0,4}}+(?: {_NAME_WORD}){{1,3}} (?:{'|'.join(STREET_TYPES)})",
 }
 
 # Only letters with a case continue a word: Chinese or Thai put no space around a number.
 _START, _END = r"(?<![\p{LC}\d])", r"(?![\p{LC}\d])"
 _FORMATTED = "|".join(FORMATS.values())
-_NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _FURTHER_NAME = rf" (?:\p{{Lu}}\. ?|(?:{'|'.join(PARTICLES)}) |[ODd]['’]){{0,3}}+{_NAME_WORD}"
 _PERSON = (

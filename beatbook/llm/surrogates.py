@@ -127,7 +127,7 @@ def _in_format_of_mention() -> Column:
     return (
         F.when(_is_number(), number)
         .when((mention == F.upper(mention)) & (mention != F.lower(mention)), F.upper(surrogate))
-        .when(F.col("kind") == "name", F.initcap(surrogate))
+        .when(F.col("kind").isin("name", "street"), F.initcap(surrogate))
         .otherwise(surrogate)
     )
 
@@ -153,6 +153,7 @@ def _draw(key: str, attempt: int) -> Column:
             .when(kind == "email", F.concat(_respell(mailbox, seed), F.lit(".example")))
             .when(kind == "ip", _ip_address(entity, seed, same_widths=not growth))
             .when(kind == "ipv6", _long_ip_address(entity, seed, same_widths=not growth))
+            .when(kind == "street", _street_address(entity, seed, more_digits))
             .when(kind == "account", _account(entity, seed))
             .when(kind == "card", let(number, lambda digits: _with_checksum_of(entity, digits)))
             .otherwise(number)
@@ -197,6 +198,13 @@ def _long_ip_address(entity: Column, seed: Column, same_widths: bool) -> Column:
     return F.concat(F.substring(entity, 1, 4), _respell(rest, seed, _HEXADECIMAL))
 
 
+def _street_address(entity: Column, seed: Column, more_digits: Column) -> Column:
+    """Another house in another street of the same type. No house number starts with a zero."""
+    rest, street_type = (F.regexp_extract(entity, r"^\d(.*)( \S+)$", group) for group in (1, 2))
+    first = (_below(F.lit(9), seed, F.lit(-1)) + 1).cast("string")
+    return F.concat(first, _respell(F.concat(more_digits, rest), seed), street_type)
+
+
 def _account(entity: Column, seed: Column) -> Column:
     """An IBAN of the same country, with valid check digits."""
 

@@ -28,6 +28,7 @@ TEXTS = [
     "请写信给jo.34@mail.example.com或者致电017-555-0113谢谢。用户@例子.测试",
     "From 2001:db8::8a2e:7334, 2001:DB8::8A2E:7334 and 2001:db8:1:2:3:4:5:6; face::add at 10:20:30",
     "Pay DE36 0000 0000 0000 0000 00, that is DE36000000000000000000, or GB00TEST00000012345678.",
+    "From 12 Old Quibble Street to 7 Snarf Rd. and 12 Old Quibble Street: 3 Long Roads, 1 Lane",
 ]
 PLANTED = "jo.34@mail.example.com"
 
@@ -62,7 +63,7 @@ def test_only_the_spans_change(rewritten):
             original = original[: span.start] + span.replacement + original[span.end :]
         assert (row.text, row.n_chars, row.spans) == (original, len(original), "spans")
     counts = [len(row.replacements) for row in rewritten[: len(TEXTS)]]
-    assert counts == [3, 4, 4, 2, 6, 4, 2, 0, 6, 3, 3, 3]
+    assert counts == [3, 4, 4, 2, 6, 4, 2, 0, 6, 3, 3, 3, 3]
 
 
 def test_one_entity_has_one_surrogate_in_each_mentions_format(rewritten):
@@ -119,6 +120,13 @@ def test_long_ip_addresses_and_bank_accounts_stay_well_formed(rewritten):
         assert int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97 == 1
 
 
+def test_a_street_address_keeps_its_outline_and_its_type_of_street(rewritten):
+    home, other, home_again = replacements(rewritten[12])
+    assert home == home_again and re.fullmatch(r"[1-9]\d [A-Z][a-z]{2} [A-Z][a-z]{6} Street", home)
+    assert re.fullmatch("[1-9] [A-Z][a-z]{4} Rd", other)
+    assert not re.search("Quibble|Snarf", rewritten[12].text)
+
+
 def test_odd_rows_are_each_rewritten_with_the_corpus_wide_surrogate(rewritten):
     expected = [row[:2] for row in odd_rows(replacements(rewritten[0])[0])]
     assert_same_rows([row[:2] for row in rewritten[len(TEXTS) :]], expected)
