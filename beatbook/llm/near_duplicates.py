@@ -23,6 +23,7 @@ from beatbook.llm.expressions import let
 from beatbook.llm.sketches import Similarity
 from beatbook.operators.components import connected_components
 from beatbook.operators.joins import lookup_join, salted_join
+from beatbook.operators.ordering import with_position
 from beatbook.operators.sizing import shuffle_partitions
 from beatbook.workspace import materialize
 
@@ -193,14 +194,25 @@ def _links(docs: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFr
         F.sort_array(F.flatten(F.collect_list("members"))),
         lambda listed: F.filter(listed, lambda one, i: ~one.eqNullSafe(F.get(listed, i - 1))),
     )
-    members = found.groupBy("tile").agg(united.alias("members")).select("tile", F.inline("members"))
-    places = materialize(members.toDF("tile", "node", "component", "doc"))
+    tiles = found.groupBy("tile").agg(united.alias("members"))
+    return _confirm(docs, tiles, similarity)
 
+
+def _confirm(docs: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Bring the texts of each tile's ``members`` together, and link the similar ones.
+
+    Most tiles are tiny and a few are full. They are dealt to the tasks in turn, the largest first,
+    since by hash several full ones would meet in one task.
+    """
+    numbered = with_position(tiles, [F.size("members").desc(), "tile"], "number")
+    places = numbered.select("number", F.inline("members")).toDF("tile", "node", "component", "doc")
     named = docs.select(identity(), "text")
     texts = lookup_join(named, places.select("doc"), ["doc"], "left_semi", stored=True)
     placed = texts.dropDuplicates(["doc"]).join(places, "doc").drop("doc")
-    tiles = placed.repartition(shuffle_partitions(placed), "tile").groupBy("tile")
-    links = tiles.applyInArrow(
+
+    tasks = shuffle_partitions(placed)
+    dealt = placed.withColumn("task", (F.col("tile") % tasks).cast("int"))
+    links = dealt.repartitionById(tasks, "task").groupBy("task", "tile").applyInArrow(
         lambda tile: sketches.confirmed_links(tile, similarity), "node long, component long"
     )
     # Stored, or else each task would hold a second Python worker for the step that follows.
