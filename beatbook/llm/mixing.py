@@ -1,8 +1,10 @@
-"""Mixing sources to target weights by Sainte-Laguë apportionment of equal blocks of words.
+"""Mixing sources to target weights by Sainte-Laguë apportionment of blocks of words.
 
-The mix has a fixed number of blocks. They go one by one to the source with the highest quotient
-``target / (2 * blocks so far + 1)``, and consecutive blocks form a shard. Every shard thus has a
-whole-number quota per source, and every run of shards from the first is itself a fair mix.
+Every source gets its target, to the nearest word, as equal blocks and a short last one for the
+rest. The places in the mix go one by one to the source with the highest quotient
+``target / (2 * blocks so far + 1)``, where a short block counts as its fraction of that 1, and
+consecutive blocks form a shard. Every shard thus has a whole-number quota per source, and in every
+run of shards from the first, all sources have the same part of their targets, give or take a block.
 
 A source's documents are then laid end to end in a seeded order, starting over when they run out,
 and its blocks are cut from that line. No document is used again before all others of its source.
@@ -29,6 +31,7 @@ class Recipe(NamedTuple):
     The mix holds ``share`` times the words of the corpus, and no word more than ``repeats`` times.
     Blocks have ``block_words`` words. They are made smaller if the smallest target would get fewer
     than ``least_blocks``, though not so small that the mix gets more than ``most_small_blocks``.
+    Their size decides how finely the sources alternate, and never how many words a source gets.
     """
 
     share: float = 1.0
@@ -73,13 +76,12 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
     documents = lookup_join(sized, sources, ["origin"], stored=True).drop("origin")
 
     bidders = sources.filter("target > 0")
-    targets = bidders.agg(F.count("*"), F.sum("target"), F.min("target"))
-    count, words, smallest = targets.fillna(0.0).first()
+    words, smallest = bidders.agg(F.sum("target"), F.min("target")).fillna(0.0).first()
     fine = max(1, smallest // recipe.least_blocks, -(-words // recipe.most_small_blocks))
     block_words = min(recipe.block_words, int(fine))
-    blocks = _apportion(bidders, count, round(words / block_words), block_words, recipe)
+    blocks = _apportion(bidders, block_words, recipe)
     quotas = blocks.groupBy("shard", "source").agg(F.count("*").alias("blocks"))
-    cut = _cut_into_blocks(documents, blocks, block_words, recipe)
+    cut = _cut_into_blocks(documents, block_words, recipe)
     pieces = cut.join(blocks.drop("source"), ["source_rank", "turn"]).drop("source_rank", "turn")
     return Mix(documents.drop("source_rank"), quotas, pieces)
 
@@ -127,42 +129,37 @@ def _with_targets(sized: DataFrame, weight: Column, recipe: Recipe) -> DataFrame
     return sources.withColumn("target", target).drop("weight")
 
 
-def _apportion(
-    sources: DataFrame, count: int, total: int, block_words: int, recipe: Recipe
-) -> DataFrame:
-    """The ``total`` highest quotients. ``turn`` counts the earlier blocks of the same source.
+def _granted() -> Column:
+    """The words that a source has in the mix."""
+    return F.round("target").cast("long")
 
-    No source gets two blocks beyond its whole share before all ``count`` sources have theirs, and
-    by then at most ``count`` blocks are left. Later quotients cannot win, and are not listed.
-    """
-    supply = F.floor(recipe.repeats * F.col("source_size") / block_words)
-    within_reach = F.ceil(F.col("target") / block_words) + count
-    most = F.least(supply, within_reach, F.lit(total))
-    able = sources.withColumn("most", most).filter("most > 0")
+
+def _apportion(sources: DataFrame, block_words: int, recipe: Recipe) -> DataFrame:
+    """All blocks by falling quotient. ``turn`` counts the earlier blocks of the same source."""
+    able = sources.withColumn("most", F.ceil(_granted() / block_words)).filter("most > 0")
     # One source may have billions of quotients, so they are listed in runs, by many tasks.
     runs = able.withColumn(
         "run", F.explode(F.sequence(F.lit(0), F.col("most") - 1, F.lit(_QUOTIENTS_PER_ROW)))
     ).repartition(shuffle_partitions(sources), "source_rank", "run")
     last = F.least(F.col("run") + _QUOTIENTS_PER_ROW, F.col("most")) - 1
     turns = runs.withColumn("turn", F.explode(F.sequence("run", last)))
-    quotient = (F.col("target") / (2 * F.col("turn") + 1)).alias("quotient")
+    filled = F.least(_granted() / block_words - F.col("turn"), F.lit(1.0))
+    quotient = (F.col("target") / (2 * F.col("turn") + filled)).alias("quotient")
     bids = turns.select("source", "source_rank", "turn", quotient)
     won = with_position(bids, [F.desc("quotient"), "source_rank", "turn"], "place")
-    blocks = won.withColumn("block", F.col("place") - 1).filter(F.col("block") < total)
+    blocks = won.withColumn("block", F.col("place") - 1)
     shard = F.floor(F.col("block") / recipe.shard_blocks).alias("shard")
     return blocks.select("source", "source_rank", "turn", shard, "block")
 
 
-def _cut_into_blocks(
-    documents: DataFrame, blocks: DataFrame, block_words: int, recipe: Recipe
-) -> DataFrame:
+def _cut_into_blocks(documents: DataFrame, block_words: int, recipe: Recipe) -> DataFrame:
     """The parts of documents that fall into each ``turn`` of their source."""
     draw = F.xxhash64(F.lit(recipe.seed), "doc").alias("draw")
-    drawn = documents.filter("size > 0").drop("target").select("*", draw)
+    wanted = documents.withColumn("granted", _granted()).filter("size > 0 AND granted > 0")
+    drawn = wanted.drop("target").select("*", draw)
     lined_up = with_running_total(drawn, ["draw", "doc", "row"], "size", "before", ["source_rank"])
-    granted = blocks.groupBy("source_rank").agg((F.count("*") * block_words).alias("granted"))
     epochs = F.sequence(F.lit(0), F.floor((F.col("granted") - 1) / F.col("source_size")))
-    uses = lookup_join(lined_up, granted, ["source_rank"]).withColumn("epoch", F.explode(epochs))
+    uses = lined_up.withColumn("epoch", F.explode(epochs))
     start = F.col("epoch") * F.col("source_size") + F.col("before")
     end = F.least(start + F.col("size"), "granted")
     turns = F.sequence(F.floor(start / block_words), F.floor((end - 1) / block_words))

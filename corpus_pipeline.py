@@ -46,7 +46,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into the equal blocks of a mix whose sources weigh 1, 2, 3, 1, ..."""
+    """Cut the documents into the blocks of a mix whose sources weigh 1, 2, 3, 1, ..."""
     return mixed_texts(docs, plan_mix(docs, rotating_weight()))
 
 

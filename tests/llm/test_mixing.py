@@ -43,14 +43,14 @@ def test_odd_rows_are_mixed_near_their_targets_and_alike_on_every_run(spark, tmp
         taken[row.source, row.target] += row.taken
         assert row.taken <= 3 * row.size
         assert not row.size or abs(row.taken / row.size - row.target / row.source_size) <= 1
-    assert all(words == pytest.approx(target, abs=25) for (_, target), words in taken.items())
+    assert all(words == pytest.approx(target, abs=0.5) for (_, target), words in taken.items())
 
     with settings(spark, AS_IF_LARGE):
         again = source_mix(spark, corpus_folder(tmp_path / "b", rows[::-1]))
         assert_same_rows(rows_of(again), list(map(tuple, found)))
 
 
-def test_shards_get_the_highest_quotients_and_blocks_hold_equally_many_words(spark, tmp_path):
+def test_shards_get_the_highest_quotients_and_only_last_blocks_are_short(spark, tmp_path):
     rng, weights = random.Random(1), {"a": 5, "b": 2, "c": 2, "d": 1, "e": 0}
     rows = [(n, f" {prose(rng, 25)}\n{prose(rng, 15)}", "abcde"[n % 5]) for n in range(50)]
     docs = documents(spark, tmp_path, rows)
@@ -58,11 +58,15 @@ def test_shards_get_the_highest_quotients_and_blocks_hold_equally_many_words(spa
     recipe = Recipe(block_words=16, least_blocks=1, shard_blocks=7)
     mix = plan_mix(docs, weight, recipe)
 
-    won, quotas = Counter(), Counter()
-    for block in range(2000 // 16):
-        winner = max(weights, key=lambda source: weights[source] / (2 * won[source] + 1))
+    left = {source: 200 * share for source, share in weights.items()}
+    won, quotas, sizes = Counter(), Counter(), {}
+    for block in range(124 + 2):
+        bids = {source: min(16, words) for source, words in left.items() if words}
+        winner = max(bids, key=lambda source: weights[source] / (32 * won[source] + bids[source]))
         won[winner] += 1
+        left[winner] -= bids[winner]
         quotas[block // 7, winner] += 1
+        sizes[block, winner] = bids[winner]
     assert_same_rows(rows_of(mix.quotas), [(*key, blocks) for key, blocks in quotas.items()])
 
     blocks, uses = Counter(), defaultdict(str)
@@ -70,7 +74,7 @@ def test_shards_get_the_highest_quotients_and_blocks_hold_equally_many_words(spa
         blocks[piece.mix.block, piece.source] += len(spaced_words(piece.text))
         uses[piece.doc_id, piece.mix.epoch] += piece.text
         assert (piece.n_chars, piece.row) == (len(piece.text), "row")
-    assert list(blocks.values()) == [16] * 125
+    assert blocks == sizes and sorted(sizes.values()) == [8] * 2 + [16] * 124
     assert all(rows[doc_id][1].startswith(text) for (doc_id, _), text in uses.items())
     assert sum(rows[doc_id][1] != text for (doc_id, _), text in uses.items()) <= 4
 
@@ -78,9 +82,25 @@ def test_shards_get_the_highest_quotients_and_blocks_hold_equally_many_words(spa
     assert set(rows_of(reseeded)) != set(uses)
 
 
-def test_blocks_that_many_small_sources_cannot_fill_all_go_to_the_large_one(spark, tmp_path):
+def test_sources_too_small_to_fill_a_block_keep_their_share(spark, tmp_path):
     rows = [(0, "w " * 1000, "large")] + [(n, "w w w", f"small {n}") for n in range(1, 41)]
     recipe = Recipe(block_words=10, most_small_blocks=1)
     mix = plan_mix(documents(spark, tmp_path, rows), F.lit(1), recipe)
+    small = [source for _, _, source in rows[1:]]
     assert set(rows_of(mix.documents.select("target"))) == {(760.0,), (9.0,)}
-    assert rows_of(mix.quotas) == [(0, "large", 112)]
+    taken = dict(rows_of(mix.pieces.groupBy("source").sum("n_words")))
+    assert taken == {"large": 760, **dict.fromkeys(small, 9)}
+    assert_same_rows(rows_of(mix.quotas), [(0, "large", 76), *((0, name, 1) for name in small)])
+
+
+def test_every_source_meets_its_target_in_the_blocks_of_a_huge_corpus(spark, tmp_path):
+    sizes = {"large": 30_000, "middling": 1300, "small": 500, "tiny": 1}
+    docs = documents(spark, tmp_path, [(size, "w " * size, name) for name, size in sizes.items()])
+    mix = plan_mix(docs, F.lit(1), Recipe(most_small_blocks=1))
+    taken, blocks = Counter(), Counter()
+    for piece in mixed_texts(docs, mix).collect():
+        taken[piece.source] += len(spaced_words(piece.text))
+        blocks[piece.mix.block, piece.source] += len(spaced_words(piece.text))
+    assert dict(taken) == {"large": 26_398, "middling": 3900, "small": 1500, "tiny": 3}
+    assert [block for block, _ in sorted(blocks)] == list(range(17))
+    assert [blocks[key] for key in sorted(blocks) if key[1] == "middling"] == [2048, 1852]
