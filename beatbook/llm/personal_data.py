@@ -53,19 +53,21 @@ FORMATS = {
 _START, _END = r"(?<![\p{LC}\d])", r"(?![\p{LC}\d])"
 _FORMATTED = "|".join(FORMATS.values())
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_FURTHER_NAME = rf" (?:\p{{Lu}}\. ?|(?:{'|'.join(PARTICLES)}) |[ODd]['’]){{0,3}}+{_NAME_WORD}"
+_TITLE = "|".join(TITLES)
+_FURTHER_NAME = rf" (?:\p{{Lu}}\. ?|(?:{'|'.join(PARTICLES)}) |[ODd]['’])*+{_NAME_WORD}"
+# The run never gives a word back, so each word checks its own end. A title's dot does not end it.
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.?{_FURTHER_NAME})(?:(?:{'|'.join(TITLES)})\.?|{_GIVEN})"
-    rf"{_FURTHER_NAME}(?:{_FURTHER_NAME})?(?:-{_NAME_WORD})?"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.?{_FURTHER_NAME})(?:(?:{_TITLE})\.?|{_GIVEN})"
+    rf"(?:(?:\.(?<= (?:{_TITLE})\.))?{_FURTHER_NAME}{_END}|-{_NAME_WORD}{_END})++"
 )
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
     """One row per mention: ``doc``, ``start`` and ``end`` in code points, ``mention`` and ``kind``.
 
-    A person is a title or a known given name followed by capitalised words, with any initials and
-    particles between. Each of those words is a mention of kind ``name`` wherever it stands in the
-    same text, so a bare surname is found too, as is one in capitals.
+    A person is a title or a known given name and the whole run of capitalised words after it, with
+    any initials, particles and hyphens between. Each of those words is a mention of kind ``name``
+    wherever it stands in the same text, so a bare surname is found too, as is one in capitals.
     """
     text = F.col("text")
     people = F.array_join(find_all(text, _bounded(_PERSON)), " ")

@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from beatbook.llm.personal_data import GIVEN_NAMES
+from beatbook.llm.personal_data import GIVEN_NAMES, find_mentions
 from beatbook.llm.surrogates import assign_surrogates, pseudonymize
 from tests.building import rows_of
 from tests.comparison import assert_same_rows
@@ -101,6 +101,22 @@ def test_a_surname_is_found_after_an_initial_or_a_particle_and_in_capitals(rewri
     )
 
 
+def test_a_name_is_found_to_its_last_word(spark, tmp_path):
+    names = {
+        "Dr. John Paul Quibble left. Then it rained.": "John Paul Quibble",
+        "Juan Carlos Quíbblez Snárfez": "Juan Carlos Quíbblez Snárfez",
+        "Ms. Anna-Maria Quibble-Snarf-Grumble von Zorp": "Anna Maria Quibble Snarf Grumble Zorp",
+        "Prof. A. B. C. van der Snarf": "Snarf",
+        "Mr. John Quibble Dr. Snarf and Herr Prof. Dr. Grumble": "John Quibble Snarf Grumble",
+        "John Paul Quibble Room4": "John Paul Quibble",
+        "Dr. " + "Quibble " * 5000 + "Snarf": "Quibble " * 5000 + "Snarf",
+    }
+    found = [[] for _ in names]
+    for row in find_mentions(documents(spark, tmp_path, numbered(names))).sort("start").collect():
+        found[row.doc.doc_id].append(row.mention)
+    assert found == [words.split() for words in names.values()]
+
+
 def test_data_is_found_in_a_script_without_spaces_and_the_words_around_it_stay(rewritten):
     email, phone = replacements(rewritten[0])[0], replacements(rewritten[1])[1]
     sentence, _, address = rewritten[9].text.partition("。")
