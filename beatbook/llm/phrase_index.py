@@ -114,13 +114,18 @@ def _complete(slots: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
     """The candidates that have all their words, each moved to the start that fits them best.
 
     The rarest word may itself be ``slop`` places off, so the others may be twice as far from it.
+    Of equally good fits the shortest move wins, so an exact match stays at its own start.
     """
     moves = range(-slop, slop + 1)
     met = _intersect(slots, F.col("start") + F.col("offset"), postings, 2 * slop)
     distances = F.array(*(F.min(F.abs(F.col("shift") - move)) for move in moves))
     nearest = met.groupBy(*_MATCH, "offset").agg(distances.alias("distances"))
     fits = (
-        F.struct(F.max(F.col("distances")[place]).alias("displacement"), F.lit(move).alias("move"))
+        F.struct(
+            F.max(F.col("distances")[place]).alias("displacement"),
+            F.lit(abs(move)).alias("length"),
+            F.lit(move).alias("move"),
+        )
         for place, move in enumerate(moves)
     )
     counted = nearest.groupBy(*_MATCH).agg(

@@ -44,6 +44,7 @@ def corpus(tmp_path_factory) -> tuple[str, list[tuple]]:
     benchmark += [(None, "no name"), (20, None), (21, "?!"), (22, "never seen at all")]
     texts = [babble(rng.randint(0, 200)) for _ in range(60)]
     texts += ["c " * 9, "c " * 500, "LONE", "alone", "é x", "É X", "has no name", PASSAGE[4:-7]]
+    texts += ["lone lone", "x lone Lone LONE x lone"]
     rows = numbered(texts) + odd_rows(PASSAGE.upper())
     # Two texts under one id, which would hold a window if their postings were mixed.
     rows += [(500, PASSAGE.replace("two", "x"), None), (500, PASSAGE.replace("six", "x"), None)]
