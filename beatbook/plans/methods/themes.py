@@ -3,9 +3,11 @@
 A report has about three codes, too few for a topic model to learn from one report at a time. The
 biterm model (Yan, Guo, Lan and Cheng, 2013) learns from how often two codes meet instead. Those
 counts and the model are both tables over all codes, and each fitting step joins them and adds up.
-Only one total per theme ever leaves the cluster.
+Only the likelihood and one total per theme ever leave the cluster.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,19 +19,25 @@ from beatbook.plans.methods.code_sets import code_pairs, code_sets
 from beatbook.plans.preparation.enrichment import code_descriptions
 from beatbook.sources.sinks import write_parquet
 from beatbook.sources.tables import read_codebook, read_reports
-from beatbook.workspace import materialize, run_folder
+from beatbook.workspace import materialize, run_folder, table_folder
 
 _SMOOTHING = 0.01
 # Each step is stretched by this power, which about halves their number.
 _OVERSHOOT = 1.8
+_TOLERANCE = 1e-5
 _CODES_IN_LABEL = 3
 
 
-def fit_themes(sets: DataFrame, themes: int, steps: int = 20, seed: int = 0) -> DataFrame:
+def fit_themes(
+    sets: DataFrame, themes: int, *, tolerance: float = _TOLERANCE, seed: int = 0
+) -> DataFrame:
     """The model: for each ``theme`` and each ``code`` that meets another, their ``probability``.
 
-    Themes are numbered from 1, the most common first.
+    Themes are numbered from 1, the most common first. The fit goes on, however many steps it takes,
+    until one changes the mean log-likelihood of a meeting by no more than ``tolerance``.
     """
+    if not tolerance > 0:
+        raise ValueError("the tolerance must be above zero")
     # A report's pairs weigh as much as its codes together, so a very long list cannot dominate.
     pairs = code_pairs(sets).filter("code_a != code_b").groupBy("code_a", "code_b")
     one_way = pairs.agg(F.sum(1 / (F.size("codes") - 1)).alias("weight"))
@@ -38,12 +46,19 @@ def fit_themes(sets: DataFrame, themes: int, steps: int = 20, seed: int = 0) ->
 
     draws = (F.pmod(F.xxhash64(F.lit(seed), F.lit(theme), "code"), 997) for theme in range(themes))
     start = F.array(*(F.pow(draw + 1, 4) for draw in draws)).alias("raw")
-    model = _rescaled(meetings.groupBy("code").agg(F.sum("weight").alias("uses"), start))
+    codes = meetings.groupBy("code").agg(F.sum("weight").alias("uses"), start)
+    model = _rescaled(codes.withColumn("likelihood", F.lit(0.0)))
     small = fits_broadcast(model)
-    for _ in range(steps):
-        model = _rescaled(_reassign(meetings, model, _theme_totals(model, themes), small))
+    totals, _ = _summary(model, themes)
+    power, likelihood, gain = _OVERSHOOT, -math.inf, math.inf
+    while abs(gain) > tolerance:
+        model = _rescaled(_reassign(meetings, model, totals, power, small))
+        totals, reached = _summary(model, themes)
+        likelihood, gain = reached, reached - likelihood
+        # Stretched steps could swing back and forth for ever; plain ones are sure to settle.
+        if gain < 0:
+            power = 1.0
 
-    totals = _theme_totals(model, themes)
     by_size = sorted(range(themes), key=lambda theme: -totals[theme])
     shares = F.array(*(F.col("joint")[theme] / sum(totals) for theme in by_size))
     listed = model.select("code", F.posexplode(shares).alias("place", "probability"))
@@ -55,14 +70,21 @@ def _rescaled(model: DataFrame) -> DataFrame:
     whole = F.aggregate("raw", F.lit(0.0), lambda total, value: total + value)
     scaled = derive(model, scale=F.col("uses") / whole)
     joint = F.transform("raw", lambda value: value * F.col("scale") + _SMOOTHING)
-    return materialize(scaled.select("code", "uses", joint.alias("joint")))
+    rows = scaled.select("code", "uses", "likelihood", joint.alias("joint"))
+    # A checkpoint would keep Spark's size estimate, which every step squares until planning stalls.
+    return write_parquet(rows, table_folder(model.sparkSession, "theme_step"))
 
 
-def _theme_totals(model: DataFrame, themes: int) -> list[float]:
-    return list(model.selectExpr(*(f"ifnull(sum(joint[{k}]), 1)" for k in range(themes))).first())
+def _summary(model: DataFrame, themes: int) -> tuple[list[float], float]:
+    """Each theme's total, and the mean log-likelihood of a meeting before the latest step."""
+    sums = (f"ifnull(sum(joint[{k}]), 1)" for k in range(themes))
+    *totals, likelihood = model.selectExpr(*sums, "ifnull(sum(likelihood) / sum(uses), 0)").first()
+    return totals, likelihood
 
 
-def _reassign(meetings: DataFrame, model: DataFrame, totals: list[float], small: bool) -> DataFrame:
+def _reassign(
+    meetings: DataFrame, model: DataFrame, totals: list[float], power: float, small: bool
+) -> DataFrame:
     """Expectation maximisation: share each meeting among the themes that could have caused it."""
     # The totals are applied to the model's few rows, so every step runs the same compiled code.
     within_theme = F.zip_with("joint", F.lit(totals), lambda joint, total: joint / total)
@@ -75,9 +97,10 @@ def _reassign(meetings: DataFrame, model: DataFrame, totals: list[float], small:
     themes = range(len(totals))
     causes = " + ".join(f"own[{k}] * other[{k}]" for k in themes)
     explained = meetings.selectExpr("*", f"weight / ({causes}) AS surprise")
-    moved = (f"max(own[{k}]) * pow(sum(surprise * other[{k}]), {_OVERSHOOT})" for k in themes)
+    moved = (f"max(own[{k}]) * pow(sum(surprise * other[{k}]), {power})" for k in themes)
     raw = F.expr(f"array({', '.join(moved)})").alias("raw")
-    return explained.groupBy("code").agg(F.sum("weight").alias("uses"), raw)
+    likelihood = F.expr("sum(weight * ln(weight / surprise))").alias("likelihood")
+    return explained.groupBy("code").agg(F.sum("weight").alias("uses"), likelihood, raw)
 
 
 def theme_labels(model: DataFrame) -> DataFrame:
@@ -109,7 +132,8 @@ def mo_themes(
     output_dir: str | None = None,
     run_id: str | None = None,
     themes: int = 16,
-    steps: int = 20,
+    *,
+    tolerance: float = _TOLERANCE,
 ) -> DataFrame:
     """Discover recurring themes in the codes and give each report with codes its mix of them.
 
@@ -120,7 +144,7 @@ def mo_themes(
     sets = materialize(code_sets(read_reports(spark, data_dir, "dr_no", "mocodes")))
     descriptions = code_descriptions(read_codebook(spark, data_dir))
     model = write_parquet(
-        fit_themes(sets, themes, steps).join(descriptions, "code", "left"),
+        fit_themes(sets, themes, tolerance=tolerance).join(descriptions, "code", "left"),
         run_folder(spark, "mo_theme_model", output_dir, run_id),
     )
     mixes = theme_mixes(sets, model, themes).withColumn("theme_share", F.array_max("mix"))

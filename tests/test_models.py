@@ -3,17 +3,20 @@
 import random
 from datetime import date
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from beatbook.plain_sql import with_definitions
-from beatbook.plans.methods.themes import mo_themes
+from beatbook.plans.methods.code_sets import code_sets
+from beatbook.plans.methods.themes import fit_themes, mo_themes
 from beatbook.plans.models.classifiers import (
     predict_case_closure,
     predict_weapon_use,
     suggest_offense,
 )
 from beatbook.plans.models.forecasting import forecast_monthly_reports
+from beatbook.sources.tables import read_reports
 from tests.building import data_folder, day_text, report, rows_of
 from tests.comparison import run_sql
 
@@ -171,3 +174,27 @@ def test_themes_are_recovered_over_thousands_of_codes(spark, tmp_path):
     found = mo_themes(spark, folder, themes=2).selectExpr("split(dr_no, ' ')[0]", "theme")
     themes = sorted(rows_of(found.distinct()))
     assert themes in ([("car", n), ("door", 3 - n), ("lone", None)] for n in (1, 2))
+
+
+def test_sixteen_themes_are_fitted_until_a_further_step_gains_nothing(spark, city_dir):
+    sets = code_sets(read_reports(spark, city_dir, "dr_no", "mocodes"))
+    fitted = fit_themes(sets, 16).toPandas()
+    model = fitted.pivot(index="code", columns="theme", values="probability")
+    meetings = np.zeros((len(model), len(model)))
+    for (codes,) in sets.filter("size(codes) > 1").select("codes").collect():
+        places = [model.index.get_loc(code) for code in codes]
+        meetings[np.ix_(places, places)] += 1 / (len(codes) - 1)
+    np.fill_diagonal(meetings, 0)
+    uses = meetings.sum(axis=1, keepdims=True)
+    meetings /= meetings.sum()
+
+    def chances(joint: np.ndarray) -> np.ndarray:
+        return joint @ (joint / joint.sum(axis=0)).T
+
+    joint = model.to_numpy()
+    # One more of the fit's steps: stretched, scaled to each code's uses, and smoothed.
+    raw = joint * ((meetings / chances(joint)) @ (joint / joint.sum(axis=0))) ** 1.8
+    further = raw * uses / raw.sum(axis=1, keepdims=True) + 0.01
+    further /= further.sum()
+    before, after = ((meetings * np.log(chances(fit))).sum() for fit in (joint, further))
+    assert after == pytest.approx(before, abs=1e-5)
