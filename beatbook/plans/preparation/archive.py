@@ -5,10 +5,9 @@ complete. A merge first notes the parts that it stands for, so finishing its ste
 the same moment. Retired parts stay on disk. The archive has one writer at a time.
 """
 
-import math
 import uuid
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import defaultdict, deque
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,21 +51,26 @@ class ReportArchive:
         self._add(records.withColumn("late", F.lit(True)))
 
     def merge_small_files(self, file_bytes: int) -> None:
-        """Rewrite each year's parts of files under half of ``file_bytes``, if that saves any."""
-        small, sizes = defaultdict(list), defaultdict(list)
+        """Rewrite each year's parts of files under half of ``file_bytes``, if that saves any.
+
+        Each new file is written by a task of its own, which reads just the files that it replaces.
+        """
+        small, sizes = defaultdict(list), defaultdict(dict)
         for part in self._parts():
-            own = file_sizes(self.spark, child(self.steps, f"{part}/part-*"))
-            if 2 * sum(own) < file_bytes * len(own):
+            own = file_sizes(self.spark, child(self.steps, part), "part-*")
+            if 2 * sum(own.values()) < file_bytes * len(own):
                 year = part.partition("/")[2]
                 small[year].append(part)
-                sizes[year] += own
-        needed = {year: math.ceil(sum(own) / file_bytes) for year, own in sizes.items()}
-        if years := [year for year in small if needed[year] < len(sizes[year])]:
+                sizes[year] |= {child(part, name): size for name, size in own.items()}
+        bundles = {year: _bundles(own, file_bytes) for year, own in sizes.items()}
+        if years := [year for year in small if len(bundles[year]) < len(sizes[year])]:
             step, retired = uuid.uuid4().hex, [part for year in years for part in small[year]]
             note = self.spark.range(1, numPartitions=1).select(F.lit(retired).alias("parts"))
             write_parquet(note, child(self.notes, step))
-            merged = (self._scan(small[year]).repartition(needed[year]) for year in years)
-            write_parquet(_with_folder(union_by_name(*merged)), child(self.steps, step), "year")
+            files = (self._scan(bundle).coalesce(1) for year in years for bundle in bundles[year])
+            # Without the empty scan, Spark would run this union of single partitions as one task.
+            merged = union_by_name(self._scan([]), *files)
+            write_parquet(_with_folder(merged), child(self.steps, step), "year")
 
     def read(self, years: Sequence[int | None] | None = None) -> DataFrame:
         """All reports, or those of some years, without opening the files of any other."""
@@ -98,6 +102,19 @@ class ReportArchive:
         return self.spark.read.schema(_SCHEMA).parquet(*paths, recursiveFileLookup=True)
 
 
+def _bundles(sizes: Mapping[str, int], file_bytes: int) -> list[list[str]]:
+    """Pack files into bundles of at most ``file_bytes``. A larger file stays alone."""
+    waiting, bundles = deque(sorted(sizes, key=sizes.get)), []
+    while waiting:
+        bundle = [waiting.pop()]
+        room = file_bytes - sizes[bundle[0]]
+        while waiting and sizes[waiting[0]] <= room:
+            room -= sizes[waiting[0]]
+            bundle.append(waiting.popleft())
+        bundles.append(bundle)
+    return bundles
+
+
 def _with_folder(reports: DataFrame) -> DataFrame:
     name = F.coalesce(F.col("report_year").cast("string"), F.lit(_NO_YEAR))
     return reports.withColumn("year", name)

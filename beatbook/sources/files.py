@@ -42,9 +42,10 @@ def child_names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]
     return (entry.getPath().getName() for entry in _matches(spark, child(folder, pattern)))
 
 
-def file_sizes(spark: SparkSession, pattern: str) -> list[int]:
-    """The bytes of every file that fits the pattern."""
-    return [entry.getLen() for entry in _matches(spark, pattern)]
+def file_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """By name, the bytes of every file directly inside ``folder`` that fits the pattern."""
+    entries = _matches(spark, child(folder, pattern))
+    return {entry.getPath().getName(): entry.getLen() for entry in entries}
 
 
 def finished_children(spark: SparkSession, folder: str) -> list[str]:

@@ -95,6 +95,24 @@ def test_the_archive_counts_a_file_once_across_merges_and_a_stop(spark, awkward_
     assert archive.read([None]).count() == stored.filter("report_year IS NULL").count()
 
 
+@pytest.mark.parametrize("merged_per_year", [1, 2])
+def test_each_merged_file_is_written_by_its_own_task(spark, tmp_path, merged_per_year):
+    years = range(2018, 2021)
+    reports = [report(str(year), date_rptd=f"03/09/{year} 12:00:00 AM") for year in years]
+    extracts = read_reports(spark, data_folder(tmp_path, reports)).selectExpr("*", "'a' AS source")
+    archive = ReportArchive(spark, str(tmp_path / "archive"))
+    for _ in range(4):
+        archive.start(extracts)
+    before = rows_of(archive.read())
+    largest = max(file.stat().st_size for file in (tmp_path / "archive").rglob("part-*"))
+
+    archive.merge_small_files(4 * largest // merged_per_year + 1)
+    files = archive.read().inputFiles()
+    tasks = {file.rpartition("/part-")[2].partition("-")[0] for file in files}
+    assert len(tasks) == len(files) == len(years) * merged_per_year
+    assert_same_rows(rows_of(archive.read()), before)
+
+
 def test_corrections_show_in_the_comparison_of_two_runs(spark, tmp_path):
     moved = change(1, 0, "update", "2", vict_age="70", area_name="East", status_desc="Arrest Made")
     folder = data_folder(
