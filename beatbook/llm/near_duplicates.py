@@ -9,11 +9,15 @@
 Step 3 runs twice. The first run looks only within small cells of two lists per node, which joins up
 a crowd of copies at linear cost. The second takes every list whole, but compares only nodes that
 are not connected yet. No list is cut short.
+
+Sketches cannot tell a crowd's near misses from its members. So the nodes of lists with many
+unconnected ones are listed anew by the rarest shingles of their full sets, which is exact and parts
+most near misses from the crowd and from each other without forming a pair.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.llm import sketches
@@ -30,6 +34,8 @@ from beatbook.workspace import materialize
 # A cell is expected to hold at most this many nodes and this many shingles.
 _CELL_NODES = 256
 _CELL_SHINGLES = 2**18
+# A tile is expected to unite the blocks of at most this many lists.
+_TILE_LISTS = 32
 _MEMBER = ("node", "doc", "component", "n_lists", "n_shingles", "spare", "signature")
 
 
@@ -75,11 +81,12 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     nodes = materialize(classes.withColumn("node", F.monotonically_increasing_id()))
 
-    entered = materialize(_with_rarest_values(nodes))
+    alone = nodes.withColumns({"doc": F.col("first.doc"), "component": F.col("node")})
+    entered = materialize(_with_rarest_values(alone, "sketch", F.col("spare")))
     crowds = connected_components(_links(docs, _cells(entered), similarity))
     known = entered.drop("component").join(crowds, "node", "left")
     entered = materialize(known.withColumn("component", F.coalesce("component", "node")))
-    rest = _links(docs, _unsettled_lists(entered), similarity)
+    rest = _links(docs, _blocks(_open_postings(docs, entered, similarity)), similarity)
     labelled = nodes.join(connected_components(crowds.union(rest)), "node", "left")
 
     grouped = materialize(
@@ -94,29 +101,29 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return led.select("doc", "n_shingles", F.coalesce("leader", "doc").alias("leader"))
 
 
-def _with_rarest_values(nodes: DataFrame) -> DataFrame:
-    """The nodes that share one of their rarest values, with those values as ``entries``.
+def _with_rarest_values(nodes: DataFrame, values: str, spare: Column) -> DataFrame:
+    """The nodes that share one of their rarest ``values``, with those values as ``entries``.
 
-    If a similar sketch lacks at most ``spare`` values, the rarest value that the two have in common
-    is among the ``spare + 1`` rarest of each.
+    If a similar node lacks at most ``spare`` values, the rarest value that the two have in common
+    is among the ``spare + 1`` rarest of each. ``n_shared`` counts all values that others hold too.
     """
-    postings = nodes.select("node", F.explode("sketch").alias("value"))
+    postings = nodes.select("node", F.explode(values).alias("value"))
     counted = postings.groupBy("value").agg(F.count("*").alias("holders"))
     lists = materialize(counted.filter("holders > 1"))
     # The lists grow with the corpus, so they are never broadcast.
     shared = salted_join(postings, lists, ["value"], left_rows="holders")
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("shared")
     described = nodes.select(
-        "node", "first.doc", "n_shingles", "signature", "spare", F.size("sketch").alias("retained")
+        *(name for name in _MEMBER if name != "n_lists"), F.size(values).alias("retained")
     )
     joined = described.join(shared.groupBy("node").agg(by_rarity), "node")
-    wanted = F.col("spare") + 1 - (F.col("retained") - F.size("shared"))
+    wanted = spare + 1 - (F.col("retained") - F.size("shared"))
     entries = F.slice("shared", 1, wanted.cast("int"))
     return joined.filter(wanted > 0).select(
         *described.drop("retained").columns,
         entries.alias("entries"),
         F.size(entries).alias("n_lists"),
-        F.col("node").alias("component"),
+        F.size("shared").alias("n_shared"),
     )
 
 
@@ -139,23 +146,89 @@ def _cells(entered: DataFrame) -> DataFrame:
     return cells.filter("size(probes) > 1").selectExpr("0L AS place", "probes", "probes AS targets")
 
 
-def _unsettled_lists(entered: DataFrame) -> DataFrame:
-    """Blocks that bring each node outside a list's largest component together with all the list."""
+def _open_postings(docs: DataFrame, entered: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of lists in which all similar nodes meet that are not connected yet.
+
+    A list with one row of blocks takes linear work. The others give way to lists of full sets,
+    unless those would take more work still, as with long texts that have no rare shingles.
+    """
+
+    def work(lists: DataFrame) -> float:
+        return lists.agg(F.sum("work")).first()[0] or 0.0
+
+    postings = _postings(entered)
+    lists = _unsettled_lists(postings)
+    listed = lookup_join(postings, lists, ["value"], stored=True)
+    if not (crowded_work := work(lists.filter("rows > 1"))):
+        return listed
+
+    crowded = materialize(listed.filter("rows > 1").select("member.*").distinct())
+    exact = _full_set_postings(docs, crowded, similarity)
+    exact_lists = _unsettled_lists(exact)
+    if work(exact_lists) >= crowded_work:
+        return listed
+    n_lists = F.count("*").over(Window.partitionBy("member.node")).cast("int")
+    relisted = lookup_join(exact, exact_lists, ["value"], stored=True)
+    recounted = relisted.withColumn("member", F.col("member").withField("n_lists", n_lists))
+    return listed.filter("rows = 1").unionByName(recounted)
+
+
+def _postings(entered: DataFrame) -> DataFrame:
+    """One row per entry. ``remaining`` counts the node's shared values from this one on."""
+    members = entered.select(
+        "n_shared", "entries", _bulk().alias("bulk"), F.struct(*_MEMBER).alias("member")
+    )
+    postings = members.select("*", F.posexplode("entries.value").alias("rarer", "value"))
+    return postings.selectExpr("value", "bulk", "member", "n_shared - rarer AS remaining")
+
+
+def _full_set_postings(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """List the stored ``members`` under each shingle that could be the rarest of a similar pair.
+
+    Such a pair has at most the ``remaining`` shingles in common. That sets a node's ``reach``, the
+    size of the largest set that could still be similar to it.
+    """
+    percent, size = similarity.percent, F.col("member.n_shingles")
+    shingles = text_udf(partial(sketches.shingle_lists, similarity=similarity), "array<long>")
+    sets = _with_texts(docs, members).select(*_MEMBER, shingles("text").alias("shingles"))
+    spare = F.floor(F.col("n_shingles") * (100 - percent) / 100)
+    entered = materialize(_with_rarest_values(materialize(sets), "shingles", spare))
+
+    reach = F.floor(F.col("remaining") * (100 + percent) / percent) - size
+    postings = _postings(entered)
+    bounds = postings.groupBy("value").agg(F.min(size).alias("least"), F.max(reach).alias("most"))
+    bounded = lookup_join(postings, bounds, ["value"])
+    return bounded.filter((reach >= F.col("least")) & (size <= F.col("most"))).drop("least", "most")
+
+
+def _unsettled_lists(postings: DataFrame) -> DataFrame:
+    """The stored lists of several components, with their ``rows`` and ``columns`` of blocks.
+
+    Of lists with the same members, one is enough. ``work`` is the bulk of all a list's blocks.
+    """
 
     def cells_for(bulk: Column) -> Column:
         # In powers of two, so that the lists of one crowd are cut alike and share their tiles.
         return F.pow(2, F.ceil(F.log2(F.greatest(bulk, F.lit(1.0))))).cast("long")
 
-    members = entered.select("entries", _bulk().alias("bulk"), F.struct(*_MEMBER).alias("member"))
-    postings = members.select(F.explode("entries.value").alias("value"), "bulk", "member")
-    parts = postings.groupBy("value", "member.component").agg(F.sum("bulk").alias("bulk"))
+    parts = postings.groupBy("value", "member.component").agg(
+        F.sum("bulk").alias("bulk"), F.bit_xor(F.xxhash64("member.node")).alias("members")
+    )
+    whole, outside = F.sum("bulk"), F.sum("bulk") - F.max("bulk")
     lists = parts.groupBy("value").agg(
         F.count("*").alias("components"),
+        F.bit_xor("members").alias("members"),
         F.max_by("component", "bulk").alias("largest"),
-        cells_for(F.sum("bulk") - F.max("bulk")).alias("rows"),
-        cells_for(F.sum("bulk")).alias("columns"),
+        cells_for(outside).alias("rows"),
+        cells_for(whole).alias("columns"),
+        (outside * cells_for(whole) + whole * cells_for(outside)).alias("work"),
     )
-    unsettled = lookup_join(postings, lists.filter("components > 1").drop("components"), ["value"])
+    distinct = lists.filter("components > 1").dropDuplicates(["components", "members"])
+    return materialize(distinct.drop("components", "members"))
+
+
+def _blocks(unsettled: DataFrame) -> DataFrame:
+    """Blocks that bring each node outside a list's largest component together with all the list."""
 
     def side(nodes: DataFrame, own: str, other: str, name: str) -> DataFrame:
         return nodes.select(
@@ -172,7 +245,9 @@ def _unsettled_lists(entered: DataFrame) -> DataFrame:
     # A block is small in bytes but not in work, so the partitions must not be merged.
     blocks = both.repartition(shuffle_partitions(both), "value", "place").groupBy("value", "place")
     listed = blocks.agg(*(F.collect_list(name).alias(name) for name in ("probes", "targets")))
-    return listed.filter("size(probes) > 0 AND size(targets) > 0").drop("value")
+    filled = listed.filter("size(probes) > 0 AND size(targets) > 0")
+    layer = F.pmod("value", F.ceil(F.array_max("targets.n_lists") / _TILE_LISTS))
+    return filled.select(F.xxhash64("place", layer).alias("place"), "probes", "targets")
 
 
 def _links(docs: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
@@ -206,9 +281,7 @@ def _confirm(docs: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataF
     """
     numbered = with_position(tiles, [F.size("members").desc(), "tile"], "number")
     places = numbered.select("number", F.inline("members")).toDF("tile", "node", "component", "doc")
-    named = docs.select(identity(), "text")
-    texts = lookup_join(named, places.select("doc"), ["doc"], "left_semi", stored=True)
-    placed = texts.dropDuplicates(["doc"]).join(places, "doc").drop("doc")
+    placed = _with_texts(docs, places).drop("doc")
 
     tasks = shuffle_partitions(placed)
     dealt = placed.withColumn("task", (F.col("tile") % tasks).cast("int"))
@@ -217,3 +290,10 @@ def _confirm(docs: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataF
     )
     # Stored, or else each task would hold a second Python worker for the step that follows.
     return materialize(links)
+
+
+def _with_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add to the stored ``members`` the ``text`` of their ``doc``. No other text is moved."""
+    named = docs.select(identity(), "text")
+    texts = lookup_join(named, members.select("doc"), ["doc"], "left_semi", stored=True)
+    return texts.dropDuplicates(["doc"]).join(members, "doc")

@@ -74,6 +74,12 @@ def shingle_sets(batch: TextBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     return values[distinct], np.searchsorted(distinct, offsets)
 
 
+def shingle_lists(batch: TextBatch, similarity: Similarity) -> pa.Array:
+    """The whole set of each text, as a list of hashes."""
+    values, offsets = shingle_sets(batch, similarity.shingle_words)
+    return batches.as_lists(batches.owners_of(offsets), values, len(batch))
+
+
 def sketch_texts(batch: TextBatch, similarity: Similarity) -> pa.Array:
     """Describe each text by the fields of ``SKETCH_TYPE``.
 

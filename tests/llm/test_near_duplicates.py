@@ -85,6 +85,31 @@ def test_one_row_stays_of_each_group_even_of_a_crowd(spark, tmp_path):
     assert_same_rows(rows_of(kept.select("doc_id", "text", "source")), expected)
 
 
+def test_near_misses_of_a_crowd_are_not_paired_up_and_lose_no_link(spark, tmp_path, monkeypatch):
+    def variant(name: str, kept: int, added: int) -> str:
+        return " ".join([*(f"w{i}" for i in range(kept)), *(f"{name}x{i}" for i in range(added))])
+
+    crowd = [variant(f"c{number}", 90, 1) for number in range(200)]
+    misses = [variant(f"m{number}", 78, 12) for number in range(400)]
+    # Each is exactly 80% similar to one near miss, but for the last ten, which just fall short.
+    partners = [f"{variant(f'm{n}', 78, 2)} {variant(f'p{n}', 0, 10)}" for n in range(10)]
+    partners += [f"{variant(f'm{n}', 78, 10)} {variant(f'p{n}', 0, 20)}" for n in range(10, 20)]
+    partners += [f"{variant(f'm{n}', 78, 10)} {variant(f'p{n}', 0, 21)}" for n in range(20, 30)]
+    rows, links, placed = numbered(crowd + misses + partners), near_duplicates._links, []
+
+    def counting_links(docs, blocks, similarity):
+        placed.append(blocks.selectExpr("sum(size(probes) + size(targets))").first()[0])
+        return links(docs, blocks, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_CELL_NODES", 16)
+    monkeypatch.setattr(near_duplicates, "_links", counting_links)
+    found = group_near_duplicates(documents(spark, tmp_path, rows), Similarity(shingle_words=1))
+    expected = all_pairs(rows, 1)
+    assert sum(row[-1] for row in expected) == 1 + len(misses) + 10
+    assert_same_rows(rows_of(found), expected)
+    assert max(placed) <= 4 * len(rows)
+
+
 def test_a_sketch_too_small_for_its_miss_rate_is_refused():
     with pytest.raises(ValueError, match="too small"):
         Similarity(sketch_size=4)
